@@ -6,3 +6,22 @@ Every job is a function ``(spark, tables_dir) -> DataFrame``. A job that writes
 Where plain SQL can state a job's result, the statement follows the job as a constant named after it
 (DuckDB dialect, tables under their own names). The jobs never run these statements; the tests do.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction, signature
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of this package by name: its public functions that take a ``tables_dir``."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if "tables_dir" in signature(member).parameters
+    }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.models import features
+from eventmart.models.stages import TimeFeatures
 from eventmart.operators import sampling, splits
 from eventmart.schema import LABEL
 from eventmart.sources.tables import read_incidents
@@ -91,7 +92,7 @@ FROM ({SPLIT_INCIDENTS_SQL}) s GROUP BY ROLLUP (s.district)
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every incident's night and weekend flags."""
-    flagged = features.TimeFeatures().transform(read_incidents(spark, tables_dir))
+    flagged = TimeFeatures().transform(read_incidents(spark, tables_dir))
     return flagged.select("id", "date_ts", "hour", *features.TIME_FEATURES)
 
 

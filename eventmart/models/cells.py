@@ -6,8 +6,6 @@ feature combinations instead of the incidents. One aggregation does this; the hu
 training makes afterwards read only the cells.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from math import ceil, sqrt
 from operator import add
@@ -19,16 +17,14 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import is_weekend
 from eventmart.functions.ratios import total
 from eventmart.models.features import PLAIN_FEATURES
+from eventmart.models.stages import nominal
 from eventmart.schema import CATEGORY_COLUMNS, LABEL
-from eventmart.session import persisted
+from eventmart.sources.workspace import checkpointed
 
 WEIGHT = "weight"
 
 # How many cells a training pass gets through in the time that one more task costs to schedule.
-TREE_TASK_COST, LINEAR_TASK_COST = 1_500, 50_000
-
-# Tells MLlib that there are two classes even where a fold happens to hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+TREE_TASK_COST, LINEAR_TASK_COST = 3_000, 50_000
 
 
 @dataclass(frozen=True)
@@ -58,16 +54,22 @@ class Tally:
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded cells, with columns ``features``, ``label`` and ``weight``, and their tally."""
+    """Encoded cells, with columns ``features``, ``label`` and ``weight``, and their tally.
+
+    ``rivals`` is the number of fits that share the scheduler while these examples are in use.
+    """
 
     frame: DataFrame
     tally: Tally
+    rivals: int = 1
 
-    def subset(self, condition: Column, tally: Tally) -> "Examples":
-        return Examples(self.frame.where(condition), tally)
+    def subset(self, condition: Column, tally: Tally, rivals: int) -> "Examples":
+        """Some of the examples, such as a fold, whose tally the caller already knows."""
+        return Examples(self.frame.where(condition), tally, rivals)
 
     def sized_for(self, task_cost: int) -> DataFrame:
-        return self.frame.coalesce(self.tally.tasks(task_cost))
+        """The examples in no more partitions than are worth scheduling on every pass."""
+        return self.frame.coalesce(self.tally.tasks(task_cost * self.rivals))
 
 
 def weighted_cells(incidents: DataFrame, *groups: str) -> DataFrame:
@@ -89,9 +91,8 @@ def tallies(cells: DataFrame, *groups: str) -> dict[tuple, Tally]:
     return {row[: len(groups)]: Tally(*row[len(groups) :]) for row in figures.collect()}
 
 
-@contextmanager
-def encoded(cells: DataFrame, tally: Tally, encoder: PipelineModel, *groups: str) -> Iterator[Examples]:
-    """Cache the encoded cells for the block.
+def encode(cells: DataFrame, tally: Tally, encoder: PipelineModel, *groups: str) -> Examples:
+    """Encode the cells and checkpoint them, so that no pass of training depends on the incidents.
 
     They are laid out by their contents, because the random choices of tree learners follow the row
     order: this way a model depends neither on the input's layout nor on which tasks were retried.
@@ -99,10 +100,9 @@ def encoded(cells: DataFrame, tally: Tally, encoder: PipelineModel, *groups: str
     laid_out = cells.repartition(tally.tasks(TREE_TASK_COST), *cells.columns).sortWithinPartitions(*cells.columns)
     frame = encoder.transform(laid_out).select(
         *groups,
+        # Without metadata, trees cut indicators like numbers and don't sort their two values at every node.
         F.col("features").alias("features", metadata={"ml_attr": {}}),
-        F.col(LABEL).alias("label", metadata=_TWO_CLASSES),
+        F.col(LABEL).alias("label", metadata=nominal(2)),
         F.col(WEIGHT).cast("double"),
     )
-    with persisted(frame):
-        frame.count()
-        yield Examples(frame, tally)
+    return Examples(checkpointed(frame), tally)

@@ -44,7 +44,7 @@ def fit_logistic(
         maxIter=iterations,
         tol=tolerance,
     )
-    return estimator.fit(examples.sized_for(LINEAR_TASK_COST))
+    return _without_summary(estimator.fit(examples.sized_for(LINEAR_TASK_COST)), examples)
 
 
 def fit_baseline(examples: Examples) -> Model:
@@ -52,11 +52,14 @@ def fit_baseline(examples: Examples) -> Model:
     estimator = LogisticRegression(
         weightCol=WEIGHT, regParam=1 / examples.tally.rows, standardization=False, maxIter=BASELINE_ITERATIONS
     )
-    return estimator.fit(examples.sized_for(LINEAR_TASK_COST))
+    return _without_summary(estimator.fit(examples.sized_for(LINEAR_TASK_COST)), examples)
 
 
 def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
-    """A random forest. Each tree resamples whole cells; leaf sizes are counted in incidents."""
+    """A random forest. Each tree resamples whole cells; leaf sizes are counted in incidents.
+
+    The resampling is seeded per partition, so the examples keep the partitions they were encoded in.
+    """
     estimator = RandomForestClassifier(
         weightCol=WEIGHT,
         numTrees=FOREST_TREES,
@@ -64,7 +67,7 @@ def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
         minWeightFractionPerNode=(min_leaf_rows - 0.5) / examples.tally.rows,
         seed=DEFAULT_SEED,
     )
-    return estimator.fit(examples.sized_for(TREE_TASK_COST))
+    return _without_summary(estimator.fit(examples.frame), examples)
 
 
 def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
@@ -75,6 +78,15 @@ def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
     return estimator.fit(examples.sized_for(TREE_TASK_COST))
 
 
+def _without_summary(classifier: Model, examples: Examples) -> Model:
+    """Drop the training summary, which holds the session and would travel with every scoring task.
+
+    A session in which anyone has used an ``Observation`` cannot be serialised, so scoring would fail.
+    """
+    classifier._java_obj.setSummary(examples.frame.sparkSession._jvm.scala.Option.empty())
+    return classifier
+
+
 Setting = tuple[float, float]
 
 

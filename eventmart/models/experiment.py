@@ -1,28 +1,24 @@
 """Tuning and training on one split of the incidents."""
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
 from contextlib import contextmanager
-from functools import cached_property
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.draws import uniform_draw
-from eventmart.models.cells import WEIGHT, Examples, Tally, encoded, tallies, weighted_cells
+from eventmart.models.cells import WEIGHT, Examples, Tally, encode, tallies, weighted_cells
 from eventmart.models.classifiers import GRIDS, Setting, area_on, fit_baseline, save_model, with_encoder
-from eventmart.models.features import Vocabulary, build_encoder, learn_vocabulary
+from eventmart.models.features import build_encoder, learn_vocabulary
 from eventmart.operators.splits import TRAINABLE, readiness, split_by_time
-from eventmart.schema import BASELINE, TUNED_MODELS
-from eventmart.session import concurrent_jobs, persisted
+from eventmart.schema import BASELINE, BOOSTED, TUNED_MODELS
+from eventmart.session import persisted, side_by_side
 
 FOLDS = 2
 
-# A fit is a long chain of short jobs, so several must run at once to keep the executors busy.
-CONCURRENT_FITS = 8
-
 # The mean held-out ROC area of each setting; None if no fold had both labels.
 GridScores = dict[Setting, float | None]
 
@@ -30,7 +26,9 @@ GridScores = dict[Setting, float | None]
 class Experiment:
     """Incidents with their ``split``, and the cached cells from which everything is learned.
 
-    Encoding, tuning and models use the training split only. Open one with ``experiment``.
+    Encoding, tuning and models use the training split only. A fit is a long chain of short jobs, so
+    models, settings and folds all run side by side to keep the executors busy. Open an experiment with
+    ``experiment``.
     """
 
     def __init__(self, incidents: DataFrame, cells: DataFrame) -> None:
@@ -38,6 +36,8 @@ class Experiment:
         self.cells = cells
         self.train_cells = cells.where(F.col("split") == "train")
         self._tallies = tallies(cells, "split", "fold")
+        self._readiness = readiness(cells, weight=WEIGHT).first()
+        self.vocabulary = learn_vocabulary(self.train_cells, WEIGHT)
 
     def tally(self, split: str, folds: Sequence[int] = range(FOLDS)) -> Tally:
         """The size of a split, or of some folds of the training split."""
@@ -47,90 +47,51 @@ class Experiment:
         """``trainable``, or the reason why the named model cannot be trained."""
         return self._readiness.baseline_status if name == BASELINE else self._readiness.tuned_status
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return learn_vocabulary(self.train_cells, WEIGHT)
-
-    @contextmanager
-    def training_examples(self, time_features: bool = True) -> Iterator[tuple[PipelineModel, Examples]]:
-        """The encoder and the encoded training split, cached for the block."""
-        encoder = build_encoder(self.vocabulary, self.cells, time_features)
-        with encoded(self.train_cells, self.tally("train"), encoder, "fold") as examples:
-            yield encoder, examples
+    def training_examples(self, name: str) -> tuple[PipelineModel, Examples]:
+        """The named model's encoder, and the training split encoded by it."""
+        encoder = build_encoder(self.vocabulary, self.cells, time_features=name != BASELINE, paired=name == BOOSTED)
+        return encoder, encode(self.train_cells, self.tally("train"), encoder, "fold")
 
     def grid_scores(self, names: Sequence[str] = TUNED_MODELS) -> dict[str, GridScores]:
         """Cross-validate every setting of those tuned models that can be trained."""
-        if not (names := self._trainable(names)):
-            return {}
-        with self.training_examples() as (_, examples), self._jobs(CONCURRENT_FITS) as submit:
-            trials = self._start_trials(names, examples, submit)
-            return {name: _mean_areas(trials[name]) for name in names}
+        return self._for_trainable(names, lambda name: self._cross_validate(name, self.training_examples(name)[1]))
 
     def train(self, names: Sequence[str], path_of: Callable[[str], str]) -> dict[str, PipelineModel]:
         """Train those of the named models that can be trained, and save each at ``path_of(name)``.
 
         A tuned model is refitted on the whole training split with its best setting.
         """
-        names = self._trainable(names)
-        tuned = [name for name in names if name != BASELINE]
-        with self._jobs(1) as submit:
-            baseline = submit(self._train_baseline, path_of(BASELINE)) if BASELINE in names else None
-            models = self._train_tuned(tuned, path_of) if tuned else {}
-            return models | ({BASELINE: baseline.result()} if baseline else {})
-
-    @cached_property
-    def _readiness(self) -> Row:
-        return readiness(self.cells, weight=WEIGHT).first()
-
-    def _trainable(self, names: Sequence[str]) -> list[str]:
-        return [name for name in names if self.status(name) == TRAINABLE]
-
-    def _jobs(self, limit: int):
-        return concurrent_jobs(self.cells.sparkSession, limit)
-
-    def _train_baseline(self, path: str) -> PipelineModel:
-        with self.training_examples(time_features=False) as (encoder, examples):
-            model = with_encoder(encoder, fit_baseline(examples))
-        save_model(model, path)
-        return model
-
-    def _train_tuned(self, names: Sequence[str], path_of: Callable[[str], str]) -> dict[str, PipelineModel]:
-        with (
-            self.training_examples() as (encoder, examples),
-            self._jobs(len(names)) as submit_refit,
-            self._jobs(CONCURRENT_FITS) as submit_trial,
-        ):
-            trials = self._start_trials(names, examples, submit_trial)
-
-            def refit(name: str) -> PipelineModel:
-                setting = best_setting(_mean_areas(trials[name]))
-                model = with_encoder(encoder, GRIDS[name].fit(examples, *setting))
-                save_model(model, path_of(name))
-                return model
-
-            refits = {name: submit_refit(refit, name) for name in names}
-            return {name: pending.result() for name, pending in refits.items()}
-
-    def _start_trials(
-        self, names: Sequence[str], examples: Examples, submit: Callable[..., Future]
-    ) -> dict[str, dict[Setting, list[Future]]]:
-        """Queue one fit per setting and fold. The slow ones come last in the grids, so they start first."""
-
-        def trial(name: str, setting: Setting, fold: int) -> float | None:
+
+        def train_one(name: str) -> PipelineModel:
+            encoder, examples = self.training_examples(name)
+            if name == BASELINE:
+                classifier = fit_baseline(examples)
+            else:
+                classifier = GRIDS[name].fit(examples, *best_setting(self._cross_validate(name, examples)))
+            model = with_encoder(encoder, classifier)
+            save_model(model, path_of(name))
+            return model
+
+        return self._for_trainable(names, train_one)
+
+    def _for_trainable[T](self, names: Sequence[str], work: Callable[[str], T]) -> dict[str, T]:
+        return side_by_side(self.cells.sparkSession, work, [name for name in names if self.status(name) == TRAINABLE])
+
+    def _cross_validate(self, name: str, examples: Examples) -> GridScores:
+        grid = GRIDS[name]
+        trials = list(product(grid.settings, range(FOLDS)))
+
+        def held_out_area(trial: tuple[Setting, int]) -> float | None:
+            setting, fold = trial
             others = [other for other in range(FOLDS) if other != fold]
-            fitted_on = examples.subset(F.col("fold") != fold, self.tally("train", others))
-            held_out = examples.subset(F.col("fold") == fold, self.tally("train", [fold]))
+            fitted_on = examples.subset(F.col("fold") != fold, self.tally("train", others), len(trials))
+            held_out = examples.subset(F.col("fold") == fold, self.tally("train", [fold]), len(trials))
             if not (fitted_on.tally.has_both_labels and held_out.tally.has_both_labels):
                 return None
-            return area_on(GRIDS[name].fit(fitted_on, *setting), held_out)
+            return area_on(grid.fit(fitted_on, *setting), held_out)
 
-        return {
-            name: {
-                setting: [submit(trial, name, setting, fold) for fold in range(FOLDS)]
-                for setting in reversed(GRIDS[name].settings)
-            }
-            for name in reversed(names)
-        }
+        areas = side_by_side(self.cells.sparkSession, held_out_area, trials)
+        return {setting: _mean([areas[setting, fold] for fold in range(FOLDS)]) for setting in grid.settings}
 
 
 @contextmanager
@@ -147,7 +108,6 @@ def best_setting(scores: GridScores) -> Setting:
     return min(scores, key=lambda setting: (-(scores[setting] or 0.0), setting))
 
 
-def _mean_areas(trials: dict[Setting, list[Future]]) -> GridScores:
-    areas = {setting: [fold.result() for fold in folds] for setting, folds in trials.items()}
-    known = {setting: [area for area in values if area is not None] for setting, values in areas.items()}
-    return {setting: fmean(values) if values else None for setting, values in known.items()}
+def _mean(areas: Sequence[float | None]) -> float | None:
+    known = [area for area in areas if area is not None]
+    return fmean(known) if known else None

@@ -5,15 +5,13 @@ indicator per offence type, district and beat seen in training, the most frequen
 that training never saw leaves its block zero.
 """
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import is_night, is_weekend
 from eventmart.functions.ratios import percent, row_weight, total
+from eventmart.models.stages import PairedIndicators, TimeFeatures
 from eventmart.schema import CATEGORY_COLUMNS
 
 PLAIN_FEATURES = ("domestic_int", "hour", "month")
@@ -26,18 +24,6 @@ MAX_CATEGORIES = 200_000
 Vocabulary = dict[str, dict[str, int]]
 
 
-class TimeFeatures(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``is_night`` and ``is_weekend``. As a model stage it is saved and loaded with the model."""
-
-    def __init__(self, hour_column: str = "hour", date_column: str = "date_ts") -> None:
-        super().__init__()
-        self._set(inputCols=[hour_column, date_column])
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        hour, time = map(F.col, self.getInputCols())
-        return dataset.withColumns({"is_night": is_night(hour), "is_weekend": is_weekend(time)})
-
-
 def category_counts(incidents: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     """``row_count`` per key, ``column_name`` and ``category``, for all three columns in one scan."""
     kept = [*keys, weight] if weight else list(keys)
@@ -79,14 +65,21 @@ def learn_vocabulary(train: DataFrame, weight: str | None = None) -> Vocabulary:
     }
 
 
-def build_encoder(vocabulary: Vocabulary, incidents: DataFrame, time_features: bool = True) -> PipelineModel:
-    """The stages that add ``features``. Only the schema of ``incidents`` is used; no job runs."""
+def build_encoder(
+    vocabulary: Vocabulary, incidents: DataFrame, time_features: bool = True, paired: bool = False
+) -> PipelineModel:
+    """The stages that add ``features``. Only the schema of ``incidents`` is used; no job runs.
+
+    ``paired`` packs the indicators as ``PairedIndicators``, which suits boosted trees only.
+    """
     columns = [column for column, categories in vocabulary.items() if categories]
     numbers, blocks = [f"{name}_number" for name in columns], [f"{name}_block" for name in columns]
     stages = [TimeFeatures()] if time_features else []
     for column, number in zip(columns, numbers, strict=True):
         stages.append(StringIndexerModel.from_labels(list(vocabulary[column]), column, number, "keep"))
-    if columns:
+    if paired:
+        stages.append(PairedIndicators(numbers, blocks))
+    elif columns:
         # Unseen values get the last number, which is the one that the one-hot stage drops.
         stages.append(OneHotEncoder(inputCols=numbers, outputCols=blocks, dropLast=True))
     scalars = PLAIN_FEATURES + TIME_FEATURES if time_features else PLAIN_FEATURES

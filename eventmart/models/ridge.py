@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import total
-from eventmart.models.cells import WEIGHT, Tally, encoded, tallies, weighted_cells
+from eventmart.models.cells import WEIGHT, Tally, encode, tallies, weighted_cells
 from eventmart.models.classifiers import area_on, fit_logistic, save_model, with_encoder
-from eventmart.models.experiment import CONCURRENT_FITS, experiment
-from eventmart.models.features import (
-    PLAIN_FEATURES,
-    TIME_FEATURES,
-    TimeFeatures,
-    build_encoder,
-    learn_vocabulary,
-)
+from eventmart.models.experiment import experiment
+from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encoder, learn_vocabulary
+from eventmart.models.stages import TimeFeatures
 from eventmart.operators.splits import MIN_TRAIN_ROWS
-from eventmart.session import concurrent_jobs, literal_rows, persisted
+from eventmart.schema import LOGISTIC
+from eventmart.session import literal_rows, persisted, side_by_side
 
 _TO_CONVERGENCE = {"iterations": 1000, "tolerance": 1e-15}
 
@@ -31,8 +27,7 @@ def train_scorer(incidents: DataFrame, path: str) -> PipelineModel | None:
         if not _can_fit(tally):
             return None
         encoder = build_encoder(learn_vocabulary(cells, WEIGHT), cells)
-        with encoded(cells, tally, encoder) as examples:
-            model = with_encoder(encoder, fit_logistic(examples))
+        model = with_encoder(encoder, fit_logistic(encode(cells, tally, encoder)))
     save_model(model, path)
     return model
 
@@ -46,8 +41,8 @@ def odds_ratios(incidents: DataFrame) -> DataFrame:
     with experiment(incidents) as trial:
         if not _can_fit(trial.tally("train")):
             return literal_rows(incidents.sparkSession, [], schema)
-        with trial.training_examples() as (_, examples):
-            model = fit_logistic(examples, **_TO_CONVERGENCE)
+        _, examples = trial.training_examples(LOGISTIC)
+        model = fit_logistic(examples, **_TO_CONVERGENCE)
         scalars = (total(WEIGHT, where=F.col(name) != 0).alias(name) for name in PLAIN_FEATURES + TIME_FEATURES)
         support = TimeFeatures().transform(trial.train_cells).agg(*scalars).first().asDict()
         for column, counts in trial.vocabulary.items():
@@ -69,19 +64,15 @@ def backtest(incidents: DataFrame) -> DataFrame:
         by_year = {year: tally for (year,), tally in sorted(tallies(cells, "year").items())}
         earlier = dict(zip(list(by_year)[1:], accumulate(by_year.values()), strict=False))
         encoder = build_encoder(learn_vocabulary(cells, WEIGHT), cells)
-        with (
-            encoded(cells, sum(by_year.values(), Tally()), encoder, "year") as examples,
-            concurrent_jobs(spark, CONCURRENT_FITS) as submit,
-        ):
-
-            def evaluate(year: int) -> tuple:
-                past = examples.subset(F.col("year") < year, earlier[year])
-                present = examples.subset(F.col("year") == year, by_year[year])
-                area = area_on(fit_logistic(past), present) if _can_fit(past.tally) else None
-                return year, past.tally.rows, present.tally.rows, present.tally.arrests, area
-
-            pending = [submit(evaluate, year) for year in earlier]
-            return literal_rows(spark, [year.result() for year in pending], schema)
+        examples = encode(cells, sum(by_year.values(), Tally()), encoder, "year")
+
+    def evaluate(year: int) -> tuple:
+        past = examples.subset(F.col("year") < year, earlier[year], len(earlier))
+        present = examples.subset(F.col("year") == year, by_year[year], len(earlier))
+        area = area_on(fit_logistic(past), present) if _can_fit(past.tally) else None
+        return year, past.tally.rows, present.tally.rows, present.tally.arrests, area
+
+    return literal_rows(spark, side_by_side(spark, evaluate, earlier).values(), schema)
 
 
 def _can_fit(tally: Tally) -> bool:

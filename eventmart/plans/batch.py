@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT
 from eventmart.operators.capping import cap_feed, latest_rows
 from eventmart.operators.cleaning import clean_incidents, conform_columns
-from eventmart.operators.families import default_families
 from eventmart.operators.log_entries import FINAL_STEP
 from eventmart.operators.sampling import training_sample
 from eventmart.plans.marts import export_business, export_models, export_quality, export_scaling
@@ -18,7 +17,7 @@ from eventmart.sources.csv_files import write_csv
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.raw import Source, open_source
 from eventmart.sources.store import read_store, write_store
-from eventmart.sources.tables import append_to_table
+from eventmart.sources.tables import append_to_table, read_families
 from eventmart.sources.workspace import Outputs
 
 
@@ -88,8 +87,7 @@ def quality_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> No
 
 def business_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
     """Export the business mart."""
-    spark, path = incidents.sparkSession, settings.families_path
-    export_business(incidents, spark.read.parquet(path) if path else default_families(spark), settings.outputs)
+    export_business(incidents, read_families(incidents.sparkSession, settings.families_path), settings.outputs)
 
 
 def model_and_scaling_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:

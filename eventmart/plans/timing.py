@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from time import perf_counter
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import utc_now
@@ -43,16 +43,14 @@ _SWEEPS = {
 
 
 def time_result(result: DataFrame) -> tuple[int, float]:
-    """Compute every value of a result and discard it; return its rows and the seconds that took.
+    """Compute every value of a result; return its rows and the seconds that took.
 
-    Timing ``count()`` instead would let Spark prune the very aggregates that are being timed.
+    The values go into a checksum: a bare ``count()`` would let Spark prune the aggregates being timed.
     """
-    seen = Observation()
-    writer = result.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("overwrite")
+    summary = result.agg(F.count("*"), F.bit_xor(F.xxhash64("*")))
     started = perf_counter()
-    writer.save()
-    seconds = perf_counter() - started
-    return seen.get["rows"], seconds
+    rows, _ = summary.collect()[0]
+    return rows, perf_counter() - started
 
 
 def profile_queries(incidents: DataFrame, queries: Mapping[str, Query] = STANDARD_QUERIES) -> DataFrame:

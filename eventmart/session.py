@@ -1,7 +1,7 @@
 """Building a session, and small tools for working inside one."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+MAX_CONCURRENT_ACTIONS = 8
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and resources are left to ``spark-submit``."""
@@ -52,14 +55,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
-@contextmanager
-def concurrent_jobs(spark: SparkSession, limit: int) -> Iterator[Callable[..., Future]]:
-    """Yield ``submit(function, *args)``, which runs up to ``limit`` Spark actions side by side.
+def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
+    """``{key: action(key)}``, with the actions' Spark jobs running at the same time.
 
-    The actions inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
-    pool = ThreadPoolExecutor(limit)
-    try:
-        yield lambda function, *args: pool.submit(inheritable_thread_target(spark)(function), *args)
-    finally:
-        pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        pending = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        return {key: outcome.result() for key, outcome in pending.items()}

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventmart.operators.families import DEFAULT_FAMILIES
 from eventmart.schema import TABLE_SCHEMAS
+from eventmart.session import literal_rows
 from eventmart.sources.files import child
 
 
@@ -27,6 +29,13 @@ def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_store")
 
 
+def read_families(spark: SparkSession, path: str | None) -> DataFrame:
+    """The Parquet table of crime families at ``path``, or the built-in one without a path."""
+    if path:
+        return spark.read.parquet(path)
+    return literal_rows(spark, DEFAULT_FAMILIES.items(), TABLE_SCHEMAS["crime_families"])
+
+
 def append_to_table(rows: DataFrame, tables_dir: str, name: str) -> None:
     """Add rows to one of the tables in ``TABLE_SCHEMAS``, creating it if need be."""
     rows.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(table_path(tables_dir, name), mode="append")

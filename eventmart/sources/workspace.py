@@ -46,6 +46,15 @@ def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None)
     system.delete(located, True)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of ``frame`` with a checkpoint in the shared folder, keeping its partitions."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def as_written_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet and read it back: computed once, and safe from executor loss."""
     frame.write.mode("overwrite").parquet(path)
@@ -74,6 +83,10 @@ class Outputs:
     def snapshot(self) -> str:
         return self.path("snapshot")
 
+    @property
+    def changes(self) -> str:
+        return self.path("changes")
+
     @property
     def exports(self) -> str:
         return self.path("exports")
