@@ -1,82 +1,93 @@
 """Merging a delivery into the store instead of rebuilding it.
 
 Only partitions that lose a row are rewritten; all others just get new files. Replacing partitions is
-not atomic, so their new contents are first written in full to a pending folder inside the store. A
-merge that finds such a folder from one that stopped puts it in place before doing anything else.
-One merge at a time may write to a store.
+not atomic, so all that they will hold is first written to a pending folder inside the store. Whoever
+finds such a folder from a writer that stopped puts it in place before doing anything else.
+One writer at a time may change a store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.changes import BY_LAST_EDIT, accepted_changes, with_ids_of
+from eventmart.operators.changes import BY_LAST_EDIT, accepted_changes, narrowed_to
 from eventmart.operators.joins import broadcast_if_small
 from eventmart.session import literal_rows, persisted
 from eventmart.sources import files
-from eventmart.sources.store import PARTITION_SCHEMA, append_to_store, read_store, replace_partitions
+from eventmart.sources.store import (
+    PARTITION_COLUMNS,
+    PARTITION_SCHEMA,
+    append_to_store,
+    even_tasks,
+    read_store,
+    replace_partitions,
+)
 from eventmart.sources.workspace import as_written_table, scratch_folder
 
-_PENDING_FOLDER, _DONE_MARKER = "_pending", "_APPLIED"
+# A pending folder holds the incidents that take effect, and then those that stay in rewritten partitions.
+_PENDING, _CHANGES, _STAYING, _DONE_MARKER = "_pending", "changes", "staying", "_APPLIED"
 
 
 def merge_into_store(
-    delivery: DataFrame, store_path: str, changes_path: str, order: Sequence[str] = BY_LAST_EDIT
-) -> DataFrame:
+    delivery: DataFrame, store_path: str, order: Sequence[str] = BY_LAST_EDIT, actions_path: str | None = None
+) -> None:
     """Insert new incidents and replace stored ones, unless those are greater in ``order``.
 
     ``delivery`` holds clean incidents. A missing store is created with its columns; an existing one
-    keeps its own. The incidents that take effect are written to ``changes_path``. Returns their ``id``
-    and ``action``, ``inserted`` or ``updated``. Merging the same delivery again changes no incident.
+    keeps its own. Merging the same delivery again changes no incident. A table at ``actions_path``
+    gets the ``id`` and ``action``, ``inserted`` or ``updated``, of the incidents that took effect.
     """
     spark = delivery.sparkSession
-    _finish_stopped_merge(spark, store_path)
-    is_new = files.first_data_file(spark, store_path) is None
-    stored = delivery.limit(0) if is_new else read_store(spark, store_path)
-    with persisted(delivery.to(stored.schema.toNullable())) as delivered:
-        changes = as_written_table(accepted_changes(delivered, with_ids_of(delivered, stored), order), changes_path)
-
-    replacing = changes.where(F.col("replaces").isNotNull())
-    # At most one row per folder of the store.
-    losing = sorted(replacing.select("replaces.year", "replaces.primary_type").distinct().collect())
-    arriving, is_rewritten = changes.drop("replaces"), _in_partitions(losing)
-    if losing:
-        staying = stored.where(is_rewritten).join(broadcast_if_small(replacing.select("id")), "id", "left_anti")
-        _rewrite(staying.unionByName(arriving.where(is_rewritten)), losing, store_path)
-    append_to_store(arriving.where(~is_rewritten), store_path)
-
-    action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
-    return changes.select("id", action.alias("action"))
-
-
-def _in_partitions(partitions: Sequence[Row]) -> Column:
-    """A filter that prunes to the given sorted pairs of year and type."""
-    condition = F.lit(False)
-    for year, pairs in groupby(partitions, itemgetter(0)):
-        condition |= (F.col("year") == year) & F.col("primary_type").isin([pair[1] for pair in pairs])
-    return condition
+    finish_stopped_merge(spark, store_path)
+    stored = read_store(spark, store_path) if files.first_data_file(spark, store_path) else delivery.limit(0)
+    with even_tasks(spark), scratch_folder(spark, "merge", files.child(store_path, _PENDING)) as pending:
+        with persisted(delivery.to(stored.schema.toNullable())) as delivered:
+            changes = accepted_changes(delivered, narrowed_to(delivered, stored), order)
+            changes = as_written_table(changes, files.child(pending, _CHANGES))
+        if actions_path:
+            action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
+            as_written_table(changes.select("id", action.alias("action")), actions_path)
+
+        if losing := _partitions_losing_rows(changes):
+            replaced = broadcast_if_small(changes.where(F.col("replaces").isNotNull()).select("id"))
+            staying = stored.where(_in_partitions(losing)).join(replaced, "id", "left_anti")
+            _rewrite(losing, as_written_table(staying, files.child(pending, _STAYING)), changes, store_path)
+            files.touch(spark, files.child(pending, _DONE_MARKER))
+        append_to_store(changes.drop("replaces").where(~_in_partitions(losing)), store_path)
+
+
+def finish_stopped_merge(spark: SparkSession, store_path: str) -> None:
+    """Complete the rewriting of partitions that a merge began. What it had yet to append is left out."""
+    for pending in files.list_folder(spark, files.child(store_path, _PENDING)):
+        changes, staying, done = (files.child(pending.path, name) for name in (_CHANGES, _STAYING, _DONE_MARKER))
+        if files.is_complete(spark, staying) and not files.exists(spark, done):
+            changed = spark.read.parquet(changes)
+            _rewrite(_partitions_losing_rows(changed), spark.read.parquet(staying), changed, store_path)
+            files.touch(spark, done)
 
 
-def _rewrite(contents: DataFrame, partitions: Sequence[Row], store_path: str) -> None:
-    """Make ``contents`` all that the partitions hold, including those for which it has no row."""
-    placeholders = literal_rows(contents.sparkSession, partitions, PARTITION_SCHEMA).coalesce(1)
-    with scratch_folder(contents.sparkSession, "merge", files.child(store_path, _PENDING_FOLDER)) as pending:
-        _apply(as_written_table(contents.unionByName(placeholders, allowMissingColumns=True), pending), store_path)
+def _partitions_losing_rows(changes: DataFrame) -> set[Row]:
+    return _partitions(changes.where(F.col("replaces").isNotNull()).select("replaces.*"))
 
 
-def _apply(pending: DataFrame, store_path: str) -> None:
-    """Put pending contents in place. Placeholders go only where a partition has nothing else."""
-    sizes = pending.groupBy("year", "primary_type").agg(F.count("month").alias("incidents"))
-    emptied = sorted(sizes.where(F.col("incidents") == 0).collect())
-    replace_partitions(pending.where(F.col("month").isNotNull() | _in_partitions(emptied)), store_path)
+def _partitions(incidents: DataFrame) -> set[Row]:
+    """The pairs of year and type that occur: at most one per folder of the store."""
+    return set(incidents.select(*PARTITION_COLUMNS).distinct().collect())
 
 
-def _finish_stopped_merge(spark: SparkSession, store_path: str) -> None:
-    for entry in files.list_folder(spark, files.child(store_path, _PENDING_FOLDER)):
-        done = files.child(entry.path, _DONE_MARKER)
-        if files.is_complete(spark, entry.path) and not files.exists(spark, done):
-            _apply(spark.read.parquet(entry.path), store_path)
-            files.touch(spark, done)
+def _in_partitions(partitions: Iterable[Row]) -> Column:
+    """A filter that prunes to the given pairs of year and type."""
+    condition = F.lit(False)
+    for year, pairs in groupby(sorted(partitions), itemgetter(0)):
+        condition |= (F.col("year") == year) & F.col("primary_type").isin([pair[1] for pair in pairs])
+    return condition
+
+
+def _rewrite(partitions: set[Row], staying: DataFrame, changes: DataFrame, store_path: str) -> None:
+    """Leave in the partitions only what stays and what arrives there, even if that is nothing."""
+    contents = staying.unionByName(changes.drop("replaces").where(_in_partitions(partitions)))
+    placeholders = literal_rows(contents.sparkSession, partitions - _partitions(contents), PARTITION_SCHEMA)
+    replace_partitions(contents.unionByName(placeholders, allowMissingColumns=True), store_path)
