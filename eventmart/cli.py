@@ -55,8 +55,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of new and corrected records into the store."""
     outputs = Outputs(args.output)
     raw = open_source(spark, Source(args.source, args.format, allow_built_in=False), outputs)
-    actions = merge_into_store(clean_incidents(raw.records, raw.recency), outputs.store, outputs.changes, [raw.recency])
-    actions.groupBy("action").count().show()
+    merge_into_store(clean_incidents(raw.records, raw.recency), outputs.store, [raw.recency], outputs.actions)
+    spark.read.parquet(outputs.actions).groupBy("action").count().show()
 
 
 def score(spark: SparkSession, args: Namespace) -> None:

@@ -114,7 +114,8 @@ def upsert_store(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     outputs = Outputs.of_job(spark, "upsert", output_dir)
     write_store(read_incidents(spark, tables_dir), outputs.store)
-    actions = merge_into_store(clean_incidents(read_feed(spark, tables_dir)), outputs.store, outputs.changes)
+    merge_into_store(clean_incidents(read_feed(spark, tables_dir)), outputs.store, actions_path=outputs.actions)
+    actions = spark.read.parquet(outputs.actions)
     merged = read_store(spark, outputs.store, TABLE_SCHEMAS["incident_store"])
     return merged.select(*INCIDENT_COLUMNS, "updated_on").join(actions, "id", "left").fillna("kept", ["action"])
 

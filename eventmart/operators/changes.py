@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.joins import broadcast_if_small
+from eventmart.operators.joins import fits_broadcast
 from eventmart.schema import LABEL, VERSION_ORDER
 
 # By default a delivered incident yields only to a stored one that was edited later.
@@ -14,9 +14,14 @@ BY_LAST_EDIT = ("updated_on",)
 TOTALS_SCHEMA = "year int, primary_type string, crime_count bigint, arrests bigint, domestic bigint"
 
 
-def with_ids_of(delivery: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The incidents whose id is in the delivery. For a small delivery this shuffles none of them."""
-    return incidents.join(broadcast_if_small(delivery.select("id")), "id", "left_semi")
+def narrowed_to(delivery: DataFrame, incidents: DataFrame) -> DataFrame:
+    """At least those incidents whose id is in the delivery.
+
+    A small delivery picks them out where they lie, so the others are never shuffled. For a large one
+    all are returned, because picking would cost the very shuffle that it is meant to save.
+    """
+    ids = delivery.select("id")
+    return incidents.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else incidents
 
 
 def accepted_changes(

@@ -9,9 +9,14 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 32
 
 
+def fits_broadcast(texts: DataFrame) -> bool:
+    """Measure a table of text columns: is it small enough to send to every executor?"""
+    return texts.agg(_size(texts)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(texts: DataFrame) -> DataFrame:
-    """Measure a table of text columns and mark it for broadcast if it fits; else joins shuffle it."""
-    return _marked(texts, texts.agg(_size(texts)).first()[0])
+    """Mark a table of text columns for broadcast if it fits; else joins shuffle it."""
+    return F.broadcast(texts) if fits_broadcast(texts) else texts
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -24,14 +29,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     if surplus:
         example = dimension.groupBy(key).count().where("count > 1").agg(F.min(key)).first()[0]
         raise ValueError(f"The lookup table holds a {key} more than once, for example {example!r}")
-    return facts.join(_marked(dimension, size), key, "left")
+    return facts.join(F.broadcast(dimension) if size <= BROADCAST_LIMIT_BYTES else dimension, key, "left")
 
 
 def _size(texts: DataFrame) -> Column:
     """Aggregate: about how many bytes the table takes as a hash table."""
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name in texts.columns)
     return total(sum(length + _BYTES_PER_VALUE for length in lengths))
-
-
-def _marked(side: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(side) if size <= BROADCAST_LIMIT_BYTES else side

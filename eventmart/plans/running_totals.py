@@ -11,8 +11,8 @@ from eventmart.operators.changes import (
     TOTALS_SCHEMA,
     accepted_changes,
     additive_totals,
+    narrowed_to,
     totals_after,
-    with_ids_of,
 )
 from eventmart.operators.cleaning import latest_versions
 from eventmart.schema import VERSION_ORDER
@@ -73,8 +73,8 @@ class RunningTotals:
         """The version that the totals count at present, for each delivered id that they count at all."""
         base = delivered.limit(0) if self.base is None else self.base.select(*delivered.columns)
         if latest == 0:
-            return base if self.base is None else with_ids_of(delivered, base)
+            return base if self.base is None else narrowed_to(delivered, base)
         reader = self.spark.read.schema(delivered.schema).option("basePath", files.child(self.folder, "changes"))
         changed = reader.parquet(*(self._path("changes", revision) for revision in range(1, latest + 1)))
-        versions = with_ids_of(delivered, changed.unionByName(base.withColumn("revision", F.lit(0))))
+        versions = narrowed_to(delivered, changed.unionByName(base.withColumn("revision", F.lit(0))))
         return latest_versions(versions, ["revision"], _VERSION_COLUMNS)

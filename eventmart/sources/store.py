@@ -1,6 +1,7 @@
 """The incident store: a folder of Parquet files, partitioned by year and offence type."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ def read_store(
     return stored.where(F.col("month").isNotNull()).select(*INCIDENT_COLUMNS, *further)
 
 
+def even_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Spread even a small shuffle over all cores: a small write spends its time on creating files."""
+    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 def _schema_of(spark: SparkSession, path: str) -> StructType | str:
     """The columns of one data file, which include whatever the source passed through."""
     data_file = files.first_data_file(spark, path)
@@ -70,8 +76,5 @@ def _schema_of(spark: SparkSession, path: str) -> StructType | str:
 def _write(incidents: DataFrame, path: str, mode: str, **options: str) -> None:
     # Rebalancing gives a small partition one file and splits a huge one over many tasks.
     writer = incidents.hint("rebalance", *PARTITION_COLUMNS).write.options(**options)
-    # A small write spends its time on creating files, so it is worth spreading over all cores too.
-    with session_setting(
-        incidents.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
-    ):
+    with even_tasks(incidents.sparkSession):
         writer.partitionBy(*PARTITION_COLUMNS).parquet(path, mode=mode)

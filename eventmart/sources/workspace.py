@@ -84,8 +84,8 @@ class Outputs:
         return self.path("snapshot")
 
     @property
-    def changes(self) -> str:
-        return self.path("changes")
+    def actions(self) -> str:
+        return self.path("merge_actions")
 
     @property
     def exports(self) -> str:

@@ -16,7 +16,7 @@ from eventmart.plans.merge import merge_into_store
 from eventmart.plans.running_totals import RunningTotals
 from eventmart.schema import BUSINESS_EXPORT, VERSION_ORDER
 from eventmart.sources.publish import publish_exports
-from eventmart.sources.workspace import Outputs, scratch_folder
+from eventmart.sources.workspace import Outputs
 from eventmart.streaming.feed import start
 
 DAILY_QUALITY_TABLE, SCORES_TABLE = "daily_quality", "scores"
@@ -30,8 +30,7 @@ def keep_store_current(feed: DataFrame, outputs: Outputs, interval: str | None =
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_folder(batch.sparkSession, f"changes-{batch_id}") as changes_path:
-            merge_into_store(clean_incidents(batch), outputs.store, changes_path, VERSION_ORDER)
+        merge_into_store(clean_incidents(batch), outputs.store, VERSION_ORDER)
 
     return start(feed.writeStream.foreachBatch(merge_batch), outputs, "store", interval)
 
