@@ -14,7 +14,7 @@ from eventmart.models.classifiers import load_model, with_probability
 from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.worksheets import DASHBOARDS
 from eventmart.plans.batch import RunSettings, run_batch
-from eventmart.plans.merge import merge_into_store
+from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, run_profiler
 from eventmart.session import build_session
 from eventmart.sources.csv_files import read_published
@@ -59,6 +59,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(outputs.actions).groupBy("action").count().show()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the partitions of the store that merges have left with many small files."""
+    print(f"Compacted {compact_store(spark, Outputs(args.output).store)} partitions")
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records and write them with a saved model's chance of an arrest."""
     outputs = Outputs(args.output)
@@ -115,6 +120,7 @@ def build_parser() -> ArgumentParser:
     _run_options(add(run))
     add(profile).add_argument("--store", help="a store other than that of the output folder")
     _source_options(add(merge))
+    add(compact)
     _source_options(add(score)).add_argument("--model", required=True, help="the folder of a saved model")
     add(dashboards)
     _stream_options(add(stream))

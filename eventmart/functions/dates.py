@@ -1,4 +1,4 @@
-"""Reading date text and deriving time features.
+"""Reading date text and working with times.
 
 Times are ``timestamp_ntz`` values that mean UTC, so no result depends on the session time zone.
 """
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 _ISO_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 _SHORTEST_WITH_OFFSET = len("2025-03-08T21:40:00+02:00")
 
-# Night is 20:00 to 05:59. Spark numbers weekdays from Sunday (1) to Saturday (7).
-FIRST_NIGHT_HOUR, LAST_NIGHT_HOUR = 20, 5
-WEEKEND_DAYS = (1, 7)
-
 
 def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd[(T|space)HH:mm:ss[.fraction][Z|±HH:mm]]`` into UTC; anything else gives null.
@@ -34,16 +30,6 @@ def date_parts(time: Column) -> dict[str, Column]:
     return {"year": F.year(time), "month": F.month(time), "hour": F.hour(time)}
 
 
-def is_night(hour: Column) -> Column:
-    """1 for an hour of the night, else 0."""
-    return F.coalesce((~hour.between(LAST_NIGHT_HOUR + 1, FIRST_NIGHT_HOUR - 1)).cast("int"), F.lit(0))
-
-
-def is_weekend(time: Column) -> Column:
-    """1 on Saturday and Sunday, else 0."""
-    return F.coalesce(F.dayofweek(time).isin(*WEEKEND_DAYS).cast("int"), F.lit(0))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds with their fraction."""
     return (end - start).cast("decimal(20,6)").cast("double")

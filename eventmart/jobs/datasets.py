@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.models import features
-from eventmart.models.stages import TimeFeatures
-from eventmart.operators import sampling, splits
-from eventmart.schema import LABEL
+from eventmart.models.stages import time_flags
+from eventmart.operators import categories, sampling, splits
+from eventmart.schema import CATEGORY_COLUMNS, LABEL
 from eventmart.sources.tables import read_incidents
 
 SWEEP_FRACTIONS = (0.25, 0.5, 1.0)
+MODEL_INPUTS = (*CATEGORY_COLUMNS, *features.PLAIN_FEATURES, LABEL)
 
 
 def _split_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ FROM ({SPLIT_INCIDENTS_SQL}) s GROUP BY ROLLUP (s.district)
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every incident's night and weekend flags."""
-    flagged = TimeFeatures().transform(read_incidents(spark, tables_dir))
+    flagged = time_flags().transform(read_incidents(spark, tables_dir))
     return flagged.select("id", "date_ts", "hour", *features.TIME_FEATURES)
 
 
@@ -101,7 +102,7 @@ TIME_FEATURES_SQL = f"SELECT id, date_ts, hour, is_night, is_weekend FROM ({SPLI
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbering of offence types, districts and beats that the training split gives."""
-    return features.numbered_categories(_split_incidents(spark, tables_dir).where(F.col("split") == "train"))
+    return categories.numbered_categories(_split_incidents(spark, tables_dir).where(F.col("split") == "train"))
 
 
 CATEGORY_INDEX_SQL = f"""
@@ -136,7 +137,7 @@ FROM entries WHERE v <> 0 GROUP BY id, split
 
 def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The types, districts and beats in held-out data that training never saw and the models ignore."""
-    return features.categories_not_in_training(_split_incidents(spark, tables_dir))
+    return categories.categories_not_in_training(_split_incidents(spark, tables_dir))
 
 
 UNSEEN_CATEGORIES_SQL = f"""
@@ -146,3 +147,23 @@ SELECT * FROM (
     FROM ({SPLIT_CATEGORIES_SQL}) GROUP BY split, column_name, category)
 ANTI JOIN ({CATEGORY_INDEX_SQL}) USING (column_name, category)
 """
+
+
+def split_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model input and the label have drifted between the training and the test period."""
+    return categories.drift_from_training(_split_incidents(spark, tables_dir), MODEL_INPUTS)
+
+
+SPLIT_DRIFT_SQL = f"""
+WITH cells AS (
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM ({SPLIT_INCIDENTS_SQL}))
+    UNPIVOT (v FOR column_name IN ({", ".join(MODEL_INPUTS)}))
+), counts AS (
+    SELECT column_name, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b
+    FROM cells GROUP BY column_name, v)
+SELECT column_name, count(*) FILTER (a > 0) AS train_values, count(*) FILTER (b > 0) AS test_values,
+       sum(shift) * 50 AS drift_pct, max(shift) * 100 AS largest_shift_pct
+FROM (SELECT *, abs(a / nullif(sum(a) OVER own, 0) - b / nullif(sum(b) OVER own, 0)) AS shift
+      FROM counts WINDOW own AS (PARTITION BY column_name))
+GROUP BY column_name
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs.ingestion import timestamp_sql
 from eventmart.operators.deliveries import BUILT_IN, chosen_sources, header_verdicts, inferred_column_types
-from eventmart.operators.log_entries import for_export
+from eventmart.operators.log_entries import FIRST_STEP, for_export
 from eventmart.schema import LOG_EXPORT, REQUIRED_COLUMNS
 from eventmart.sources.csv_files import write_csv
 from eventmart.sources.raw import with_built_in_records
@@ -79,7 +79,7 @@ def source_fallback(spark: SparkSession, tables_dir: str, output_dir: str | None
     without_file = choices.where(F.col("source") == BUILT_IN).select("load_id")
     write_csv(with_built_in_records(without_file), outputs.path("built_in_records"))
     entries = choices.select(
-        F.lit("ingestion").alias("step"), "status", "details", "ts", "source", F.col("load_id").alias("run_id")
+        F.lit(FIRST_STEP).alias("step"), "status", "details", "ts", "source", F.col("load_id").alias("run_id")
     )
     write_csv(for_export(entries), outputs.export(LOG_EXPORT))
     return choices.drop("ts")

@@ -123,6 +123,35 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_auc DESC NULLS LAST,
 """
 
 
+def accuracy_lift_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each model's test accuracy differs from logistic regression's by more than chance would."""
+    return ranking.paired_with_logistic(recorded_scores(spark, tables_dir, "test"))
+
+
+PAIRED_ACCURACY_SQL = f"""
+WITH judged AS (
+    SELECT run_id, model_name, id, prediction = arrest_label AS is_right FROM ({SCORES_SQL}) WHERE split = 'test')
+SELECT run_id, m.model_name, count(*) AS shared_rows, count(*) FILTER (m.is_right > l.is_right) AS wins,
+       count(*) FILTER (m.is_right < l.is_right) AS losses, (wins - losses) / shared_rows AS accuracy_lift,
+       pow(greatest(abs(wins - losses) - 1, 0), 2) / nullif(wins + losses, 0) AS chi_squared,
+       coalesce(chi_squared > 3.841459, false) AS significant
+FROM judged m JOIN judged l USING (run_id, id)
+WHERE l.model_name = 'logistic_regression' AND m.model_name <> l.model_name GROUP BY run_id, m.model_name
+"""
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's mean test score beside the true arrest rate, per tenth of the scale: are scores chances?"""
+    return roc.calibration_curve(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)
+
+
+CALIBRATION_SQL = f"""
+SELECT run_id, model_name, list_max([p FOR p IN range(0, 100, 10) IF score >= p / 100])::INT AS from_pct,
+       count(*) AS row_count, avg(score) AS mean_score, avg(arrest_label) AS arrest_rate
+FROM ({SCORES_SQL}) WHERE split = 'test' GROUP BY ALL
+"""
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's precision, recall and arrests found on test data as the threshold moves in 5% steps."""
     return roc.threshold_curve(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)

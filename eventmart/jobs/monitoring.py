@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT
-from eventmart.operators.log_entries import for_export, outcomes_by_run, scrubbed_errors
+from eventmart.operators.log_entries import durations_by_month, for_export, outcomes_by_run, scrubbed_errors
 from eventmart.operators.scaling import mean_runtimes, with_scaling_figures
 from eventmart.plans.marts import export_scaling
 from eventmart.plans.run_log import new_run_id
@@ -68,6 +68,22 @@ FROM (SELECT DISTINCT * FROM lineage_events) GROUP BY run_id
 """
 
 
+def step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the run log: how long storing and modelling took, month by month, to see which is slowing down."""
+    return durations_by_month(read_table(spark, tables_dir, "lineage_events"))
+
+
+STEP_DURATIONS_SQL = """
+WITH ends AS (
+    SELECT run_id, step, list_position(['ingestion', 'storage', 'ml_scaling'], step) AS place, min(ts) AS ts
+    FROM lineage_events WHERE status <> 'failed' GROUP BY ALL)
+SELECT month, step, count(*) AS run_count, avg(elapsed) AS avg_sec, max(elapsed) AS max_sec
+FROM (SELECT date_trunc('month', e.ts)::DATE AS month, e.step, (epoch_us(e.ts) - epoch_us(b.ts)) / 1e6 AS elapsed
+      FROM ends e JOIN ends b ON b.run_id = e.run_id AND b.place = e.place - 1 AND b.ts <= e.ts)
+GROUP BY month, step
+"""
+
+
 def scaling_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost, speedup, efficiency and throughput of every setting of the recorded scaling sweeps."""
     return with_scaling_figures(mean_runtimes(read_table(spark, tables_dir, "scaling_timings")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL, TYPED_RECORDS_SQL
+from eventmart.operators.categories import unusual_spellings
 from eventmart.operators.cleaning import clean_incidents, conform_columns, typed_records
 from eventmart.operators.profiling import exact_profile, sketched_ids_by_place, sketched_profile
 from eventmart.operators.quality import flag_values, quality_by_year, repeated_ids
@@ -56,6 +57,22 @@ GROUP BY ALL
 """
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored types and places that only misspell a more frequent one, and so split its row in the marts."""
+    return unusual_spellings(read_incidents(spark, tables_dir))
+
+
+SPELLING_VARIANTS_SQL = """
+WITH counts AS (
+    SELECT column_name, category, count(*) AS row_count, ltrim(lower(trim(category, ' ')), '0') AS plain
+    FROM incident_store UNPIVOT (category FOR column_name IN (primary_type, district, beat)) GROUP BY ALL
+), usual AS (
+    FROM counts QUALIFY row_number() OVER (PARTITION BY column_name, plain ORDER BY row_count DESC, category) = 1)
+SELECT column_name, c.category, c.row_count, u.category AS usual_spelling, u.row_count AS usual_count
+FROM counts c JOIN usual u USING (column_name, plain) WHERE c.category <> u.category
+"""
+
+
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incident ids that arrive more than once, and whether their records conflict."""
     return repeated_ids(read_feed(spark, tables_dir))

@@ -81,6 +81,6 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _train_and_score(spark: SparkSession, tables_dir: str, output_dir: str | None, name: str) -> DataFrame:
     """With too little data to train on, probability and prediction are null."""
     with experiment(read_incidents(spark, tables_dir)) as trial:
-        models = trial.train([name], Outputs.of_job(spark, name, output_dir).model)
-    scored = with_prediction(trial.incidents.where(F.col("split") != "train"), models.get(name), name)
+        model = trial.train(name, Outputs.of_job(spark, name, output_dir).model(name))
+    scored = with_prediction(trial.incidents.where(F.col("split") != "train"), model, name)
     return scored.select("id", "split", LABEL, "probability", "prediction")

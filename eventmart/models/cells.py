@@ -14,10 +14,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import is_weekend
 from eventmart.functions.ratios import total
 from eventmart.models.features import PLAIN_FEATURES
-from eventmart.models.stages import nominal
+from eventmart.models.stages import time_flags
 from eventmart.schema import CATEGORY_COLUMNS, LABEL
 from eventmart.sources.workspace import checkpointed
 
@@ -25,6 +24,7 @@ WEIGHT = "weight"
 
 # How many cells a training pass gets through in the time that one more task costs to schedule.
 TREE_TASK_COST, LINEAR_TASK_COST = 3_000, 50_000
+MAX_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class Tally:
         return self.arrests / self.rows if self.rows else 0.0
 
     def tasks(self, task_cost: int) -> int:
-        """The number of tasks at which a pass spends as long on its cells as on scheduling."""
-        return max(1, ceil(sqrt(self.cells / task_cost)))
+        """The tasks at which a pass spends as long on its cells as on scheduling; more if they'd be too large."""
+        return max(1, ceil(sqrt(self.cells / task_cost)), ceil(self.cells / MAX_CELLS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -74,11 +74,12 @@ class Examples:
 
 def weighted_cells(incidents: DataFrame, *groups: str) -> DataFrame:
     """Merge equal incidents within each group. A cell keeps one of its dates, so it encodes like them."""
-    weekend = is_weekend(F.col("date_ts")).alias("on_weekend")
     return (
-        incidents.groupBy(*groups, *CATEGORY_COLUMNS, *PLAIN_FEATURES, weekend, LABEL)
+        time_flags()
+        .transform(incidents.select(*groups, *CATEGORY_COLUMNS, *PLAIN_FEATURES, LABEL, "date_ts"))
+        .groupBy(*groups, *CATEGORY_COLUMNS, *PLAIN_FEATURES, "is_weekend", LABEL)
         .agg(F.min("date_ts").alias("date_ts"), F.count("*").alias(WEIGHT))
-        .drop("on_weekend")
+        .drop("is_weekend")
     )
 
 
@@ -102,7 +103,7 @@ def encode(cells: DataFrame, tally: Tally, encoder: PipelineModel, *groups: str)
         *groups,
         # Without metadata, trees cut indicators like numbers and don't sort their two values at every node.
         F.col("features").alias("features", metadata={"ml_attr": {}}),
-        F.col(LABEL).alias("label", metadata=nominal(2)),
+        F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         F.col(WEIGHT).cast("double"),
     )
     return Examples(checkpointed(frame), tally)

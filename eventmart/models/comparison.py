@@ -1,6 +1,6 @@
 """Training all four classifiers on one split and comparing them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -16,76 +16,79 @@ from eventmart.models.experiment import Experiment, experiment
 from eventmart.operators.confusion import confusion_counts, with_accuracy_interval, with_mart_scores
 from eventmart.operators.ranking import MODEL_KEYS, held_out_areas, with_standing
 from eventmart.schema import BASELINE, LABEL, SPLITS, TUNED_MODELS
-from eventmart.session import literal_rows, persisted
+from eventmart.session import literal_rows, side_by_side
+from eventmart.sources.workspace import checkpointed
 
 ALL_MODELS = (*TUNED_MODELS, BASELINE)
 
 
 class Comparison(NamedTuple):
-    """The model mart, the name of its best model, and (not yet computed) every held-out score."""
+    """The model mart, the name of its best model, the models (``None`` if untrained) and their incidents."""
 
     mart: DataFrame
     best: str
-    scores: DataFrame
+    models: dict[str, PipelineModel | None]
+    split_incidents: DataFrame
 
+    def scores(self, run_id: int, scored_at: datetime) -> DataFrame:
+        """What each model says about each held-out incident, in the shape of the ``model_scores`` table."""
+        parts = (_held_out_scores(self.split_incidents, "id", run_id, *named) for named in self.models.items())
+        return reduce(DataFrame.unionByName, parts).withColumn("scored_at", timestamp_literal(scored_at))
 
-def compare_models(
-    incidents: DataFrame, path_of: Callable[[str], str], run_id: int, run_ts: datetime
-) -> Comparison:
+
+def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id: int, run_ts: datetime) -> Comparison:
     """Train the three tuned classifiers and the baseline, save each at ``path_of(name)``, and rank them.
 
-    The mart always has four rows: a model that cannot be trained has its reason and null figures.
+    Every figure comes from the saved copy of a model, so the mart describes what can really be loaded.
+    It always has four rows: a model that cannot be trained has its reason and null figures.
     """
+    spark = incidents.sparkSession
     with experiment(incidents) as trial:
-        models = trial.train(ALL_MODELS, path_of)
-        with persisted(_held_out_scores(trial.cells, models, run_id, WEIGHT)) as scored:
-            standing = _standing(trial, models, scored, run_id)
-            rows = standing.collect()
-        best = next(row.model_name for row in rows if row.best_model)
-        low, high = _accuracy_interval(trial, best, path_of(best)) if best in models else (None, None)
 
+        def train_and_score(name: str) -> tuple[PipelineModel | None, DataFrame]:
+            model = load_model(path_of(name)) if trial.train(name, path_of(name)) else None
+            return model, checkpointed(_held_out_scores(trial.cells, WEIGHT, run_id, name, model))
+
+        models, scored_cells = zip(*side_by_side(spark, train_and_score, ALL_MODELS).values(), strict=True)
+
+    standing = _standing(trial, reduce(DataFrame.unionByName, scored_cells), run_id)
+    rows = standing.collect()
+    best = next(row for row in rows if row.best_model)
     common = {
         "framework": F.lit("mllib"),
-        "bootstrap_acc_ci_low": F.lit(low).cast("double"),
-        "bootstrap_acc_ci_high": F.lit(high).cast("double"),
+        "bootstrap_acc_ci_low": F.lit(best.ci_low).cast("double"),
+        "bootstrap_acc_ci_high": F.lit(best.ci_high).cast("double"),
         "run_ts": timestamp_literal(run_ts),
         **_split_figures(trial),
     }
-    mart = literal_rows(incidents.sparkSession, rows, standing.schema.toDDL()).withColumns(common)
-    scores = _held_out_scores(trial.incidents, models, run_id, "id")
-    return Comparison(mart, best, scores.withColumn("scored_at", timestamp_literal(run_ts)))
-
-
-def _held_out_scores(rows: DataFrame, models: Mapping[str, PipelineModel], run_id: int, keep: str) -> DataFrame:
-    """What each trained model says about held-out cells or incidents. The baseline only takes the test."""
-
-    def scores_of(name: str) -> DataFrame:
-        held_out = rows.where(F.col("split") == "test" if name == BASELINE else F.col("split") != "train")
-        return with_prediction(held_out.where(F.lit(name in models)), models.get(name), name).select(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            F.lit(name).alias("model_name"),
-            keep,
-            "split",
-            LABEL,
-            F.col("probability").alias("score"),
-            "prediction",
+    mart = literal_rows(spark, rows, standing.schema.toDDL()).withColumns(common)
+    return Comparison(mart, best.model_name, dict(zip(ALL_MODELS, models, strict=True)), trial.incidents)
+
+
+def _held_out_scores(rows: DataFrame, keep: str, run_id: int, name: str, model: PipelineModel | None) -> DataFrame:
+    """A model's scores of held-out cells or incidents; none without a model. The baseline only takes the test."""
+    split = F.col("split")
+    held_out = rows.where(split == "test" if name == BASELINE else split != "train") if model else rows.limit(0)
+    return with_prediction(held_out, model, name).select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(name).alias("model_name"),
+        keep,
+        "split",
+        LABEL,
+        F.col("probability").alias("score"),
+        "prediction",
+    )
+
+
+def _standing(trial: Experiment, scored_cells: DataFrame, run_id: int) -> DataFrame:
+    statuses = [(run_id, name, trial.refusal(name) or "trained") for name in ALL_MODELS]
+    roster = literal_rows(scored_cells.sparkSession, statuses, "run_id bigint, model_name string, model_status string")
+    test_counts = confusion_counts(scored_cells.where(F.col("split") == "test"), MODEL_KEYS, WEIGHT)
+    return with_standing(
+        roster.join(held_out_areas(scored_cells, WEIGHT), list(MODEL_KEYS), "left").join(
+            with_mart_scores(with_accuracy_interval(test_counts)), list(MODEL_KEYS), "left"
         )
-
-    return reduce(DataFrame.unionByName, map(scores_of, ALL_MODELS))
-
-
-def _standing(trial: Experiment, models: Mapping[str, PipelineModel], scored: DataFrame, run_id: int) -> DataFrame:
-    statuses = [(run_id, name, "trained" if name in models else trial.status(name)) for name in ALL_MODELS]
-    roster = literal_rows(scored.sparkSession, statuses, "run_id bigint, model_name string, model_status string")
-    test_figures = with_mart_scores(confusion_counts(scored.where(F.col("split") == "test"), MODEL_KEYS, WEIGHT))
-    keys = list(MODEL_KEYS)
-    return with_standing(roster.join(held_out_areas(scored, WEIGHT), keys, "left").join(test_figures, keys, "left"))
-
-
-def _accuracy_interval(trial: Experiment, name: str, path: str) -> tuple[float | None, float | None]:
-    """Scored by the saved copy, which also proves that the model a run recommends can be loaded."""
-    scored = with_prediction(trial.cells.where(F.col("split") == "test"), load_model(path), name)
-    return with_accuracy_interval(confusion_counts(scored, [], WEIGHT)).select("ci_low", "ci_high").first()
+    )
 
 
 def _split_figures(trial: Experiment) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Tuning and training on one split of the incidents."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import product
 from statistics import fmean
@@ -43,9 +43,10 @@ class Experiment:
         """The size of a split, or of some folds of the training split."""
         return sum((self._tallies.get((split, fold), Tally()) for fold in folds), Tally())
 
-    def status(self, name: str) -> str:
-        """``trainable``, or the reason why the named model cannot be trained."""
-        return self._readiness.baseline_status if name == BASELINE else self._readiness.tuned_status
+    def refusal(self, name: str) -> str | None:
+        """The reason why the named model cannot be trained, if there is one."""
+        status = self._readiness.baseline_status if name == BASELINE else self._readiness.tuned_status
+        return None if status == TRAINABLE else status
 
     def training_examples(self, name: str) -> tuple[PipelineModel, Examples]:
         """The named model's encoder, and the training split encoded by it."""
@@ -54,28 +55,27 @@ class Experiment:
 
     def grid_scores(self, names: Sequence[str] = TUNED_MODELS) -> dict[str, GridScores]:
         """Cross-validate every setting of those tuned models that can be trained."""
-        return self._for_trainable(names, lambda name: self._cross_validate(name, self.training_examples(name)[1]))
 
-    def train(self, names: Sequence[str], path_of: Callable[[str], str]) -> dict[str, PipelineModel]:
-        """Train those of the named models that can be trained, and save each at ``path_of(name)``.
+        def scores_of(name: str) -> GridScores:
+            return self._cross_validate(name, self.training_examples(name)[1])
 
-        A tuned model is refitted on the whole training split with its best setting.
-        """
-
-        def train_one(name: str) -> PipelineModel:
-            encoder, examples = self.training_examples(name)
-            if name == BASELINE:
-                classifier = fit_baseline(examples)
-            else:
-                classifier = GRIDS[name].fit(examples, *best_setting(self._cross_validate(name, examples)))
-            model = with_encoder(encoder, classifier)
-            save_model(model, path_of(name))
-            return model
+        return side_by_side(self.cells.sparkSession, scores_of, [name for name in names if not self.refusal(name)])
 
-        return self._for_trainable(names, train_one)
+    def train(self, name: str, path: str) -> PipelineModel | None:
+        """Train the named model and save it at ``path``; if it cannot be trained, do neither.
 
-    def _for_trainable[T](self, names: Sequence[str], work: Callable[[str], T]) -> dict[str, T]:
-        return side_by_side(self.cells.sparkSession, work, [name for name in names if self.status(name) == TRAINABLE])
+        A tuned model is refitted on the whole training split with its best setting.
+        """
+        if self.refusal(name):
+            return None
+        encoder, examples = self.training_examples(name)
+        if name == BASELINE:
+            classifier = fit_baseline(examples)
+        else:
+            classifier = GRIDS[name].fit(examples, *best_setting(self._cross_validate(name, examples)))
+        model = with_encoder(encoder, classifier)
+        save_model(model, path)
+        return model
 
     def _cross_validate(self, name: str, examples: Examples) -> GridScores:
         grid = GRIDS[name]

@@ -7,11 +7,11 @@ that training never saw leaves its block zero.
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.ratios import percent, row_weight, total
-from eventmart.models.stages import PairedIndicators, TimeFeatures
+from eventmart.models.stages import paired_indicators, time_flags
+from eventmart.operators.categories import category_counts
 from eventmart.schema import CATEGORY_COLUMNS
 
 PLAIN_FEATURES = ("domestic_int", "hour", "month")
@@ -24,35 +24,6 @@ MAX_CATEGORIES = 200_000
 Vocabulary = dict[str, dict[str, int]]
 
 
-def category_counts(incidents: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
-    """``row_count`` per key, ``column_name`` and ``category``, for all three columns in one scan."""
-    kept = [*keys, weight] if weight else list(keys)
-    return (
-        incidents.unpivot(kept, list(CATEGORY_COLUMNS), "column_name", "category")
-        .groupBy(*keys, "column_name", "category")
-        .agg(total(row_weight(weight)).alias("row_count"))
-    )
-
-
-def numbered_categories(train: DataFrame, weight: str | None = None) -> DataFrame:
-    """Number each column's categories from 0, most frequent first; equal counts go by name."""
-    order = Window.partitionBy("column_name").orderBy(F.desc("train_count"), "category")
-    counts = category_counts(train, weight=weight).withColumnRenamed("row_count", "train_count")
-    return counts.withColumn("category_index", F.row_number().over(order) - 1)
-
-
-def categories_not_in_training(split_incidents: DataFrame) -> DataFrame:
-    """The categories of held-out data that have no position, with their share of the split."""
-    split_rows = F.sum("row_count").over(Window.partitionBy("split", "column_name"))
-    seen = F.bool_or(F.col("split") == "train").over(Window.partitionBy("column_name", "category"))
-    return (
-        category_counts(split_incidents, "split")
-        .withColumns({"split_share_pct": percent("row_count", split_rows), "seen": seen})
-        .where(~F.col("seen"))
-        .drop("seen")
-    )
-
-
 def learn_vocabulary(train: DataFrame, weight: str | None = None) -> Vocabulary:
     """The categories of the training data. Raises ``ValueError`` rather than leave any out."""
     counts = category_counts(train, weight=weight)
@@ -70,16 +41,17 @@ def build_encoder(
 ) -> PipelineModel:
     """The stages that add ``features``. Only the schema of ``incidents`` is used; no job runs.
 
-    ``paired`` packs the indicators as ``PairedIndicators``, which suits boosted trees only.
+    ``paired`` packs the indicators as ``paired_indicators`` does, which suits boosted trees only.
     """
-    columns = [column for column, categories in vocabulary.items() if categories]
-    numbers, blocks = [f"{name}_number" for name in columns], [f"{name}_block" for name in columns]
-    stages = [TimeFeatures()] if time_features else []
-    for column, number in zip(columns, numbers, strict=True):
-        stages.append(StringIndexerModel.from_labels(list(vocabulary[column]), column, number, "keep"))
+    known = {column: list(categories) for column, categories in vocabulary.items() if categories}
+    numbers, blocks = [f"{name}_number" for name in known], [f"{name}_block" for name in known]
+    stages = [time_flags()] if time_features else []
+    # One indexer per column: the form for several columns pads shorter lists with nulls.
+    for (column, categories), number in zip(known.items(), numbers, strict=True):
+        stages.append(StringIndexerModel.from_labels(categories, column, number, "keep"))
     if paired:
-        stages.append(PairedIndicators(numbers, blocks))
-    elif columns:
+        stages += paired_indicators(dict(zip(numbers, map(len, known.values()), strict=True)), blocks)
+    elif known:
         # Unseen values get the last number, which is the one that the one-hot stage drops.
         stages.append(OneHotEncoder(inputCols=numbers, outputCols=blocks, dropLast=True))
     scalars = PLAIN_FEATURES + TIME_FEATURES if time_features else PLAIN_FEATURES

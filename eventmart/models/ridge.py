@@ -12,7 +12,7 @@ from eventmart.models.cells import WEIGHT, Tally, encode, tallies, weighted_cell
 from eventmart.models.classifiers import area_on, fit_logistic, save_model, with_encoder
 from eventmart.models.experiment import experiment
 from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encoder, learn_vocabulary
-from eventmart.models.stages import TimeFeatures
+from eventmart.models.stages import time_flags
 from eventmart.operators.splits import MIN_TRAIN_ROWS
 from eventmart.schema import LOGISTIC
 from eventmart.session import literal_rows, persisted, side_by_side
@@ -44,7 +44,7 @@ def odds_ratios(incidents: DataFrame) -> DataFrame:
         _, examples = trial.training_examples(LOGISTIC)
         model = fit_logistic(examples, **_TO_CONVERGENCE)
         scalars = (total(WEIGHT, where=F.col(name) != 0).alias(name) for name in PLAIN_FEATURES + TIME_FEATURES)
-        support = TimeFeatures().transform(trial.train_cells).agg(*scalars).first().asDict()
+        support = time_flags().transform(trial.train_cells).agg(*scalars).first().asDict()
         for column, counts in trial.vocabulary.items():
             support |= {f"{column}={category}": rows for category, rows in counts.items()}
         support["intercept"] = trial.tally("train").rows

@@ -1,53 +1,55 @@
-"""The two model stages that MLlib lacks. Both are column expressions, and are saved with a model."""
+"""Feature stages, put together from MLlib's own transformers.
 
-from collections.abc import Sequence
-
-from pyspark.ml import Transformer
-from pyspark.ml.feature import Interaction
-from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from eventmart.functions.dates import is_night, is_weekend
+A model made of them runs inside the JVM and can be loaded by any Spark program, with or without this package.
+"""
 
+from collections.abc import Mapping
+from math import inf
 
-def nominal(values: int) -> dict:
-    """The metadata that tells MLlib that a column holds the numbers of so many categories."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+from pyspark.ml import Transformer
+from pyspark.ml.feature import Bucketizer, Interaction, SQLTransformer
 
+from eventmart.functions.text import quoted_name
 
-class TimeFeatures(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``is_night`` and ``is_weekend``."""
+# Night is 20:00 to 05:59. Spark numbers weekdays from Sunday (1) to Saturday (7).
+FIRST_NIGHT_HOUR, LAST_NIGHT_HOUR = 20, 5
+WEEKEND_DAYS = (1, 7)
 
-    def __init__(self, hour_column: str = "hour", date_column: str = "date_ts") -> None:
-        super().__init__()
-        self._set(inputCols=[hour_column, date_column])
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        hour, time = map(F.col, self.getInputCols())
-        return dataset.withColumns({"is_night": is_night(hour), "is_weekend": is_weekend(time)})
+def time_flags(hour_column: str = "hour", date_column: str = "date_ts") -> Transformer:
+    """The stage that adds ``is_night`` and ``is_weekend``, each 1 or 0 and never null."""
+    hour, time = quoted_name(hour_column), quoted_name(date_column)
+    return _adding(
+        {
+            "is_night": f"if({hour} >= {FIRST_NIGHT_HOUR} OR {hour} <= {LAST_NIGHT_HOUR}, 1, 0)",
+            "is_weekend": f"if(dayofweek({time}) IN {WEEKEND_DAYS}, 1, 0)",
+        }
+    )
 
 
-class PairedIndicators(Transformer, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+def paired_indicators(seen: Mapping[str, int], blocks: list[str]) -> list[Transformer]:
     """One-hot encoding in half the positions: two categories share one, as +1 and -1.
 
     A tree can cut such a position in two places, and each cut sets exactly one category apart. So it
-    chooses among the same splits as with an indicator per category. MLlib's trees visit every position
+    chooses among the same splits as with an indicator per category. Boosted trees visit every position
     of every row, zero or not, which makes this half the work.
 
-    The inputs come from ``StringIndexer`` stages that keep unseen values; those give a block of zeros.
+    ``seen`` names columns of category numbers and says how many categories each has. The number after
+    the last stands for an unseen value and gives a block of zeros.
     """
-
-    def __init__(self, numbers: Sequence[str] = (), blocks: Sequence[str] = ()) -> None:
-        super().__init__()
-        self._set(inputCols=list(numbers), outputCols=list(blocks))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name, block in zip(self.getInputCols(), self.getOutputCols(), strict=True):
-            number, seen = F.col(name), len(dataset.schema[name].metadata["ml_attr"]["vals"]) - 1
-            pair = F.floor(F.least(number, F.lit(seen - 1)) / 2).alias("_pair", metadata=nominal((seen + 1) // 2))
-            sign = F.when(number < seen, 1 - 2 * (number % 2)).otherwise(0).alias("_sign")
-            product = Interaction(inputCols=["_pair", "_sign"], outputCol=block)
-            dataset = product.transform(dataset.select("*", pair, sign)).drop("_pair", "_sign")
-        return dataset
+    pairs = Bucketizer(
+        inputCols=list(seen),
+        outputCols=[f"{number}_pair" for number in seen],
+        splitsArray=[[0, 2, *range(4, count, 2), inf] for count in seen.values()],
+    )
+    signs = {f"{number}_sign": f"if({number} < {count}, 1 - 2 * ({number} % 2), 0)" for number, count in seen.items()}
+    products = (
+        Interaction(inputCols=[pair, sign], outputCol=block)
+        for pair, sign, block in zip(pairs.getOutputCols(), signs, blocks, strict=True)
+    )
+    return [pairs, _adding(signs), *products]
+
+
+def _adding(expressions: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.joins import fits_broadcast
-from eventmart.schema import LABEL, VERSION_ORDER
+from eventmart.schema import LABEL
 
 # By default a delivered incident yields only to a stored one that was edited later.
 BY_LAST_EDIT = ("updated_on",)
 
+# What the totals need to know of an incident, and what they are.
+COUNTED_COLUMNS = ("year", "primary_type", LABEL, "domestic_int")
 TOTALS_SCHEMA = "year int, primary_type string, crime_count bigint, arrests bigint, domestic bigint"
 
 
@@ -30,9 +32,11 @@ def accepted_changes(
     """The delivered incidents that take effect, each with the version it ``replaces`` (null if new).
 
     Both sides hold an id at most once. A delivered incident takes effect unless the current one is
-    greater in the ``order`` columns, nulls least.
+    greater in the ``order`` columns, nulls least. Raises ``ValueError`` if ``current`` lacks one of them.
     """
-    held = current.select("id", F.struct("year", *VERSION_ORDER).alias("replaces"))
+    if absent := [name for name in order if name not in current.columns]:
+        raise ValueError(f"Versions cannot be compared: the stored incidents have no {absent}")
+    held = current.select("id", F.struct(*dict.fromkeys([*COUNTED_COLUMNS, *order])).alias("replaces"))
     is_newer = F.struct(*order) >= F.struct(*(f"replaces.{name}" for name in order))
     return delivery.join(held, "id", "left").where(F.col("replaces").isNull() | is_newer)
 

@@ -25,8 +25,8 @@ def conform_columns(raw: DataFrame) -> DataFrame:
     if repeated := sorted(name for name, times in Counter(names).items() if times > 1):
         raise ValueError(f"Repeated columns: {repeated}")
     named = raw if names == raw.columns else raw.toDF(*names)
-    not_text = [name for name, kind in named.dtypes if name in REQUIRED_COLUMNS and kind != "string"]
-    return named.withColumns({name: F.col(name).cast("string") for name in not_text}) if not_text else named
+    not_text = {name: kind for name, kind in named.dtypes if name in REQUIRED_COLUMNS and kind != "string"}
+    return named.withColumns({name: _as_text(name, kind) for name, kind in not_text.items()}) if not_text else named
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
@@ -129,3 +129,8 @@ def funnel(raw: DataFrame) -> DataFrame:
     counts = typed_records(raw).agg(*(count.alias(stage) for stage, count in remaining.items()))
     dropped = F.col("rows_in") - F.col("rows_out")
     return counts.select(F.inline(F.array(*steps))).withColumn("rows_dropped", dropped)
+
+
+def _as_text(name: str, kind: str) -> Column:
+    """A time with a zone keeps its offset, so that the session's zone doesn't shift it."""
+    return F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if kind == "timestamp" else F.col(name).cast("string")

@@ -12,6 +12,7 @@ from eventmart.operators.log_entries import DETAIL_LIMITS
 from eventmart.schema import REQUIRED_COLUMNS
 
 LOCAL, REMOTE, BUILT_IN = "local", "remote", "in-memory"
+LARGE_FILE_BYTES = 1024 * 1024
 
 _TYPE_NAMES = ("integer", "real", "boolean", "timestamp", "string")
 _INTEGER, _REAL, _BOOLEAN, _TIMESTAMP, _STRING = range(len(_TYPE_NAMES))
@@ -58,25 +59,18 @@ def with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def records_in_table(attempts: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The records of all acceptable files held in a ``content`` column, each read by its own header."""
-    content = F.col("content")
-    accepted = with_header_verdict(attempts.withColumn("header", header_line(content))).where("accepted")
-    lines = accepted.withColumn("positions", field_positions(columns)).select(
-        "file_id", "positions", F.posexplode(lines_of(content)).alias("line_no", "line")
-    )
+    accepted = with_header_verdict(attempts.withColumn("header", header_line(F.col("content")))).where("accepted")
+    lines = _lines(accepted.withColumn("positions", field_positions(columns)), "positions")
     return with_fields(lines.where(F.col("line_no") > 0), columns).select("file_id", "line_no", *columns)
 
 
 def inferred_column_types(attempts: DataFrame) -> DataFrame:
     """Per file held in a ``content`` column and per header position: the narrowest type of all values.
 
-    Values are reduced to the range of their types where they are read, so one row per column of a
-    file is shuffled, however long the file is.
+    Each task reduces its values to the range of their types, so it passes on one row per column of a file.
     """
-    content = F.col("content")
     values = (
-        attempts.where(content.isNotNull())
-        .withColumn("names", column_names(header_line(content)))
-        .select("file_id", "names", F.posexplode(lines_of(content)).alias("line_no", "line"))
+        _lines(attempts.withColumn("names", column_names(header_line(F.col("content")))), "names")
         # The header line stays, without values, so that a file without records still has its columns.
         .withColumn("fields", F.when(F.col("line_no") > 0, fields_of(F.col("line"))))
         .select("file_id", "fields", F.posexplode_outer("names").alias("ordinal", "column_name"))
@@ -114,6 +108,17 @@ def chosen_sources(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _lines(files: DataFrame, *kept: str) -> DataFrame:
+    """The numbered lines of every ``content``. Only those of large files are shuffled, to share their work."""
+    content = F.col("content")
+    is_large = F.octet_length(content) > LARGE_FILE_BYTES
+    small, large = (
+        files.where(chosen).select("file_id", *kept, F.posexplode(lines_of(content)).alias("line_no", "line"))
+        for chosen in (~is_large, is_large)
+    )
+    return small.unionByName(large.repartition("file_id", "line_no"))
+
+
 def _narrowest_type(value: Column) -> Column:
     """The position in ``_TYPE_NAMES`` of the first type that fits; null for an empty field."""
     return (

@@ -1,5 +1,7 @@
 """Reports over run-log entries."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from eventmart.functions.scrub import ALL_LOCAL_PATHS, DEFAULT_PROJECT_ROOT, RUN
 
 # How many characters of an error the exported log shows, by status.
 DETAIL_LIMITS = {"fallback": 300, "failed": 800}
-FINAL_STEP = "ml_scaling"
+
+# The steps that a complete run logs, in order.
+FIRST_STEP, STORAGE_STEP, FINAL_STEP = RUN_STEPS = ("ingestion", "storage", "ml_scaling")
 
 
 def for_export(entries: DataFrame, project_root: str = DEFAULT_PROJECT_ROOT) -> DataFrame:
@@ -57,3 +61,29 @@ def outcomes_by_run(entries: DataFrame) -> DataFrame:
             seconds_between(F.min("ts"), F.max("ts")).alias("duration_sec"),
         )
     )
+
+
+def durations_by_month(entries: DataFrame) -> DataFrame:
+    """Per month in which a step ended: the runs that got through it, and their mean and longest seconds.
+
+    A step is logged when it ends, so it lasted from the first entry of the step before to its own first.
+    """
+    ends = (
+        entries.where(F.col("status") != "failed")
+        .groupBy("run_id")
+        .agg(*(F.min(F.when(F.col("step") == step, F.col("ts"))).alias(step) for step in RUN_STEPS))
+    )
+    spans = (
+        F.struct(
+            F.trunc(F.col(step).cast("date"), "month").alias("month"),
+            F.lit(step).alias("step"),
+            seconds_between(F.col(before), F.col(step)).alias("seconds"),
+        )
+        for before, step in pairwise(RUN_STEPS)
+    )
+    return (
+        ends.select(F.inline(F.array(*spans)))
+        .where(F.col("seconds") >= 0)
+        .groupBy("month", "step")
+        .agg(F.count("*").alias("run_count"), F.avg("seconds").alias("avg_sec"), F.max("seconds").alias("max_sec"))
+    )

@@ -1,4 +1,4 @@
-"""Comparing the models of each run. The windows here see one row per model of a run."""
+"""Comparing the models of each run. No window here sees more than one row per model."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from eventmart.schema import LABEL, LOGISTIC, TUNED_MODELS
 MODEL_KEYS = ("run_id", "model_name")
 SPLIT_KEYS = (*MODEL_KEYS, "split")
 
+# The value that chi-squared with one degree of freedom exceeds with a chance of 5%.
+SIGNIFICANT_CHI_SQUARED = 3.841459
+
 
 def usable_scores(scores: DataFrame, split: str | None = None) -> DataFrame:
     """Recorded scores that have a score and a prediction, with rows that were written twice taken once."""
@@ -60,6 +63,35 @@ def chosen_on_validation(models: DataFrame) -> DataFrame:
     )
 
 
+def paired_with_logistic(scored: DataFrame) -> DataFrame:
+    """Compare every other model with its run's logistic regression on the incidents that both scored.
+
+    Only incidents on which exactly one of the two is right say which is better. ``chi_squared`` is
+    McNemar's statistic on those, with continuity correction, and null if there are none.
+    """
+    is_logistic, is_right = F.col("model_name") == LOGISTIC, F.col("prediction") == F.col(LABEL)
+    logistic_right = F.max(F.when(is_logistic, is_right)).over(Window.partitionBy("run_id", "id"))
+    counts = (
+        scored.withColumn("logistic_right", logistic_right)
+        .where(~is_logistic & F.col("logistic_right").isNotNull())
+        .groupBy(*MODEL_KEYS)
+        .agg(
+            F.count("*").alias("shared_rows"),
+            F.count_if(is_right & ~F.col("logistic_right")).alias("wins"),
+            F.count_if(~is_right & F.col("logistic_right")).alias("losses"),
+        )
+    )
+    lead = F.col("wins") - F.col("losses")
+    chi_squared = F.try_divide(F.pow(F.greatest(F.abs(lead) - 1, F.lit(0)), 2), F.col("wins") + F.col("losses"))
+    return counts.withColumns(
+        {
+            "accuracy_lift": lead / F.col("shared_rows"),
+            "chi_squared": chi_squared,
+            "significant": F.coalesce(chi_squared > SIGNIFICANT_CHI_SQUARED, F.lit(False)),
+        }
+    )
+
+
 def results_by_district(scored: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each model's results per district; scores of unknown incidents fall under the district ``''``.
 

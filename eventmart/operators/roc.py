@@ -1,4 +1,4 @@
-"""Areas under the ROC curve and points on it, for any number of groups of any size.
+"""ROC areas, threshold curves and calibration curves, for any number of groups of any size.
 
 The input has ``arrest_label`` and ``score``. The area is the chance that an arrest outscores a
 non-arrest, ties counting half; it is null unless both labels occur.
@@ -74,10 +74,7 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str], step_pct: int = 5) -
     Rows are counted once, under the highest threshold they reach; only those counts are then repeated
     for every threshold.
     """
-    nearest = F.floor(F.col("score") * (100 / step_pct) + 0.5) * step_pct
-    # Comparing with the threshold itself keeps a score like 0.35 from slipping to the step below.
-    reached = F.when(F.col("score") >= nearest / 100.0, nearest).otherwise(nearest - step_pct)
-    counts = scored.groupBy(*keys, LABEL, reached.alias("reached_pct")).count()
+    counts = scored.groupBy(*keys, LABEL, _step_reached(step_pct).alias("reached_pct")).count()
 
     thresholds = F.sequence(F.lit(step_pct), F.lit(99), F.lit(step_pct))
     is_flagged, is_arrest = F.col("reached_pct") >= F.col("threshold_pct"), F.col(LABEL) == 1
@@ -95,6 +92,24 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str], step_pct: int = 5) -
     )
 
 
+def calibration_curve(scored: DataFrame, keys: Sequence[str], step_pct: int = 10) -> DataFrame:
+    """Per group and band of scores: the mean score beside the arrest rate that it promises.
+
+    A band starts at ``from_pct`` and is ``step_pct`` wide; the top one includes the score 1.
+    """
+    band = F.least(_step_reached(step_pct), F.lit(99 // step_pct * step_pct)).cast("int")
+    return scored.groupBy(*keys, band.alias("from_pct")).agg(
+        F.count("*").alias("row_count"), F.avg("score").alias("mean_score"), F.avg(LABEL).alias("arrest_rate")
+    )
+
+
+def _step_reached(step_pct: int) -> Column:
+    """The highest multiple of ``step_pct`` percent that the score reaches."""
+    nearest = F.floor(F.col("score") * (100 / step_pct) + 0.5) * step_pct
+    # Comparing with the threshold itself keeps a score like 0.35 from slipping to the step below.
+    return F.when(F.col("score") >= nearest / 100.0, nearest).otherwise(nearest - step_pct)
+
+
 def _pairs(positives: Column, negatives: Column) -> Column:
     return positives.cast(_WIDE) * negatives.cast(_WIDE)
 

@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.functions.dates import utc_now
 from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT
 from eventmart.operators.capping import cap_feed, latest_rows
 from eventmart.operators.cleaning import clean_incidents, conform_columns
-from eventmart.operators.log_entries import FINAL_STEP
+from eventmart.operators.log_entries import FINAL_STEP, FIRST_STEP, STORAGE_STEP
 from eventmart.operators.sampling import training_sample
 from eventmart.plans.marts import export_business, export_models, export_quality, export_scaling
 from eventmart.plans.run_log import RunLog
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, scaling_sweep
+from eventmart.session import even_tasks
 from eventmart.sources.csv_files import write_csv
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.raw import Source, open_source
@@ -64,7 +66,7 @@ def ingest(spark: SparkSession, settings: RunSettings, log: RunLog) -> DataFrame
     """The clean incidents of the first available source. Fails at once if a required column is missing."""
     raw = open_source(spark, settings.source, settings.outputs)
     records = cap_feed(conform_columns(raw.records), settings.max_rows)
-    log.record("ingestion", raw.origin, raw.status, raw.details)
+    log.record(FIRST_STEP, raw.origin, raw.status, raw.details)
     return clean_incidents(records, raw.recency)
 
 
@@ -75,8 +77,9 @@ def store(incidents: DataFrame, outputs: Outputs, log: RunLog, snapshot_rows: in
     """
     write_store(incidents, outputs.store)
     stored = read_store(incidents.sparkSession, outputs.store, incidents.schema)
-    write_csv(latest_rows(stored, "date_ts", ["id"], snapshot_rows), outputs.snapshot)
-    log.record("storage", "store")
+    with even_tasks(incidents.sparkSession):
+        write_csv(latest_rows(stored, "date_ts", ["id"], snapshot_rows), outputs.snapshot)
+    log.record(STORAGE_STEP, "store")
     return stored
 
 
@@ -98,7 +101,7 @@ def model_and_scaling_step(incidents: DataFrame, settings: RunSettings, log: Run
     timings = scaling_sweep(incidents, log.run_id, partitions_per_worker=settings.partitions_per_worker)
     export_scaling(timings, settings.outputs)
     if settings.history_dir:
-        append_to_table(comparison.scores, settings.history_dir, "model_scores")
+        append_to_table(comparison.scores(log.run_id, utc_now()), settings.history_dir, "model_scores")
         append_to_table(timings, settings.history_dir, "scaling_timings")
     log.record(FINAL_STEP, "models", details=f"best={comparison.best}")
 

@@ -1,6 +1,6 @@
-"""Merging a delivery into the store instead of rebuilding it.
+"""Changing the store in place: merging a delivery, and compacting the files that merges leave.
 
-Only partitions that lose a row are rewritten; all others just get new files. Replacing partitions is
+A merge rewrites only partitions that lose a row; all others just get new files. Replacing partitions is
 not atomic, so all that they will hold is first written to a pending folder inside the store. Whoever
 finds such a folder from a writer that stopped puts it in place before doing anything else.
 One writer at a time may change a store.
@@ -10,26 +10,32 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.changes import BY_LAST_EDIT, accepted_changes, narrowed_to
 from eventmart.operators.joins import broadcast_if_small
-from eventmart.session import literal_rows, persisted
+from eventmart.session import even_tasks, literal_rows, persisted
 from eventmart.sources import files
 from eventmart.sources.store import (
     PARTITION_COLUMNS,
     PARTITION_SCHEMA,
     append_to_store,
-    even_tasks,
     read_store,
     replace_partitions,
+    store_files,
 )
 from eventmart.sources.workspace import as_written_table, scratch_folder
 
-# A pending folder holds the incidents that take effect, and then those that stay in rewritten partitions.
+# A partition is worth compacting once it has this many files below this size.
+MAX_SMALL_FILES, SMALL_FILE_BYTES = 16, 8 * 1024 * 1024
+
+# A pending folder holds the incidents that take effect, if any, and then those that stay in rewritten partitions.
 _PENDING, _CHANGES, _STAYING, _DONE_MARKER = "_pending", "changes", "staying", "_APPLIED"
 
+# A year and an offence type. A set of them is no larger than the store's list of folders.
+Partition = tuple[int, str]
+
 
 def merge_into_store(
     delivery: DataFrame, store_path: str, order: Sequence[str] = BY_LAST_EDIT, actions_path: str | None = None
@@ -41,8 +47,13 @@ def merge_into_store(
     gets the ``id`` and ``action``, ``inserted`` or ``updated``, of the incidents that took effect.
     """
     spark = delivery.sparkSession
-    finish_stopped_merge(spark, store_path)
-    stored = read_store(spark, store_path) if files.first_data_file(spark, store_path) else delivery.limit(0)
+    finish_stopped_rewrite(spark, store_path)
+    is_new = files.first_data_file(spark, store_path) is None
+    if is_new and not actions_path:
+        append_to_store(delivery, store_path)
+        return
+
+    stored = delivery.limit(0) if is_new else read_store(spark, store_path)
     with even_tasks(spark), scratch_folder(spark, "merge", files.child(store_path, _PENDING)) as pending:
         with persisted(delivery.to(stored.schema.toNullable())) as delivered:
             changes = accepted_changes(delivered, narrowed_to(delivered, stored), order)
@@ -51,43 +62,73 @@ def merge_into_store(
             action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
             as_written_table(changes.select("id", action.alias("action")), actions_path)
 
-        if losing := _partitions_losing_rows(changes):
+        gaining, losing = _touched_partitions(changes)
+        if losing:
             replaced = broadcast_if_small(changes.where(F.col("replaces").isNotNull()).select("id"))
             staying = stored.where(_in_partitions(losing)).join(replaced, "id", "left_anti")
-            _rewrite(losing, as_written_table(staying, files.child(pending, _STAYING)), changes, store_path)
-            files.touch(spark, files.child(pending, _DONE_MARKER))
-        append_to_store(changes.drop("replaces").where(~_in_partitions(losing)), store_path)
-
-
-def finish_stopped_merge(spark: SparkSession, store_path: str) -> None:
-    """Complete the rewriting of partitions that a merge began. What it had yet to append is left out."""
+            staying = as_written_table(staying, files.child(pending, _STAYING))
+            _put_in_place(_new_contents(staying, changes, gaining, losing), pending, store_path)
+        if gaining - losing:
+            append_to_store(changes.drop("replaces").where(_in_partitions(gaining - losing)), store_path)
+
+
+def compact_store(spark: SparkSession, store_path: str, max_small_files: int = MAX_SMALL_FILES) -> int:
+    """Rewrite the partitions that have too many small files; return how many. No incident changes."""
+    finish_stopped_rewrite(spark, store_path)
+    stored = read_store(spark, store_path)
+    small = store_files(spark, store_path).where(F.col("length") < SMALL_FILE_BYTES)
+    crowded = small.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") >= max_small_files)
+    if partitions := _partitions(crowded):
+        with even_tasks(spark), scratch_folder(spark, "compact", files.child(store_path, _PENDING)) as pending:
+            staying = as_written_table(stored.where(_in_partitions(partitions)), files.child(pending, _STAYING))
+            _put_in_place(staying, pending, store_path)
+    return len(partitions)
+
+
+def finish_stopped_rewrite(spark: SparkSession, store_path: str) -> None:
+    """Complete the rewriting of partitions that a writer began. What it had yet to append is left out."""
     for pending in files.list_folder(spark, files.child(store_path, _PENDING)):
         changes, staying, done = (files.child(pending.path, name) for name in (_CHANGES, _STAYING, _DONE_MARKER))
         if files.is_complete(spark, staying) and not files.exists(spark, done):
-            changed = spark.read.parquet(changes)
-            _rewrite(_partitions_losing_rows(changed), spark.read.parquet(staying), changed, store_path)
-            files.touch(spark, done)
+            contents = spark.read.parquet(staying)
+            if files.exists(spark, changes):
+                changed = spark.read.parquet(changes)
+                contents = _new_contents(contents, changed, *_touched_partitions(changed))
+            _put_in_place(contents, pending.path, store_path)
+
 
+def _put_in_place(contents: DataFrame, pending: str, store_path: str) -> None:
+    replace_partitions(contents, store_path)
+    files.touch(contents.sparkSession, files.child(pending, _DONE_MARKER))
 
-def _partitions_losing_rows(changes: DataFrame) -> set[Row]:
-    return _partitions(changes.where(F.col("replaces").isNotNull()).select("replaces.*"))
 
+def _new_contents(staying: DataFrame, changes: DataFrame, gaining: set[Partition], losing: set[Partition]) -> DataFrame:
+    """What stays in and what arrives in the losing partitions, and a placeholder where that is nothing."""
+    emptied = losing - gaining
+    if emptied:
+        emptied -= _partitions(staying.where(_in_partitions(emptied)))
+    placeholders = literal_rows(staying.sparkSession, emptied, PARTITION_SCHEMA)
+    arriving = changes.drop("replaces").where(_in_partitions(losing))
+    return staying.unionByName(arriving).unionByName(placeholders, allowMissingColumns=True)
 
-def _partitions(incidents: DataFrame) -> set[Row]:
-    """The pairs of year and type that occur: at most one per folder of the store."""
-    return set(incidents.select(*PARTITION_COLUMNS).distinct().collect())
 
+def _touched_partitions(changes: DataFrame) -> tuple[set[Partition], set[Partition]]:
+    """The partitions that gain a row, and those that lose one."""
+    sides = (
+        F.struct(F.lit(gains).alias("gains"), *(prefix + name for name in PARTITION_COLUMNS))
+        for gains, prefix in ((True, ""), (False, "replaces."))
+    )
+    touched = changes.select(F.inline(F.array(*sides))).dropna().distinct().collect()
+    return {row[1:] for row in touched if row.gains}, {row[1:] for row in touched if not row.gains}
 
-def _in_partitions(partitions: Iterable[Row]) -> Column:
-    """A filter that prunes to the given pairs of year and type."""
+
+def _partitions(rows: DataFrame) -> set[Partition]:
+    return set(map(tuple, rows.select(*PARTITION_COLUMNS).distinct().collect()))
+
+
+def _in_partitions(partitions: Iterable[Partition]) -> Column:
+    """A filter that prunes to the given partitions."""
     condition = F.lit(False)
     for year, pairs in groupby(sorted(partitions), itemgetter(0)):
         condition |= (F.col("year") == year) & F.col("primary_type").isin([pair[1] for pair in pairs])
     return condition
-
-
-def _rewrite(partitions: set[Row], staying: DataFrame, changes: DataFrame, store_path: str) -> None:
-    """Leave in the partitions only what stays and what arrives there, even if that is nothing."""
-    contents = staying.unionByName(changes.drop("replaces").where(_in_partitions(partitions)))
-    placeholders = literal_rows(contents.sparkSession, partitions - _partitions(contents), PARTITION_SCHEMA)
-    replace_partitions(contents.unionByName(placeholders, allowMissingColumns=True), store_path)

@@ -1,6 +1,7 @@
 """Keeping the business mart's totals current by differences, without a rebuild."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.changes import (
     BY_LAST_EDIT,
+    COUNTED_COLUMNS,
     TOTALS_SCHEMA,
     accepted_changes,
     additive_totals,
@@ -15,13 +17,10 @@ from eventmart.operators.changes import (
     totals_after,
 )
 from eventmart.operators.cleaning import latest_versions
-from eventmart.schema import VERSION_ORDER
 from eventmart.session import literal_rows, persisted
 from eventmart.sources import files
 from eventmart.sources.workspace import as_written_table
 
-_VERSION_COLUMNS = ("year", *VERSION_ORDER)
-
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -48,8 +47,11 @@ class RunningTotals:
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Take in clean incidents, new or corrected, and return the new totals."""
         latest = self._latest_revision()
-        with persisted(delivery.select("id", *_VERSION_COLUMNS)) as delivered:
-            changes = accepted_changes(delivered, self._known_versions(delivered, latest), self.order)
+        delivered = delivery.select("id", *dict.fromkeys([*COUNTED_COLUMNS, *self.order]))
+        knows_nothing = latest == 0 and self.base is None
+        with nullcontext() if knows_nothing else persisted(delivered):
+            known = delivered.limit(0) if knows_nothing else self._known_versions(delivered, latest)
+            changes = accepted_changes(delivered, known, self.order)
             changes = as_written_table(changes, self._path("changes", latest + 1))
         return as_written_table(totals_after(self._totals(latest), changes), self._path("totals", latest + 1))
 
@@ -71,10 +73,10 @@ class RunningTotals:
 
     def _known_versions(self, delivered: DataFrame, latest: int) -> DataFrame:
         """The version that the totals count at present, for each delivered id that they count at all."""
-        base = delivered.limit(0) if self.base is None else self.base.select(*delivered.columns)
         if latest == 0:
-            return base if self.base is None else narrowed_to(delivered, base)
-        reader = self.spark.read.schema(delivered.schema).option("basePath", files.child(self.folder, "changes"))
-        changed = reader.parquet(*(self._path("changes", revision) for revision in range(1, latest + 1)))
-        versions = narrowed_to(delivered, changed.unionByName(base.withColumn("revision", F.lit(0))))
-        return latest_versions(versions, ["revision"], _VERSION_COLUMNS)
+            return narrowed_to(delivered, self.base)
+        reader = self.spark.read.schema(delivered.schema)
+        versions = reader.parquet(files.child(self.folder, "changes")).where(F.col("revision") <= latest)
+        if self.base is not None:
+            versions = versions.unionByName(self.base.select(*delivered.columns, F.lit(0).alias("revision")))
+        return latest_versions(narrowed_to(delivered, versions), ["revision"], delivered.drop("id").columns)

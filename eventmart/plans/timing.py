@@ -1,13 +1,14 @@
 """Timing standard aggregations: the query profile and the scaling sweep."""
 
 from collections.abc import Callable, Mapping, Sequence
+from math import lcm
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import utc_now
-from eventmart.functions.draws import DEFAULT_SEED
+from eventmart.functions.draws import uniform_draw
 from eventmart.schema import LABEL, PROFILE_EXPORT, STRONG_SCALING, TABLE_SCHEMAS, WEAK_SCALING
 from eventmart.session import literal_rows, persisted
 from eventmart.sources.csv_files import write_export
@@ -78,17 +79,21 @@ def scaling_sweep(
 ) -> DataFrame:
     """Time both tests for each number of workers: ``scaling_timings`` rows plus ``bottleneck_hint``.
 
-    The three columns involved are cached first, so that the timings compare partitionings rather than
-    storage. On a large cluster, raise ``partitions_per_worker`` to the cores that a step stands for.
+    The columns involved are cached first, so that the timings compare partitionings rather than storage.
+    Each incident is dealt a lot by its id. Samples and partitions are made of whole lots, so they are even
+    and the same after a retry, without the sort that makes a round-robin shuffle safe.
+    On a large cluster, raise ``partitions_per_worker`` to the cores that a step stands for.
     """
     timings = []
-    with persisted(incidents.select("year", "primary_type", LABEL)) as narrow:
+    lots = lcm(*workers) * partitions_per_worker * round(1 / FRACTION_PER_WORKER)
+    lot = (uniform_draw("id", "sample") * lots).cast("int").alias("lot")
+    with persisted(incidents.select("year", "primary_type", LABEL, lot)) as narrow:
         narrow.count()
         for test_type, (query, bottleneck) in _SWEEPS.items():
             for count in workers:
                 fraction = 1.0 if test_type == STRONG_SCALING else min(1.0, FRACTION_PER_WORKER * count)
-                rows = narrow if fraction == 1 else narrow.sample(fraction, DEFAULT_SEED)
-                _, seconds = time_result(query(rows.repartition(count * partitions_per_worker)))
+                drawn = narrow.where(F.col("lot") < round(fraction * lots))
+                _, seconds = time_result(query(drawn.repartitionById(count * partitions_per_worker, F.col("lot"))))
                 timings.append((run_id, test_type, count, fraction, seconds, utc_now(), bottleneck))
     schema = f"{TABLE_SCHEMAS['scaling_timings']}, bottleneck_hint string"
     return literal_rows(incidents.sparkSession, timings, schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -45,14 +45,29 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the block."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def even_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that reads or writes many small files, such as a store's minor partitions.
+
+    By default Spark would hand all the larger of the small files to one task, and let one task create
+    the files of a small write. Large files and partitions are split as always.
+    """
+    smallest_shares = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return session_settings(spark, smallest_shares)
 
 
 def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:

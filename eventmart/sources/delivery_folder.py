@@ -2,6 +2,7 @@
 
 Spark's CSV reader applies one header to all files. Here the files are read as lines instead, which
 also lets a huge file be split over many tasks, and each line is matched with its own file's header.
+Deliveries are mostly many and small, so each is opened only once: its lines land in a Parquet table.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.deliveries import field_positions, with_fields, with_header_verdict
 from eventmart.schema import REQUIRED_COLUMNS
-from eventmart.session import literal_rows
+from eventmart.session import even_tasks, literal_rows
 from eventmart.sources.workspace import as_written_table
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, report_path: str, columns: Sequence[str] = REQUIRED_COLUMNS
+    spark: SparkSession, folder: str, landing_path: str, report_path: str, columns: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
     """The records of all acceptable ``*.csv`` files: ``file_id`` and ``columns``, as text.
 
@@ -24,12 +25,9 @@ def read_deliveries(
     fields are ignored. The verdict on every file, refused or not, is written to ``report_path``.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = text.where(~value.isin("", "\r")).select(
-        F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), line.alias("line")
-    )
-    verdicts = as_written_table(with_header_verdict(_headers(lines, text.inputFiles())), report_path)
+    with even_tasks(spark):
+        lines = as_written_table(_numbered_lines(text), landing_path)
+        verdicts = as_written_table(with_header_verdict(_headers(lines, text.inputFiles())), report_path)
 
     # As a written table the verdicts have a known size, by which Spark broadcasts or shuffles them.
     layouts = verdicts.where("accepted").select(
@@ -39,13 +37,22 @@ def read_deliveries(
     return with_fields(records, columns).select("file_id", *columns)
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """The non-empty lines without their CR, each with a ``position`` that rises through its file."""
+    value = F.col("value")
+    return text.where(~value.isin("", "\r")).select(
+        F.col("_metadata.file_name").alias("file_name", metadata={}),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+    )
+
+
 def _headers(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Each file's first line. Files without one yield no rows in a scan, so the listing adds them."""
     listed = literal_rows(lines.sparkSession, ([path.rsplit("/", 1)[1]] for path in paths), "file_name string")
     number = F.regexp_extract("file_name", r"(\d+)\D*\z", 1).try_cast("bigint")
     return (
-        lines.withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .unionByName(listed, allowMissingColumns=True)
+        lines.unionByName(listed, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(number.alias("file_id"), F.min_by("line", "position").alias("header"))
     )

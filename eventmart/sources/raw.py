@@ -89,7 +89,7 @@ def _local(spark: SparkSession, source: Source, outputs: Outputs) -> RawRecords:
     if source.format == "parquet":
         return RawRecords(spark.read.parquet(source.path), LOCAL)
     if source.format == "deliveries":
-        records = read_deliveries(spark, source.path, outputs.path("delivery_report"))
+        records = read_deliveries(spark, source.path, outputs.path("delivered_lines"), outputs.path("delivery_report"))
         return RawRecords(records, LOCAL, recency="file_id")
     # Types are not inferred: that would cost a second scan and the leading zeros of place codes.
     options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": source.format != "csv"}

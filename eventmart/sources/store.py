@@ -1,7 +1,6 @@
 """The incident store: a folder of Parquet files, partitioned by year and offence type."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from eventmart.functions.text import exact_column
 from eventmart.schema import INCIDENT_COLUMNS, TABLE_SCHEMAS
-from eventmart.session import session_setting
+from eventmart.session import even_tasks, session_settings
 from eventmart.sources import files
 
 PARTITION_COLUMNS = ("year", "primary_type")
@@ -49,7 +48,7 @@ def read_store(
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No incident store at {path}")
-    stored = spark.read.schema(schema or _schema_of(spark, path)).parquet(path)
+    stored = _load(spark, path, "parquet", schema or _schema_of(spark, path))
     if years is not None:
         stored = stored.where(F.col("year").between(*years))
     if types is not None:
@@ -59,9 +58,15 @@ def read_store(
     return stored.where(F.col("month").isNotNull()).select(*INCIDENT_COLUMNS, *further)
 
 
-def even_tasks(spark: SparkSession) -> AbstractContextManager:
-    """Spread even a small shuffle over all cores: a small write spends its time on creating files."""
-    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+def store_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``length`` and partition of every data file. No file is opened."""
+    return _load(spark, path, "binaryFile", f"length bigint, {PARTITION_SCHEMA}")
+
+
+def _load(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
+    # Listing a year's few dozen folders directly is quicker than starting a job for it.
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}):
+        return spark.read.load(path, file_format, schema)
 
 
 def _schema_of(spark: SparkSession, path: str) -> StructType | str:

@@ -10,14 +10,14 @@ from eventmart.sources.workspace import Outputs
 
 
 def read_feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw records in the Parquet files that arrive in ``inbox``, with the feed's declared schema.
+    """The raw records in the Parquet files that arrive in or below ``inbox``, with the feed's declared schema.
 
     Under a declared schema a missing column would silently read as null. So if the inbox already holds
     a file, its real columns are checked first, and ``ValueError`` names the missing ones.
     """
     if example := files.first_data_file(spark, inbox):
         conform_columns(spark.read.parquet(example))
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

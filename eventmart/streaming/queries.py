@@ -15,12 +15,16 @@ from eventmart.plans.marts import export_business_totals
 from eventmart.plans.merge import merge_into_store
 from eventmart.plans.running_totals import RunningTotals
 from eventmart.schema import BUSINESS_EXPORT, VERSION_ORDER
+from eventmart.session import session_settings
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.workspace import Outputs
 from eventmart.streaming.feed import start
 
 DAILY_QUALITY_TABLE, SCORES_TABLE = "daily_quality", "scores"
 
+# Records are counted where they are read, so however wide the cluster, a few state stores hold all days.
+DAILY_STATE_PARTITIONS = 4
+
 
 def keep_store_current(feed: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
     """Clean each batch and merge it into the store.
@@ -60,7 +64,8 @@ def monitor_quality(feed: DataFrame, outputs: Outputs, interval: str | None = No
         days.repartition(1).write.parquet(outputs.path(DAILY_QUALITY_TABLE), mode="overwrite")
 
     writer = quality_by_arrival_day(feed).writeStream.outputMode("complete").foreachBatch(replace_table)
-    return start(writer, outputs, DAILY_QUALITY_TABLE, interval)
+    with session_settings(feed.sparkSession, {"spark.sql.shuffle.partitions": DAILY_STATE_PARTITIONS}):
+        return start(writer, outputs, DAILY_QUALITY_TABLE, interval)
 
 
 def score_arrivals(
