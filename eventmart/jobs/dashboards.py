@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.jobs.evaluation import EXACT_AREAS_SQL, POSITIVE_SCORES_SQL, WEIGHTED_SCORES_SQL, recorded_scores
+from eventmart.jobs.evaluation import EXACT_AREAS_SQL, POSITIVE_SCORES_SQL, WEIGHTED_SCORES_SQL
 from eventmart.jobs.monitoring import SCALING_METRICS_SQL, scaling_metrics
 from eventmart.operators import worksheets
 from eventmart.operators.confusion import confusion_counts, with_mart_scores
 from eventmart.operators.insights import share_within, totals_by
 from eventmart.operators.ranking import MODEL_KEYS
 from eventmart.operators.roc import roc_area
-from eventmart.sources.tables import read_incidents
+from eventmart.sources.tables import read_incidents, read_scores
 
 RECENT_YEARS = (2024, 2026)
 
@@ -20,7 +20,7 @@ def _yearly_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_mart_scores(confusion_counts(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS))
+    return with_mart_scores(confusion_counts(read_scores(spark, tables_dir, "test"), MODEL_KEYS))
 
 
 TEST_FIGURES_SQL = f"""
@@ -85,7 +85,7 @@ GROUP BY primary_type ORDER BY avg_share_pct DESC
 
 def dashboard_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's mean test ROC area over past runs."""
-    areas = roc_area(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)
+    areas = roc_area(read_scores(spark, tables_dir, "test"), MODEL_KEYS)
     return worksheets.model_auc(areas.withColumnRenamed("auc", "test_auc"))
 
 

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import confusion, ranking, roc
 from eventmart.operators.ranking import MODEL_KEYS, SPLIT_KEYS
-from eventmart.sources.tables import read_incidents, read_table
-
-
-def recorded_scores(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
-    """The usable rows of ``model_scores``, each once, optionally of one split."""
-    return ranking.usable_scores(read_table(spark, tables_dir, "model_scores"), split)
-
+from eventmart.sources.tables import read_incidents, read_scores
 
 SCORES_SQL = "SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND prediction IS NOT NULL"
 
@@ -29,7 +23,7 @@ GROUP BY {keys}
 
 def auc_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact ROC area of every scored model and split."""
-    return roc.roc_area(recorded_scores(spark, tables_dir), SPLIT_KEYS)
+    return roc.roc_area(read_scores(spark, tables_dir), SPLIT_KEYS)
 
 
 EXACT_AREAS_SQL = roc_area_sql(SCORES_SQL, "run_id, model_name, split")
@@ -37,12 +31,12 @@ EXACT_AREAS_SQL = roc_area_sql(SCORES_SQL, "run_id, model_name, split")
 
 def auc_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ROC area of every scored model and split to within 0.004, from a curve of 1,000 points."""
-    return roc.approximate_roc_area(recorded_scores(spark, tables_dir), SPLIT_KEYS)
+    return roc.approximate_roc_area(read_scores(spark, tables_dir), SPLIT_KEYS)
 
 
 def positive_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and the arrest class's precision, recall and F1, comparable across all models."""
-    counts = confusion.confusion_counts(recorded_scores(spark, tables_dir), SPLIT_KEYS)
+    counts = confusion.confusion_counts(read_scores(spark, tables_dir), SPLIT_KEYS)
     scores = (score.alias(f"positive_{name}") for name, score in confusion.positive_scores().items())
     return counts.select(*SPLIT_KEYS, "tp", "fp", "fn", "tn", *scores)
 
@@ -62,7 +56,7 @@ FROM ({SCORES_SQL}) GROUP BY run_id, model_name, split
 
 def weighted_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-weighted precision, recall and F1 of every scored model and split."""
-    counts = confusion.confusion_counts(recorded_scores(spark, tables_dir), SPLIT_KEYS)
+    counts = confusion.confusion_counts(read_scores(spark, tables_dir), SPLIT_KEYS)
     scores = (score.alias(f"weighted_{name}") for name, score in confusion.weighted_scores().items())
     return counts.select(*SPLIT_KEYS, "row_count", *scores)
 
@@ -82,13 +76,13 @@ FROM classes GROUP BY run_id, model_name, split
 
 def bootstrap_accuracy_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's test accuracy with a repeatable 95% bootstrap interval over all its test rows."""
-    counts = confusion.confusion_counts(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)
+    counts = confusion.confusion_counts(read_scores(spark, tables_dir, "test"), MODEL_KEYS)
     return confusion.with_accuracy_interval(counts).select(*MODEL_KEYS, "row_count", "accuracy", "ci_low", "ci_high")
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's models by test ROC area, with best flag, gap to the best and lift over logistic."""
-    return ranking.with_standing(ranking.held_out_areas(recorded_scores(spark, tables_dir)))
+    return ranking.with_standing(ranking.held_out_areas(read_scores(spark, tables_dir)))
 
 
 HELD_OUT_AREAS_SQL = f"""
@@ -112,7 +106,7 @@ LEFT JOIN areas l ON l.run_id = a.run_id AND l.model_name = 'logistic_regression
 
 def best_model_by_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose each run's model on validation data, and show how far it falls short of the best on test."""
-    return ranking.chosen_on_validation(ranking.held_out_areas(recorded_scores(spark, tables_dir)))
+    return ranking.chosen_on_validation(ranking.held_out_areas(read_scores(spark, tables_dir)))
 
 
 VALIDATION_CHOICE_SQL = f"""
@@ -125,7 +119,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_auc DESC NULLS LAST,
 
 def accuracy_lift_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each model's test accuracy differs from logistic regression's by more than chance would."""
-    return ranking.paired_with_logistic(recorded_scores(spark, tables_dir, "test"))
+    return ranking.paired_with_logistic(read_scores(spark, tables_dir, "test"))
 
 
 PAIRED_ACCURACY_SQL = f"""
@@ -142,7 +136,7 @@ WHERE l.model_name = 'logistic_regression' AND m.model_name <> l.model_name GROU
 
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's mean test score beside the true arrest rate, per tenth of the scale: are scores chances?"""
-    return roc.calibration_curve(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)
+    return roc.calibration_curve(read_scores(spark, tables_dir, "test"), MODEL_KEYS)
 
 
 CALIBRATION_SQL = f"""
@@ -154,7 +148,7 @@ FROM ({SCORES_SQL}) WHERE split = 'test' GROUP BY ALL
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's precision, recall and arrests found on test data as the threshold moves in 5% steps."""
-    return roc.threshold_curve(recorded_scores(spark, tables_dir, "test"), MODEL_KEYS)
+    return roc.threshold_curve(read_scores(spark, tables_dir, "test"), MODEL_KEYS)
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -170,7 +164,7 @@ GROUP BY run_id, model_name, threshold_pct
 
 def model_metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's test results per district, to see where it works badly."""
-    return ranking.results_by_district(recorded_scores(spark, tables_dir, "test"), read_incidents(spark, tables_dir))
+    return ranking.results_by_district(read_scores(spark, tables_dir, "test"), read_incidents(spark, tables_dir))
 
 
 DISTRICT_RESULTS_SQL = f"""

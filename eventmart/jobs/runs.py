@@ -57,7 +57,7 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str, output_dir: str | Non
     stored = run_batch(spark, settings, [quality_step, business_step])
 
     quality, business = (read_published(spark, settings.outputs, name) for name in (QUALITY_EXPORT, BUSINESS_EXPORT))
-    quality_years = quality.select(F.col("year").try_cast("int").alias("year"), F.col("row_count").alias("quality_rows"))
+    quality_years = quality.selectExpr("try_cast(year AS int) AS year", "row_count AS quality_rows")
     return (
         stored.groupBy("year")
         .agg(F.count("*").alias("store_rows"))

@@ -16,6 +16,7 @@ CURVE_POINTS = 1000
 
 # Counts of rows fit a long, but counts of pairs don't from about three billion rows on.
 _WIDE = "decimal(18,0)"
+_DIVISION_BASE = 2**36
 
 
 def roc_area(
@@ -134,7 +135,8 @@ def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, sums: Seq
 
 
 def _with_area(groups: DataFrame) -> DataFrame:
-    """Divide the two exact counts once, so that equal fractions give equal areas."""
-    possible = _pairs(F.col("positive_rows") * 2, F.col("negative_rows"))
-    area = F.try_divide(F.col("half_wins").cast("double"), possible.cast("double"))
-    return groups.withColumn("auc", area).drop("half_wins")
+    """Divide the two exact counts by long division and round once, so that equal fractions give equal areas."""
+    possible = F.nullif(_pairs(F.col("positive_rows") * 2, F.col("negative_rows")), F.lit(0))
+    scaled = F.col("half_wins") * _DIVISION_BASE
+    high, low = (F.call_function("div", rest, possible) for rest in (scaled, scaled % possible * _DIVISION_BASE))
+    return groups.withColumn("auc", (high + low / _DIVISION_BASE) / _DIVISION_BASE).drop("half_wins")

@@ -50,7 +50,8 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Each file's first line. Files without one yield no rows in a scan, so the listing adds them."""
     listed = literal_rows(lines.sparkSession, ([path.rsplit("/", 1)[1]] for path in paths), "file_name string")
-    number = F.regexp_extract("file_name", r"(\d+)\D*\z", 1).try_cast("bigint")
+    # Spark reports names as in a URL, where a space would add the digits of %20.
+    number = F.regexp_extract(F.url_decode("file_name"), r"(\d+)\D*\z", 1).try_cast("bigint")
     return (
         lines.unionByName(listed, allowMissingColumns=True)
         .groupBy("file_name")

@@ -60,7 +60,8 @@ def read_store(
 
 def store_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``length`` and partition of every data file. No file is opened."""
-    return _load(spark, path, "binaryFile", f"length bigint, {PARTITION_SCHEMA}")
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {PARTITION_SCHEMA}"
+    return _load(spark, path, "binaryFile", schema).select("length", *PARTITION_COLUMNS)
 
 
 def _load(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventmart.operators.families import DEFAULT_FAMILIES
+from eventmart.operators.ranking import usable_scores
 from eventmart.schema import TABLE_SCHEMAS
 from eventmart.session import literal_rows
 from eventmart.sources.files import child
@@ -29,6 +30,11 @@ def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_store")
 
 
+def read_scores(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    """The usable rows of ``model_scores``, each once, optionally of one split."""
+    return usable_scores(read_table(spark, tables_dir, "model_scores"), split)
+
+
 def read_families(spark: SparkSession, path: str | None) -> DataFrame:
     """The Parquet table of crime families at ``path``, or the built-in one without a path."""
     if path:
