@@ -1,11 +1,13 @@
-"""Helpers for comparing results with SQL and for looking into plans."""
+"""Helpers for comparing results with SQL or brute force, and for looking into files and plans."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 _SQL_TYPES = {
@@ -51,6 +53,33 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert all(_equal(a, b) for a, b in zip(left, right, strict=True)), f"{left} != {right}"
 
 
+def pairwise_area(labelled_scores: Iterable[Sequence[float]]) -> float:
+    """The ROC area by its definition: every arrest is compared with every other incident."""
+    labels, scores = np.array(list(labelled_scores)).T
+    return float(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
+
+
+def only_csv_file(folder: str) -> list[list[str]]:
+    """The lines of the one CSV file in a folder, as Python reads them."""
+    (path,) = Path(folder).glob("*.csv")
+    with path.open(encoding="utf-8", newline="") as lines:
+        return list(csv.reader(lines))
+
+
+def file_contents(folder: str) -> dict[Path, bytes]:
+    """Every data file below a folder, to tell later whether any was touched."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("[!._]*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a process that is killed halfway."""
+
+
+def stop(*args, **kwargs) -> None:
+    """Put in place of a function to stop its caller there."""
+    raise Stopped("Stopped by the test")
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
