@@ -12,16 +12,16 @@ from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT
 from eventmart.jobs import all_jobs
 from eventmart.models.classifiers import load_model, with_probability
 from eventmart.operators.cleaning import clean_incidents
-from eventmart.operators.worksheets import DASHBOARDS
+from eventmart.operators.worksheets import SELECTED_TYPES
 from eventmart.plans.batch import RunSettings, run_batch
+from eventmart.plans.dashboards import published_sheets
 from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, run_profiler
 from eventmart.session import build_session
-from eventmart.sources.csv_files import read_published
 from eventmart.sources.endpoint import DEFAULT_PAGE_ROWS, DEFAULT_ROW_LIMIT
 from eventmart.sources.raw import FORMATS, Source, open_source
 from eventmart.sources.tables import read_families
-from eventmart.sources.workspace import Outputs
+from eventmart.sources.workspace import Outputs, shuffles_sized_for
 from eventmart.streaming import queries
 from eventmart.streaming.feed import read_feed_stream
 
@@ -74,11 +74,9 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def dashboards(spark: SparkSession, args: Namespace) -> None:
     """Show every dashboard sheet, computed from the published exports."""
-    for export, sheets in DASHBOARDS.items():
-        mart = read_published(spark, Outputs(args.output), export)
-        for sheet in sheets:
-            print(f"{export}: {sheet.__name__}")
-            sheet(mart).show(SHOWN_ROWS, truncate=False)
+    for name, sheet in published_sheets(spark, Outputs(args.output), args.years, args.types).items():
+        print(name)
+        sheet.show(SHOWN_ROWS, truncate=False)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -98,11 +96,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made job over a folder of tables."""
     options = {"output_dir": args.output} if "output" in args else {}
-    result = args.job(spark, args.tables, **options)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(SHOWN_ROWS)
+    with shuffles_sized_for(spark, args.tables):
+        result = args.job(spark, args.tables, **options)
+        if args.result:
+            result.write.parquet(args.result)
+        else:
+            result.show(SHOWN_ROWS)
 
 
 def build_parser() -> ArgumentParser:
@@ -122,7 +121,7 @@ def build_parser() -> ArgumentParser:
     _source_options(add(merge))
     add(compact)
     _source_options(add(score)).add_argument("--model", required=True, help="the folder of a saved model")
-    add(dashboards)
+    _dashboard_options(add(dashboards))
     _stream_options(add(stream))
     _job_options(add(job, has_output=False))
     return parser
@@ -165,6 +164,11 @@ def _run_options(parser: ArgumentParser) -> None:
     option("--project-root", default=DEFAULT_PROJECT_ROOT, help="the folder that the run log shows as <project>")
 
 
+def _dashboard_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="for quality and top crimes")
+    parser.add_argument("--types", nargs="+", default=SELECTED_TYPES, help="the offence types of the crime trend")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     parser.add_argument("--interval", help="such as '5 minutes'; without it, work off what has arrived and stop")

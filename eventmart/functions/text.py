@@ -1,17 +1,6 @@
-"""Missing values, text flags and awkward column names."""
+"""Missing values and text flags."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def quoted_name(name: str) -> str:
-    """A column name as Spark SQL takes it literally, even if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def exact_column(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted_name(name))
 
 
 def is_present(text: Column) -> Column:

@@ -31,9 +31,10 @@ FROM ({POSITIVE_SCORES_SQL}) JOIN ({WEIGHTED_SCORES_SQL}) USING (run_id, model_n
 
 def dashboard_quality_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, arrest rate and domestic rate of the selected years."""
-    yearly = totals_by(read_incidents(spark, tables_dir), "year")
-    quality = yearly.withColumns({"year": F.col("year").cast("string"), "row_count": F.col("crime_count")})
-    return worksheets.quality_trends(quality)
+    yearly = totals_by(read_incidents(spark, tables_dir), "year").withColumnRenamed("crime_count", "row_count")
+    # Years become text only at the end, so that the filter on them can skip row groups.
+    sheet = worksheets.quality_trends(yearly, [int(year) for year in worksheets.SELECTED_YEARS])
+    return sheet.withColumn("year", F.col("year").cast("string"))
 
 
 QUALITY_TRENDS_SQL = f"""

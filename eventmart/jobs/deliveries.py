@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.jobs.ingestion import timestamp_sql
-from eventmart.operators.deliveries import BUILT_IN, chosen_sources, header_verdicts, inferred_column_types
+from eventmart.operators.deliveries import (
+    BUILT_IN,
+    chosen_sources,
+    header_verdicts,
+    inferred_column_types,
+    yield_by_file,
+)
 from eventmart.operators.log_entries import FIRST_STEP, for_export
 from eventmart.schema import LOG_EXPORT, REQUIRED_COLUMNS
 from eventmart.sources.csv_files import write_csv
@@ -69,6 +75,29 @@ FROM cells GROUP BY file_id, place, column_name
 """
 
 
+def delivery_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted file, the share of its records that survive cleaning: a sound header can hide a ruined file."""
+    return yield_by_file(read_table(spark, tables_dir, "source_files"))
+
+
+_FIELDS_SQL = ", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in REQUIRED_COLUMNS)
+
+DELIVERED_RECORDS_SQL = f"""
+SELECT *, {timestamp_sql("date")} AS date_ts,
+       date_ts IS NOT NULL AND id || primary_type || district || beat IS NOT NULL AS valid
+FROM (SELECT file_id, {_FIELDS_SQL}
+      FROM ({DELIVERED_LINES_SQL}) JOIN ({DELIVERED_HEADERS_SQL}) USING (file_id)
+      JOIN ({HEADER_CHECK_SQL}) USING (file_id) WHERE accepted AND line_no > 1)
+"""
+
+DELIVERY_YIELD_SQL = f"""
+SELECT file_id, count(*) AS record_count, count(*) FILTER (valid) AS valid_count,
+       valid_count / record_count * 100 AS valid_pct,
+       min(date_ts) FILTER (valid) AS min_date, max(date_ts) FILTER (valid) AS max_date
+FROM ({DELIVERED_RECORDS_SQL}) GROUP BY file_id
+"""
+
+
 def source_fallback(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each load's source: a local file, else a remote one, else the built-in rows.
 

@@ -7,7 +7,6 @@ from eventmart.models import ridge
 from eventmart.models.classifiers import load_model, with_prediction, with_probability
 from eventmart.models.experiment import best_setting, experiment
 from eventmart.operators.cleaning import clean_incidents
-from eventmart.operators.log_entries import FINAL_STEP
 from eventmart.plans.marts import export_models
 from eventmart.plans.run_log import logged_run
 from eventmart.schema import BASELINE, BOOSTED, FOREST, LABEL, LOGISTIC
@@ -20,9 +19,9 @@ def model_performance_mart(spark: SparkSession, tables_dir: str, output_dir: str
     """Train and save three tuned classifiers and a baseline, and export how they compare."""
     outputs = Outputs.of_job(spark, "models", output_dir)
     with logged_run(spark, outputs) as log:
-        comparison = export_models(read_incidents(spark, tables_dir), outputs, log.run_id)
-        log.record(FINAL_STEP, "models", details=f"best={comparison.best}")
-    return comparison.mart
+        mart = export_models(read_incidents(spark, tables_dir), outputs, log.run_id).mart
+        log.record_best_model(mart)
+    return mart
 
 
 def train_logistic(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

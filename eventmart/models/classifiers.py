@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.columns import exact_column
 from eventmart.functions.draws import DEFAULT_SEED
-from eventmart.functions.text import exact_column
 from eventmart.models.cells import LINEAR_TASK_COST, TREE_TASK_COST, WEIGHT, Examples
 from eventmart.schema import BASELINE, BOOSTED, FOREST, LOGISTIC
 
@@ -92,11 +92,15 @@ Setting = tuple[float, float]
 
 @dataclass(frozen=True)
 class Grid:
-    """A way to fit, and the values to try for its two parameters."""
+    """A way to fit, and the values to try for its two parameters.
+
+    Settings to which ``fitted_as`` gives the same answer lead to the same model, which is fitted once.
+    """
 
     fit: Callable[[Examples, float, float], Model]
     first: tuple[float, ...]
     second: tuple[float, ...]
+    fitted_as: Callable[[Setting], Setting] = tuple
 
     @property
     def settings(self) -> list[Setting]:
@@ -104,7 +108,7 @@ class Grid:
 
 
 GRIDS = {
-    LOGISTIC: Grid(fit_logistic, (0.0, 0.1), (0.0, 0.5)),
+    LOGISTIC: Grid(fit_logistic, (0.0, 0.1), (0.0, 0.5), lambda setting: setting if setting[0] else (0.0, 0.0)),
     FOREST: Grid(fit_forest, (3, 6), (1, 3)),
     BOOSTED: Grid(fit_boosted, (3, 5), (0.05, 0.1)),
 }

@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import timestamp_literal
@@ -15,26 +14,24 @@ from eventmart.models.classifiers import load_model, with_prediction
 from eventmart.models.experiment import Experiment, experiment
 from eventmart.operators.confusion import confusion_counts, with_accuracy_interval, with_mart_scores
 from eventmart.operators.ranking import MODEL_KEYS, held_out_areas, with_standing
-from eventmart.schema import BASELINE, LABEL, SPLITS, TUNED_MODELS
+from eventmart.schema import BASELINE, EXPECTED_GAIN, LABEL, SPLITS, TUNED_MODELS
 from eventmart.session import literal_rows, side_by_side
-from eventmart.sources.workspace import checkpointed
+from eventmart.sources.workspace import scratch_table
 
 ALL_MODELS = (*TUNED_MODELS, BASELINE)
 
+_FIGURES = ("val_auc", "test_auc", "test_f1", "test_precision", "test_recall", EXPECTED_GAIN, "ci_low", "ci_high")
+_NO_FIGURES = (None,) * len(_FIGURES)
+_RESULT_SCHEMA = "run_id bigint, model_name string, model_status string, " + ", ".join(f"{n} double" for n in _FIGURES)
+
 
 class Comparison(NamedTuple):
-    """The model mart, the name of its best model, the models (``None`` if untrained) and their incidents."""
+    """The model mart, the trained models, and the incidents with their split."""
 
     mart: DataFrame
-    best: str
-    models: dict[str, PipelineModel | None]
+    models: dict[str, PipelineModel]
     split_incidents: DataFrame
 
-    def scores(self, run_id: int, scored_at: datetime) -> DataFrame:
-        """What each model says about each held-out incident, in the shape of the ``model_scores`` table."""
-        parts = (_held_out_scores(self.split_incidents, "id", run_id, *named) for named in self.models.items())
-        return reduce(DataFrame.unionByName, parts).withColumn("scored_at", timestamp_literal(scored_at))
-
 
 def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id: int, run_ts: datetime) -> Comparison:
     """Train the three tuned classifiers and the baseline, save each at ``path_of(name)``, and rank them.
@@ -45,31 +42,30 @@ def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id:
     spark = incidents.sparkSession
     with experiment(incidents) as trial:
 
-        def train_and_score(name: str) -> tuple[PipelineModel | None, DataFrame]:
-            model = load_model(path_of(name)) if trial.train(name, path_of(name)) else None
-            return model, checkpointed(_held_out_scores(trial.cells, WEIGHT, run_id, name, model))
+        def train_and_judge(name: str) -> tuple[PipelineModel, Row | None]:
+            trial.train(name, path_of(name))
+            model = load_model(path_of(name))
+            return model, _figures(held_out_scores(trial.cells, WEIGHT, run_id, name, model))
 
-        models, scored_cells = zip(*side_by_side(spark, train_and_score, ALL_MODELS).values(), strict=True)
+        judged = side_by_side(spark, train_and_judge, [name for name in ALL_MODELS if not trial.refusal(name)])
 
-    standing = _standing(trial, reduce(DataFrame.unionByName, scored_cells), run_id)
-    rows = standing.collect()
-    best = next(row for row in rows if row.best_model)
+    results = [(run_id, name, "trained", *(figures or _NO_FIGURES)) for name, (_, figures) in judged.items()]
+    results += [(run_id, name, trial.refusal(name), *_NO_FIGURES) for name in ALL_MODELS if name not in judged]
     common = {
         "framework": F.lit("mllib"),
-        "bootstrap_acc_ci_low": F.lit(best.ci_low).cast("double"),
-        "bootstrap_acc_ci_high": F.lit(best.ci_high).cast("double"),
+        "bootstrap_acc_ci_low": _of_best_model("ci_low"),
+        "bootstrap_acc_ci_high": _of_best_model("ci_high"),
         "run_ts": timestamp_literal(run_ts),
         **_split_figures(trial),
     }
-    mart = literal_rows(spark, rows, standing.schema.toDDL()).withColumns(common)
-    return Comparison(mart, best.model_name, dict(zip(ALL_MODELS, models, strict=True)), trial.incidents)
+    mart = with_standing(literal_rows(spark, results, _RESULT_SCHEMA)).withColumns(common)
+    return Comparison(mart, {name: model for name, (model, _) in judged.items()}, trial.incidents)
 
 
-def _held_out_scores(rows: DataFrame, keep: str, run_id: int, name: str, model: PipelineModel | None) -> DataFrame:
-    """A model's scores of held-out cells or incidents; none without a model. The baseline only takes the test."""
+def held_out_scores(rows: DataFrame, keep: str, run_id: int, name: str, model: PipelineModel) -> DataFrame:
+    """A model's scores of held-out cells or incidents, with their column ``keep``. The baseline only takes the test."""
     split = F.col("split")
-    held_out = rows.where(split == "test" if name == BASELINE else split != "train") if model else rows.limit(0)
-    return with_prediction(held_out, model, name).select(
+    return with_prediction(rows.where(split == "test" if name == BASELINE else split != "train"), model, name).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(name).alias("model_name"),
         keep,
@@ -80,15 +76,16 @@ def _held_out_scores(rows: DataFrame, keep: str, run_id: int, name: str, model:
     )
 
 
-def _standing(trial: Experiment, scored_cells: DataFrame, run_id: int) -> DataFrame:
-    statuses = [(run_id, name, trial.refusal(name) or "trained") for name in ALL_MODELS]
-    roster = literal_rows(scored_cells.sparkSession, statuses, "run_id bigint, model_name string, model_status string")
-    test_counts = confusion_counts(scored_cells.where(F.col("split") == "test"), MODEL_KEYS, WEIGHT)
-    return with_standing(
-        roster.join(held_out_areas(scored_cells, WEIGHT), list(MODEL_KEYS), "left").join(
-            with_mart_scores(with_accuracy_interval(test_counts)), list(MODEL_KEYS), "left"
-        )
-    )
+def _figures(scored_cells: DataFrame) -> Row | None:
+    """The ``_FIGURES`` of one model; ``None`` if nothing was held out."""
+    with scratch_table(scored_cells, "scores") as scored:
+        test_counts = confusion_counts(scored.where(F.col("split") == "test"), MODEL_KEYS, WEIGHT)
+        on_test = with_mart_scores(with_accuracy_interval(test_counts))
+        return held_out_areas(scored, WEIGHT).join(on_test, list(MODEL_KEYS), "left").select(*_FIGURES).first()
+
+
+def _of_best_model(figure: str) -> Column:
+    return F.max_by(figure, "best_model").over(Window.partitionBy("run_id"))
 
 
 def _split_figures(trial: Experiment) -> dict[str, Column]:

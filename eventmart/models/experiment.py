@@ -15,7 +15,8 @@ from eventmart.models.classifiers import GRIDS, Setting, area_on, fit_baseline,
 from eventmart.models.features import build_encoder, learn_vocabulary
 from eventmart.operators.splits import TRAINABLE, readiness, split_by_time
 from eventmart.schema import BASELINE, BOOSTED, TUNED_MODELS
-from eventmart.session import persisted, side_by_side
+from eventmart.session import side_by_side
+from eventmart.sources.workspace import scratch_table
 
 FOLDS = 2
 
@@ -24,7 +25,7 @@ GridScores = dict[Setting, float | None]
 
 
 class Experiment:
-    """Incidents with their ``split``, and the cached cells from which everything is learned.
+    """Incidents with their ``split``, and the cells from which everything is learned.
 
     Encoding, tuning and models use the training split only. A fit is a long chain of short jobs, so
     models, settings and folds all run side by side to keep the executors busy. Open an experiment with
@@ -79,7 +80,7 @@ class Experiment:
 
     def _cross_validate(self, name: str, examples: Examples) -> GridScores:
         grid = GRIDS[name]
-        trials = list(product(grid.settings, range(FOLDS)))
+        trials = list(product(dict.fromkeys(map(grid.fitted_as, grid.settings)), range(FOLDS)))
 
         def held_out_area(trial: tuple[Setting, int]) -> float | None:
             setting, fold = trial
@@ -91,15 +92,17 @@ class Experiment:
             return area_on(grid.fit(fitted_on, *setting), held_out)
 
         areas = side_by_side(self.cells.sparkSession, held_out_area, trials)
-        return {setting: _mean([areas[setting, fold] for fold in range(FOLDS)]) for setting in grid.settings}
+        return {
+            setting: _mean([areas[grid.fitted_as(setting), fold] for fold in range(FOLDS)]) for setting in grid.settings
+        }
 
 
 @contextmanager
 def experiment(incidents: DataFrame) -> Iterator[Experiment]:
-    """Split clean incidents by time, deal the training split into folds, and cache the cells."""
+    """Split clean incidents by time, deal the training split into folds, and keep the cells for the block."""
     split = split_by_time(incidents)
     fold = F.when(F.col("split") == "train", F.floor(uniform_draw("id", "fold") * FOLDS)).otherwise(0)
-    with persisted(weighted_cells(split.withColumn("fold", fold), "split", "fold")) as cells:
+    with scratch_table(weighted_cells(split.withColumn("fold", fold), "split", "fold"), "cells") as cells:
         yield Experiment(split, cells)
 
 

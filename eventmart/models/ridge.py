@@ -15,14 +15,15 @@ from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encod
 from eventmart.models.stages import time_flags
 from eventmart.operators.splits import MIN_TRAIN_ROWS
 from eventmart.schema import LOGISTIC
-from eventmart.session import literal_rows, persisted, side_by_side
+from eventmart.session import literal_rows, side_by_side
+from eventmart.sources.workspace import scratch_table
 
 _TO_CONVERGENCE = {"iterations": 1000, "tolerance": 1e-15}
 
 
 def train_scorer(incidents: DataFrame, path: str) -> PipelineModel | None:
     """Fit on all the incidents and save the model; with too little data, do neither."""
-    with persisted(weighted_cells(incidents)) as cells:
+    with scratch_table(weighted_cells(incidents), "cells") as cells:
         tally = tallies(cells)[()]
         if not _can_fit(tally):
             return None
@@ -60,7 +61,7 @@ def backtest(incidents: DataFrame) -> DataFrame:
     """
     spark = incidents.sparkSession
     schema = "year int, train_rows bigint, test_rows bigint, test_positive_rows bigint, test_auc double"
-    with persisted(weighted_cells(incidents, "year")) as cells:
+    with scratch_table(weighted_cells(incidents, "year"), "cells") as cells:
         by_year = {year: tally for (year,), tally in sorted(tallies(cells, "year").items())}
         earlier = dict(zip(list(by_year)[1:], accumulate(by_year.values()), strict=False))
         encoder = build_encoder(learn_vocabulary(cells, WEIGHT), cells)

@@ -9,7 +9,7 @@ from math import inf
 from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer, Interaction, SQLTransformer
 
-from eventmart.functions.text import quoted_name
+from eventmart.functions.columns import quoted_name
 
 # Night is 20:00 to 05:59. Spark numbers weekdays from Sunday (1) to Saturday (7).
 FIRST_NIGHT_HOUR, LAST_NIGHT_HOUR = 20, 5

@@ -8,8 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.columns import computed_once, exact_column
 from eventmart.functions.dates import date_parts, parse_timestamp
-from eventmart.functions.text import exact_column, is_present, is_true
+from eventmart.functions.text import is_present, is_true
 from eventmart.schema import CATEGORY_COLUMNS, FACT_COLUMNS, INCIDENT_COLUMNS, LABEL, REQUIRED_COLUMNS
 
 
@@ -31,8 +32,7 @@ def conform_columns(raw: DataFrame) -> DataFrame:
 
 def typed_records(raw: DataFrame) -> DataFrame:
     """Every raw record, valid or not, with ``date_ts``, its parts, and the two flags as numbers."""
-    # Filters on date_ts cannot be pushed through a generator, so each date is parsed only once.
-    dated = conform_columns(raw).withColumn("date_ts", F.explode(F.array(parse_timestamp(F.col("date")))))
+    dated = conform_columns(raw).withColumn("date_ts", computed_once(parse_timestamp(F.col("date"))))
     flags = {
         LABEL: is_true(F.col("arrest")).cast("double"),
         "domestic_int": is_true(F.col("domestic")).cast("int"),

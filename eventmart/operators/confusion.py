@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.draws import DEFAULT_SEED
 from eventmart.functions.ratios import ratio_or_zero, row_weight, total
-from eventmart.schema import BASELINE, LABEL
+from eventmart.schema import BASELINE, EXPECTED_GAIN, LABEL
 
 # A 95% interval from 100 resamples, given only from 50 rows up.
 RESAMPLES, TAIL_SHARE, MIN_BOOTSTRAP_ROWS = 100, 0.025, 50
@@ -56,9 +56,7 @@ def with_mart_scores(confusion: DataFrame) -> DataFrame:
         for name, positive in positive_scores().items()
     }
     gain = F.col("test_recall") * (F.col("tp") + F.col("fn"))
-    return confusion.withColumns(scores).withColumns(
-        {"business_metric_expected_arrest_gain": gain, "arrests_found": F.col("tp")}
-    )
+    return confusion.withColumns(scores).withColumns({EXPECTED_GAIN: gain, "arrests_found": F.col("tp")})
 
 
 def with_accuracy_interval(

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.columns import computed_once
 from eventmart.functions.csv_text import column_names, fields_of, header_line, lines_of
 from eventmart.functions.dates import parse_timestamp
+from eventmart.functions.ratios import percent
 from eventmart.functions.text import is_boolean, is_present
+from eventmart.operators.cleaning import is_valid, typed_records
 from eventmart.operators.log_entries import DETAIL_LIMITS
 from eventmart.schema import REQUIRED_COLUMNS
 
@@ -34,7 +37,7 @@ def with_header_verdict(headers: DataFrame) -> DataFrame:
         "extra_columns": listed(F.array_except(names, required)),
         "accepted": F.size(missing) + F.size(repeated) == 0,
     }
-    return headers.withColumn("names", column_names(F.col("header"))).withColumns(verdict)
+    return headers.withColumn("names", computed_once(column_names(F.col("header")))).withColumns(verdict)
 
 
 def header_verdicts(attempts: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     picked = {
         name: F.nullif(F.get("fields", F.col("positions")[index]), F.lit("")) for index, name in enumerate(columns)
     }
-    return lines.withColumn("fields", fields_of(F.col("line"))).withColumns(picked)
+    return lines.withColumn("fields", computed_once(fields_of(F.col("line")))).withColumns(picked)
 
 
 def records_in_table(attempts: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -64,6 +67,22 @@ def records_in_table(attempts: DataFrame, columns: Sequence[str] = REQUIRED_COLU
     return with_fields(lines.where(F.col("line_no") > 0), columns).select("file_id", "line_no", *columns)
 
 
+def yield_by_file(attempts: DataFrame) -> DataFrame:
+    """Per acceptable file with records: how many there are, how many pass cleaning, and the dates of those."""
+    valid_date = F.when(is_valid(), F.col("date_ts"))
+    return (
+        typed_records(records_in_table(attempts))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count(valid_date).alias("valid_count"),
+            percent(F.count(valid_date), F.count("*")).alias("valid_pct"),
+            F.min(valid_date).alias("min_date"),
+            F.max(valid_date).alias("max_date"),
+        )
+    )
+
+
 def inferred_column_types(attempts: DataFrame) -> DataFrame:
     """Per file held in a ``content`` column and per header position: the narrowest type of all values.
 

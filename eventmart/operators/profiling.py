@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.functions.columns import exact_column
 from eventmart.functions.ratios import total
-from eventmart.functions.text import exact_column, is_present
+from eventmart.functions.text import is_present
 from eventmart.session import literal_rows
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.

@@ -32,15 +32,10 @@ def roc_area(
     counted within each slice in parallel, then between slices from one summary row per slice.
     """
     sums = sums or {}
-    is_arrest = F.col(LABEL) == 1
-    by_score = scored.groupBy(*keys, "score").agg(
-        total(row_weight(weight), where=is_arrest).alias("positive_rows"),
-        total(row_weight(weight), where=~is_arrest).alias("negative_rows"),
-        *(F.sum(amount).alias(name) for name, amount in sums.items()),
-    )
+    by_score = _merge_ties(scored.withColumns(sums), keys, weight, *sums)
     sliced = by_score.repartitionByRange(*keys, "score").withColumn("slice", F.spark_partition_id())
-    by_slice = _merge_in_order(_with_ties(sliced), [*keys, "slice"], "score", list(sums))
-    return _with_area(_merge_in_order(by_slice, keys, "slice", list(sums)))
+    by_slice = _merge_in_order(sliced, [*keys, "slice"], "score", *sums)
+    return _with_area(_merge_in_order(by_slice, keys, "slice", *sums))
 
 
 def approximate_roc_area(scored: DataFrame, keys: Sequence[str], points: int = CURVE_POINTS) -> DataFrame:
@@ -51,22 +46,15 @@ def approximate_roc_area(scored: DataFrame, keys: Sequence[str], points: int = C
     by at most ``4 / points``, however closely the scores are packed.
     """
     per_label = points // 2
-    midpoints = ", ".join(f"{(step + 0.5) / per_label}D" for step in range(per_label))
-    sketches = scored.groupBy(*keys, LABEL).agg(
-        F.count("*").alias("rows"),
-        F.percentile_approx("score", F.expr(f"array({midpoints})"), points).alias("quantiles"),
+    midpoints = F.expr(f"array({', '.join(f'{(step + 0.5) / per_label}D' for step in range(per_label))})")
+    quantiles = (
+        F.percentile_approx(F.when(F.col(LABEL) == label, F.col("score")), midpoints, points) for label in (0, 1)
     )
-    by_score = (
-        sketches.select(*keys, LABEL, "rows", F.posexplode("quantiles").alias("step", "score"))
-        .groupBy(*keys, "score")
-        .agg(
-            F.count_if(F.col(LABEL) == 1).alias("positive_rows"),
-            F.count_if(F.col(LABEL) == 0).alias("negative_rows"),
-            total("rows", where=F.col("step") == 0).alias("row_count"),
-        )
-    )
-    areas = _with_area(_merge_in_order(_with_ties(by_score), keys, "score", ["row_count"]))
-    return areas.select(*keys, "row_count", F.col("auc").alias("approx_auc"))
+    sketches = scored.groupBy(*keys).agg(F.count("*").alias("row_count"), F.array(*quantiles).alias("by_label"))
+    group = [*keys, "row_count"]
+    stand_ins = sketches.select(*group, F.posexplode("by_label").alias(LABEL, "scores"))
+    curve = _merge_ties(stand_ins.withColumn("score", F.explode("scores")), group)
+    return _with_area(_merge_in_order(curve, group, "score")).select(*group, F.col("auc").alias("approx_auc"))
 
 
 def threshold_curve(scored: DataFrame, keys: Sequence[str], step_pct: int = 5) -> DataFrame:
@@ -115,12 +103,19 @@ def _pairs(positives: Column, negatives: Column) -> Column:
     return positives.cast(_WIDE) * negatives.cast(_WIDE)
 
 
-def _with_ties(by_score: DataFrame) -> DataFrame:
-    """Start ``half_wins``: a pair counts two if the arrest scores higher, and one if the scores tie."""
-    return by_score.withColumn("half_wins", _pairs(F.col("positive_rows"), F.col("negative_rows")))
+def _merge_ties(scored: DataFrame, keys: Sequence[str], weight: str | None = None, *sums: str) -> DataFrame:
+    """One row per group and score. In ``half_wins`` a pair counts two if the arrest scores higher, one if they tie."""
+    is_arrest = F.col(LABEL) == 1
+    positives, negatives = (total(row_weight(weight), where=side) for side in (is_arrest, ~is_arrest))
+    return scored.groupBy(*keys, "score").agg(
+        positives.alias("positive_rows"),
+        negatives.alias("negative_rows"),
+        _pairs(positives, negatives).alias("half_wins"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
 
 
-def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, *sums: str) -> DataFrame:
     """Merge each group's parts, which cover disjoint score ranges that rise with ``order``."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     wins_over_lower = _pairs(F.col("positive_rows") * 2, F.coalesce("lower_negatives", F.lit(0)))

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import percent
 from eventmart.operators.insights import type_rank_within
-from eventmart.schema import (
-    BUSINESS_EXPORT,
-    MODEL_EXPORT,
-    QUALITY_EXPORT,
-    SCALING_EXPORT,
-    STRONG_SCALING,
-    WEAK_SCALING,
-)
+from eventmart.schema import EXPECTED_GAIN, STRONG_SCALING, WEAK_SCALING
 
 # What the dashboards' filter controls are set to when they open.
 SELECTED_YEARS = ("2024", "2025", "2026")
@@ -50,7 +43,7 @@ def worksheet(
     return sheet.orderBy(F.desc(largest_first), *by) if largest_first else sheet.orderBy(*by)
 
 
-def quality_trends(quality: DataFrame, years: Sequence[str] = SELECTED_YEARS) -> DataFrame:
+def quality_trends(quality: DataFrame, years: Sequence[str | int] = SELECTED_YEARS) -> DataFrame:
     """Records, arrest rate and domestic rate of the selected years."""
     measures = {
         "row_count": F.sum("row_count"),
@@ -106,8 +99,7 @@ def model_f1(performance: DataFrame) -> DataFrame:
 
 def business_impact(performance: DataFrame) -> DataFrame:
     """Each model's mean expected arrest gain and, if the input has them, the arrests it really found."""
-    gain = "business_metric_expected_arrest_gain"
-    measures = {"run_count": F.count(gain), "avg_expected_gain": F.avg(gain)}
+    measures = {"run_count": F.count(EXPECTED_GAIN), "avg_expected_gain": F.avg(EXPECTED_GAIN)}
     if "arrests_found" in performance.columns:
         measures["avg_arrests_found"] = F.avg("arrests_found")
     return worksheet(performance, ["model_name"], measures, largest_first="avg_expected_gain")
@@ -138,12 +130,3 @@ def cost_growth(scaling: DataFrame) -> DataFrame:
 
 def _measured(scaling: DataFrame) -> DataFrame:
     return scaling.where(F.col("runtime_sec").isNotNull())
-
-
-# The sheets of each dashboard, by the export that feeds it.
-DASHBOARDS = {
-    QUALITY_EXPORT: (quality_trends,),
-    MODEL_EXPORT: (model_auc, model_f1, business_impact),
-    BUSINESS_EXPORT: (top_crimes, crime_trend, crime_share),
-    SCALING_EXPORT: (strong_scaling, weak_scaling, cost_growth),
-}

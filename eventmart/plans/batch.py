@@ -5,22 +5,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.functions.dates import utc_now
+from eventmart.functions.dates import timestamp_literal, utc_now
 from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT
+from eventmart.models.comparison import held_out_scores
 from eventmart.operators.capping import cap_feed, latest_rows
 from eventmart.operators.cleaning import clean_incidents, conform_columns
-from eventmart.operators.log_entries import FINAL_STEP, FIRST_STEP, STORAGE_STEP
+from eventmart.operators.log_entries import FIRST_STEP, STORAGE_STEP
 from eventmart.operators.sampling import training_sample
 from eventmart.plans.marts import export_business, export_models, export_quality, export_scaling
 from eventmart.plans.run_log import RunLog
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, scaling_sweep
-from eventmart.session import even_tasks
-from eventmart.sources.csv_files import write_csv
+from eventmart.schema import MODEL_EXPORT
+from eventmart.session import even_tasks, side_by_side
+from eventmart.sources.csv_files import read_export, write_csv
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.raw import Source, open_source
 from eventmart.sources.store import read_store, write_store
 from eventmart.sources.tables import append_to_table, read_families
-from eventmart.sources.workspace import Outputs
+from eventmart.sources.workspace import Outputs, shuffles_sized_for
 
 
 @dataclass(frozen=True)
@@ -93,20 +95,41 @@ def business_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> N
     export_business(incidents, read_families(incidents.sparkSession, settings.families_path), settings.outputs)
 
 
-def model_and_scaling_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
-    """Train and compare the models, then time the scaling sweep on an otherwise idle session."""
+def model_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
+    """Train and save the models, and export how they compare."""
     fraction = settings.sample_fraction
     sample = training_sample(incidents, fraction) if fraction < 1 else incidents
     comparison = export_models(sample, settings.outputs, log.run_id)
+    if settings.history_dir:
+        scored_at = timestamp_literal(utc_now())
+        for name, model in comparison.models.items():
+            scores = held_out_scores(comparison.split_incidents, "id", log.run_id, name, model)
+            append_to_table(scores.withColumn("scored_at", scored_at), settings.history_dir, "model_scores")
+
+
+def scaling_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
+    """Time the scaling sweep and export it. Nothing else should run meanwhile."""
     timings = scaling_sweep(incidents, log.run_id, partitions_per_worker=settings.partitions_per_worker)
     export_scaling(timings, settings.outputs)
     if settings.history_dir:
-        append_to_table(comparison.scores(log.run_id, utc_now()), settings.history_dir, "model_scores")
         append_to_table(timings, settings.history_dir, "scaling_timings")
-    log.record(FINAL_STEP, "models", details=f"best={comparison.best}")
 
 
-ALL_STEPS = (quality_step, business_step, model_and_scaling_step)
+def closing_step(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
+    """Log that the run got through, and which model it found best."""
+    log.record_best_model(read_export(incidents.sparkSession, settings.outputs, MODEL_EXPORT))
+
+
+def together(*steps: Step) -> Step:
+    """One step that runs independent ones at the same time."""
+
+    def run_all(incidents: DataFrame, settings: RunSettings, log: RunLog) -> None:
+        side_by_side(incidents.sparkSession, lambda step: step(incidents, settings, log), steps)
+
+    return run_all
+
+
+ALL_STEPS = (together(model_step, quality_step, business_step), scaling_step, closing_step)
 
 
 def run_batch(spark: SparkSession, settings: RunSettings, steps: Sequence[Step] = ALL_STEPS) -> DataFrame:
@@ -118,7 +141,7 @@ def run_batch(spark: SparkSession, settings: RunSettings, steps: Sequence[Step]
     outputs = settings.outputs
     log = RunLog(spark, outputs, settings.project_root)
     try:
-        with log.reporting_failure():
+        with log.reporting_failure(), shuffles_sized_for(spark, settings.source.path):
             incidents = store(ingest(spark, settings, log), outputs, log, settings.snapshot_rows)
             for step in steps:
                 step(incidents, settings, log)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.functions.dates import utc_now
 from eventmart.functions.scrub import DEFAULT_PROJECT_ROOT, hide_paths
-from eventmart.operators.log_entries import for_export
+from eventmart.operators.log_entries import FINAL_STEP, for_export
 from eventmart.schema import LOG_EXPORT, TABLE_SCHEMAS
 from eventmart.session import literal_rows
 from eventmart.sources.csv_files import write_export
@@ -36,6 +36,10 @@ class RunLog:
         logger.info("Step %s: %s", step, status)
         self._entries.append((self.run_id, step, status, source, details, utc_now()))
 
+    def record_best_model(self, model_mart: DataFrame) -> None:
+        """Add the last entry of a complete run, which names the model that the mart flags as best."""
+        self.record(FINAL_STEP, "models", details=f"best={model_mart.where('best_model = 1').first().model_name}")
+
     def entries(self) -> DataFrame:
         """The entries as recorded, in the shape of the ``lineage_events`` table."""
         return literal_rows(self._spark, self._entries, TABLE_SCHEMAS["lineage_events"])

@@ -1,7 +1,6 @@
 """Keeping the business mart's totals current by differences, without a rebuild."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +46,8 @@ class RunningTotals:
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Take in clean incidents, new or corrected, and return the new totals."""
         latest = self._latest_revision()
-        delivered = delivery.select("id", *dict.fromkeys([*COUNTED_COLUMNS, *self.order]))
-        knows_nothing = latest == 0 and self.base is None
-        with nullcontext() if knows_nothing else persisted(delivered):
-            known = delivered.limit(0) if knows_nothing else self._known_versions(delivered, latest)
-            changes = accepted_changes(delivered, known, self.order)
+        with persisted(delivery.select("id", *dict.fromkeys([*COUNTED_COLUMNS, *self.order]))) as delivered:
+            changes = accepted_changes(delivered, self._known_versions(delivered, latest), self.order)
             changes = as_written_table(changes, self._path("changes", latest + 1))
         return as_written_table(totals_after(self._totals(latest), changes), self._path("totals", latest + 1))
 
@@ -74,7 +70,7 @@ class RunningTotals:
     def _known_versions(self, delivered: DataFrame, latest: int) -> DataFrame:
         """The version that the totals count at present, for each delivered id that they count at all."""
         if latest == 0:
-            return narrowed_to(delivered, self.base)
+            return delivered.limit(0) if self.base is None else narrowed_to(delivered, self.base)
         reader = self.spark.read.schema(delivered.schema)
         versions = reader.parquet(files.child(self.folder, "changes")).where(F.col("revision") <= latest)
         if self.base is not None:

@@ -16,6 +16,7 @@ SPLITS = ("train", "val", "test")
 
 LOGISTIC, FOREST, BOOSTED, BASELINE = "logistic_regression", "random_forest", "gbt", "baseline_logistic"
 TUNED_MODELS = (LOGISTIC, FOREST, BOOSTED)
+EXPECTED_GAIN = "business_metric_expected_arrest_gain"
 
 STRONG_SCALING, WEAK_SCALING = "strong_scaling", "weak_scaling"
 

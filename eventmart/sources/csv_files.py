@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventmart.schema import EXPORT_SCHEMAS
+from eventmart.sources.files import MARK_SUCCESS
 from eventmart.sources.workspace import Outputs
 
 # A file whose values may hold line breaks is read by one task, so files are kept moderate.
@@ -27,9 +28,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write in parallel, replacing the folder's earlier contents. 0 records means no bound on a file."""
-    rows.write.options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", maxRecordsPerFile=max_records_per_file
-    ).csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, **MARK_SUCCESS, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.option("maxRecordsPerFile", max_records_per_file).csv(path, mode="overwrite")
 
 
 def write_single_csv(mart: DataFrame, path: str, order: Sequence[Column | str]) -> None:

@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The marker of a committed job, and the write option that asks for it even where a cluster has it off.
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Entry(NamedTuple):
@@ -56,6 +58,12 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is nothing."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     system, located = locate(spark, path)

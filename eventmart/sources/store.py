@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmart.functions.text import exact_column
+from eventmart.functions.columns import exact_column
 from eventmart.schema import INCIDENT_COLUMNS, TABLE_SCHEMAS
 from eventmart.session import even_tasks, session_settings
 from eventmart.sources import files

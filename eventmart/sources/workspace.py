@@ -1,14 +1,19 @@
-"""Where outputs and intermediate tables go."""
+"""Where outputs and intermediate tables go, and how finely intermediate data is cut."""
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.sources.files import SUCCESS_MARKER, child, locate
+from eventmart.session import session_settings
+from eventmart.sources.files import MARK_SUCCESS, SUCCESS_MARKER, child, locate, total_bytes
+
+# Stored data grows severalfold in a shuffle. Beyond the maximum, spilling is cheaper than more partitions.
+STORED_BYTES_PER_PARTITION = 64 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,10 +62,27 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def as_written_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet and read it back: computed once, and safe from executor loss."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` as a written table in the shared folder that lasts for the block."""
+    with scratch_folder(frame.sparkSession, purpose) as folder:
+        yield as_written_table(frame, folder)
+
+
+def shuffles_sized_for(spark: SparkSession, path: str | None) -> AbstractContextManager:
+    """Settings for a block that shuffles the data at ``path``: more partitions, if the session's are too few.
+
+    Adaptive execution joins partitions that turn out small, but never splits those of an aggregation.
+    """
+    key = "spark.sql.shuffle.partitions"
+    needed = min(total_bytes(spark, path) // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS) if path else 0
+    return session_settings(spark, {key: max(needed, int(spark.conf.get(key)))})
+
+
 @dataclass(frozen=True)
 class Outputs:
     """The layout of an output folder."""

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from eventmart.schema import BASELINE, FEED_SCHEMA, REQUIRED_COLUMNS, TABLE_SCHEMAS, TUNED_MODELS
 
 TYPES = ["THEFT", "THEFT", "theft", "THEFT ", "ASSAULT", "042", "42", "FORGERY/COUNTERFEIT", 'a=1, "b": 5%', "É😀"]
+OFTEN_ARRESTED = ("theft", "042", "É😀")
 PLACES = [("007", "0731"), ("007", "0731"), ("007", "0732"), ("7", "731"), (" ", "0731")]
 FLAGS = ["true", "TRUE", "tRuE", "false", "False", " true", "true\n", "Y", "1", "", None]
 TEXTS = ["plain", "", None, " padded ", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "#", "ü" * 20_000]
@@ -66,6 +67,21 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def learnable_tables() -> dict[str, list[tuple]]:
+    """Enough odd incidents to train on, with arrests mostly for the types in ``OFTEN_ARRESTED``.
+
+    A third of them differ only in id and label, and the latest have a beat that no earlier one has.
+    """
+    random = Random(11)
+    incidents = []
+    for number in range(150, 1650):
+        _, time, *parts, kind, district, beat, _, domestic = _incident(random if number % 3 else Random(1), number)[:10]
+        label = float(random.random() < (0.8 if kind in OFTEN_ARRESTED else 0.1))
+        place = (district, "new" if time > START + timedelta(days=990) and number % 2 else beat)
+        incidents.append((str(number), time, *parts, kind, *place, label, domestic, None, None, None, None))
+    return {"incident_store": incidents, "incident_feed": odd_tables()["incident_feed"]}
+
+
 def _with_repeats(rows: list[tuple]) -> list[tuple]:
     return rows + rows[::7] + rows[:1] * 30
 

@@ -4,16 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from eventmart.jobs import monitoring, runs
+from eventmart.jobs import evaluation, monitoring, runs
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
-from eventmart.plans.batch import RunSettings, business_step, quality_step, run_batch
+from eventmart.plans.batch import RunSettings, business_step, model_step, quality_step, run_batch
 from eventmart.plans.run_log import logged_run
 from eventmart.plans.timing import run_profiler
 from eventmart.schema import BUSINESS_EXPORT, LOG_EXPORT, MODEL_EXPORT, PROFILE_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
 from eventmart.sources.csv_files import read_csv, read_export, read_published
 from eventmart.sources.raw import Source
+from eventmart.sources.tables import read_feed
 from tests.rows import LATER, feed_of, record, values
-from tests.support import Stopped, file_contents, only_csv_file, run_sql, stop
+from tests.support import Stopped, assert_same_rows, file_contents, only_csv_file, run_sql, stop
 
 MART_STEPS = (quality_step, business_step)
 
@@ -50,6 +51,15 @@ def test_a_full_run_writes_every_output(spark, tables_dir, outputs):
     ]
 
 
+def test_the_recorded_scores_of_a_sampled_run_reproduce_its_mart(spark, sample_dir, settings_for, outputs):
+    history = outputs.path("history")
+    settings = settings_for(read_feed(spark, sample_dir), sample_fraction=0.5, history_dir=history)
+    stored = run_batch(spark, settings, [model_step])
+    mart, board = read_published(spark, outputs, MODEL_EXPORT), evaluation.leaderboard(spark, history).drop("run_id")
+    assert_same_rows(board.collect(), mart.select(board.columns).collect())
+    assert sum(mart.select("train_rows", "val_rows", "test_rows").first()) == pytest.approx(stored.count() / 2, rel=0.1)
+
+
 def test_a_run_on_broken_input_logs_why_and_touches_nothing(spark, settings_for, outputs):
     run_batch(spark, settings_for(feed_of(spark, record())), MART_STEPS)
     kept = (outputs.store, outputs.snapshot, outputs.stable)

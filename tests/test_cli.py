@@ -7,6 +7,7 @@ import pytest
 from eventmart.cli import build_parser, main
 from eventmart.jobs import all_jobs, monitoring
 from eventmart.models.ridge import train_scorer
+from eventmart.plans.dashboards import published_sheets
 from eventmart.schema import EXPORT_SCHEMAS
 from eventmart.sources.store import read_store
 from eventmart.sources.tables import read_incidents
@@ -31,6 +32,9 @@ def test_from_a_first_run_to_dashboards_and_updates(spark, tmp_path, outputs, co
 
     main(["dashboards", *output])
     assert "BURGLARY" in capsys.readouterr().out
+    sheets = published_sheets(spark, outputs, years=(2020, 2024), types=["THEFT"])
+    assert values(sheets["crime_trend"], "year", "crime_count") == [(2025, 2)]
+    assert [name for name, sheet in sheets.items() if sheet.isEmpty()] == ["quality_trends", "top_crimes"]
 
     feed_of(spark, record("streamed", date="2026-02-02")).write.parquet(inbox)
     main(["merge", *output, "--source", correction])

@@ -25,6 +25,7 @@ STATEMENTS = {
     ingestion.cleaning_funnel: ingestion.CLEANING_FUNNEL_SQL,
     deliveries.csv_header_check: deliveries.HEADER_CHECK_SQL,
     deliveries.csv_schema_inference: deliveries.INFERRED_TYPES_SQL,
+    deliveries.delivery_yield: deliveries.DELIVERY_YIELD_SQL,
     deliveries.source_fallback: deliveries.CHOSEN_SOURCES_SQL,
     quality.quality_mart: quality.QUALITY_MART_SQL,
     quality.raw_quality_profile: quality.RAW_QUALITY_SQL,

@@ -19,6 +19,7 @@ from eventmart.operators.splits import split_by_time
 from eventmart.schema import BASELINE, CATEGORY_COLUMNS, LOGISTIC, TUNED_MODELS
 from eventmart.sources.tables import read_incidents, table_path
 from eventmart.sources.workspace import Outputs
+from tests.odd_tables import OFTEN_ARRESTED, learnable_tables, write_tables
 from tests.rows import incidents_of, record, values
 from tests.support import assert_same_rows, pairwise_area, run_sql
 
@@ -59,13 +60,8 @@ def compared(spark, larger_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def lumpy_dir(spark, sample_dir, tmp_path_factory):
-    """The sample incidents with some repeated a hundred times, so that cells differ greatly in weight."""
-    folder = str(tmp_path_factory.mktemp("lumpy"))
-    copies = F.explode(F.sequence(F.lit(1), F.when(F.xxhash64("id") % 100 == 0, 100).otherwise(1)))
-    lumpy = read_incidents(spark, sample_dir).withColumn("copy", copies)
-    lumpy.withColumn("id", F.concat_ws("-", "id", "copy")).write.parquet(table_path(folder, "incident_store"))
-    return folder
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables())
 
 
 @pytest.mark.parametrize("name", [*TUNED_MODELS, BASELINE])
@@ -98,42 +94,47 @@ def test_saved_models_need_nothing_but_spark(compared):
     assert {name.startswith("org.apache.spark.ml.") for name in classes} == {True}
 
 
-def test_odds_ratios_are_at_the_optimum(spark, lumpy_dir):
-    train = table(lumpy_dir).query("split == 'train'")
+@pytest.mark.parametrize("tables_dir", ["sample", "learnable"], indirect=True)
+def test_odds_ratios_are_at_the_optimum(spark, tables_dir):
+    train = table(tables_dir).query("split == 'train'")
     features = design(train, PLAIN_FEATURES + TIME_FEATURES)
     weights = newton(features, train.arrest_label, 0.1 * len(train) * features.var().to_numpy())
-    found = training.logistic_odds_ratios(spark, lumpy_dir).collect()
+    found = training.logistic_odds_ratios(spark, tables_dir).collect()
     assert {row.feature: row.nonzero_rows for row in found} == (features != 0).sum().to_dict()
     expected = dict(zip(features.columns, np.exp(weights), strict=True))
     assert {row.feature: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-6)
 
 
-def test_the_baseline_minimises_its_objective(spark, lumpy_dir):
-    incidents = table(lumpy_dir)
+@pytest.mark.parametrize("tables_dir", ["sample", "learnable"], indirect=True)
+def test_the_baseline_minimises_its_objective(spark, tables_dir):
+    incidents = table(tables_dir)
     train, test = incidents.query("split == 'train'"), incidents.query("split == 'test'")
     features = design(train, PLAIN_FEATURES)
     weights = newton(features, train.arrest_label, (features.columns != "intercept").astype(float))
     chances = 1 / (1 + np.exp(-design(test, PLAIN_FEATURES).reindex(columns=features.columns, fill_value=0) @ weights))
-    found = dict(values(training.train_baseline_logistic(spark, lumpy_dir), "id", "probability"))
+    found = dict(values(training.train_baseline_logistic(spark, tables_dir), "id", "probability"))
     assert found == pytest.approx(dict(zip(test.id, chances, strict=True)), abs=0.005)
 
 
 @pytest.mark.parametrize("job", [training.train_logistic, training.train_random_forest, training.train_boosted_trees])
-def test_scores_depend_neither_on_held_out_labels_nor_on_the_layout(spark, sample_dir, tmp_path, job):
-    label = F.when(F.col("split") == "train", F.col("arrest_label")).otherwise(1 - F.col("arrest_label"))
-    flipped = split_by_time(read_incidents(spark, sample_dir)).withColumn("arrest_label", label)
-    flipped.repartition(3).write.parquet(table_path(str(tmp_path), "incident_store"))
-
-    scored, held_out = job(spark, sample_dir), table(sample_dir).query("split != 'train'")
+def test_a_pattern_is_learned_whatever_the_held_out_labels_and_the_layout(spark, learnable_dir, tmp_path, job):
+    known, scored = table(learnable_dir), job(spark, learnable_dir)
+    train, held_out = known.query("split == 'train'"), known.query("split != 'train'")
     assert_same_rows(values(scored, "id", "split", "arrest_label"), held_out[["id", "split", "arrest_label"]].values)
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scored.collect())
+    assert pairwise_area(values(scored, "arrest_label", "probability")) >= least_area(train, held_out) > 0.7
+
+    label = F.when(F.col("split") == "train", F.col("arrest_label")).otherwise(1 - F.col("arrest_label"))
+    flipped = split_by_time(read_incidents(spark, learnable_dir)).withColumn("arrest_label", label)
+    flipped.repartition(3).write.parquet(table_path(str(tmp_path), "incident_store"))
     again = dict(values(job(spark, str(tmp_path)), "id", "probability"))
     assert again == pytest.approx(dict(values(scored, "id", "probability")))
 
 
-def test_every_setting_is_scored_and_the_best_marked(spark, larger_dir):
-    grid = training.cv_grid_scores(spark, larger_dir).toPandas()
-    train = table(larger_dir).query("split == 'train'")
+@pytest.mark.parametrize("tables_dir", ["larger", "learnable"], indirect=True)
+def test_every_setting_is_scored_and_the_best_marked(spark, tables_dir):
+    grid = training.cv_grid_scores(spark, tables_dir).toPandas()
+    train = table(tables_dir).query("split == 'train'")
     assert grid.model_name.value_counts().to_dict() == dict.fromkeys(TUNED_MODELS, 4)
     for _, settings in grid.groupby("model_name"):
         (best,) = settings[settings.is_best].mean_auc
@@ -144,13 +145,17 @@ def test_tied_settings_go_to_the_least_parameters():
     assert best_setting({(0.1, 0.0): 0.8, (0.0, 0.5): 0.8, (0.0, 0.0): None}) == (0.0, 0.5)
 
 
-def test_the_backtest_trains_on_the_past_and_tests_on_the_year(spark, larger_dir):
-    incidents, years = table(larger_dir), training.yearly_backtest(spark, larger_dir).collect()
+@pytest.mark.parametrize("tables_dir", ["larger", "learnable"], indirect=True)
+def test_the_backtest_trains_on_the_past_and_tests_on_the_year(spark, tables_dir):
+    incidents, years = table(tables_dir), training.yearly_backtest(spark, tables_dir).collect()
     assert [row.year for row in years] == sorted(set(incidents.year))[1:]
     for row in years:
         past, present = incidents[incidents.year < row.year], incidents[incidents.year == row.year]
         assert row[1:4] == (len(past), len(present), present.arrest_label.sum())
-        assert row.test_auc >= (least_area(past, present) if len(past) >= 5000 else 0.6)
+        if len(past) < 200:
+            assert row.test_auc is None
+        else:
+            assert row.test_auc >= (least_area(past, present) if len(past) >= 5000 else 0.6)
 
 
 def test_a_saved_model_scores_exactly_the_new_incidents(spark, larger_dir):
@@ -160,6 +165,12 @@ def test_a_saved_model_scores_exactly_the_new_incidents(spark, larger_dir):
     assert pairwise_area(scored[["arrest_label", "probability"]].values) >= least_area(table(larger_dir), new)
 
 
+def test_a_saved_model_keeps_odd_spellings_apart(spark, learnable_dir):
+    scored = training.score_with_saved_model(spark, learnable_dir).toPandas()
+    often = scored.primary_type.isin(OFTEN_ARRESTED)
+    assert scored.probability[often].min() > scored.probability[~often].max()
+
+
 @pytest.mark.parametrize("tables_dir", ["odd", "empty"], indirect=True)
 def test_too_little_data_is_no_failure(spark, tables_dir):
     assert training.cv_grid_scores(spark, tables_dir).isEmpty()

@@ -12,6 +12,7 @@ from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.families import with_family
 from eventmart.operators.quality import quality_by_year
 from eventmart.session import session_settings
+from eventmart.sources import workspace
 from eventmart.sources.store import write_store
 from eventmart.sources.tables import read_feed, read_incidents, read_table
 from tests.support import plan_of
@@ -69,3 +70,11 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     folders = [path.parent.name for path in Path(outputs.store).rglob("*.parquet")]
     assert folders.count("primary_type=THEFT") >= 4
     assert folders.count("primary_type=ARSON") == 1
+
+
+def test_shuffles_widen_with_the_input_and_only_for_the_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "STORED_BYTES_PER_PARTITION", 10)
+    (tmp_path / "input").write_bytes(bytes(500))
+    for name, width in (("input", "50"), ("absent", "8")):
+        with workspace.shuffles_sized_for(spark, str(tmp_path / name)):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == width

@@ -48,23 +48,29 @@ def test_draws_ignore_order_and_partitioning(spark, larger_dir):
     assert values(training_sample(incidents, seed=1), "id") != values(training_sample(incidents), "id")
 
 
-def test_the_random_split_is_fair_also_within_the_sample(spark, larger_dir):
-    sample = training_sample(read_incidents(spark, larger_dir))
-    for split in (datasets.random_split(spark, larger_dir), split_at_random(sample)):
+@pytest.mark.parametrize("tables_dir", ["larger", "odd", "empty"], indirect=True)
+def test_the_random_split_is_fair_also_within_the_sample(spark, tables_dir):
+    incidents, whole = read_incidents(spark, tables_dir), datasets.random_split(spark, tables_dir)
+    assert values(whole, "id", "arrest_label") == values(incidents, "id", "arrest_label")
+    for split in (whole, split_at_random(training_sample(incidents))):
         sizes = Counter(values(split, "split"))
         for name, chance in SPLIT_CHANCES.items():
             assert_plausible(sizes[name], sizes.total(), chance)
 
 
-def test_sampled_rates_approach_the_true_ones(spark, larger_dir):
-    years = read_incidents(spark, larger_dir).groupBy("year").agg(F.count("*"), F.avg("arrest_label"))
+@pytest.mark.parametrize("tables_dir", ["larger", "odd", "empty"], indirect=True)
+def test_sampled_rates_approach_the_true_ones(spark, tables_dir):
+    years = read_incidents(spark, tables_dir).groupBy("year").agg(F.count("*"), F.avg("arrest_label"))
     truth = {year: (rows, rate) for year, rows, rate in years.collect()}
-    estimates = datasets.sampled_arrest_rates(spark, larger_dir).collect()
+    estimates = datasets.sampled_arrest_rates(spark, tables_dir).collect()
     assert len(estimates) == 3 * len(truth)
     for fraction, year, total_rows, sample_rows, rate in estimates:
         assert total_rows == truth[year][0]
         assert_plausible(sample_rows, total_rows, fraction)
-        assert rate == pytest.approx(truth[year][1], abs=1e-12 if fraction == 1 else 2.5 / sqrt(sample_rows))
+        if sample_rows:
+            assert rate == pytest.approx(truth[year][1], abs=1e-12 if fraction == 1 else 2.5 / sqrt(sample_rows))
+        else:
+            assert rate is None
 
 
 def at_microseconds(spark, offsets):
