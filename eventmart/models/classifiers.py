@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
-from math import sqrt
+from math import ceil, sqrt
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -21,6 +21,9 @@ from eventmart.schema import BASELINE, BOOSTED, FOREST, LOGISTIC
 LOGISTIC_ITERATIONS, BASELINE_ITERATIONS, FOREST_TREES, BOOSTED_TREES = 20, 200, 40, 20
 RIDGE_PENALTY = 0.1
 
+# A forest resamples up to this many incidents one by one, and more in pieces that weigh no larger a share.
+RESAMPLED_PIECES = 100_000
+
 
 def fit_logistic(
     examples: Examples,
@@ -56,10 +59,13 @@ def fit_baseline(examples: Examples) -> Model:
 
 
 def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
-    """A random forest. Each tree resamples whole cells; leaf sizes are counted in incidents.
+    """A random forest whose leaf sizes are counted in incidents.
 
+    Each tree resamples whole rows, so heavy cells are cut into pieces that cannot sway a tree alone.
     The resampling is seeded per partition, so the examples keep the partitions they were encoded in.
     """
+    pieces = F.ceil(F.col(WEIGHT) / ceil(examples.tally.rows / RESAMPLED_PIECES)).cast("int")
+    in_pieces = examples.frame.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces)))
     estimator = RandomForestClassifier(
         weightCol=WEIGHT,
         numTrees=FOREST_TREES,
@@ -67,7 +73,7 @@ def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
         minWeightFractionPerNode=(min_leaf_rows - 0.5) / examples.tally.rows,
         seed=DEFAULT_SEED,
     )
-    return _without_summary(estimator.fit(examples.frame), examples)
+    return _without_summary(estimator.fit(in_pieces), examples)
 
 
 def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:

@@ -65,8 +65,11 @@ def latest_versions(records: DataFrame, order: Sequence[str], carry: Sequence[st
     This is an aggregate rather than a window: each task passes on one row per id, so an id that is
     repeated millions of times costs the shuffle no more than any other.
     """
-    version = F.struct(*map(exact_column, [*order, *carry]))
-    return records.groupBy("id").agg(F.max(version).alias("latest")).select("id", "latest.*")
+    unordered = [name for name, kind in records.dtypes if name in carry and ("map<" in kind or "variant" in kind)]
+    version = F.struct(*(exact_column(name) for name in (*order, *carry) if name not in unordered))
+    beside = (F.max_by(exact_column(name), version).alias(name) for name in unordered)
+    latest = records.groupBy("id").agg(F.max(version).alias("_latest"), *beside)
+    return latest.select("id", "_latest.*", *map(exact_column, unordered))
 
 
 def clean_incidents(raw: DataFrame, recency: str = "updated_on", pass_through: bool = True) -> DataFrame:

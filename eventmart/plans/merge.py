@@ -6,7 +6,8 @@ finds such a folder from a writer that stopped puts it in place before doing any
 One writer at a time may change a store.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,7 +26,7 @@ from eventmart.sources.store import (
     replace_partitions,
     store_files,
 )
-from eventmart.sources.workspace import as_written_table, scratch_folder
+from eventmart.sources.workspace import as_written_table, scratch_folder, shuffles_sized_for
 
 # A partition is worth compacting once it has this many files below this size.
 MAX_SMALL_FILES, SMALL_FILE_BYTES = 16, 8 * 1024 * 1024
@@ -54,7 +55,7 @@ def merge_into_store(
         return
 
     stored = delivery.limit(0) if is_new else read_store(spark, store_path)
-    with even_tasks(spark), scratch_folder(spark, "merge", files.child(store_path, _PENDING)) as pending:
+    with _pending_folder(spark, store_path) as pending:
         with persisted(delivery.to(stored.schema.toNullable())) as delivered:
             changes = accepted_changes(delivered, narrowed_to(delivered, stored), order)
             changes = as_written_table(changes, files.child(pending, _CHANGES))
@@ -79,7 +80,7 @@ def compact_store(spark: SparkSession, store_path: str, max_small_files: int = M
     small = store_files(spark, store_path).where(F.col("length") < SMALL_FILE_BYTES)
     crowded = small.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") >= max_small_files)
     if partitions := _partitions(crowded):
-        with even_tasks(spark), scratch_folder(spark, "compact", files.child(store_path, _PENDING)) as pending:
+        with _pending_folder(spark, store_path) as pending:
             staying = as_written_table(stored.where(_in_partitions(partitions)), files.child(pending, _STAYING))
             _put_in_place(staying, pending, store_path)
     return len(partitions)
@@ -97,6 +98,17 @@ def finish_stopped_rewrite(spark: SparkSession, store_path: str) -> None:
             _put_in_place(contents, pending.path, store_path)
 
 
+@contextmanager
+def _pending_folder(spark: SparkSession, store_path: str) -> Iterator[str]:
+    """A new pending folder, and settings that suit the store, for the block."""
+    with (
+        even_tasks(spark),
+        shuffles_sized_for(spark, store_path),
+        scratch_folder(spark, "rewrite", files.child(store_path, _PENDING)) as pending,
+    ):
+        yield pending
+
+
 def _put_in_place(contents: DataFrame, pending: str, store_path: str) -> None:
     replace_partitions(contents, store_path)
     files.touch(contents.sparkSession, files.child(pending, _DONE_MARKER))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Offence types become folder names, which on a mounted file system are encoded by the JVM's locale.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -38,7 +40,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. Its lineage stays, so blocks on a lost executor are recomputed."""
-    frame.persist()
+    # Otherwise even a tiny frame keeps one partition per shuffle partition, and is written as that many files.
+    with session_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -47,11 +47,11 @@ def test_order_partitioning_and_repeats_change_nothing(spark, odd_dir):
 
 def test_a_source_with_other_types_and_further_columns(spark):
     typed = {"id": F.lit(7), "arrest": F.lit(True), "date": F.lit(datetime(2025, 1, 1, 0, 30, tzinfo=UTC))}
-    further = {"Grid.X": F.lit(1.5), "Year": F.lit("wrong")}
+    further = {"Grid.X": F.lit(1.5), "Year": F.lit("wrong"), "tags": F.expr("map('a', 1)")}
     raw = feed_of(spark, record()).select(*REQUIRED_COLUMNS).withColumns(typed | further)
     (incident,) = clean_incidents(raw).collect()
     assert (incident.id, incident.arrest_label, incident.date_ts) == ("7", 1.0, datetime(2025, 1, 1, 0, 30))
-    assert (incident.year, incident.updated_on, incident["grid.x"]) == (2025, None, 1.5)
+    assert (incident.year, incident.updated_on, incident["grid.x"], incident.tags) == (2025, None, 1.5, {"a": 1})
 
 
 def test_edit_times_given_as_text_are_compared_as_times(spark):
