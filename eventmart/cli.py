@@ -4,6 +4,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from inspect import signature
 
 from pyspark.sql import SparkSession
@@ -81,7 +82,7 @@ def dashboards(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep one output current as Parquet files of raw records arrive in a folder."""
-    feed, outputs = read_feed_stream(spark, args.inbox, args.files_per_batch), Outputs(args.output)
+    feed, outputs = read_feed_stream(spark, args.source, args.files_per_batch), Outputs(args.output)
     if args.target == "store":
         query = queries.keep_store_current(feed, outputs, args.interval)
     elif args.target == "business-mart":
@@ -96,12 +97,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made job over a folder of tables."""
     options = {"output_dir": args.output} if "output" in args else {}
-    with shuffles_sized_for(spark, args.tables):
-        result = args.job(spark, args.tables, **options)
-        if args.result:
-            result.write.parquet(args.result)
-        else:
-            result.show(SHOWN_ROWS)
+    result = args.job(spark, args.source, **options)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show(SHOWN_ROWS)
 
 
 def build_parser() -> ArgumentParser:
@@ -132,11 +132,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("eventmart").setLevel(logging.INFO)
-    if active := SparkSession.getActiveSession():
-        args.command(active, args)
-    else:
-        with build_session(f"eventmart-{args.command.__name__}") as spark:
-            args.command(spark, args)
+    active = SparkSession.getActiveSession()
+    session = nullcontext(active) if active else build_session(f"eventmart-{args.command.__name__}")
+    with session as spark, shuffles_sized_for(spark, getattr(args, "source", None)):
+        args.command(spark, args)
 
 
 def _source_options(parser: ArgumentParser, required: bool = True) -> ArgumentParser:
@@ -170,7 +169,7 @@ def _dashboard_options(parser: ArgumentParser) -> None:
 
 
 def _stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--inbox", required=True, help="the folder in which the files arrive")
+    parser.add_argument("--inbox", dest="source", required=True, help="the folder in which the files arrive")
     parser.add_argument("--interval", help="such as '5 minutes'; without it, work off what has arrived and stop")
     parser.add_argument("--files-per-batch", type=int, help="the most files to take at once")
     targets = parser.add_subparsers(dest="target", required=True)
@@ -186,7 +185,7 @@ def _job_options(parser: ArgumentParser) -> None:
         summary = function.__doc__.splitlines()[0].replace("%", "%%")
         chosen = names.add_parser(name, help=summary, description=function.__doc__)
         chosen.set_defaults(job=function)
-        chosen.add_argument("--tables", required=True, help="the folder that holds the tables as NAME.parquet")
+        chosen.add_argument("--tables", dest="source", required=True, help="the folder of the tables NAME.parquet")
         chosen.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         if "output_dir" in signature(function).parameters:
             chosen.add_argument("--output", help="the folder for the files that the job writes")

@@ -25,7 +25,7 @@ SELECT *, CASE WHEN age <= (span * 70 + 50) // 100 THEN 'train'
                WHEN age <= (span * 85 + 50) // 100 THEN 'val' ELSE 'test' END AS split,
        (hour >= 20 OR hour <= 5)::INT AS is_night, (isodow(date_ts) >= 6)::INT AS is_weekend
 FROM (SELECT *, epoch_us(date_ts) - epoch_us(min(date_ts) OVER ()) AS age,
-             epoch_us(max(date_ts) OVER ()) - epoch_us(min(date_ts) OVER ()) AS span FROM incident_store)
+             epoch_us(max(date_ts) OVER ())::HUGEINT - epoch_us(min(date_ts) OVER ()) AS span FROM incident_store)
 """
 
 SPLIT_CATEGORIES_SQL = f"""

@@ -29,7 +29,7 @@ FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS li
 """
 
 DELIVERED_HEADERS_SQL = rf"""
-SELECT file_id, [lower(regexp_replace(f, '^\s+|\s+$', '', 'g')) FOR f IN coalesce(fields, [])] AS names
+SELECT file_id, [lower(regexp_replace(f, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) FOR f IN coalesce(fields, [])] AS names
 FROM source_files LEFT JOIN (FROM ({DELIVERED_LINES_SQL}) WHERE line_no = 1) USING (file_id)
 WHERE content IS NOT NULL
 """

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes files."""
+"""Transformations from DataFrames to DataFrames. None of them is given a path."""

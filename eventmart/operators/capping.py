@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.schema import REQUIRED_COLUMNS
+from eventmart.sources.workspace import checkpointed
+
+# A limit ends in one task, so it is used for no more rows than this.
+MAX_ROWS_IN_ONE_TASK = 500_000
 
 
 def cap_feed(raw: DataFrame, cap: int) -> DataFrame:
@@ -43,11 +47,27 @@ def latest_rows(rows: DataFrame, time: str, ties: Sequence[str], cap: int) -> Da
 
 
 def _greatest(rows: DataFrame, order: Sequence[str], wanted: int, row_count: int) -> DataFrame:
-    """Top ``wanted`` of ``row_count`` rows in two levels, each task seeing their geometric mean."""
+    """The top ``wanted`` of ``row_count`` rows."""
     if row_count <= wanted:
         return rows
     if wanted == 0:
         return rows.limit(0)
-    usual_width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(ceil(sqrt(row_count / wanted)), usual_width)
-    return rows.repartition(tasks).orderBy(*map(F.desc, order)).limit(wanted)
+    descending = [F.desc(name) for name in order]
+    if wanted > MAX_ROWS_IN_ONE_TASK:
+        return _first_of_sorted(rows, descending, wanted)
+    # With this many tasks, each of them and the one that merges their leaders see equally many rows.
+    tasks = min(ceil(sqrt(row_count / wanted)), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks).orderBy(*descending).limit(wanted)
+
+
+def _first_of_sorted(rows: DataFrame, order: Sequence[Column], wanted: int) -> DataFrame:
+    """Sort in parallel, and cut at the position that the sizes of the sorted slices give."""
+    # The number in the sort key lets many copies of one row spread over several slices.
+    in_order = rows.withColumn("_number", F.monotonically_increasing_id()).orderBy(*order, "_number")
+    places = {"_number": F.monotonically_increasing_id(), "_slice": F.spark_partition_id()}
+    placed = checkpointed(in_order.withColumns(places))
+    end = 0
+    for _, first_number, size in sorted(placed.groupBy("_slice").agg(F.min("_number"), F.count("*")).collect()):
+        if wanted > 0:
+            end, wanted = first_number + min(size, wanted), wanted - size
+    return placed.where(F.col("_number") < end).drop(*places)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmart.operators.changes import (
     BY_LAST_EDIT,
@@ -20,17 +21,21 @@ from eventmart.session import literal_rows, persisted
 from eventmart.sources import files
 from eventmart.sources.workspace import as_written_table
 
+# After this many revisions, all changes are merged into the first revision of a new subfolder, so that small
+# files don't pile up. Older subfolders are never read again. The number is part of the folder's layout.
+GENERATION_LENGTH = 200
+
 
 @dataclass(frozen=True)
 class RunningTotals:
     """Additive totals per year and type, kept in a folder as numbered revisions.
 
-    Revision 0 describes ``base``, a table of incidents that must not change meanwhile. Each delivery
-    adds a revision: first the incidents that took effect, then the new totals, which commit it. What
-    is written is thus proportional to the delivery, and a revision cut short is simply written again.
-    A delivery that was already applied only replaces incidents by themselves, so the totals stay.
+    Each delivery adds a revision: first the incidents that took effect, then the new totals, which
+    commit it. What is written is thus proportional to the delivery, and a revision cut short is simply
+    written again. A delivery that was already applied only replaces incidents by themselves.
 
     Attributes:
+        base: the incidents that revision 0 counts. They must not change meanwhile.
         order: a delivered incident takes effect unless the known one is greater in these columns.
     """
 
@@ -46,33 +51,56 @@ class RunningTotals:
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Take in clean incidents, new or corrected, and return the new totals."""
         latest = self._latest_revision()
-        with persisted(delivery.select("id", *dict.fromkeys([*COUNTED_COLUMNS, *self.order]))) as delivered:
+        with persisted(delivery.select("id", *self._version_columns)) as delivered:
+            if (latest + 1) % GENERATION_LENGTH == 0:
+                latest = self._begin_generation(latest, delivered.schema)
             changes = accepted_changes(delivered, self._known_versions(delivered, latest), self.order)
             changes = as_written_table(changes, self._path("changes", latest + 1))
         return as_written_table(totals_after(self._totals(latest), changes), self._path("totals", latest + 1))
 
-    def _path(self, table: str, revision: int) -> str:
-        return files.child(self.folder, table, f"revision={revision}")
+    @property
+    def _version_columns(self) -> list[str]:
+        return list(dict.fromkeys([*COUNTED_COLUMNS, *self.order]))
 
-    def _totals(self, revision: int) -> DataFrame:
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", revision))
+    def _known_versions(self, delivered: DataFrame, latest: int) -> DataFrame:
+        """The version that the totals count at present, for each delivered id that they count at all."""
+        if latest == 0:
+            return delivered.limit(0) if self.base is None else narrowed_to(delivered, self.base)
+        versions = self._changes(latest, delivered.schema)
+        if self.base is not None:
+            versions = versions.unionByName(self.base.select(*delivered.columns, F.lit(0).alias("revision")))
+        return latest_versions(narrowed_to(delivered, versions), ["revision"], self._version_columns)
+
+    def _begin_generation(self, latest: int, schema: StructType) -> int:
+        merged = latest_versions(self._changes(latest, schema), ["revision"], self._version_columns)
+        as_written_table(merged.drop("revision"), self._path("changes", latest + 1))
+        as_written_table(self._totals(latest), self._path("totals", latest + 1))
+        return latest + 1
 
     def _latest_revision(self) -> int:
         """The number of the latest committed revision; on first use, revision 0 is written."""
-        entries = files.list_folder(self.spark, files.child(self.folder, "totals"))
-        for revision in sorted((int(entry.name.partition("=")[2]) for entry in entries), reverse=True):
-            if files.is_complete(self.spark, self._path("totals", revision)):
-                return revision
+        for generation in self._numbers_in(self.folder):
+            for revision in self._numbers_in(self._table("totals", generation)):
+                if files.is_complete(self.spark, self._path("totals", revision)):
+                    return revision
         start = literal_rows(self.spark, [], TOTALS_SCHEMA) if self.base is None else additive_totals(self.base)
         as_written_table(start, self._path("totals", 0))
         return 0
 
-    def _known_versions(self, delivered: DataFrame, latest: int) -> DataFrame:
-        """The version that the totals count at present, for each delivered id that they count at all."""
-        if latest == 0:
-            return delivered.limit(0) if self.base is None else narrowed_to(delivered, self.base)
-        reader = self.spark.read.schema(delivered.schema)
-        versions = reader.parquet(files.child(self.folder, "changes")).where(F.col("revision") <= latest)
-        if self.base is not None:
-            versions = versions.unionByName(self.base.select(*delivered.columns, F.lit(0).alias("revision")))
-        return latest_versions(narrowed_to(delivered, versions), ["revision"], delivered.drop("id").columns)
+    def _changes(self, latest: int, schema: StructType) -> DataFrame:
+        table = self._table("changes", latest // GENERATION_LENGTH)
+        return self.spark.read.schema(schema).parquet(table).where(F.col("revision") <= latest)
+
+    def _totals(self, revision: int) -> DataFrame:
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", revision))
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        """The numbers of the subfolders, highest first."""
+        entries = files.list_folder(self.spark, folder)
+        return sorted((int(entry.name.partition("=")[2]) for entry in entries), reverse=True)
+
+    def _table(self, name: str, generation: int) -> str:
+        return files.child(self.folder, f"generation={generation}", name)
+
+    def _path(self, name: str, revision: int) -> str:
+        return files.child(self._table(name, revision // GENERATION_LENGTH), f"revision={revision}")

@@ -15,6 +15,9 @@ from eventmart.schema import REQUIRED_COLUMNS
 from eventmart.session import even_tasks, literal_rows
 from eventmart.sources.workspace import as_written_table
 
+# A hyphen is a minus sign only after an underscore: day-7.csv is number 7, and day_-7.csv number -7.
+_LAST_NUMBER = r"((?:(?<=_)-)?\d+)\D*\z"
+
 
 def read_deliveries(
     spark: SparkSession, folder: str, landing_path: str, report_path: str, columns: Sequence[str] = REQUIRED_COLUMNS
@@ -51,7 +54,7 @@ def _headers(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Each file's first line. Files without one yield no rows in a scan, so the listing adds them."""
     listed = literal_rows(lines.sparkSession, ([path.rsplit("/", 1)[1]] for path in paths), "file_name string")
     # Spark reports names as in a URL, where a space would add the digits of %20.
-    number = F.regexp_extract(F.url_decode("file_name"), r"(\d+)\D*\z", 1).try_cast("bigint")
+    number = F.regexp_extract(F.url_decode("file_name"), _LAST_NUMBER, 1).try_cast("bigint")
     return (
         lines.unionByName(listed, allowMissingColumns=True)
         .groupBy("file_name")

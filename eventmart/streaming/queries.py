@@ -12,7 +12,7 @@ from eventmart.operators.changes import with_rates
 from eventmart.operators.cleaning import clean_incidents, valid_records
 from eventmart.operators.quality import quality_by_arrival_day
 from eventmart.plans.marts import export_business_totals
-from eventmart.plans.merge import merge_into_store
+from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.running_totals import RunningTotals
 from eventmart.schema import BUSINESS_EXPORT, VERSION_ORDER
 from eventmart.session import session_settings
@@ -21,13 +21,14 @@ from eventmart.sources.workspace import Outputs
 from eventmart.streaming.feed import start
 
 DAILY_QUALITY_TABLE, SCORES_TABLE = "daily_quality", "scores"
+BATCHES_PER_COMPACTION = 100
 
 # Records are counted where they are read, so however wide the cluster, a few state stores hold all days.
 DAILY_STATE_PARTITIONS = 4
 
 
 def keep_store_current(feed: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
-    """Clean each batch and merge it into the store.
+    """Clean each batch and merge it into the store, compacting that from time to time.
 
     Versions are compared as cleaning compares them, so the store ends up as a batch run would leave
     it, wherever the batches are cut and in whichever order they come.
@@ -35,6 +36,8 @@ def keep_store_current(feed: DataFrame, outputs: Outputs, interval: str | None =
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_store(clean_incidents(batch), outputs.store, VERSION_ORDER)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_store(batch.sparkSession, outputs.store)
 
     return start(feed.writeStream.foreachBatch(merge_batch), outputs, "store", interval)
 

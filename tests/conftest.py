@@ -14,9 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Thousands of tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -5,9 +5,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.operators import capping
 from eventmart.operators.capping import cap_feed
 from eventmart.operators.cleaning import clean_incidents, conform_columns, rejected_records
 from eventmart.schema import REQUIRED_COLUMNS
+from eventmart.session import session_settings
 from eventmart.sources.tables import read_feed
 from tests.rows import EARLIER, LATER, feed_of, incidents_of, record, values
 from tests.support import assert_same_rows
@@ -68,11 +70,14 @@ def test_rejects_keep_every_column_and_list_every_reason(spark):
 
 
 @pytest.mark.parametrize("cap", [-1, 0, 1, 10, 17, 43, 50, 51])
-def test_cap_takes_what_a_full_sort_would(spark, cap):
+@pytest.mark.parametrize("rows_in_one_task", [capping.MAX_ROWS_IN_ONE_TASK, 0], ids=["limit", "parallel sort"])
+def test_cap_takes_what_a_full_sort_would(spark, monkeypatch, cap, rows_in_one_task):
+    monkeypatch.setattr(capping, "MAX_ROWS_IN_ONE_TASK", rows_in_one_task)
     arrivals = [(EARLIER + timedelta(days=n % 4, hours=n % 3) if n < 20 else None, str(n)) for n in range(25)] * 2
     raw = feed_of(spark, *(record(number, received_at=time) for time, number in arrivals))
     latest_first = sorted(arrivals, key=lambda arrival: (arrival[0] or datetime.min, arrival[1]), reverse=True)
-    taken = cap_feed(raw, cap).select("received_at", "id").collect()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        taken = cap_feed(raw, cap).select("received_at", "id").collect()
     assert_same_rows(taken, latest_first[:cap] if cap > 0 else arrivals)
 
 

@@ -96,7 +96,9 @@ def test_compaction_joins_small_files_and_survives_a_stop(spark, store, monkeypa
     assert_holds(spark, store, [*STORED, *additions])
 
 
-def test_running_totals_equal_a_rebuild_after_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("generation_length", [running_totals.GENERATION_LENGTH, 2])
+def test_running_totals_equal_a_rebuild_after_a_stop_and_a_repeat(spark, tmp_path, monkeypatch, generation_length):
+    monkeypatch.setattr(running_totals, "GENERATION_LENGTH", generation_length)
     running = RunningTotals(spark, str(tmp_path), base=incidents_of(spark, *STORED))
     rebuilt = additive_totals(incidents_of(spark, *MERGED)).collect()
     running.apply(incidents_of(spark, record(5, primary_type="ON THE WAY")))

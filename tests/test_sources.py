@@ -74,8 +74,8 @@ def test_each_delivery_is_read_by_its_own_header_and_refusals_are_reported(spark
     texts = {
         "day 9.csv": csv_text([1, 2]),
         "day 10.csv": '\ufeff\r\nBeat, ID ,date,primary_type,district,arrest,domestic\r\n1,2,2020-01-01,"A, B",7\r\n',
-        "day 11.csv": "id,date\n3,2025-01-01\n",
-        "day 12.csv": "",
+        "day-11.csv": "id,date\n3,2025-01-01\n",
+        "day_-12.csv": "",
         "notes.txt": csv_text([4]),
     }
     (inbox := tmp_path / "inbox").mkdir()
@@ -85,7 +85,7 @@ def test_each_delivery_is_read_by_its_own_header_and_refusals_are_reported(spark
     incidents = clean_incidents(raw.records, raw.recency)
     assert values(incidents, "id", "file_id", "primary_type") == [("1", 9, "THEFT"), ("2", 10, "A, B")]
     report = spark.read.parquet(outputs.path("delivery_report"))
-    assert values(report, "file_id", "accepted") == [(10, True), (11, False), (12, False), (9, True)]
+    assert values(report, "file_id", "accepted") == [(-12, False), (10, True), (11, False), (9, True)]
 
 
 def test_a_large_delivery_is_split_over_tasks_and_still_finds_its_header(spark, tmp_path, outputs):

@@ -41,7 +41,8 @@ def replay(spark, odd_dir, outputs):
     return run
 
 
-def test_the_streamed_store_equals_the_cleaned_feed(spark, odd_dir, outputs, replay):
+def test_the_streamed_store_equals_the_cleaned_feed(spark, odd_dir, outputs, replay, monkeypatch):
+    monkeypatch.setattr(queries, "BATCHES_PER_COMPACTION", 2)
     replay(lambda feed: queries.keep_store_current(feed, outputs))
     columns = (*INCIDENT_COLUMNS, "updated_on")
     cleaned = clean_incidents(read_feed(spark, odd_dir))
