@@ -16,6 +16,7 @@ from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.worksheets import SELECTED_TYPES
 from eventmart.plans.batch import RunSettings, run_batch
 from eventmart.plans.dashboards import published_sheets
+from eventmart.plans.marts import republish_marts
 from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, run_profiler
 from eventmart.session import build_session
@@ -60,6 +61,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(outputs.actions).groupBy("action").count().show()
 
 
+def marts(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild and publish the quality and business marts from the store, for example after a merge."""
+    republish_marts(spark, Outputs(args.output), read_families(spark, args.families))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the partitions of the store that merges have left with many small files."""
     print(f"Compacted {compact_store(spark, Outputs(args.output).store)} partitions")
@@ -119,6 +125,7 @@ def build_parser() -> ArgumentParser:
     _run_options(add(run))
     add(profile).add_argument("--store", help="a store other than that of the output folder")
     _source_options(add(merge))
+    _family_option(add(marts))
     add(compact)
     _source_options(add(score)).add_argument("--model", required=True, help="the folder of a saved model")
     _dashboard_options(add(dashboards))
@@ -144,6 +151,10 @@ def _source_options(parser: ArgumentParser, required: bool = True) -> ArgumentPa
     return parser
 
 
+def _family_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--families", help="a Parquet table of primary_type and crime_family")
+
+
 def _run_options(parser: ArgumentParser) -> None:
     def limit(flag: str, variable: str, default: float, meaning: str) -> None:
         described = f"{meaning} (default: ${variable}, else {default})"
@@ -157,7 +168,7 @@ def _run_options(parser: ArgumentParser) -> None:
     limit("--max-rows", "INGEST_MAX_ROWS", 0, "ingest only the records received last, 0 for all")
     limit("--snapshot-rows", "RAW_SNAPSHOT_ROWS", 0, "keep only the latest incidents in the snapshot, 0 for all")
     limit("--sample-fraction", "ML_SAMPLE_FRACTION", 1.0, "the share of incidents for the models")
-    option("--families", help="a Parquet table of primary_type and crime_family")
+    _family_option(parser)
     option("--history", help="a folder of tables to which the run adds its log, timings and scores")
     option("--partitions-per-worker", type=int, default=PARTITIONS_PER_WORKER, help="one step of the scaling sweep")
     option("--project-root", default=DEFAULT_PROJECT_ROOT, help="the folder that the run log shows as <project>")
@@ -174,7 +185,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int, help="the most files to take at once")
     targets = parser.add_subparsers(dest="target", required=True)
     targets.add_parser("store", help="the current version of each incident")
-    targets.add_parser("business-mart", help="the published business mart").add_argument("--families")
+    _family_option(targets.add_parser("business-mart", help="the published business mart"))
     targets.add_parser("quality", help="bad, invalid and late records per day of receipt")
     targets.add_parser("scores", help="each record's chance of an arrest").add_argument("--model", required=True)
 

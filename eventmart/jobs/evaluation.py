@@ -1,4 +1,4 @@
-"""Jobs that judge the models of past runs by their recorded scores in ``model_scores``."""
+"""Jobs that assess the models of past runs by their recorded scores in ``model_scores``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,13 +123,13 @@ def accuracy_lift_significance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 PAIRED_ACCURACY_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT run_id, model_name, id, prediction = arrest_label AS is_right FROM ({SCORES_SQL}) WHERE split = 'test')
 SELECT run_id, m.model_name, count(*) AS shared_rows, count(*) FILTER (m.is_right > l.is_right) AS wins,
        count(*) FILTER (m.is_right < l.is_right) AS losses, (wins - losses) / shared_rows AS accuracy_lift,
        pow(greatest(abs(wins - losses) - 1, 0), 2) / nullif(wins + losses, 0) AS chi_squared,
        coalesce(chi_squared > 3.841459, false) AS significant
-FROM judged m JOIN judged l USING (run_id, id)
+FROM marked m JOIN marked l USING (run_id, id)
 WHERE l.model_name = 'logistic_regression' AND m.model_name <> l.model_name GROUP BY run_id, m.model_name
 """
 

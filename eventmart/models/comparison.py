@@ -42,15 +42,15 @@ def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id:
     spark = incidents.sparkSession
     with experiment(incidents) as trial:
 
-        def train_and_judge(name: str) -> tuple[PipelineModel, Row | None]:
+        def train_and_measure(name: str) -> tuple[PipelineModel, Row | None]:
             trial.train(name, path_of(name))
             model = load_model(path_of(name))
             return model, _figures(held_out_scores(trial.cells, WEIGHT, run_id, name, model))
 
-        judged = side_by_side(spark, train_and_judge, [name for name in ALL_MODELS if not trial.refusal(name)])
+        measured = side_by_side(spark, train_and_measure, [name for name in ALL_MODELS if not trial.refusal(name)])
 
-    results = [(run_id, name, "trained", *(figures or _NO_FIGURES)) for name, (_, figures) in judged.items()]
-    results += [(run_id, name, trial.refusal(name), *_NO_FIGURES) for name in ALL_MODELS if name not in judged]
+    results = [(run_id, name, "trained", *(figures or _NO_FIGURES)) for name, (_, figures) in measured.items()]
+    results += [(run_id, name, trial.refusal(name), *_NO_FIGURES) for name in ALL_MODELS if name not in measured]
     common = {
         "framework": F.lit("mllib"),
         "bootstrap_acc_ci_low": _of_best_model("ci_low"),
@@ -59,7 +59,7 @@ def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id:
         **_split_figures(trial),
     }
     mart = with_standing(literal_rows(spark, results, _RESULT_SCHEMA)).withColumns(common)
-    return Comparison(mart, {name: model for name, (model, _) in judged.items()}, trial.incidents)
+    return Comparison(mart, {name: model for name, (model, _) in measured.items()}, trial.incidents)
 
 
 def held_out_scores(rows: DataFrame, keep: str, run_id: int, name: str, model: PipelineModel) -> DataFrame:

@@ -37,10 +37,10 @@ def split_by_time(incidents: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     first, last = incidents.agg(F.min("date_ts"), F.max("date_ts")).first()
     if first != last:
         cuts = (timestamp_literal(_point_between(first, last, share)) for share in CUT_PERCENTS)
-        split = _split_by(*(F.col("date_ts") <= cut for cut in cuts))
-        sizes = dict(incidents.groupBy(split).count().collect())
-        if all(sizes.get(name, 0) >= least for name, least in MIN_SPLIT_ROWS.items()):
-            return incidents.withColumns({"split": split, "method": F.lit("temporal")})
+        through_train, through_val = (F.col("date_ts") <= cut for cut in cuts)
+        sizes = incidents.agg(*map(F.count_if, [through_train, through_val & ~through_train, ~through_val])).first()
+        if all(size >= MIN_SPLIT_ROWS[name] for name, size in zip(SPLITS, sizes, strict=True)):
+            return incidents.withColumns({"split": _split_by(through_train, through_val), "method": F.lit("temporal")})
     return split_at_random(incidents, seed)
 
 

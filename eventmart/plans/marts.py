@@ -1,6 +1,6 @@
 """Building the four dashboard marts from clean incidents. Each replaces its export and returns it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.dates import utc_now
@@ -10,7 +10,9 @@ from eventmart.operators.quality import quality_by_year
 from eventmart.operators.scaling import with_scaling_figures
 from eventmart.schema import BUSINESS_EXPORT, MODEL_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
 from eventmart.sources.csv_files import write_export
-from eventmart.sources.workspace import Outputs
+from eventmart.sources.publish import publish_exports
+from eventmart.sources.store import read_store
+from eventmart.sources.workspace import Outputs, shuffles_sized_for
 
 
 def export_quality(incidents: DataFrame, outputs: Outputs) -> DataFrame:
@@ -39,3 +41,12 @@ def export_models(incidents: DataFrame, outputs: Outputs, run_id: int) -> Compar
 def export_scaling(timings: DataFrame, outputs: Outputs) -> DataFrame:
     """The scalability mart from the timings of one sweep."""
     return write_export(with_scaling_figures(timings), outputs, SCALING_EXPORT, ["test_type", "workers"])
+
+
+def republish_marts(spark: SparkSession, outputs: Outputs, families: DataFrame) -> None:
+    """Rebuild and publish the quality and business marts from the store as it is, without any training."""
+    with shuffles_sized_for(spark, outputs.store):
+        incidents = read_store(spark, outputs.store)
+        export_quality(incidents, outputs)
+        export_business(incidents, families, outputs)
+    publish_exports(spark, outputs.exports, outputs.stable, only=[QUALITY_EXPORT, BUSINESS_EXPORT])

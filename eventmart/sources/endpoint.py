@@ -44,7 +44,7 @@ def read_endpoint(
 
     def page(offset: int) -> tuple[str, int]:
         limit = min(page_rows, row_limit - offset)
-        return url.format(limit=limit, offset=offset), limit
+        return url.replace("{limit}", str(limit)).replace("{offset}", str(offset)), limit
 
     names = _header(page(0)[0])
 

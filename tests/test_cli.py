@@ -43,6 +43,9 @@ def test_from_a_first_run_to_dashboards_and_updates(spark, tmp_path, outputs, co
     assert read_store(spark, outputs.store).count() == 7
     assert values(read_store(spark, outputs.store, years=(2026, 2026)), "id") == ["demo-1", "streamed"]
 
+    main(["marts", *output])
+    assert values(published_sheets(spark, outputs)["quality_trends"], "year", "row_count") == [("2025", 5), ("2026", 2)]
+
 
 def test_scoring_a_file(spark, sample_dir, outputs, correction):
     train_scorer(read_incidents(spark, sample_dir), outputs.model("scorer"))
