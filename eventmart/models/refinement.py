@@ -1,0 +1,56 @@
+"""Taking a converged logistic model the last step to its optimum.
+
+MLlib stops at a fixed size of the gradient in standardised units, which leaves the weights of rare
+categories right to only about six digits. From so close, one step of Newton's method doubles that.
+"""
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from eventmart.models.cells import WEIGHT, Examples
+from eventmart.models.features import sparse_parts
+
+# The step solves a dense system with one row per feature. Wider models keep MLlib's weights.
+MAX_REFINED_FEATURES = 2_000
+
+
+def refined_weights(model: Model, examples: Examples, penalty: float) -> np.ndarray:
+    """The weights and then the intercept of a model that was fitted on ``examples`` with this L2 penalty."""
+    weights = np.append(model.coefficients.toArray(), model.intercept)
+    if model.numFeatures > MAX_REFINED_FEATURES:
+        return weights
+    rows = examples.tally.rows
+    moments, slopes, curvatures = _summed_products(model, examples)
+    variances = (moments.diagonal() - moments[-1] / rows * moments[-1]) / (rows - 1)
+    gradient = slopes[-1] / rows + penalty * variances * weights
+    hessian = curvatures / rows + np.diag(penalty * variances)
+    movable = np.append(variances[:-1] > 0, True)
+    weights[movable] -= np.linalg.solve(hessian[np.ix_(movable, movable)], gradient[movable])
+    return weights
+
+
+def _summed_products(model: Model, examples: Examples) -> np.ndarray:
+    """Sums of feature times feature over the incidents: plain, by the slope of their loss, and by its curvature.
+
+    The last feature is the intercept's 1. A cell has at most nine non-zero features, and only those count.
+    """
+    last = model.numFeatures
+    chance, weight = vector_to_array(F.col("probability"))[1], F.col(WEIGHT)
+    factors = {"plain": weight, "slope": weight * (chance - F.col("label")), "bend": weight * chance * (1 - chance)}
+    _, indices, values = sparse_parts(F.col("features"))
+    entries = F.arrays_zip(F.array_append(indices, last), F.array_append(values, 1.0))
+    products = (
+        model.transform(examples.frame)
+        .withColumns({**factors, "entries": entries})
+        .select(*factors, "entries", F.inline("entries").alias("row", "left"))
+        .select(*factors, "row", "left", F.inline("entries").alias("column", "right"))
+        .where(F.col("row") <= F.col("column"))
+        .groupBy("row", "column")
+        .agg(*(F.sum(F.col(name) * F.col("left") * F.col("right")) for name in factors))
+    )
+    matrices = np.zeros((len(factors), last + 1, last + 1))
+    for row, column, *sums in products.collect():
+        matrices[:, row, column] = matrices[:, column, row] = sums
+    return matrices

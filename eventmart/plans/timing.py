@@ -56,6 +56,8 @@ def time_result(result: DataFrame) -> tuple[int, float]:
 
 def profile_queries(incidents: DataFrame, queries: Mapping[str, Query] = STANDARD_QUERIES) -> DataFrame:
     """The result size and runtime of each query, run one after the other."""
+    # Untimed, so that a new session's start-up isn't charged to the first query.
+    time_result(_count_by("year")(incidents.limit(1)))
     timed = [(name, *time_result(query(incidents))) for name, query in queries.items()]
     return literal_rows(incidents.sparkSession, timed, "query_name string, result_rows bigint, runtime_sec double")
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from eventmart.jobs import training
 from eventmart.jobs.datasets import SPLIT_INCIDENTS_SQL
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
+from eventmart.models import classifiers
 from eventmart.models.classifiers import load_model, with_prediction
 from eventmart.models.experiment import best_setting
 from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encoder
+from eventmart.models.ridge import odds_ratios
 from eventmart.models.stages import time_flags
 from eventmart.operators.splits import split_by_time
 from eventmart.schema import BASELINE, CATEGORY_COLUMNS, LOGISTIC, TUNED_MODELS
@@ -94,7 +96,7 @@ def test_saved_models_need_nothing_but_spark(compared):
     assert {name.startswith("org.apache.spark.ml.") for name in classes} == {True}
 
 
-@pytest.mark.parametrize("tables_dir", ["sample", "learnable"], indirect=True)
+@pytest.mark.parametrize("tables_dir", ["sample", "larger", "learnable"], indirect=True)
 def test_odds_ratios_are_at_the_optimum(spark, tables_dir):
     train = table(tables_dir).query("split == 'train'")
     features = design(train, PLAIN_FEATURES + TIME_FEATURES)
@@ -102,7 +104,15 @@ def test_odds_ratios_are_at_the_optimum(spark, tables_dir):
     found = training.logistic_odds_ratios(spark, tables_dir).collect()
     assert {row.feature: row.nonzero_rows for row in found} == (features != 0).sum().to_dict()
     expected = dict(zip(features.columns, np.exp(weights), strict=True))
-    assert {row.feature: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-6)
+    assert {row.feature: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-10)
+
+
+def test_constant_features_leave_the_odds_to_the_intercept(spark):
+    incidents = incidents_of(spark, *(record(number, arrest=str(number % 4 == 0)) for number in range(400)))
+    rate = np.mean(values(split_by_time(incidents).where("split = 'train'"), "arrest_label"))
+    ratios = dict(values(odds_ratios(incidents), "feature", "odds_ratio"))
+    assert ratios.pop("intercept") == pytest.approx(rate / (1 - rate), rel=1e-10)
+    assert set(ratios.values()) == {1.0}
 
 
 @pytest.mark.parametrize("tables_dir", ["sample", "learnable"], indirect=True)
@@ -131,6 +141,13 @@ def test_a_pattern_is_learned_whatever_the_held_out_labels_and_the_layout(spark,
     assert again == pytest.approx(dict(values(scored, "id", "probability")))
 
 
+def test_a_forest_also_learns_from_pieces_that_hold_many_incidents(spark, learnable_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "RESAMPLED_PIECES", 100)
+    known, scored = table(learnable_dir), training.train_random_forest(spark, learnable_dir)
+    floor = least_area(known.query("split == 'train'"), known.query("split != 'train'"))
+    assert pairwise_area(values(scored, "arrest_label", "probability")) >= floor
+
+
 @pytest.mark.parametrize("tables_dir", ["larger", "learnable"], indirect=True)
 def test_every_setting_is_scored_and_the_best_marked(spark, tables_dir):
     grid = training.cv_grid_scores(spark, tables_dir).toPandas()
