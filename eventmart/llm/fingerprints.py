@@ -50,7 +50,15 @@ def difference(first: Column, second: Column) -> Column:
     A bucket adds 1, 2 or 6 points if its quartiles are one, two or three apart. The length and the ratios add a point
     for the first step between them and 12 for each further one, and the checksum adds one.
     """
+    return let(F.array(first, second), lambda digests: _difference(digests[0], digests[1]))
 
+
+def likeness(first: Column, second: Column) -> Column:
+    """The ``difference`` of two digests as a number from 1 for equal ones down to 0."""
+    return 1 - difference(first, second) / MAX_DIFFERENCE
+
+
+def _difference(first: Column, second: Column) -> Column:
     def field(digest: Column, position: Column | int, digits: int) -> Column:
         return F.conv(F.substring(digest, position, digits), 16, 10).cast("long")
 
@@ -68,11 +76,6 @@ def difference(first: Column, second: Column) -> Column:
     return F.when(first.isNotNull() & second.isNotNull(), F.least(points, F.lit(MAX_DIFFERENCE)))
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """The ``difference`` of two digests as a number from 1 for equal ones down to 0."""
-    return 1 - difference(first, second) / MAX_DIFFERENCE
-
-
 def _bucket_points(first: Column, second: Column) -> Column:
     """The points for sixteen codes of two bits. Where both bits differ, the codes are 0 and 3, or 1 and 2."""
     changed = first.bitwiseXOR(second)
