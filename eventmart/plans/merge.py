@@ -1,41 +1,36 @@
 """Changing the store in place: merging a delivery, and compacting the files that merges leave.
 
-A merge rewrites only partitions that lose a row; all others just get new files. Replacing partitions is
-not atomic, so all that they will hold is first written to a pending folder inside the store. Whoever
-finds such a folder from a writer that stopped puts it in place before doing anything else.
-One writer at a time may change a store.
+A merge rewrites only the partitions in which a stored value changes or from which an incident leaves, and writes
+each of them once. All others just get new files, or none.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.functions.columns import exact_column
 from eventmart.operators.changes import BY_LAST_EDIT, accepted_changes, narrowed_to
 from eventmart.operators.joins import broadcast_if_small
-from eventmart.session import even_tasks, literal_rows, persisted
+from eventmart.session import literal_rows, persisted
 from eventmart.sources import files
 from eventmart.sources.store import (
     PARTITION_COLUMNS,
-    PARTITION_SCHEMA,
+    Partition,
     append_to_store,
+    balanced,
+    finish_stopped_rewrite,
+    folder_type,
+    in_partitions,
+    partition_sizes,
+    pending_folder,
     read_store,
     replace_partitions,
-    store_files,
+    stage_partitions,
 )
-from eventmart.sources.workspace import as_written_table, scratch_folder, shuffles_sized_for
+from eventmart.sources.workspace import as_written_table
 
-# A partition is worth compacting once it has this many files below this size.
-MAX_SMALL_FILES, SMALL_FILE_BYTES = 16, 8 * 1024 * 1024
-
-# A pending folder holds the incidents that take effect, if any, and then those that stay in rewritten partitions.
-_PENDING, _CHANGES, _STAYING, _DONE_MARKER = "_pending", "changes", "staying", "_APPLIED"
-
-# A year and an offence type. A set of them is no larger than the store's list of folders.
-Partition = tuple[int, str]
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def merge_into_store(
@@ -44,8 +39,8 @@ def merge_into_store(
     """Insert new incidents and replace stored ones, unless those are greater in ``order``.
 
     ``delivery`` holds clean incidents. A missing store is created with its columns; an existing one
-    keeps its own. Merging the same delivery again changes no incident. A table at ``actions_path``
-    gets the ``id`` and ``action``, ``inserted`` or ``updated``, of the incidents that took effect.
+    keeps its own. Merging the same delivery again changes no file. A table at ``actions_path`` gets the ``id``
+    and ``action``, ``inserted`` or ``updated``, of the incidents that took effect, be it with equal values.
     """
     spark = delivery.sparkSession
     finish_stopped_rewrite(spark, store_path)
@@ -55,92 +50,81 @@ def merge_into_store(
         return
 
     stored = delivery.limit(0) if is_new else read_store(spark, store_path)
-    with _pending_folder(spark, store_path) as pending:
+    with pending_folder(spark, store_path) as pending:
         with persisted(delivery.to(stored.schema.toNullable())) as delivered:
             changes = accepted_changes(delivered, narrowed_to(delivered, stored), order)
-            changes = as_written_table(changes, files.child(pending, _CHANGES))
+            changes = as_written_table(changes, files.child(pending, "accepted"))
         if actions_path:
             action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
             as_written_table(changes.select("id", action.alias("action")), actions_path)
 
+        changes = _differing(changes, store_path, pending)
         gaining, losing = _touched_partitions(changes)
+        arriving, in_losing = changes.drop("replaces"), in_partitions(losing, folder_type(F.col("primary_type")))
         if losing:
             replaced = broadcast_if_small(changes.where(F.col("replaces").isNotNull()).select("id"))
-            staying = stored.where(_in_partitions(losing)).join(replaced, "id", "left_anti")
-            staying = as_written_table(staying, files.child(pending, _STAYING))
-            _put_in_place(_new_contents(staying, changes, gaining, losing), pending, store_path)
+            staying = read_store(spark, store_path, stored.schema, partitions=losing).join(replaced, "id", "left_anti")
+            stage_partitions(balanced(staying.unionByName(arriving.where(in_losing))), losing, pending, store_path)
+            replace_partitions(spark, pending, store_path)
         if gaining - losing:
-            append_to_store(changes.drop("replaces").where(_in_partitions(gaining - losing)), store_path)
+            append_to_store(arriving.where(~in_losing), store_path)
+
 
+def compact_store(
+    spark: SparkSession, store_path: str, target_bytes: int = TARGET_FILE_BYTES, min_surplus: int = 1
+) -> int:
+    """Rewrite the partitions that have too many files; return how many. No incident changes.
 
-def compact_store(spark: SparkSession, store_path: str, max_small_files: int = MAX_SMALL_FILES) -> int:
-    """Rewrite the partitions that have too many small files; return how many. No incident changes."""
+    A partition needs one file for every ``target_bytes`` that it has begun. It is rewritten into that many if it
+    has at least ``min_surplus`` more. The files of all other partitions stay as they are.
+    """
+    if target_bytes < 1 or min_surplus < 1:
+        raise ValueError("The target size and the least surplus must be positive")
     finish_stopped_rewrite(spark, store_path)
-    stored = read_store(spark, store_path)
-    small = store_files(spark, store_path).where(F.col("length") < SMALL_FILE_BYTES)
-    crowded = small.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") >= max_small_files)
-    if partitions := _partitions(crowded):
-        with _pending_folder(spark, store_path) as pending:
-            staying = as_written_table(stored.where(_in_partitions(partitions)), files.child(pending, _STAYING))
-            _put_in_place(staying, pending, store_path)
+    sizes = partition_sizes(spark, store_path).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+    crowded = sizes.where(F.col("files") >= F.col("needed") + min_surplus).select("year", "folder_type", "needed")
+    needs = crowded.collect()
+    if partitions := {row[:2] for row in needs}:
+        # A row per folder is small enough to broadcast, since the listing of the store holds as much.
+        by_folder = F.broadcast(literal_rows(spark, needs, "year int, _folder_type string, _files bigint"))
+        stored = read_store(spark, store_path, partitions=partitions)
+        counted = stored.withColumn("_folder_type", folder_type(F.col("primary_type")))
+        file = F.pmod(F.xxhash64("id"), "_files")
+        dealt = counted.join(by_folder, ["year", "_folder_type"]).repartition(*PARTITION_COLUMNS, file)
+        with pending_folder(spark, store_path) as pending:
+            stage_partitions(dealt.select(*map(exact_column, stored.columns)), partitions, pending, store_path)
+            replace_partitions(spark, pending, store_path)
     return len(partitions)
 
 
-def finish_stopped_rewrite(spark: SparkSession, store_path: str) -> None:
-    """Complete the rewriting of partitions that a writer began. What it had yet to append is left out."""
-    for pending in files.list_folder(spark, files.child(store_path, _PENDING)):
-        changes, staying, done = (files.child(pending.path, name) for name in (_CHANGES, _STAYING, _DONE_MARKER))
-        if files.is_complete(spark, staying) and not files.exists(spark, done):
-            contents = spark.read.parquet(staying)
-            if files.exists(spark, changes):
-                changed = spark.read.parquet(changes)
-                contents = _new_contents(contents, changed, *_touched_partitions(changed))
-            _put_in_place(contents, pending.path, store_path)
-
-
-@contextmanager
-def _pending_folder(spark: SparkSession, store_path: str) -> Iterator[str]:
-    """A new pending folder, and settings that suit the store, for the block."""
-    with (
-        even_tasks(spark),
-        shuffles_sized_for(spark, store_path),
-        scratch_folder(spark, "rewrite", files.child(store_path, _PENDING)) as pending,
-    ):
-        yield pending
+def _differing(changes: DataFrame, store_path: str, pending: str) -> DataFrame:
+    """The changes without those that equal their stored incident in every column.
 
-
-def _put_in_place(contents: DataFrame, pending: str, store_path: str) -> None:
-    replace_partitions(contents, store_path)
-    files.touch(contents.sparkSession, files.child(pending, _DONE_MARKER))
+    Only one that ties with the version it replaces can do so, so whole rows are read only where there are ties.
+    """
+    compared = F.struct(*changes.schema["replaces"].dataType.names)
+    tied = changes.where(F.col("replaces") == compared)
+    partitions, _ = _touched_partitions(tied)
+    if not partitions:
+        return changes
+    stored = read_store(changes.sparkSession, store_path, changes.drop("replaces").schema, partitions=partitions)
+    contents = _contents(stored).alias("contents")
+    equal = tied.select("id", contents).join(narrowed_to(tied, stored).select("id", contents), ["id", "contents"])
+    return changes.join(as_written_table(equal.select("id"), files.child(pending, "equal")), "id", "left_anti")
 
 
-def _new_contents(staying: DataFrame, changes: DataFrame, gaining: set[Partition], losing: set[Partition]) -> DataFrame:
-    """What stays in and what arrives in the losing partitions, and a placeholder where that is nothing."""
-    emptied = losing - gaining
-    if emptied:
-        emptied -= _partitions(staying.where(_in_partitions(emptied)))
-    placeholders = literal_rows(staying.sparkSession, emptied, PARTITION_SCHEMA)
-    arriving = changes.drop("replaces").where(_in_partitions(losing))
-    return staying.unionByName(arriving).unionByName(placeholders, allowMissingColumns=True)
+def _contents(incidents: DataFrame) -> Column:
+    """All columns as one value that can be compared. Maps and variants cannot, so they count as their text."""
+    as_text = {name for name, kind in incidents.dtypes if "map<" in kind or "variant" in kind}
+    columns = {name: exact_column(name) for name in incidents.columns}
+    return F.struct(*(value.cast("string") if name in as_text else value for name, value in columns.items()))
 
 
 def _touched_partitions(changes: DataFrame) -> tuple[set[Partition], set[Partition]]:
     """The partitions that gain a row, and those that lose one."""
     sides = (
-        F.struct(F.lit(gains).alias("gains"), *(prefix + name for name in PARTITION_COLUMNS))
-        for gains, prefix in ((True, ""), (False, "replaces."))
+        F.struct(F.lit(gains).alias("gains"), f"{of}year", folder_type(F.col(f"{of}primary_type")).alias("type"))
+        for gains, of in ((True, ""), (False, "replaces."))
     )
     touched = changes.select(F.inline(F.array(*sides))).dropna().distinct().collect()
     return {row[1:] for row in touched if row.gains}, {row[1:] for row in touched if not row.gains}
-
-
-def _partitions(rows: DataFrame) -> set[Partition]:
-    return set(map(tuple, rows.select(*PARTITION_COLUMNS).distinct().collect()))
-
-
-def _in_partitions(partitions: Iterable[Partition]) -> Column:
-    """A filter that prunes to the given partitions."""
-    condition = F.lit(False)
-    for year, pairs in groupby(sorted(partitions), itemgetter(0)):
-        condition |= (F.col("year") == year) & F.col("primary_type").isin([pair[1] for pair in pairs])
-    return condition

@@ -24,7 +24,7 @@ def child(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -58,6 +58,14 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files without a byte directly in a folder, encoded as in a URL. Spark's scans skip them."""
+    system, located = locate(spark, folder)
+    empty = (status.getPath() for status in system.listStatus(located) if not status.getLen() and status.isFile())
+    names = (path.toUri().getRawPath().rsplit("/", 1)[1] for path in empty)
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is nothing."""
     system, located = locate(spark, path)
@@ -79,6 +87,16 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    system, target_path = locate(spark, target)
+    parent = target_path.getParent()
+    if not system.exists(parent):
+        system.mkdirs(parent)
+    if not system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def swap_in(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file its final name in one rename, so that no reader sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -1,8 +1,20 @@
-"""The incident store: a folder of Parquet files, partitioned by year and offence type."""
+"""The incident store: a folder of Parquet files, partitioned by year and offence type.
 
-from collections.abc import Sequence
+Any Parquet reader finds each incident in it once. A type that cannot be a folder's name has a stand-in there, and
+its real value in the column ``_long_type``, which is null otherwise.
 
-from pyspark.sql import DataFrame, SparkSession
+Replacing several partitions is not atomic, so their new contents are first staged in a pending folder inside the
+store. Whoever finds such a folder from a writer that stopped puts it in place before doing anything else.
+One writer at a time may change a store.
+"""
+
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,28 +22,41 @@ from eventmart.functions.columns import exact_column
 from eventmart.schema import INCIDENT_COLUMNS, TABLE_SCHEMAS
 from eventmart.session import even_tasks, session_settings
 from eventmart.sources import files
+from eventmart.sources.workspace import retire, scratch_folder, shuffles_sized_for
 
 PARTITION_COLUMNS = ("year", "primary_type")
 PARTITION_SCHEMA = "year int, primary_type string"
 
+# A year and the ``folder_type`` of an offence type. A set of them is no larger than the store's list of folders.
+Partition = tuple[int, str]
+
+# A folder's name may have 255 bytes, and escaping can triple a value's. The reserved value would read back as null.
+_MAX_TYPE_BYTES, _RESERVED_TYPE = 80, "__HIVE_DEFAULT_PARTITION__"
+_LONG_TYPE = "_long_type"
+_PENDING, _STAGED, _READY_MARKER, _DONE_MARKER = "_pending", "staged", "_READY", "_APPLIED"
+
 
 def write_store(incidents: DataFrame, path: str) -> None:
-    """Replace the whole store."""
-    _write(incidents, path, "overwrite", partitionOverwriteMode="static")
+    """Replace the whole store. Nothing in it changes before all new files are written, so a failure leaves it whole."""
+    spark = incidents.sparkSession
+    finish_stopped_rewrite(spark, path)
+    earlier = {folder: files.first_data_file(spark, files.child(path, folder)) for folder in _folders(spark, path)}
+    write_partitions(balanced(incidents), path, "overwrite", partitionOverwriteMode="dynamic")
+    # Spark has replaced the partitions that got a row. Those that still hold an earlier file got none.
+    retire(spark, path, [folder for folder, file in earlier.items() if file and files.exists(spark, file)])
 
 
 def append_to_store(incidents: DataFrame, path: str) -> None:
     """Add incidents whose ids the store doesn't hold, leaving its files as they are."""
-    _write(incidents, path, "append")
+    write_partitions(balanced(incidents), path, "append")
 
 
-def replace_partitions(contents: DataFrame, path: str) -> None:
-    """Replace the partitions that occur in ``contents`` and leave the others alone.
-
-    Spark replaces only partitions that receive a row. To empty one, pass a placeholder for it: a row
-    that is null in all but the partition columns. ``read_store`` never returns placeholders.
-    """
-    _write(contents, path, "overwrite", partitionOverwriteMode="dynamic")
+def write_partitions(incidents: DataFrame, path: str, mode: str, **options: str) -> None:
+    """Write incidents in the store's layout as they are dealt out: a file per task and partition."""
+    real = F.col("primary_type")
+    named = incidents.withColumns({"primary_type": folder_type(real), _LONG_TYPE: F.nullif(real, folder_type(real))})
+    with even_tasks(incidents.sparkSession):
+        named.write.options(**options).partitionBy(*PARTITION_COLUMNS).parquet(path, mode=mode)
 
 
 def read_store(
@@ -40,28 +65,101 @@ def read_store(
     schema: StructType | str | None = None,
     years: tuple[int, int] | None = None,
     types: Sequence[str] | None = None,
+    partitions: Iterable[Partition] | None = None,
 ) -> DataFrame:
-    """The stored incidents, optionally only an inclusive range of years and some offence types.
+    """The stored incidents, optionally only an inclusive range of years, some offence types or some partitions.
 
-    Both filters prune partitions. The partition columns are always read with their declared types,
+    All three filters prune folders. The partition columns are always read with their declared types,
     since inference would turn the offence type ``042`` into the number 42.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No incident store at {path}")
-    stored = _load(spark, path, "parquet", schema or _schema_of(spark, path))
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or _schema_of(spark, path)
+    stored = _load(spark, path, "parquet", StructType(list(declared)).add(_LONG_TYPE, "string"))
     if years is not None:
         stored = stored.where(F.col("year").between(*years))
     if types is not None:
-        stored = stored.where(F.col("primary_type").isin(*types))
-    further = [exact_column(name) for name in stored.columns if name not in INCIDENT_COLUMNS]
-    # Any column would tell placeholders from incidents; month is the cheapest to read.
-    return stored.where(F.col("month").isNotNull()).select(*INCIDENT_COLUMNS, *further)
+        stored = stored.where(F.col("primary_type").isin([folder_type(F.lit(name)) for name in types]))
+    if partitions is not None:
+        stored = stored.where(in_partitions(partitions, F.col("primary_type")))
+    further = [exact_column(name) for name in declared.names if name not in INCIDENT_COLUMNS]
+    return stored.withColumn("primary_type", F.coalesce(_LONG_TYPE, "primary_type")).select(*INCIDENT_COLUMNS, *further)
 
 
-def store_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``length`` and partition of every data file. No file is opened."""
+def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` by year and ``folder_type``. No file is opened."""
     schema = f"path string, modificationTime timestamp, length bigint, content binary, {PARTITION_SCHEMA}"
-    return _load(spark, path, "binaryFile", schema).select("length", *PARTITION_COLUMNS)
+    by_partition = _load(spark, path, "binaryFile", schema).groupBy("year", F.col("primary_type").alias("folder_type"))
+    return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def folder_type(primary_type: Column) -> Column:
+    """An offence type as its folder names it: itself, or else its beginning and a digest."""
+    fits = (F.octet_length(primary_type) <= _MAX_TYPE_BYTES) & (primary_type != _RESERVED_TYPE)
+    return F.when(fits, primary_type).otherwise(F.concat(primary_type.substr(1, 10), F.lit("~"), F.md5(primary_type)))
+
+
+def in_partitions(partitions: Iterable[Partition], named_type: Column) -> Column:
+    """Whether a row's ``year`` and the type as its folder names it are among the partitions."""
+    condition = F.lit(False)
+    for year, pairs in groupby(sorted(partitions), itemgetter(0)):
+        condition |= (F.col("year") == year) & named_type.isin([pair[1] for pair in pairs])
+    return condition
+
+
+def balanced(incidents: DataFrame) -> DataFrame:
+    """Deal incidents out for writing: a small partition gets one file, and a huge one is split over many tasks."""
+    return incidents.hint("rebalance", *PARTITION_COLUMNS)
+
+
+@contextmanager
+def pending_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new pending folder, and settings that suit the store, for the block."""
+    with (
+        even_tasks(spark),
+        shuffles_sized_for(spark, path),
+        scratch_folder(spark, "rewrite", files.child(path, _PENDING)) as pending,
+    ):
+        yield pending
+
+
+def stage_partitions(contents: DataFrame, partitions: Collection[Partition], pending: str, path: str) -> None:
+    """Write all that some partitions of the store are to hold. For some of them that may be nothing."""
+    spark, staged = contents.sparkSession, files.child(pending, _STAGED)
+    write_partitions(contents, staged, "errorifexists")
+    filled = _folders(spark, staged)
+    for folder, partition in _folders(spark, path).items():
+        if partition in partitions and folder not in filled:
+            files.touch(spark, files.child(staged, folder, files.SUCCESS_MARKER))
+    files.touch(spark, files.child(pending, _READY_MARKER))
+
+
+def replace_partitions(spark: SparkSession, pending: str, path: str) -> None:
+    """Move staged partitions into the store and retire those they replace. It can be repeated after a stop."""
+    staged = files.child(pending, _STAGED)
+    waiting = _folders(spark, staged)
+    retire(spark, path, waiting)
+    for folder in waiting:
+        files.move(spark, files.child(staged, folder), files.child(path, folder))
+    files.touch(spark, files.child(pending, _DONE_MARKER))
+
+
+def finish_stopped_rewrite(spark: SparkSession, path: str) -> None:
+    """Put in place what a writer had staged completely when it stopped."""
+    for pending in files.list_folder(spark, files.child(path, _PENDING)):
+        ready, done = (files.exists(spark, files.child(pending.path, name)) for name in (_READY_MARKER, _DONE_MARKER))
+        if ready and not done:
+            replace_partitions(spark, pending.path, path)
+
+
+def _folders(spark: SparkSession, path: str) -> dict[str, Partition]:
+    """The partitions by their folders, relative to ``path``."""
+    return {
+        f"{year.name}/{kind.name}": (int(year.name.partition("=")[2]), unquote(kind.name.partition("=")[2]))
+        for year in files.list_folder(spark, path)
+        if year.is_folder and year.name.startswith("year=")
+        for kind in files.list_folder(spark, year.path)
+    }
 
 
 def _load(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
@@ -70,17 +168,11 @@ def _load(spark: SparkSession, path: str, file_format: str, schema: StructType |
         return spark.read.load(path, file_format, schema)
 
 
-def _schema_of(spark: SparkSession, path: str) -> StructType | str:
+def _schema_of(spark: SparkSession, path: str) -> StructType:
     """The columns of one data file, which include whatever the source passed through."""
     data_file = files.first_data_file(spark, path)
     if data_file is None:
-        return TABLE_SCHEMAS["incident_store"]
-    in_file = [field for field in spark.read.parquet(data_file).schema if field.name not in PARTITION_COLUMNS]
+        return StructType.fromDDL(TABLE_SCHEMAS["incident_store"])
+    own = (*PARTITION_COLUMNS, _LONG_TYPE)
+    in_file = [field for field in spark.read.parquet(data_file).schema if field.name not in own]
     return StructType(in_file + StructType.fromDDL(PARTITION_SCHEMA).fields)
-
-
-def _write(incidents: DataFrame, path: str, mode: str, **options: str) -> None:
-    # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-    writer = incidents.hint("rebalance", *PARTITION_COLUMNS).write.options(**options)
-    with even_tasks(incidents.sparkSession):
-        writer.partitionBy(*PARTITION_COLUMNS).parquet(path, mode=mode)

@@ -1,7 +1,7 @@
 """Where outputs and intermediate tables go, and how finely intermediate data is cut."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -9,12 +9,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.session import session_settings
-from eventmart.sources.files import MARK_SUCCESS, SUCCESS_MARKER, child, locate, total_bytes
+from eventmart.sources.files import MARK_SUCCESS, SUCCESS_MARKER, child, exists, locate, move, total_bytes
 
 # Stored data grows severalfold in a shuffle. Beyond the maximum, spilling is cheaper than more partitions.
 STORED_BYTES_PER_PARTITION = 64 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 50_000
 
+RETIRED = "_retired"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
@@ -51,6 +53,19 @@ def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None)
     system.delete(located, True)
 
 
+def retire(spark: SparkSession, output: str, parts: Iterable[str] = ("",)) -> None:
+    """Take an earlier output, or some folders inside it, out of use without destroying them.
+
+    They are kept in a folder ``_retired`` beside the output, from which an operator can restore or expire them.
+    """
+    system, located = locate(spark, output)
+    whole = system.makeQualified(located)
+    kept = new_folder(spark, whole.getName(), child(whole.getParent().toString(), RETIRED))
+    for part in parts:
+        if exists(spark, child(output, part)):
+            move(spark, child(output, part), child(kept, part))
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Cut the lineage of ``frame`` with a checkpoint in the shared folder, keeping its partitions."""
     spark = frame.sparkSession
