@@ -101,8 +101,8 @@ def encode(cells: DataFrame, tally: Tally, encoder: PipelineModel, *groups: str)
     laid_out = cells.repartition(tally.tasks(TREE_TASK_COST), *cells.columns).sortWithinPartitions(*cells.columns)
     frame = encoder.transform(laid_out).select(
         *groups,
-        # Without metadata, trees cut indicators like numbers and don't sort their two values at every node.
-        F.col("features").alias("features", metadata={"ml_attr": {}}),
+        # Its metadata marks the indicators as binary. Trees would else seek their cuts in a sample, and miss rare ones.
+        "features",
         F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         F.col(WEIGHT).cast("double"),
     )

@@ -1,28 +1,29 @@
 """The classifiers, their tuning grids, and scoring with them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
-from math import ceil, sqrt
+from math import sqrt
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
 from eventmart.functions.draws import DEFAULT_SEED
 from eventmart.models.cells import LINEAR_TASK_COST, TREE_TASK_COST, WEIGHT, Examples
 from eventmart.schema import BASELINE, BOOSTED, FOREST, LOGISTIC
+from eventmart.sources.workspace import retire
 
 # The fixed sizes of the models, and the L2 penalty of the logistic models that aren't tuned.
 LOGISTIC_ITERATIONS, BASELINE_ITERATIONS, FOREST_TREES, BOOSTED_TREES = 20, 200, 40, 20
 RIDGE_PENALTY = 0.1
 
-# A forest resamples up to this many incidents one by one, and more in pieces that weigh no larger a share.
-RESAMPLED_PIECES = 100_000
+# A cell is turned back into incidents in pieces of this size, so that a heavy one is spread over many tasks.
+INCIDENTS_PER_PIECE = 1_000
 
 
 def fit_logistic(
@@ -59,21 +60,11 @@ def fit_baseline(examples: Examples) -> Model:
 
 
 def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
-    """A random forest whose leaf sizes are counted in incidents.
-
-    Each tree resamples whole rows, so heavy cells are cut into pieces that cannot sway a tree alone.
-    The resampling is seeded per partition, so the examples keep the partitions they were encoded in.
-    """
-    pieces = F.ceil(F.col(WEIGHT) / ceil(examples.tally.rows / RESAMPLED_PIECES)).cast("int")
-    in_pieces = examples.frame.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces)))
+    """A random forest. Its trees resample incidents, not cells, so it is given a row for each incident."""
     estimator = RandomForestClassifier(
-        weightCol=WEIGHT,
-        numTrees=FOREST_TREES,
-        maxDepth=depth,
-        minWeightFractionPerNode=(min_leaf_rows - 0.5) / examples.tally.rows,
-        seed=DEFAULT_SEED,
+        numTrees=FOREST_TREES, maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED
     )
-    return _without_summary(estimator.fit(in_pieces), examples)
+    return _without_summary(estimator.fit(_as_incidents(examples)), examples)
 
 
 def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
@@ -84,6 +75,17 @@ def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
     return estimator.fit(examples.sized_for(TREE_TASK_COST))
 
 
+def _as_incidents(examples: Examples) -> DataFrame:
+    """Each cell as often as it weighs. Resampling is seeded per partition, so the layout follows from the cells."""
+    weight, size = F.col(WEIGHT).cast("long"), F.lit(INCIDENTS_PER_PIECE)
+    numbered = examples.frame.withColumn("cell", F.monotonically_increasing_id())
+    pieces = numbered.withColumn("first", F.explode(F.sequence(F.lit(0), weight - 1, size)))
+    tasks = replace(examples.tally, cells=examples.tally.rows).tasks(TREE_TASK_COST * examples.rivals)
+    laid_out = pieces.repartition(tasks, "cell", "first").sortWithinPartitions("cell", "first")
+    copies = F.explode(F.sequence(F.lit(1), F.least(weight - F.col("first"), size)))
+    return laid_out.select("features", "label", copies)
+
+
 def _without_summary(classifier: Model, examples: Examples) -> Model:
     """Drop the training summary, which holds the session and would travel with every scoring task.
 
@@ -138,8 +140,13 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def withdraw_model(spark: SparkSession, path: str) -> None:
+    """Retire an earlier model that gets no successor, so that nothing goes on scoring with it."""
+    retire(spark, path)
+
+
 def load_model(path: str) -> PipelineModel:
-    """Load what ``save_model`` saved, in any program that can import this package."""
+    """Load what ``save_model`` saved."""
     return PipelineModel.load(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import timestamp_literal
 from eventmart.models.cells import WEIGHT
-from eventmart.models.classifiers import load_model, with_prediction
+from eventmart.models.classifiers import load_model, with_prediction, withdraw_model
 from eventmart.models.experiment import Experiment, experiment
 from eventmart.operators.confusion import confusion_counts, with_accuracy_interval, with_mart_scores
 from eventmart.operators.ranking import MODEL_KEYS, held_out_areas, with_standing
@@ -37,7 +37,8 @@ def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id:
     """Train the three tuned classifiers and the baseline, save each at ``path_of(name)``, and rank them.
 
     Every figure comes from the saved copy of a model, so the mart describes what can really be loaded.
-    It always has four rows: a model that cannot be trained has its reason and null figures.
+    It always has four rows: a model that cannot be trained has its reason and null figures, and an earlier
+    model of its name is withdrawn.
     """
     spark = incidents.sparkSession
     with experiment(incidents) as trial:
@@ -48,6 +49,8 @@ def compare_models(incidents: DataFrame, path_of: Callable[[str], str], run_id:
             return model, _figures(held_out_scores(trial.cells, WEIGHT, run_id, name, model))
 
         measured = side_by_side(spark, train_and_measure, [name for name in ALL_MODELS if not trial.refusal(name)])
+    for name in ALL_MODELS - measured.keys():
+        withdraw_model(spark, path_of(name))
 
     results = [(run_id, name, "trained", *(figures or _NO_FIGURES)) for name, (_, figures) in measured.items()]
     results += [(run_id, name, trial.refusal(name), *_NO_FIGURES) for name in ALL_MODELS if name not in measured]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.draws import uniform_draw
 from eventmart.models.cells import WEIGHT, Examples, Tally, encode, tallies, weighted_cells
-from eventmart.models.classifiers import GRIDS, Setting, area_on, fit_baseline, save_model, with_encoder
+from eventmart.models.classifiers import GRIDS, Setting, area_on, fit_baseline, save_model, with_encoder, withdraw_model
 from eventmart.models.features import build_encoder, learn_vocabulary
 from eventmart.operators.splits import TRAINABLE, readiness, split_by_time
-from eventmart.schema import BASELINE, BOOSTED, TUNED_MODELS
+from eventmart.schema import BASELINE, TUNED_MODELS
 from eventmart.session import side_by_side
 from eventmart.sources.workspace import scratch_table
 
@@ -51,7 +51,7 @@ class Experiment:
 
     def training_examples(self, name: str) -> tuple[PipelineModel, Examples]:
         """The named model's encoder, and the training split encoded by it."""
-        encoder = build_encoder(self.vocabulary, self.cells, time_features=name != BASELINE, paired=name == BOOSTED)
+        encoder = build_encoder(self.vocabulary, self.cells, time_features=name != BASELINE)
         return encoder, encode(self.train_cells, self.tally("train"), encoder, "fold")
 
     def grid_scores(self, names: Sequence[str] = TUNED_MODELS) -> dict[str, GridScores]:
@@ -63,11 +63,12 @@ class Experiment:
         return side_by_side(self.cells.sparkSession, scores_of, [name for name in names if not self.refusal(name)])
 
     def train(self, name: str, path: str) -> PipelineModel | None:
-        """Train the named model and save it at ``path``; if it cannot be trained, do neither.
+        """Train the named model and save it at ``path``; if it cannot be trained, leave no model there.
 
         A tuned model is refitted on the whole training split with its best setting.
         """
         if self.refusal(name):
+            withdraw_model(self.cells.sparkSession, path)
             return None
         encoder, examples = self.training_examples(name)
         if name == BASELINE:

@@ -10,15 +10,15 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.models.stages import paired_indicators, time_flags
+from eventmart.models.stages import time_flags
 from eventmart.operators.categories import category_counts
 from eventmart.schema import CATEGORY_COLUMNS
 
 PLAIN_FEATURES = ("domestic_int", "hour", "month")
 TIME_FEATURES = ("is_night", "is_weekend")
 
-# A model holds every category and is sent to every executor. More than this means a broken column.
-MAX_CATEGORIES = 200_000
+# A model holds every category and is sent to every executor, so a session setting bounds their number.
+MAX_CATEGORIES_SETTING, DEFAULT_MAX_CATEGORIES = "spark.eventmart.maxCategories", 200_000
 
 # Per column, the training count of each category, in the order of their positions.
 Vocabulary = dict[str, dict[str, int]]
@@ -26,32 +26,25 @@ Vocabulary = dict[str, dict[str, int]]
 
 def learn_vocabulary(train: DataFrame, weight: str | None = None) -> Vocabulary:
     """The categories of the training data. Raises ``ValueError`` rather than leave any out."""
-    counts = category_counts(train, weight=weight)
-    ranked = counts.orderBy(F.desc("row_count"), "category").take(MAX_CATEGORIES + 1)
-    if len(ranked) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} offence types, districts and beats cannot be encoded")
+    most = int(train.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(DEFAULT_MAX_CATEGORIES)))
+    ranked = category_counts(train, weight=weight).orderBy(F.desc("row_count"), "category").take(most + 1)
+    if len(ranked) > most:
+        raise ValueError(f"There are over {most} offence types, districts and beats; raise {MAX_CATEGORIES_SETTING}")
     return {
         column: {row.category: row.row_count for row in ranked if row.column_name == column}
         for column in CATEGORY_COLUMNS
     }
 
 
-def build_encoder(
-    vocabulary: Vocabulary, incidents: DataFrame, time_features: bool = True, paired: bool = False
-) -> PipelineModel:
-    """The stages that add ``features``. Only the schema of ``incidents`` is used; no job runs.
-
-    ``paired`` packs the indicators as ``paired_indicators`` does, which suits boosted trees only.
-    """
+def build_encoder(vocabulary: Vocabulary, incidents: DataFrame, time_features: bool = True) -> PipelineModel:
+    """The stages that add ``features``. Only the schema of ``incidents`` is used; no job runs."""
     known = {column: list(categories) for column, categories in vocabulary.items() if categories}
     numbers, blocks = [f"{name}_number" for name in known], [f"{name}_block" for name in known]
     stages = [time_flags()] if time_features else []
     # One indexer per column: the form for several columns pads shorter lists with nulls.
     for (column, categories), number in zip(known.items(), numbers, strict=True):
         stages.append(StringIndexerModel.from_labels(categories, column, number, "keep"))
-    if paired:
-        stages += paired_indicators(dict(zip(numbers, map(len, known.values()), strict=True)), blocks)
-    elif known:
+    if known:
         # Unseen values get the last number, which is the one that the one-hot stage drops.
         stages.append(OneHotEncoder(inputCols=numbers, outputCols=blocks, dropLast=True))
     scalars = PLAIN_FEATURES + TIME_FEATURES if time_features else PLAIN_FEATURES

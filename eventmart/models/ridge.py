@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import total
 from eventmart.models.cells import WEIGHT, Tally, encode, tallies, weighted_cells
-from eventmart.models.classifiers import RIDGE_PENALTY, area_on, fit_logistic, save_model, with_encoder
+from eventmart.models.classifiers import area_on, fit_logistic, save_model, with_encoder, withdraw_model
 from eventmart.models.experiment import experiment
 from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encoder, learn_vocabulary
-from eventmart.models.refinement import refined_weights
 from eventmart.models.stages import time_flags
 from eventmart.operators.splits import MIN_TRAIN_ROWS
 from eventmart.schema import LOGISTIC
@@ -23,10 +22,11 @@ _TO_CONVERGENCE = {"iterations": 1000, "tolerance": 1e-15}
 
 
 def train_scorer(incidents: DataFrame, path: str) -> PipelineModel | None:
-    """Fit on all the incidents and save the model; with too little data, do neither."""
+    """Fit on all the incidents and save the model; with too little data, leave no model there."""
     with scratch_table(weighted_cells(incidents), "cells") as cells:
         tally = tallies(cells)[()]
         if not _can_fit(tally):
+            withdraw_model(incidents.sparkSession, path)
             return None
         encoder = build_encoder(learn_vocabulary(cells, WEIGHT), cells)
         model = with_encoder(encoder, fit_logistic(encode(cells, tally, encoder)))
@@ -50,7 +50,7 @@ def odds_ratios(incidents: DataFrame) -> DataFrame:
         for column, counts in trial.vocabulary.items():
             support |= {f"{column}={category}": rows for category, rows in counts.items()}
         support["intercept"] = trial.tally("train").rows
-    ratios = map(exp, refined_weights(model, examples, RIDGE_PENALTY))
+    ratios = map(exp, [*model.coefficients.toArray(), model.intercept])
     return literal_rows(incidents.sparkSession, zip(support, support.values(), ratios, strict=True), schema)
 
 

@@ -4,10 +4,9 @@ A model made of them runs inside the JVM and can be loaded by any Spark program,
 """
 
 from collections.abc import Mapping
-from math import inf
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import Bucketizer, Interaction, SQLTransformer
+from pyspark.ml.feature import SQLTransformer
 
 from eventmart.functions.columns import quoted_name
 
@@ -27,29 +26,6 @@ def time_flags(hour_column: str = "hour", date_column: str = "date_ts") -> Trans
     )
 
 
-def paired_indicators(seen: Mapping[str, int], blocks: list[str]) -> list[Transformer]:
-    """One-hot encoding in half the positions: two categories share one, as +1 and -1.
-
-    A tree can cut such a position in two places, and each cut sets exactly one category apart. So it
-    chooses among the same splits as with an indicator per category. Boosted trees visit every position
-    of every row, zero or not, which makes this half the work.
-
-    ``seen`` names columns of category numbers and says how many categories each has. The number after
-    the last stands for an unseen value and gives a block of zeros.
-    """
-    pairs = Bucketizer(
-        inputCols=list(seen),
-        outputCols=[f"{number}_pair" for number in seen],
-        splitsArray=[[0, 2, *range(4, count, 2), inf] for count in seen.values()],
-    )
-    signs = {f"{number}_sign": f"if({number} < {count}, 1 - 2 * ({number} % 2), 0)" for number, count in seen.items()}
-    products = (
-        Interaction(inputCols=[pair, sign], outputCol=block)
-        for pair, sign, block in zip(pairs.getOutputCols(), signs, blocks, strict=True)
-    )
-    return [pairs, _adding(signs), *products]
-
-
 def _adding(expressions: Mapping[str, str]) -> SQLTransformer:
     added = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

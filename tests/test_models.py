@@ -12,9 +12,16 @@ from eventmart.jobs import training
 from eventmart.jobs.datasets import SPLIT_INCIDENTS_SQL
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
 from eventmart.models import classifiers
+from eventmart.models.cells import WEIGHT, encode, tallies, weighted_cells
 from eventmart.models.classifiers import load_model, with_prediction
 from eventmart.models.experiment import best_setting
-from eventmart.models.features import PLAIN_FEATURES, TIME_FEATURES, build_encoder
+from eventmart.models.features import (
+    MAX_CATEGORIES_SETTING,
+    PLAIN_FEATURES,
+    TIME_FEATURES,
+    build_encoder,
+    learn_vocabulary,
+)
 from eventmart.models.ridge import odds_ratios
 from eventmart.models.stages import time_flags
 from eventmart.operators.splits import split_by_time
@@ -27,6 +34,8 @@ from tests.support import assert_same_rows, pairwise_area, run_sql
 
 # How far a model may fall short of simply scoring each incident by its type's arrest rate.
 ALLOWED_SHORTFALL = 0.05
+# MLlib stops at a fixed size of the gradient, which leaves the weights of rare categories right to six digits.
+SOLVER_PRECISION = 1e-6
 
 
 def table(tables_dir: str, statement: str = SPLIT_INCIDENTS_SQL) -> pd.DataFrame:
@@ -104,7 +113,7 @@ def test_odds_ratios_are_at_the_optimum(spark, tables_dir):
     found = training.logistic_odds_ratios(spark, tables_dir).collect()
     assert {row.feature: row.nonzero_rows for row in found} == (features != 0).sum().to_dict()
     expected = dict(zip(features.columns, np.exp(weights), strict=True))
-    assert {row.feature: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-10)
+    assert {row.feature: row.odds_ratio for row in found} == pytest.approx(expected, rel=SOLVER_PRECISION)
 
 
 def test_constant_features_leave_the_odds_to_the_intercept(spark):
@@ -141,11 +150,44 @@ def test_a_pattern_is_learned_whatever_the_held_out_labels_and_the_layout(spark,
     assert again == pytest.approx(dict(values(scored, "id", "probability")))
 
 
-def test_a_forest_also_learns_from_pieces_that_hold_many_incidents(spark, learnable_dir, monkeypatch):
-    monkeypatch.setattr(classifiers, "RESAMPLED_PIECES", 100)
-    known, scored = table(learnable_dir), training.train_random_forest(spark, learnable_dir)
-    floor = least_area(known.query("split == 'train'"), known.query("split != 'train'"))
-    assert pairwise_area(values(scored, "arrest_label", "probability")) >= floor
+def test_trees_learn_rare_types_among_very_many_cells(spark):
+    incidents = spark.range(120_040).selectExpr(
+        "if(id < 120000, concat('COMMON ', id % 2), concat('RARE ', id % 4)) AS primary_type",
+        "double(id >= 120000) AS arrest_label",
+        "int(id div 2 % 24) AS hour",
+        "int(id div 48 % 12 + 1) AS month",
+        "int(id div 576 % 2) AS domestic_int",
+        "string(id div 1152 % 11) AS district",
+        "string(id div 12672) AS beat",
+        "TIMESTAMP_NTZ'2025-03-08' AS date_ts",
+    )
+    cells = weighted_cells(incidents)
+    encoder = build_encoder(learn_vocabulary(cells, WEIGHT), cells)
+    examples = encode(cells, tallies(cells)[()], encoder)
+    assert examples.tally.cells > 100_000
+    first_rare = len(PLAIN_FEATURES + TIME_FEATURES) + 2
+    for model in classifiers.fit_forest(examples, 6, 1), classifiers.fit_boosted(examples, 5, 0.1):
+        assert min(model.featureImportances.toArray()[first_rare : first_rare + 4]) > 0
+
+
+def test_a_forest_sees_every_incident_of_a_heavy_cell(spark):
+    cells = weighted_cells(incidents_of(spark, record(1), record(2, arrest="true")))
+    cells = cells.withColumn(WEIGHT, F.when(F.col("arrest_label") == 1, 250_001).otherwise(3))
+    examples = encode(cells, tallies(cells)[()], build_encoder(learn_vocabulary(cells, WEIGHT), cells))
+    rows = classifiers._as_incidents(examples).groupBy("label", F.spark_partition_id()).count().toPandas()
+    assert rows.groupby("label")["count"].sum().to_dict() == {0: 3, 1: 250_001}
+    assert rows["count"].max() < 100_000
+
+
+def test_the_ceiling_on_categories_is_a_setting(spark):
+    incidents = incidents_of(spark, record())
+    spark.conf.set(MAX_CATEGORIES_SETTING, 2)
+    try:
+        with pytest.raises(ValueError, match=MAX_CATEGORIES_SETTING):
+            learn_vocabulary(incidents)
+    finally:
+        spark.conf.unset(MAX_CATEGORIES_SETTING)
+    assert learn_vocabulary(incidents)["beat"] == {"0731": 1}
 
 
 @pytest.mark.parametrize("tables_dir", ["larger", "learnable"], indirect=True)
@@ -201,17 +243,6 @@ def test_too_little_data_is_no_failure(spark, tables_dir):
     assert figures == [(LOGISTIC, "not_trained_tiny_data", None, None)]
 
 
-@pytest.mark.parametrize("seen", [1, 2, 5, 6])
-def test_paired_indicators_offer_the_same_cuts_as_plain_ones(spark, seen):
-    names = "ABCDEFG"
-    incidents = incidents_of(spark, *(record(name, primary_type=name) for name in names))
-    encoder = build_encoder({"primary_type": dict.fromkeys(names[:seen], 1)}, incidents, paired=True)
-    vectors = [vector.toArray() for _, vector in values(encoder.transform(incidents), "id", "features")]
-    positions = np.array(vectors).T[len(PLAIN_FEATURES + TIME_FEATURES) :]
-    set_apart = [np.flatnonzero(side).tolist() for position in positions for side in (position > 0, position < 0)]
-    assert [rows for rows in set_apart if rows] == [[number] for number in range(seen)]
-
-
 def test_the_time_flags_take_any_column_names(spark):
     times = spark.sql("VALUES (5, TIMESTAMP_NTZ'2025-03-08'), (6, TIMESTAMP_NTZ'2025-03-10'), (NULL, NULL)")
     flagged = time_flags("the hour", "at.time").transform(times.toDF("the hour", "at.time"))
