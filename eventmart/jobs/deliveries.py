@@ -91,10 +91,10 @@ FROM (SELECT file_id, {_FIELDS_SQL}
 """
 
 DELIVERY_YIELD_SQL = f"""
-SELECT file_id, count(*) AS record_count, count(*) FILTER (valid) AS valid_count,
-       valid_count / record_count * 100 AS valid_pct,
+SELECT file_id, count(valid) AS record_count, count(*) FILTER (valid) AS valid_count,
+       valid_count / nullif(record_count, 0) * 100 AS valid_pct,
        min(date_ts) FILTER (valid) AS min_date, max(date_ts) FILTER (valid) AS max_date
-FROM ({DELIVERED_RECORDS_SQL}) GROUP BY file_id
+FROM ({HEADER_CHECK_SQL}) LEFT JOIN ({DELIVERED_RECORDS_SQL}) USING (file_id) WHERE accepted GROUP BY file_id
 """
 
 

@@ -52,31 +52,33 @@ def field_positions(columns: Sequence[str]) -> Column:
     return F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
 
 
-def with_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the columns found in ``line`` at their ``positions``. Empty and missing fields are null."""
-    picked = {
-        name: F.nullif(F.get("fields", F.col("positions")[index]), F.lit("")) for index, name in enumerate(columns)
-    }
-    return lines.withColumn("fields", computed_once(fields_of(F.col("line")))).withColumns(picked)
+def picked_fields(lines: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """The ``kept`` columns, and those found in ``line`` at their ``positions``. Empty and missing fields are null."""
+    picked = (
+        F.nullif(F.get("fields", F.col("positions")[index]), F.lit("")).alias(name)
+        for index, name in enumerate(columns)
+    )
+    return lines.withColumn("fields", computed_once(fields_of(F.col("line")))).select(*kept, *picked)
 
 
 def records_in_table(attempts: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The records of all acceptable files held in a ``content`` column, each read by its own header."""
-    accepted = with_header_verdict(attempts.withColumn("header", header_line(F.col("content")))).where("accepted")
-    lines = _lines(accepted.withColumn("positions", field_positions(columns)), "positions")
-    return with_fields(lines.where(F.col("line_no") > 0), columns).select("file_id", "line_no", *columns)
+    return _accepted_lines(attempts, columns).where(F.col("line_no") > 0)
 
 
 def yield_by_file(attempts: DataFrame) -> DataFrame:
-    """Per acceptable file with records: how many there are, how many pass cleaning, and the dates of those."""
-    valid_date = F.when(is_valid(), F.col("date_ts"))
+    """Per acceptable file: how many records it has, how many pass cleaning, and the dates of those.
+
+    A file with only a header has counts of 0, and neither a share nor dates.
+    """
+    records, valid_date = F.count_if(F.col("line_no") > 0), F.when(is_valid(), F.col("date_ts"))
     return (
-        typed_records(records_in_table(attempts))
+        typed_records(_accepted_lines(attempts, REQUIRED_COLUMNS))
         .groupBy("file_id")
         .agg(
-            F.count("*").alias("record_count"),
+            records.alias("record_count"),
             F.count(valid_date).alias("valid_count"),
-            percent(F.count(valid_date), F.count("*")).alias("valid_pct"),
+            percent(F.count(valid_date), records).alias("valid_pct"),
             F.min(valid_date).alias("min_date"),
             F.max(valid_date).alias("max_date"),
         )
@@ -127,6 +129,13 @@ def chosen_sources(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _accepted_lines(attempts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines of all acceptable files as records. The header is line 0, and has no valid date."""
+    accepted = with_header_verdict(attempts.withColumn("header", header_line(F.col("content")))).where("accepted")
+    lines = _lines(accepted.withColumn("positions", field_positions(columns)), "positions")
+    return picked_fields(lines, columns, "file_id", "line_no")
+
+
 def _lines(files: DataFrame, *kept: str) -> DataFrame:
     """The numbered lines of every ``content``. Only those of large files are shuffled, to share their work."""
     content = F.col("content")

@@ -10,49 +10,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.deliveries import field_positions, with_fields, with_header_verdict
+from eventmart.functions.dates import parse_timestamp
+from eventmart.operators.deliveries import field_positions, picked_fields, with_header_verdict
 from eventmart.schema import REQUIRED_COLUMNS
 from eventmart.session import even_tasks, literal_rows
+from eventmart.sources import files
 from eventmart.sources.workspace import as_written_table
 
+MAX_FURTHER_COLUMNS = 1000
+
 # A hyphen is a minus sign only after an underscore: day-7.csv is number 7, and day_-7.csv number -7.
 _LAST_NUMBER = r"((?:(?<=_)-)?\d+)\D*\z"
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, landing_path: str, report_path: str, columns: Sequence[str] = REQUIRED_COLUMNS
+    spark: SparkSession, folder: str, landing_path: str, report_path: str, max_further: int = MAX_FURTHER_COLUMNS
 ) -> DataFrame:
-    """The records of all acceptable ``*.csv`` files: ``file_id`` and ``columns``, as text.
+    """The records of all acceptable ``*.csv`` files: ``file_id``, and every column that any of them names.
 
-    ``file_id`` is the last number in the file's name. Empty and missing fields are null and surplus
-    fields are ignored. The verdict on every file, refused or not, is written to ``report_path``.
+    ``file_id`` is the last number in the file's name. ``updated_on`` is read as a time and all else is text. Empty
+    and missing fields are null and surplus fields are ignored. The verdict on every file, refused or not, is
+    written to ``report_path``. Raises ``ValueError`` if the files name more than ``max_further`` further columns.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    empty = [name for name in files.empty_files(spark, folder) if name.endswith(".csv")]
     with even_tasks(spark):
         lines = as_written_table(_numbered_lines(text), landing_path)
-        verdicts = as_written_table(with_header_verdict(_headers(lines, text.inputFiles())), report_path)
+        verdicts = as_written_table(with_header_verdict(_headers(lines, empty)), report_path)
 
     # As a written table the verdicts have a known size, by which Spark broadcasts or shuffles them.
-    layouts = verdicts.where("accepted").select(
-        "file_name", "file_id", "header", field_positions(columns).alias("positions")
-    )
-    records = lines.join(layouts, "file_name").where(F.col("line") != F.col("header"))
-    return with_fields(records, columns).select("file_id", *columns)
+    accepted = verdicts.where("accepted")
+    columns = [*REQUIRED_COLUMNS, *_further_columns(accepted, max_further)]
+    layouts = accepted.select("file_name", "file_id", "header", field_positions(columns).alias("positions"))
+    records = picked_fields(lines.join(layouts, "file_name").where("line != header"), columns, "file_id")
+    return records.withColumns({name: parse_timestamp(F.col(name)) for name in columns if name == "updated_on"})
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
-    """The non-empty lines without their CR, each with a ``position`` that rises through its file."""
+    """The lines without their CR, each with a ``position`` that rises through its file. Empty ones have neither."""
     value = F.col("value")
-    return text.where(~value.isin("", "\r")).select(
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    is_filled = ~value.isin("", "\r")
+    return text.select(
         F.col("_metadata.file_name").alias("file_name", metadata={}),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        F.when(is_filled, position).alias("position"),
+        F.when(is_filled, line).alias("line"),
     )
 
 
-def _headers(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Each file's first line. Files without one yield no rows in a scan, so the listing adds them."""
-    listed = literal_rows(lines.sparkSession, ([path.rsplit("/", 1)[1]] for path in paths), "file_name string")
+def _headers(lines: DataFrame, empty_files: Sequence[str]) -> DataFrame:
+    """Each file's first line, or null. Files without a byte yield no rows in a scan, so they are added by name."""
+    listed = literal_rows(lines.sparkSession, ([name] for name in empty_files), "file_name string")
     # Spark reports names as in a URL, where a space would add the digits of %20.
     number = F.regexp_extract(F.url_decode("file_name"), _LAST_NUMBER, 1).try_cast("bigint")
     return (
@@ -60,3 +69,11 @@ def _headers(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
         .groupBy("file_name")
         .agg(number.alias("file_id"), F.min_by("line", "position").alias("header"))
     )
+
+
+def _further_columns(verdicts: DataFrame, most: int) -> list[str]:
+    further = F.array_except("names", F.lit([*REQUIRED_COLUMNS, "file_id", ""]))
+    found = verdicts.select(F.explode(further)).distinct().take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"The deliveries name more than {most} further columns")
+    return sorted(name for (name,) in found)

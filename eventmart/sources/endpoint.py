@@ -2,26 +2,43 @@
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from http.client import HTTPException
+from itertools import count
+from typing import BinaryIO
+from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventmart.sources.files import child
 from eventmart.sources.workspace import as_written_table
 
 DEFAULT_ROW_LIMIT = 100_000
 DEFAULT_PAGE_ROWS = 50_000
 TIMEOUT_SECONDS = 120
+MAX_PAGES_PER_WAVE = 4096
+
+# What an endpoint without paging is asked for when all records are wanted.
+_NO_LIMIT = 2**31 - 1
+_PAGE = "_page_offset"
+
+# The number of records by the offset at which they start.
+Pages = dict[int, int]
 
 
 class EndpointUnavailable(OSError):
     """The endpoint did not answer the first request with a CSV header."""
 
 
+class IncompleteDownload(OSError):
+    """The endpoint withholds records although it has sent later ones."""
+
+
 def read_endpoint(
     spark: SparkSession,
     url: str,
@@ -30,25 +47,72 @@ def read_endpoint(
     page_rows: int = DEFAULT_PAGE_ROWS,
     connections: int = 16,
 ) -> DataFrame:
-    """Up to ``row_limit`` records, all columns as text.
+    """The first ``row_limit`` records, or all for a limit of 0, with every column as text.
+
+    ``url`` is a web address or one in a file store. It may hold the placeholders ``{limit}`` and ``{offset}``;
+    without ``{offset}`` there is only one page. Executors stream the pages, at most ``connections`` at a time,
+    into a table at ``landing_path``, so the publisher is asked once however often the result is used.
 
-    ``url`` may hold the placeholders ``{limit}`` and ``{offset}``; without ``{offset}`` there is only
-    one page. Executors stream the pages, at most ``connections`` at a time, into a table at
-    ``landing_path``, so the publisher is asked once however often the result is used. A page that
-    keeps failing fails the read: a partial download is never returned.
+    A publisher that sends less than a page is asked for the rest of it. A page that keeps failing, or a gap that
+    cannot be filled, fails the read: a partial download is never returned.
     """
-    if row_limit <= 0 or page_rows <= 0:
-        raise ValueError("The row limit and the page size must be positive")
-    if "{offset}" not in url:
-        page_rows = row_limit
+    if row_limit < 0 or page_rows <= 0:
+        raise ValueError("The row limit must not be negative, and the page size must be positive")
+    is_paged = "{offset}" in url
+    if not is_paged:
+        row_limit = page_rows = row_limit or _NO_LIMIT
+    wanted = _pages(0, MAX_PAGES_PER_WAVE if row_limit else 1, page_rows, row_limit)
+    names = _header(_address(url, 0, wanted[0]))
+    schema = StructType([*(StructField(name, StringType()) for name in names), StructField(_PAGE, LongType())])
 
-    def page(offset: int) -> tuple[str, int]:
-        limit = min(page_rows, row_limit - offset)
-        return url.replace("{limit}", str(limit)).replace("{offset}", str(offset)), limit
+    received: Pages = {}
+    for wave in count():
+        # The first wave replaces an earlier download, and the others join it in folders of their own.
+        folder = child(landing_path, f"wave-{wave}") if wave else landing_path
+        landed = as_written_table(_download(spark, url, wanted, schema, connections), folder)
+        received |= dict.fromkeys(wanted, 0) | dict(landed.groupBy(_PAGE).count().collect())
+        wanted = _still_wanted(received, page_rows, row_limit)
+        if not (is_paged and wanted):
+            break
+    return spark.read.schema(schema).parquet(landing_path, recursiveFileLookup=True).drop(_PAGE)
 
-    names = _header(page(0)[0])
 
-    def download(offsets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pages(first: int, number: int, page_rows: int, row_limit: int) -> Pages:
+    """That many pages from an offset on, as far as the limit allows."""
+    end = min(first + number * page_rows, row_limit) if row_limit else first + number * page_rows
+    return {offset: min(page_rows, end - offset) for offset in range(first, end, page_rows)}
+
+
+def _still_wanted(received: Pages, page_rows: int, row_limit: int) -> Pages:
+    """The next requests, given what every request so far has brought.
+
+    A short page after nothing but full ones ends the data, and so does an empty answer. Any other short page is
+    completed. Once the last page is full, as many pages again are asked for.
+    """
+    filled = {offset: rows for offset, rows in received.items() if rows}
+    if not filled:
+        return {}
+    last, wanted = max(filled), {}
+    if withheld := [offset for offset in received.keys() - filled.keys() if offset < last]:
+        raise IncompleteDownload(f"The endpoint sent nothing from record {min(withheld)} on, but has later records")
+    for offset, rows in filled.items():
+        ((first, size),) = _pages(offset - offset % page_rows, 1, page_rows, row_limit).items()
+        if offset + rows < first + size and offset + rows not in received:
+            wanted[offset + rows] = first + size - offset - rows
+    end = last + filled[last]
+    if last and wanted.keys() == {end} and not any(offset % page_rows for offset in received):
+        return {}
+    if last == max(received) and end not in wanted:
+        asked = last // page_rows + 1
+        wanted |= _pages(asked * page_rows, min(asked, MAX_PAGES_PER_WAVE), page_rows, row_limit)
+    return wanted
+
+
+def _download(spark: SparkSession, url: str, pages: Pages, schema: StructType, connections: int) -> DataFrame:
+    requests = [(_address(url, offset, limit), offset, limit) for offset, limit in pages.items()]
+    names, open_address = schema.names[:-1], _opener(url)
+
+    def download(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsing = arrow_csv.ParseOptions(newlines_in_values=True)
         as_text = arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()),
@@ -56,26 +120,39 @@ def read_endpoint(
             null_values=[""],
             strings_can_be_null=True,
         )
-        for offset in (value for batch in offsets for value in batch["id"].to_pylist()):
-            address, room = page(offset)
-            with urlopen(address, timeout=TIMEOUT_SECONDS) as response:
+        for address, offset, room in (requests[number] for batch in numbers for number in batch["id"].to_pylist()):
+            with open_address(address) as response:
                 if not response.peek(1):
                     continue
                 for records in arrow_csv.open_csv(response, parse_options=parsing, convert_options=as_text):
-                    yield records.slice(0, room)
+                    yield records.append_column(_PAGE, pa.repeat(offset, records.num_rows)).slice(0, room)
                     room -= records.num_rows
                     if room <= 0:
                         break
 
-    tasks = min(connections, len(range(0, row_limit, page_rows)))
-    schema = StructType([StructField(name, StringType()) for name in names])
-    pages = spark.range(0, row_limit, page_rows, tasks).mapInArrow(download, schema)
-    return as_written_table(pages, landing_path)
+    return spark.range(0, len(requests), 1, min(connections, len(requests))).mapInArrow(download, schema)
+
+
+def _address(url: str, offset: int, limit: int) -> str:
+    return url.replace("{limit}", str(limit)).replace("{offset}", str(offset))
+
+
+def _opener(url: str) -> Callable[[str], BinaryIO]:
+    """How to open addresses like this one. The functions are local, so that executors don't need this module."""
+
+    def from_the_web(address: str) -> BinaryIO:
+        return urlopen(address, timeout=TIMEOUT_SECONDS)
+
+    def from_a_store(address: str) -> BinaryIO:
+        system, path = arrow_fs.FileSystem.from_uri(address)
+        return io.BufferedReader(system.open_input_file(path))
+
+    return from_the_web if urlsplit(url).scheme in ("http", "https", "ftp") else from_a_store
 
 
 def _header(address: str) -> list[str]:
     try:
-        with urlopen(address, timeout=TIMEOUT_SECONDS) as response:
+        with _opener(address)(address) as response:
             first_line = response.readline().decode("utf-8-sig")
     except (OSError, HTTPException, UnicodeDecodeError) as error:
         raise EndpointUnavailable(f"No CSV from the endpoint: {error}") from error

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.operators.column_types import with_column_types
 from eventmart.operators.deliveries import BUILT_IN, LOCAL, REMOTE
 from eventmart.schema import REQUIRED_COLUMNS
 from eventmart.sources import files
@@ -37,7 +38,11 @@ class Source:
     - ``deliveries``: CSV files that each have their own header; a later file corrects an earlier one.
     - ``parquet``.
 
-    ``url``, ``row_limit`` and ``page_rows`` describe the endpoint to ask if the path doesn't exist.
+    ``column_types`` declares the types of further columns in the first two formats, as in ``"ward int"``. Without
+    it they are inferred, and an empty declaration leaves them all text.
+
+    ``url``, ``row_limit`` (0 for all) and ``page_rows`` describe the endpoint to ask if the path doesn't exist.
+    The built-in rows come last, if allowed, and take the place of an existing store only if that is allowed too.
     """
 
     path: str | None = None
@@ -46,6 +51,8 @@ class Source:
     row_limit: int = DEFAULT_ROW_LIMIT
     page_rows: int = DEFAULT_PAGE_ROWS
     allow_built_in: bool = True
+    built_in_may_replace: bool = False
+    column_types: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -69,12 +76,13 @@ def open_source(spark: SparkSession, source: Source, outputs: Outputs) -> RawRec
     reason = f"Nothing at {source.path}" if source.path else "No source is configured"
     if source.url:
         try:
-            landing = outputs.path("download")
-            return RawRecords(read_endpoint(spark, source.url, landing, source.row_limit, source.page_rows), REMOTE)
+            return _remote(spark, source, outputs)
         except EndpointUnavailable as error:
             reason = str(error)
     if not source.allow_built_in:
         raise FileNotFoundError(reason)
+    if not source.built_in_may_replace and files.first_data_file(spark, outputs.store):
+        raise FileNotFoundError(f"{reason}, and the built-in rows may not replace the existing store")
     return RawRecords(with_built_in_records(spark.range(1).drop("id")), BUILT_IN, "fallback", reason)
 
 
@@ -91,6 +99,12 @@ def _local(spark: SparkSession, source: Source, outputs: Outputs) -> RawRecords:
     if source.format == "deliveries":
         records = read_deliveries(spark, source.path, outputs.path("delivered_lines"), outputs.path("delivery_report"))
         return RawRecords(records, LOCAL, recency="file_id")
-    # Types are not inferred: that would cost a second scan and the leading zeros of place codes.
     options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": source.format != "csv"}
-    return RawRecords(spark.read.csv(source.path, **options), LOCAL)
+    return RawRecords(with_column_types(spark.read.csv(source.path, **options), source.column_types), LOCAL)
+
+
+def _remote(spark: SparkSession, source: Source, outputs: Outputs) -> RawRecords:
+    records = read_endpoint(spark, source.url, outputs.path("download"), source.row_limit, source.page_rows)
+    if source.row_limit and records.count() == source.row_limit:
+        return RawRecords(records, REMOTE, details=f"Reached the row limit of {source.row_limit}; there may be more")
+    return RawRecords(records, REMOTE)

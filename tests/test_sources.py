@@ -1,10 +1,12 @@
 """Reading and writing files: CSV, the store, publishing, deliveries, the endpoint and the choice of source."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import functions as F
 
 from eventmart.jobs.deliveries import INFERRED_TYPES_SQL, csv_schema_inference
 from eventmart.operators import deliveries
@@ -12,7 +14,7 @@ from eventmart.operators.cleaning import clean_incidents
 from eventmart.schema import REQUIRED_COLUMNS
 from eventmart.session import literal_rows, session_settings
 from eventmart.sources.csv_files import read_csv, write_csv
-from eventmart.sources.endpoint import read_endpoint
+from eventmart.sources.endpoint import IncompleteDownload, read_endpoint
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.raw import Source, open_source
 from eventmart.sources.store import read_store, write_store
@@ -37,6 +39,7 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
 
 def test_the_store_returns_odd_types_and_further_columns_unchanged(spark, outputs):
     names = [*TYPES, " ", ".", "..", "_hidden", "a*b?[c]{d}", "50%25", "null", "a\nb", "a\\b", "a+b"]
+    names += ["/" * 80, "x" * 300, "x" * 301, "__HIVE_DEFAULT_PARTITION__"]
     incidents = incidents_of(spark, *(record(number, primary_type=name) for number, name in enumerate(names)))
     incidents = incidents.withColumnRenamed("block", "grid.x")
     write_store(incidents, outputs.store)
@@ -51,6 +54,37 @@ def test_a_store_of_numeric_types_keeps_them_as_text_and_replaces_the_earlier_on
     assert values(read_store(spark, outputs.store), "year", "primary_type") == [(2025, "042")]
 
 
+def test_a_failed_write_leaves_the_earlier_store_whole(spark, outputs):
+    write_store(incidents_of(spark, record(1), record(2, primary_type="ARSON")), outputs.store)
+    failing = incidents_of(spark, record(3)).withColumn("block", F.raise_error("no luck").cast("string"))
+    with pytest.raises(PySparkException, match="no luck"):
+        write_store(failing, outputs.store)
+    assert values(read_store(spark, outputs.store), "id") == ["1", "2"]
+
+
+def test_further_csv_columns_get_inferred_or_declared_types(spark, tmp_path, outputs):
+    (path := tmp_path / "export.csv").write_text(
+        f"{HEADER}, Ward ,big,huge,x.y,open,updated_on,mixed,unused\n"
+        f"1,2025-03-08,042,true,false,007,0731,7,{2**40},{2**70},1,TRUE,2025-03-09T02:30:00+01:00,1,\n"
+        "2,2025-03-08,042,true,false,007,0731,,1,1,-2.5e-3,false,2025-03-09,true,\n"
+    )
+
+    def incidents(column_types):
+        return clean_incidents(open_source(spark, Source(str(path), column_types=column_types), outputs).records)
+
+    write_store(incidents(None), outputs.store)
+    stored = read_store(spark, outputs.store)
+    kinds = ["timestamp_ntz", "int", "bigint", "string", "double", "boolean", "string", "string"]
+    assert [kind for _, kind in stored.dtypes[-8:]] == kinds
+    assert values(stored, "beat", "ward", "`x.y`", "updated_on") == [
+        ("0731", 7, 1.0, datetime(2025, 3, 9, 1, 30)),
+        ("0731", None, -0.0025, datetime(2025, 3, 9)),
+    ]
+    assert values(incidents("ward double"), "ward", "open") == [(7.0, "TRUE"), (None, "false")]
+    with pytest.raises(ValueError, match="beat"):
+        incidents("beat int")
+
+
 def test_publishing_joins_all_parts_in_order_and_skips_the_rest(spark, outputs):
     write_csv(spark.range(0, 9, numPartitions=3), outputs.export("numbers"))
     Path(outputs.export("nothing")).mkdir()
@@ -76,6 +110,7 @@ def test_each_delivery_is_read_by_its_own_header_and_refusals_are_reported(spark
         "day 10.csv": '\ufeff\r\nBeat, ID ,date,primary_type,district,arrest,domestic\r\n1,2,2020-01-01,"A, B",7\r\n',
         "day-11.csv": "id,date\n3,2025-01-01\n",
         "day_-12.csv": "",
+        "day 13.csv": "\r\n\n",
         "notes.txt": csv_text([4]),
     }
     (inbox := tmp_path / "inbox").mkdir()
@@ -85,7 +120,16 @@ def test_each_delivery_is_read_by_its_own_header_and_refusals_are_reported(spark
     incidents = clean_incidents(raw.records, raw.recency)
     assert values(incidents, "id", "file_id", "primary_type") == [("1", 9, "THEFT"), ("2", 10, "A, B")]
     report = spark.read.parquet(outputs.path("delivery_report"))
-    assert values(report, "file_id", "accepted") == [(-12, False), (10, True), (11, False), (9, True)]
+    assert values(report, "file_id", "accepted") == [(-12, False), (10, True), (11, False), (13, False), (9, True)]
+
+
+def test_deliveries_keep_their_further_columns(spark, tmp_path, outputs):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "1.csv").write_text(csv_text([1]))
+    (inbox / "2.csv").write_text(f"Line,updated_on,{HEADER}\nred,2025-04-01,2,2025-03-08,THEFT,true,false,007,0731\n")
+    raw = open_source(spark, Source(str(inbox), "deliveries"), outputs)
+    found = values(clean_incidents(raw.records, raw.recency), "id", "line", "updated_on")
+    assert found == [("1", None, None), ("2", "red", datetime(2025, 4, 1))]
 
 
 def test_a_large_delivery_is_split_over_tasks_and_still_finds_its_header(spark, tmp_path, outputs):
@@ -110,7 +154,7 @@ def paged_url(tmp_path):
     return tmp_path.as_uri() + "/{offset}.csv"
 
 
-@pytest.mark.parametrize(("row_limit", "ids"), [(2, "01"), (5, "01234"), (15, "0123456")])
+@pytest.mark.parametrize(("row_limit", "ids"), [(2, "01"), (5, "01234"), (15, "0123456"), (0, "0123456")])
 def test_the_endpoint_is_read_up_to_the_row_limit(spark, paged_url, outputs, row_limit, ids):
     records = read_endpoint(spark, paged_url, outputs.path("download"), row_limit, page_rows=3)
     assert values(records, "id", "beat") == [(number, "0731") for number in ids]
@@ -121,6 +165,35 @@ def test_a_lost_page_fails_the_download(spark, paged_url, outputs):
         read_endpoint(spark, paged_url, outputs.path("download"), row_limit=18, page_rows=3)
 
 
+@pytest.mark.parametrize(("total", "row_limit"), [(15, 15), (15, 0), (14, 12), (5, 0), (4, 20), (0, 0)])
+def test_short_pages_are_completed(spark, tmp_path, outputs, total, row_limit):
+    for offset in range(40):
+        (tmp_path / f"{offset}.csv").write_text(csv_text(range(offset, min(offset + 2, total))))
+    records = read_endpoint(spark, tmp_path.as_uri() + "/{offset}.csv", outputs.path("download"), row_limit, 5)
+    assert sorted(map(int, values(records, "id"))) == list(range(min(total, row_limit or total)))
+
+
+def test_a_gap_that_cannot_be_filled_fails_the_download(spark, tmp_path, paged_url, outputs):
+    (tmp_path / "3.csv").write_text(csv_text([3]))
+    (tmp_path / "4.csv").write_text(csv_text([]))
+    (tmp_path / "7.csv").write_text(csv_text([]))
+    with pytest.raises(IncompleteDownload, match="record 4"):
+        read_endpoint(spark, paged_url, outputs.path("download"), row_limit=15, page_rows=3)
+
+
+@pytest.mark.parametrize(("row_limit", "is_noted"), [(4, True), (9, False), (0, False)])
+def test_reaching_the_row_limit_is_noted_for_the_log(spark, paged_url, outputs, row_limit, is_noted):
+    raw = open_source(spark, Source(url=paged_url, row_limit=row_limit, page_rows=3), outputs)
+    assert ("row limit" in raw.details) == is_noted
+
+
+def test_built_in_rows_replace_a_store_only_if_asked_to(spark, outputs):
+    write_store(incidents_of(spark, record()), outputs.store)
+    with pytest.raises(FileNotFoundError, match="existing store"):
+        open_source(spark, Source(outputs.path("mistyped.csv")), outputs)
+    assert open_source(spark, Source(built_in_may_replace=True), outputs).status == "fallback"
+
+
 def test_sources_are_tried_in_order(spark, tmp_path, paged_url, outputs):
     local, absent = str(tmp_path / "6.csv"), tmp_path / "absent.csv"
 
