@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
 from eventmart.jobs.storage import MERGED_STORE_SQL
 from eventmart.operators import insights
-from eventmart.operators.changes import with_rates
 from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.families import with_family
-from eventmart.plans.marts import export_business
+from eventmart.plans.marts import export_business, publish_business_totals
 from eventmart.plans.running_totals import RunningTotals
 from eventmart.sources.tables import read_feed, read_incidents, read_table
 from eventmart.sources.workspace import Outputs
@@ -34,18 +33,21 @@ GROUP BY year, primary_type, f.crime_family WINDOW years AS (PARTITION BY primar
 
 
 def refresh_business_mart(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct the totals of the stored incidents by the feed, without aggregating the store again.
+    """Publish the business mart of the stored incidents, then correct it by the feed without aggregating them again.
 
     Returns every year and type that has incidents before or after, with both counts.
     """
-    folder = Outputs.of_job(spark, "refresh", output_dir).path("running_totals")
-    running = RunningTotals(spark, folder, base=read_incidents(spark, tables_dir))
+    outputs = Outputs.of_job(spark, "refresh", output_dir)
+    families = read_table(spark, tables_dir, "crime_families")
+    running = RunningTotals(spark, outputs.path("running_totals"), base=read_incidents(spark, tables_dir))
+    earlier = running.current()
+    publish_business_totals(earlier, families, outputs)
+    delivery = clean_incidents(read_feed(spark, tables_dir), pass_through=False)
+    refreshed = publish_business_totals(running.apply(delivery), families, outputs)
+
     keys = ["year", "primary_type"]
-    before = running.current().select(*keys, F.col("crime_count").alias("count_before"))
-    totals = running.apply(clean_incidents(read_feed(spark, tables_dir), pass_through=False))
-    after = with_rates(totals).select(
-        *keys, "crime_count", "arrest_rate", insights.share_within("year").alias("crime_share_pct")
-    )
+    before = earlier.select(*keys, F.col("crime_count").alias("count_before"))
+    after = refreshed.select(*keys, "crime_count", "arrest_rate", "crime_share_pct")
     return before.join(after, keys, "full").fillna(0, ["count_before", "crime_count"])
 
 

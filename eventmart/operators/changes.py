@@ -1,6 +1,9 @@
 """What a delivery of new and corrected incidents changes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ BY_LAST_EDIT = ("updated_on",)
 COUNTED_COLUMNS = ("year", "primary_type", LABEL, "domestic_int")
 TOTALS_SCHEMA = "year int, primary_type string, crime_count bigint, arrests bigint, domestic bigint"
 
+MAX_ID_RANGES = 128
+
 
 def narrowed_to(delivery: DataFrame, incidents: DataFrame) -> DataFrame:
     """At least those incidents whose id is in the delivery.
@@ -26,9 +31,22 @@ def narrowed_to(delivery: DataFrame, incidents: DataFrame) -> DataFrame:
     return incidents.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else incidents
 
 
-def accepted_changes(
-    delivery: DataFrame, current: DataFrame, order: Sequence[str] = BY_LAST_EDIT
-) -> DataFrame:
+def id_ranges(delivery: DataFrame) -> Column:
+    """A condition that all delivered ids meet, by which a scan can skip most of a table that is sorted by id.
+
+    Ids that differ only in their last three characters share a range. With too many ranges it is simply true.
+    """
+    stems = delivery.groupBy(F.left("id", F.length("id") - 3)).agg(F.min("id"), F.max("id"))
+    conditions = [F.col("id").between(low, high) for _, low, high in stems.take(MAX_ID_RANGES + 1)]
+    if len(conditions) > MAX_ID_RANGES:
+        return F.lit(True)
+    # Joining them pairwise keeps the expression shallow.
+    while len(conditions) > 1:
+        conditions = [reduce(or_, pair) for pair in batched(conditions, 2)]
+    return conditions[0] if conditions else F.lit(False)
+
+
+def accepted_changes(delivery: DataFrame, current: DataFrame, order: Sequence[str] = BY_LAST_EDIT) -> DataFrame:
     """The delivered incidents that take effect, each with the version it ``replaces`` (null if new).
 
     Both sides hold an id at most once. A delivered incident takes effect unless the current one is

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.dates import utc_now
 from eventmart.models.comparison import Comparison, compare_models
+from eventmart.operators.changes import with_rates
 from eventmart.operators.insights import business_insights, totals_by
 from eventmart.operators.quality import quality_by_year
 from eventmart.operators.scaling import with_scaling_figures
@@ -31,6 +32,13 @@ def export_business_totals(yearly: DataFrame, families: DataFrame, outputs: Outp
     return write_export(business_insights(yearly, families), outputs, BUSINESS_EXPORT, order)
 
 
+def publish_business_totals(totals: DataFrame, families: DataFrame, outputs: Outputs) -> DataFrame:
+    """Export the business mart from running totals, and publish it at once."""
+    mart = export_business_totals(with_rates(totals), families, outputs)
+    publish_exports(totals.sparkSession, outputs.exports, outputs.stable, only=[BUSINESS_EXPORT])
+    return mart
+
+
 def export_models(incidents: DataFrame, outputs: Outputs, run_id: int) -> Comparison:
     """Train and save the classifiers; the mart lists them by rank."""
     comparison = compare_models(incidents, outputs.model, run_id, utc_now())

@@ -13,6 +13,7 @@ from eventmart.operators.changes import (
     TOTALS_SCHEMA,
     accepted_changes,
     additive_totals,
+    id_ranges,
     narrowed_to,
     totals_after,
 )
@@ -32,7 +33,8 @@ class RunningTotals:
 
     Each delivery adds a revision: first the incidents that took effect, then the new totals, which
     commit it. What is written is thus proportional to the delivery, and a revision cut short is simply
-    written again. A delivery that was already applied only replaces incidents by themselves.
+    written again. A delivery that was already applied only replaces incidents by themselves. Revisions are
+    sorted by id, so a small delivery reads only those files and pages of them that can hold its ids.
 
     Attributes:
         base: the incidents that revision 0 counts. They must not change meanwhile.
@@ -55,7 +57,7 @@ class RunningTotals:
             if (latest + 1) % GENERATION_LENGTH == 0:
                 latest = self._begin_generation(latest, delivered.schema)
             changes = accepted_changes(delivered, self._known_versions(delivered, latest), self.order)
-            changes = as_written_table(changes, self._path("changes", latest + 1))
+            changes = self._write_changes(changes, latest + 1)
         return as_written_table(totals_after(self._totals(latest), changes), self._path("totals", latest + 1))
 
     @property
@@ -69,11 +71,12 @@ class RunningTotals:
         versions = self._changes(latest, delivered.schema)
         if self.base is not None:
             versions = versions.unionByName(self.base.select(*delivered.columns, F.lit(0).alias("revision")))
-        return latest_versions(narrowed_to(delivered, versions), ["revision"], self._version_columns)
+        concerned = narrowed_to(delivered, versions.where(id_ranges(delivered)))
+        return latest_versions(concerned, ["revision"], self._version_columns)
 
     def _begin_generation(self, latest: int, schema: StructType) -> int:
         merged = latest_versions(self._changes(latest, schema), ["revision"], self._version_columns)
-        as_written_table(merged.drop("revision"), self._path("changes", latest + 1))
+        self._write_changes(merged.drop("revision"), latest + 1)
         as_written_table(self._totals(latest), self._path("totals", latest + 1))
         return latest + 1
 
@@ -87,6 +90,9 @@ class RunningTotals:
         as_written_table(start, self._path("totals", 0))
         return 0
 
+    def _write_changes(self, changes: DataFrame, revision: int) -> DataFrame:
+        return as_written_table(changes.orderBy("id"), self._path("changes", revision))
+
     def _changes(self, latest: int, schema: StructType) -> DataFrame:
         table = self._table("changes", latest // GENERATION_LENGTH)
         return self.spark.read.schema(schema).parquet(table).where(F.col("revision") <= latest)

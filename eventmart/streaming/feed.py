@@ -1,26 +1,39 @@
 """The feed as a stream, and starting queries on it so that they can resume."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventmart.operators.cleaning import conform_columns
-from eventmart.schema import FEED_SCHEMA
+from eventmart.schema import FEED_SCHEMA, REQUIRED_COLUMNS
 from eventmart.sources import files
 from eventmart.sources.workspace import Outputs
 
+_ABSENT = "<no such column in this file: 5c1f0e7a9b3d>"
+
 
 def read_feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw records in the Parquet files that arrive in or below ``inbox``, with the feed's declared schema.
 
-    Under a declared schema a missing column would silently read as null. So if the inbox already holds
-    a file, its real columns are checked first, and ``ValueError`` names the missing ones.
+    Every file must have the required columns, in any case but without padding. One that lacks any fails its batch
+    by name before anything is committed, and the query resumes once that file has been corrected. If the first
+    file is already there, ``ValueError`` names its missing columns at once.
     """
     if example := files.first_data_file(spark, inbox):
         conform_columns(spark.read.parquet(example))
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
+    # Parquet's reader fills a column that a file lacks with its declared default, and leaves real nulls alone.
+    schema = StructType.fromDDL(FEED_SCHEMA)
+    for name in REQUIRED_COLUMNS:
+        schema[name].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+
+    missing = F.concat_ws(", ", *(F.when(F.col(name) == _ABSENT, name) for name in REQUIRED_COLUMNS))
+    complaint = F.format_string("Missing required columns in %s: %s", "_metadata.file_path", missing)
+    checked = reader.parquet(inbox).where(F.assert_true(missing == "", complaint).isNull())
+    return checked.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
 
 
 def start(writer: DataStreamWriter, outputs: Outputs, name: str, interval: str | None) -> StreamingQuery:

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.models.classifiers import load_model, with_probability
-from eventmart.operators.changes import with_rates
 from eventmart.operators.cleaning import clean_incidents, valid_records
 from eventmart.operators.quality import quality_by_arrival_day
-from eventmart.plans.marts import export_business_totals
+from eventmart.plans.marts import publish_business_totals
 from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.running_totals import RunningTotals
-from eventmart.schema import BUSINESS_EXPORT, VERSION_ORDER
+from eventmart.schema import VERSION_ORDER
 from eventmart.session import session_settings
-from eventmart.sources.publish import publish_exports
 from eventmart.sources.workspace import Outputs
 from eventmart.streaming.feed import start
 
 DAILY_QUALITY_TABLE, SCORES_TABLE = "daily_quality", "scores"
-BATCHES_PER_COMPACTION = 100
+BATCHES_PER_COMPACTION, TOLERATED_SURPLUS_FILES = 100, 14
 
 # Records are counted where they are read, so however wide the cluster, a few state stores hold all days.
 DAILY_STATE_PARTITIONS = 4
@@ -37,7 +35,7 @@ def keep_store_current(feed: DataFrame, outputs: Outputs, interval: str | None =
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into_store(clean_incidents(batch), outputs.store, VERSION_ORDER)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_store(batch.sparkSession, outputs.store)
+            compact_store(batch.sparkSession, outputs.store, min_surplus=TOLERATED_SURPLUS_FILES + 1)
 
     return start(feed.writeStream.foreachBatch(merge_batch), outputs, "store", interval)
 
@@ -53,9 +51,7 @@ def keep_business_mart_current(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         running = RunningTotals(batch.sparkSession, outputs.path("running_totals"), order=VERSION_ORDER)
-        totals = running.apply(clean_incidents(batch, pass_through=False))
-        export_business_totals(with_rates(totals), families, outputs)
-        publish_exports(batch.sparkSession, outputs.exports, outputs.stable, only=[BUSINESS_EXPORT])
+        publish_business_totals(running.apply(clean_incidents(batch, pass_through=False)), families, outputs)
 
     return start(feed.writeStream.foreachBatch(refresh), outputs, "business_mart", interval)
 

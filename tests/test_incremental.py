@@ -5,12 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from eventmart.jobs import business, storage
 from eventmart.operators import joins
 from eventmart.operators.changes import additive_totals
 from eventmart.plans import merge, running_totals
+from eventmart.plans.marts import export_business
 from eventmart.plans.merge import compact_store, merge_into_store
 from eventmart.plans.running_totals import RunningTotals
+from eventmart.schema import BUSINESS_EXPORT
+from eventmart.sources import files
+from eventmart.sources.csv_files import read_published
 from eventmart.sources.store import append_to_store, read_store, write_store
+from eventmart.sources.tables import read_table
+from eventmart.sources.workspace import Outputs
 from tests.rows import LATER, incidents_of, record, values
 from tests.support import Stopped, assert_same_rows, file_contents, stop
 
@@ -29,11 +36,14 @@ def store(spark, outputs):
 
 
 def assert_holds(spark, store, records) -> None:
-    assert_same_rows(read_store(spark, store).collect(), incidents_of(spark, *records).collect())
+    """The store's own reader and a plain one both find exactly these incidents."""
+    expected = incidents_of(spark, *records)
+    for found in read_store(spark, store), spark.read.parquet(store).select(expected.columns):
+        assert_same_rows(found.collect(), expected.collect())
 
 
-def lose_partition_and_stop(contents, store) -> None:
-    """The worst moment to stop: Spark has removed a partition and not yet moved the new one in."""
+def lose_partition_and_stop(spark, pending, store) -> None:
+    """The worst moment to stop: a partition is gone, and the new one hasn't been moved in."""
     shutil.rmtree(Path(store, "year=2025", "primary_type=THEFT"))
     stop()
 
@@ -57,6 +67,35 @@ def test_partitions_that_lose_no_row_keep_their_files(spark, store):
     assert before.items() < file_contents(f"{store}/year=2025/primary_type=ARSON").items()
 
 
+def test_only_a_value_that_differs_changes_a_file(spark, store, outputs):
+    merge_into_store(incidents_of(spark, *DELIVERED), store)
+    before = file_contents(store)
+    merge_into_store(incidents_of(spark, *DELIVERED), store, actions_path=outputs.actions)
+    assert file_contents(store) == before
+    assert values(spark.read.parquet(outputs.actions), "action") == ["updated"] * 3
+
+    described = record(6, primary_type="042", description="only this differs")
+    merge_into_store(incidents_of(spark, described), store)
+    assert_holds(spark, store, [*MERGED[:-1], described])
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_merge_that_stops_between_two_renames_is_completed(spark, store, monkeypatch, moves):
+    steps = iter([files.move] * moves)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", lambda *arguments: next(steps, stop)(*arguments))
+        merge_into_store(incidents_of(spark, *DELIVERED), store)
+    merge_into_store(incidents_of(spark, *DELIVERED), store)
+    assert_holds(spark, store, MERGED)
+
+
+def test_incidents_move_between_types_too_long_for_a_folder(spark, store):
+    for name in "é" * 300, "é" * 300 + "/":
+        merge_into_store(incidents_of(spark, record(9, primary_type=name)), store)
+        assert values(read_store(spark, store).where("id = '9'"), "primary_type") == [name]
+        assert values(read_store(spark, store, types=[name]), "id") == ["9"]
+
+
 @pytest.mark.parametrize(
     ("step", "failure"),
     [("broadcast_if_small", stop), ("replace_partitions", lose_partition_and_stop), ("append_to_store", stop)],
@@ -86,16 +125,50 @@ def test_compaction_joins_small_files_and_survives_a_stop(spark, store, monkeypa
         append_to_store(incidents_of(spark, addition), store)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(merge, "replace_partitions", lose_partition_and_stop)
-        compact_store(spark, store, max_small_files=3)
+        compact_store(spark, store, min_surplus=2)
 
     additions += [record(number, primary_type="042") for number in (9, 10, 11)]
     for addition in additions[2:]:
         merge_into_store(incidents_of(spark, addition), store)
-    assert compact_store(spark, store, max_small_files=3) == 1
+    assert compact_store(spark, store, min_surplus=2) == 1
     assert len(list(Path(store).glob("year=*/*/*.parquet"))) == 4
     assert_holds(spark, store, [*STORED, *additions])
 
 
+def test_compaction_aims_at_the_target_size_and_leaves_other_partitions_alone(spark, store):
+    additions = [record(number) for number in range(10, 15)]
+    for addition in additions:
+        append_to_store(incidents_of(spark, addition), store)
+    crowded, other = (f"{store}/year=2025/primary_type={name}" for name in ("THEFT", "ARSON"))
+    untouched, size = file_contents(other), sum(map(len, file_contents(crowded).values()))
+    assert compact_store(spark, store, target_bytes=size // 6) == 0
+    assert compact_store(spark, store, target_bytes=size // 2 + 1) == 1
+    assert len(file_contents(crowded)) <= 2
+    assert file_contents(other) == untouched
+    assert_holds(spark, store, [*STORED, *additions])
+
+
+def test_a_small_delivery_reads_only_the_stored_changes_that_can_hold_its_ids(spark, tmp_path):
+    running = RunningTotals(spark, str(tmp_path))
+    for first in 1000, 5000, 9000:
+        running.apply(incidents_of(spark, *(record(first + number) for number in range(10))))
+    # The pages of the second revision are deliberately ruined, so that reading them would fail.
+    for path in tmp_path.glob("*/changes/revision=2/*.parquet"):
+        content = path.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    totals = running.apply(incidents_of(spark, record(1003, arrest="true"), record(9003, arrest="true")))
+    assert values(totals, "crime_count", "arrests") == [(30, 2)]
+
+
+def test_a_refresh_publishes_the_mart_that_a_rebuild_would(spark, odd_dir, outputs, tmp_path):
+    business.refresh_business_mart(spark, odd_dir, outputs.root)
+    families = read_table(spark, odd_dir, "crime_families")
+    rebuilt = export_business(storage.upsert_store(spark, odd_dir), families, Outputs(str(tmp_path / "rebuilt")))
+    assert_same_rows(read_published(spark, outputs, BUSINESS_EXPORT).collect(), rebuilt.collect())
+
+
 @pytest.mark.parametrize("generation_length", [running_totals.GENERATION_LENGTH, 2])
 def test_running_totals_equal_a_rebuild_after_a_stop_and_a_repeat(spark, tmp_path, monkeypatch, generation_length):
     monkeypatch.setattr(running_totals, "GENERATION_LENGTH", generation_length)

@@ -1,8 +1,11 @@
 """The streams end where the batch jobs do, whatever the batches, and although a batch is repeated."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow.parquet import write_table
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventmart.jobs.business import BUSINESS_MART_SQL
@@ -13,7 +16,7 @@ from eventmart.operators.quality import quality_by_arrival_day
 from eventmart.schema import BUSINESS_EXPORT, INCIDENT_COLUMNS
 from eventmart.sources.csv_files import read_published
 from eventmart.sources.store import read_store
-from eventmart.sources.tables import read_feed, read_incidents, read_table
+from eventmart.sources.tables import read_families, read_feed, read_incidents, read_table
 from eventmart.streaming import queries
 from eventmart.streaming.feed import read_feed_stream
 from tests.rows import LATER, feed_of, record, values
@@ -78,3 +81,38 @@ def test_an_inbox_without_required_columns_is_refused(spark, outputs):
     feed_of(spark, record()).drop("beat").write.parquet(outputs.path("inbox"))
     with pytest.raises(ValueError, match="beat"):
         read_feed_stream(spark, outputs.path("inbox"))
+
+
+@pytest.mark.parametrize(
+    ("target", "renamed"),
+    [("store", "beat"), ("store", "id"), ("mart", "date"), ("quality", "arrest"), ("scores", "district")],
+)
+def test_a_later_file_that_lacks_a_column_stops_the_stream_until_it_is_corrected(spark, outputs, target, renamed):
+    start, result = {
+        "store": (partial(queries.keep_store_current, outputs=outputs), lambda: read_store(spark, outputs.store)),
+        "mart": (
+            partial(queries.keep_business_mart_current, families=read_families(spark, None), outputs=outputs),
+            lambda: read_published(spark, outputs, BUSINESS_EXPORT),
+        ),
+        "quality": (
+            partial(queries.monitor_quality, outputs=outputs),
+            lambda: spark.read.parquet(outputs.path(queries.DAILY_QUALITY_TABLE)),
+        ),
+        "scores": (
+            partial(queries.score_arrivals, model_path=None, outputs=outputs),
+            lambda: spark.read.parquet(outputs.path(queries.SCORES_TABLE)),
+        ),
+    }[target]
+    (inbox := Path(outputs.path("inbox"))).mkdir(parents=True)
+    feed = read_feed_stream(spark, str(inbox))
+    write_table(feed_of(spark, record(1), record(2, beat=None)).toArrow(), inbox / "first.parquet")
+    start(feed).awaitTermination()
+
+    later = feed_of(spark, record(3, primary_type="ARSON", received_at=LATER))
+    write_table(later.withColumnRenamed(renamed, f" {renamed.upper()} ").toArrow(), inbox / "second.parquet")
+    with pytest.raises(StreamingQueryException, match=f"second.parquet: {renamed}"):
+        start(feed).awaitTermination()
+
+    write_table(later.withColumnRenamed(renamed, renamed.upper()).toArrow(), inbox / "second.parquet")
+    start(feed).awaitTermination()
+    assert result().count() == 2
