@@ -1,16 +1,28 @@
-"""The dashboard sheets computed straight from the tables, over all incidents and all past runs."""
+"""The dashboard sheets over all incidents and all past runs: straight from the tables, or by way of published marts."""
+
+from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmart.jobs.evaluation import EXACT_AREAS_SQL, POSITIVE_SCORES_SQL, WEIGHTED_SCORES_SQL
 from eventmart.jobs.monitoring import SCALING_METRICS_SQL, scaling_metrics
 from eventmart.operators import worksheets
 from eventmart.operators.confusion import confusion_counts, with_mart_scores
 from eventmart.operators.insights import share_within, totals_by
-from eventmart.operators.ranking import MODEL_KEYS
+from eventmart.operators.ranking import MODEL_KEYS, usable_scores
 from eventmart.operators.roc import roc_area
-from eventmart.sources.tables import read_incidents, read_scores
+from eventmart.plans.dashboards import SHEET_LAYOUTS, SHEET_SERIES, as_marks, published_sheets
+from eventmart.plans.marts import export_business, export_quality
+from eventmart.schema import EXPORT_SCHEMAS, MODEL_EXPORT, SCALING_EXPORT
+from eventmart.session import side_by_side
+from eventmart.sources.csv_files import write_export
+from eventmart.sources.publish import publish_exports
+from eventmart.sources.tables import read_incidents, read_scores, read_table
+from eventmart.sources.workspace import Outputs
 
 RECENT_YEARS = (2024, 2026)
 
@@ -23,6 +35,12 @@ def _test_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_mart_scores(confusion_counts(read_scores(spark, tables_dir, "test"), MODEL_KEYS))
 
 
+def _test_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    recorded = read_table(spark, tables_dir, "model_scores")
+    areas = roc_area(usable_scores(recorded, "test"), MODEL_KEYS, source=recorded)
+    return areas.select(*MODEL_KEYS, F.col("auc").alias("test_auc"))
+
+
 TEST_FIGURES_SQL = f"""
 SELECT *, model_name = 'baseline_logistic' AS is_baseline
 FROM ({POSITIVE_SCORES_SQL}) JOIN ({WEIGHTED_SCORES_SQL}) USING (run_id, model_name, split) WHERE split = 'test'
@@ -86,8 +104,7 @@ GROUP BY primary_type ORDER BY avg_share_pct DESC
 
 def dashboard_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's mean test ROC area over past runs."""
-    areas = roc_area(read_scores(spark, tables_dir, "test"), MODEL_KEYS)
-    return worksheets.model_auc(areas.withColumnRenamed("auc", "test_auc"))
+    return worksheets.model_auc(_test_areas(spark, tables_dir))
 
 
 MODEL_AUC_SQL = f"""
@@ -153,3 +170,47 @@ COST_GROWTH_SQL = f"""
 SELECT test_type, workers, count(*) AS run_count, sum(cost_index) AS sum_cost_index
 FROM ({SCALING_METRICS_SQL}) WHERE runtime_sec IS NOT NULL GROUP BY test_type, workers
 """
+
+
+def published_dashboards(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    years: tuple[int, int] | None = None,
+    types: Sequence[str] = worksheets.SELECTED_TYPES,
+    quality_years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Publish the four marts over all past runs, then compute every value of every sheet from those files alone."""
+    outputs, incidents = Outputs.of_job(spark, "dashboards", output_dir), read_incidents(spark, tables_dir)
+    figures = _test_figures(spark, tables_dir).join(_test_areas(spark, tables_dir), list(MODEL_KEYS))
+    models = figures.to(StructType.fromDDL(EXPORT_SCHEMAS[MODEL_EXPORT]))
+    exports = [
+        partial(export_quality, incidents, outputs),
+        partial(export_business, incidents, read_table(spark, tables_dir, "crime_families"), outputs),
+        partial(write_export, models, outputs, MODEL_EXPORT, ["model_name", "test_auc"]),
+        partial(write_export, scaling_metrics(spark, tables_dir), outputs, SCALING_EXPORT, ["test_type", "workers"]),
+    ]
+    side_by_side(spark, call, exports)
+    publish_exports(spark, outputs.exports, outputs.stable)
+    return as_marks(published_sheets(spark, outputs, years, types, quality_years))
+
+
+_SHEETS_SQL = {
+    "quality_trends": QUALITY_TRENDS_SQL,
+    "model_auc": MODEL_AUC_SQL,
+    "model_f1": MODEL_F1_SQL,
+    "business_impact": BUSINESS_IMPACT_SQL,
+    "top_crimes": f"FROM ({TOP_CRIMES_SQL}) WHERE year_range = 'all'",
+    "crime_trend": CRIME_TREND_SQL,
+    "crime_share": CRIME_SHARE_SQL,
+    "strong_scaling": STRONG_SCALING_SQL,
+    "weak_scaling": WEAK_SCALING_SQL,
+    "cost_growth": COST_GROWTH_SQL,
+}
+
+SHEET_MARKS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS sheet, '{measure}' AS measure, {SHEET_SERIES.get(name, "''")} AS series,
+               {axis}::VARCHAR AS label, {measure}::DOUBLE AS value FROM ({_SHEETS_SQL[name]})"""
+    for name, (axis, measures) in SHEET_LAYOUTS.items()
+    for measure in measures
+)

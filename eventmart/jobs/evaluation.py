@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import confusion, ranking, roc
-from eventmart.operators.ranking import MODEL_KEYS, SPLIT_KEYS
-from eventmart.sources.tables import read_incidents, read_scores
+from eventmart.operators.ranking import MODEL_KEYS, SPLIT_KEYS, usable_scores
+from eventmart.sources.tables import read_incidents, read_scores, read_table
 
 SCORES_SQL = "SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND prediction IS NOT NULL"
 
@@ -23,7 +23,8 @@ GROUP BY {keys}
 
 def auc_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact ROC area of every scored model and split."""
-    return roc.roc_area(read_scores(spark, tables_dir), SPLIT_KEYS)
+    recorded = read_table(spark, tables_dir, "model_scores")
+    return roc.roc_area(usable_scores(recorded), SPLIT_KEYS, source=recorded)
 
 
 EXACT_AREAS_SQL = roc_area_sql(SCORES_SQL, "run_id, model_name, split")
@@ -80,9 +81,14 @@ def bootstrap_accuracy_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion.with_accuracy_interval(counts).select(*MODEL_KEYS, "row_count", "accuracy", "ci_low", "ci_high")
 
 
+def _held_out_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    recorded = read_table(spark, tables_dir, "model_scores")
+    return ranking.held_out_areas(usable_scores(recorded), source=recorded)
+
+
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's models by test ROC area, with best flag, gap to the best and lift over logistic."""
-    return ranking.with_standing(ranking.held_out_areas(read_scores(spark, tables_dir)))
+    return ranking.with_standing(_held_out_areas(spark, tables_dir))
 
 
 HELD_OUT_AREAS_SQL = f"""
@@ -106,7 +112,7 @@ LEFT JOIN areas l ON l.run_id = a.run_id AND l.model_name = 'logistic_regression
 
 def best_model_by_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose each run's model on validation data, and show how far it falls short of the best on test."""
-    return ranking.chosen_on_validation(ranking.held_out_areas(read_scores(spark, tables_dir)))
+    return ranking.chosen_on_validation(_held_out_areas(spark, tables_dir))
 
 
 VALIDATION_CHOICE_SQL = f"""
@@ -164,7 +170,8 @@ GROUP BY run_id, model_name, threshold_pct
 
 def model_metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's test results per district, to see where it works badly."""
-    return ranking.results_by_district(read_scores(spark, tables_dir, "test"), read_incidents(spark, tables_dir))
+    recorded = read_table(spark, tables_dir, "model_scores")
+    return ranking.results_by_district(usable_scores(recorded, "test"), read_incidents(spark, tables_dir), recorded)
 
 
 DISTRICT_RESULTS_SQL = f"""

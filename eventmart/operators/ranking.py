@@ -21,10 +21,10 @@ def usable_scores(scores: DataFrame, split: str | None = None) -> DataFrame:
     return usable.select(*SPLIT_KEYS, "id", LABEL, "score", "prediction").distinct()
 
 
-def held_out_areas(scored: DataFrame, weight: str | None = None) -> DataFrame:
-    """``val_auc`` and ``test_auc`` per run and model."""
+def held_out_areas(scored: DataFrame, weight: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """``val_auc`` and ``test_auc`` per run and model. ``source`` is as for ``roc_area``."""
     areas = [F.max(F.when(F.col("split") == name, F.col("auc"))).alias(f"{name}_auc") for name in ("val", "test")]
-    return roc_area(scored, SPLIT_KEYS, weight).groupBy(*MODEL_KEYS).agg(*areas)
+    return roc_area(scored, SPLIT_KEYS, weight, source=source).groupBy(*MODEL_KEYS).agg(*areas)
 
 
 def with_standing(models: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def paired_with_logistic(scored: DataFrame) -> DataFrame:
     )
 
 
-def results_by_district(scored: DataFrame, incidents: DataFrame) -> DataFrame:
+def results_by_district(scored: DataFrame, incidents: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Each model's results per district; scores of unknown incidents fall under the district ``''``.
 
     Both sides grow with the data, so they meet in a shuffle on the id, carrying only what is needed.
@@ -100,7 +100,7 @@ def results_by_district(scored: DataFrame, incidents: DataFrame) -> DataFrame:
     placed = scored.join(incidents.select("id", "district"), "id", "left").fillna("", ["district"])
     sums = {"score_sum": F.col("score"), "correct": (F.col("prediction") == F.col(LABEL)).cast("int")}
     rows = F.col("positive_rows") + F.col("negative_rows")
-    return roc_area(placed, [*MODEL_KEYS, "district"], sums=sums).select(
+    return roc_area(placed, [*MODEL_KEYS, "district"], sums=sums, source=source).select(
         *MODEL_KEYS,
         "district",
         rows.alias("row_count"),

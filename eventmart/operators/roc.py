@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.ratios import ratio_or_zero, row_weight, total
+from eventmart.operators.slices import quantile_cuts, with_slice
 from eventmart.schema import LABEL
 
 CURVE_POINTS = 1000
+SLICES_PER_PARTITION = 2
 
 # Counts of rows fit a long, but counts of pairs don't from about three billion rows on.
 _WIDE = "decimal(18,0)"
@@ -24,16 +26,21 @@ def roc_area(
     keys: Sequence[str],
     weight: str | None = None,
     sums: Mapping[str, Column] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: ``positive_rows``, ``negative_rows``, the exact ``auc``, and any further ``sums``.
 
     No group is ever sorted in one task. Equal scores are merged, and the distinct scores are cut into
-    consecutive slices by range partitioning, which adapts to however they are distributed. Pairs are
-    counted within each slice in parallel, then between slices from one summary row per slice.
+    consecutive slices at quantiles, which adapts to however they are distributed. Pairs are counted
+    within each slice in parallel, then between slices from one summary row per slice.
+
+    If ``scored`` is costly to compute, the quantiles can be taken from the table it comes from, ``source``.
+    They only spread the work, and don't affect the result.
     """
     sums = sums or {}
     by_score = _merge_ties(scored.withColumns(sums), keys, weight, *sums)
-    sliced = by_score.repartitionByRange(*keys, "score").withColumn("slice", F.spark_partition_id())
+    slices = SLICES_PER_PARTITION * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = with_slice(by_score, "score", quantile_cuts(scored if source is None else source, "score", slices))
     by_slice = _merge_in_order(sliced, [*keys, "slice"], "score", *sums)
     return _with_area(_merge_in_order(by_slice, keys, "slice", *sums))
 

@@ -1,32 +1,51 @@
 """The four dashboards, computed from the files that the latest complete run published."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.operators import worksheets
 from eventmart.schema import BUSINESS_EXPORT, MODEL_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
 from eventmart.sources.csv_files import read_published
 from eventmart.sources.workspace import Outputs
 
+# What each sheet draws: the column along its axis, and its measures.
+SHEET_LAYOUTS = {
+    "quality_trends": ("year", ["row_count", "arrest_rate", "domestic_rate"]),
+    "model_auc": ("model_name", ["avg_test_auc"]),
+    "model_f1": ("model_name", ["avg_test_f1", "avg_test_precision", "avg_test_recall"]),
+    "business_impact": ("model_name", ["avg_expected_gain"]),
+    "top_crimes": ("primary_type", ["crime_count"]),
+    "crime_trend": ("year", ["crime_count"]),
+    "crime_share": ("primary_type", ["avg_share_pct"]),
+    "strong_scaling": ("workers", ["avg_runtime_sec", "sum_efficiency"]),
+    "weak_scaling": ("workers", ["avg_runtime_sec"]),
+    "cost_growth": ("workers", ["sum_cost_index"]),
+}
+SHEET_SERIES = {"cost_growth": "test_type"}
+
 
 def published_sheets(
     spark: SparkSession,
     outputs: Outputs,
     years: tuple[int, int] | None = None,
     types: Sequence[str] = worksheets.SELECTED_TYPES,
+    quality_years: Sequence[int] | None = None,
 ) -> dict[str, DataFrame]:
     """Every sheet by name.
 
     The filters act on single sheets: the inclusive range of ``years`` on the quality trends and the
-    top crimes, and ``types`` on the crime trend.
+    top crimes, and ``types`` on the crime trend. ``quality_years`` selects single years for the quality trends instead.
     """
     quality, models, business, scaling = (
         read_published(spark, outputs, name) for name in (QUALITY_EXPORT, MODEL_EXPORT, BUSINESS_EXPORT, SCALING_EXPORT)
     )
-    listed_years = [str(year) for year in range(years[0], years[1] + 1)] if years else worksheets.SELECTED_YEARS
+    if quality_years is None:
+        quality_years = range(years[0], years[1] + 1) if years else worksheets.SELECTED_YEARS
     return {
-        "quality_trends": worksheets.quality_trends(quality, listed_years),
+        "quality_trends": worksheets.quality_trends(quality, [str(year) for year in quality_years]),
         "model_auc": worksheets.model_auc(models),
         "model_f1": worksheets.model_f1(models),
         "business_impact": worksheets.business_impact(models),
@@ -37,3 +56,17 @@ def published_sheets(
         "weak_scaling": worksheets.weak_scaling(scaling),
         "cost_growth": worksheets.cost_growth(scaling),
     }
+
+
+def as_marks(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """All sheets as one table with a row per drawn value, in the order of the sheets and of their rows."""
+
+    def marks(name: str) -> DataFrame:
+        axis, measures = SHEET_LAYOUTS[name]
+        series = F.col(SHEET_SERIES[name]) if name in SHEET_SERIES else F.lit("")
+        place = series.alias("series"), F.col(axis).cast("string").alias("label")
+        values = sheets[name].select(*place, *(F.col(measure).cast("double") for measure in measures))
+        stacked = values.unpivot(["series", "label"], measures, "measure", "value")
+        return stacked.select(F.lit(name).alias("sheet"), "measure", "series", "label", "value")
+
+    return reduce(DataFrame.union, map(marks, sheets))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 _SQL_TYPES = {
@@ -25,7 +26,9 @@ _SQL_TYPES = {
 
 def sample_tables(name: str) -> str:
     """The folder of one of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, name))
 
 
 def run_sql(tables_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:

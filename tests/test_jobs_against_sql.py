@@ -58,6 +58,7 @@ STATEMENTS = {
     dashboards.dashboard_strong_scaling: dashboards.STRONG_SCALING_SQL,
     dashboards.dashboard_weak_scaling: dashboards.WEAK_SCALING_SQL,
     dashboards.dashboard_cost_growth: dashboards.COST_GROWTH_SQL,
+    dashboards.published_dashboards: dashboards.SHEET_MARKS_SQL,
     datasets.temporal_split: datasets.TEMPORAL_SPLIT_SQL,
     datasets.split_stats: datasets.SPLIT_STATS_SQL,
     datasets.training_guard: datasets.TRAINING_GUARD_SQL,
@@ -85,9 +86,23 @@ STATEMENTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "collect_list", "collect_set")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all frames that get written, since a job that writes files returns only a scan of them."""
+    plans, frame_type = [], type(spark.range(0))
+    open_writer = frame_type.write.fget
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return open_writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, job, tables_dir):
+def test_job_matches_its_statement(spark, job, tables_dir, written_plans):
     result = job(spark, tables_dir)
     assert_matches_sql(result, tables_dir, STATEMENTS[job])
-    plan = plan_of(result)
-    assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
+    plans = "".join([plan_of(result), *written_plans])
+    assert [name for name in UNSCALABLE_OPERATORS if name in plans] == []

@@ -5,12 +5,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from eventmart.jobs import dashboards, ingestion, storage
+from eventmart.jobs import dashboards, evaluation, ingestion, storage
 from eventmart.operators import joins
 from eventmart.operators.changes import narrowed_to
 from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.families import with_family
 from eventmart.operators.quality import quality_by_year
+from eventmart.operators.slices import quantile_cuts, with_slice
 from eventmart.session import session_settings
 from eventmart.sources import workspace
 from eventmart.sources.store import write_store
@@ -34,6 +35,15 @@ def test_the_quality_mart_shuffles_incidents_once_and_reads_no_free_text(spark,
     assert columns_read(mart).isdisjoint({"block", "location_description", "description", "received_at"})
 
 
+def test_exact_areas_shuffle_the_scores_three_times_and_spread_a_hot_run(spark, sample_dir):
+    exchanges = re.findall(r"Exchange \w+\(.*?(\w+)#\d+\W+\d+\), ", plan_of(evaluation.auc_exact(spark, sample_dir)))
+    between_slices, *of_scores = exchanges
+    assert (between_slices, of_scores[:2], len(of_scores)) == ("split", ["slice", "score"], 3)
+    packed = spark.range(10_000).select((0.2 + F.col("id") / 1e12).alias("score"))
+    sizes = with_slice(packed, "score", quantile_cuts(packed, "score", 10)).groupBy("slice").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1500
+
+
 def test_sheet_filters_and_columns_reach_the_scan(spark, sample_dir):
     trend = dashboards.dashboard_crime_trend(spark, sample_dir)
     assert "PushedFilters: [In(primary_type" in plan_of(trend)
