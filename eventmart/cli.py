@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from inspect import signature
 
 from pyspark.sql import SparkSession
@@ -14,10 +15,10 @@ from eventmart.jobs import all_jobs
 from eventmart.models.classifiers import load_model, with_probability
 from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.worksheets import SELECTED_TYPES
-from eventmart.plans.batch import RunSettings, run_batch
+from eventmart.plans.batch import ALL_STEPS, STEPS_WITHOUT_SWEEP, RunSettings, run_batch
 from eventmart.plans.dashboards import published_sheets
 from eventmart.plans.marts import republish_marts
-from eventmart.plans.merge import compact_store, merge_into_store
+from eventmart.plans.merge import TARGET_FILE_BYTES, compact_store, merge_into_store
 from eventmart.plans.timing import PARTITIONS_PER_WORKER, run_profiler
 from eventmart.session import build_session
 from eventmart.sources.endpoint import DEFAULT_PAGE_ROWS, DEFAULT_ROW_LIMIT
@@ -32,8 +33,16 @@ SHOWN_ROWS = 100
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Turn raw records into the store, the marts and the models, and publish the exports."""
+    source = replace(
+        _local_source(args),
+        url=args.url,
+        row_limit=args.row_limit,
+        page_rows=args.page_rows,
+        allow_built_in=args.built_in,
+        built_in_may_replace=args.built_in_may_replace,
+    )
     settings = RunSettings(
-        source=Source(args.source, args.format, args.url, args.row_limit, args.page_rows, args.built_in),
+        source=source,
         output_dir=args.output,
         families_path=args.families,
         max_rows=args.max_rows,
@@ -43,7 +52,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         history_dir=args.history,
         project_root=args.project_root,
     )
-    run_batch(spark, settings)
+    run_batch(spark, settings, ALL_STEPS if args.sweep else STEPS_WITHOUT_SWEEP)
     print(f"Published to {settings.outputs.stable}")
 
 
@@ -56,7 +65,7 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of new and corrected records into the store."""
     outputs = Outputs(args.output)
-    raw = open_source(spark, Source(args.source, args.format, allow_built_in=False), outputs)
+    raw = open_source(spark, _local_source(args), outputs)
     merge_into_store(clean_incidents(raw.records, raw.recency), outputs.store, [raw.recency], outputs.actions)
     spark.read.parquet(outputs.actions).groupBy("action").count().show()
 
@@ -68,13 +77,13 @@ def marts(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the partitions of the store that merges have left with many small files."""
-    print(f"Compacted {compact_store(spark, Outputs(args.output).store)} partitions")
+    print(f"Compacted {compact_store(spark, Outputs(args.output).store, args.target_bytes)} partitions")
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records and write them with a saved model's chance of an arrest."""
     outputs = Outputs(args.output)
-    raw = open_source(spark, Source(args.source, args.format, allow_built_in=False), outputs)
+    raw = open_source(spark, _local_source(args), outputs)
     scored = with_probability(clean_incidents(raw.records, raw.recency), load_model(args.model))
     scored.write.parquet(outputs.path("scored_incidents"), mode="overwrite")
 
@@ -126,7 +135,7 @@ def build_parser() -> ArgumentParser:
     add(profile).add_argument("--store", help="a store other than that of the output folder")
     _source_options(add(merge))
     _family_option(add(marts))
-    add(compact)
+    add(compact).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a full file")
     _source_options(add(score)).add_argument("--model", required=True, help="the folder of a saved model")
     _dashboard_options(add(dashboards))
     _stream_options(add(stream))
@@ -145,9 +154,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(spark, args)
 
 
+def _local_source(args: Namespace) -> Source:
+    return Source(args.source, args.format, allow_built_in=False, column_types=args.column_types)
+
+
 def _source_options(parser: ArgumentParser, required: bool = True) -> ArgumentParser:
     parser.add_argument("--source", required=required, help="a file or folder of raw records")
     parser.add_argument("--format", choices=FORMATS, default="csv", help="the format of the source")
+    parser.add_argument("--column-types", help="of further CSV columns, such as 'ward int'; else they are inferred")
     return parser
 
 
@@ -164,12 +178,14 @@ def _run_options(parser: ArgumentParser) -> None:
     option("--url", help="the CSV endpoint to ask if the source is absent; may hold {limit} and {offset}")
     option("--page-rows", type=int, default=DEFAULT_PAGE_ROWS, help="records per request to the endpoint")
     option("--no-built-in", dest="built_in", action="store_false", help="fail rather than use the built-in rows")
-    limit("--row-limit", "ROW_LIMIT", DEFAULT_ROW_LIMIT, "records to ask of the endpoint")
+    option("--built-in-may-replace", action="store_true", help="let the built-in rows replace an existing store")
+    limit("--row-limit", "ROW_LIMIT", DEFAULT_ROW_LIMIT, "records to ask of the endpoint, 0 for all")
     limit("--max-rows", "INGEST_MAX_ROWS", 0, "ingest only the records received last, 0 for all")
     limit("--snapshot-rows", "RAW_SNAPSHOT_ROWS", 0, "keep only the latest incidents in the snapshot, 0 for all")
     limit("--sample-fraction", "ML_SAMPLE_FRACTION", 1.0, "the share of incidents for the models")
     _family_option(parser)
     option("--history", help="a folder of tables to which the run adds its log, timings and scores")
+    option("--no-sweep", dest="sweep", action="store_false", help="skip the scaling sweep and keep its last export")
     option("--partitions-per-worker", type=int, default=PARTITIONS_PER_WORKER, help="one step of the scaling sweep")
     option("--project-root", default=DEFAULT_PROJECT_ROOT, help="the folder that the run log shows as <project>")
 

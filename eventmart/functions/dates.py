@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_EPOCH = datetime(1970, 1, 1)
 _SHORTEST_WITH_OFFSET = len("2025-03-08T21:40:00+02:00")
 
 
@@ -35,6 +36,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)").cast("double")
 
 
+def epoch_microseconds(time: Column) -> Column:
+    """A zoneless time as microseconds since 1970. Unlike Python's times, these hold any year."""
+    return ((time - timestamp_literal(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
+def time_at(microseconds: int) -> Column:
+    """The reverse of ``epoch_microseconds``, as a constant."""
+    return F.timestamp_add("MICROSECOND", F.lit(microseconds), timestamp_literal(_EPOCH))
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A zoneless literal. ``lit`` alone would read ``moment`` in the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -7,9 +7,9 @@ from eventmart.operators.log_entries import durations_by_month, for_export, outc
 from eventmart.operators.scaling import mean_runtimes, with_scaling_figures
 from eventmart.plans.marts import export_scaling
 from eventmart.plans.run_log import new_run_id
-from eventmart.plans.timing import run_profiler, scaling_sweep
+from eventmart.plans.timing import PARTITIONS_PER_WORKER, run_profiler, scaling_sweep
 from eventmart.schema import LOG_EXPORT
-from eventmart.sources.csv_files import read_csv, write_csv
+from eventmart.sources.csv_files import write_export
 from eventmart.sources.tables import read_incidents, read_table, table_path
 from eventmart.sources.workspace import Outputs
 
@@ -20,10 +20,9 @@ def lineage_log(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, project_root: str = DEFAULT_PROJECT_ROOT
 ) -> DataFrame:
     """Export the log entries of all runs, with long errors shortened and local paths hidden."""
-    entries = for_export(read_table(spark, tables_dir, "lineage_events"), project_root).drop("source")
-    folder = Outputs.of_job(spark, "run-log", output_dir).export(LOG_EXPORT)
-    write_csv(entries, folder)
-    return read_csv(spark, folder, entries.schema)
+    entries = for_export(read_table(spark, tables_dir, "lineage_events"), project_root)
+    exported = write_export(entries, Outputs.of_job(spark, "run-log", output_dir), LOG_EXPORT, order=None)
+    return exported.select("run_id", "step", "status", "details", "ts")
 
 
 EXPORTED_LOG_SQL = rf"""
@@ -100,9 +99,15 @@ FROM s LEFT JOIN (FROM s WHERE workers = 1 AND test_type = 'strong_scaling') one
 """
 
 
-def scalability_mart(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def scalability_mart(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    partitions_per_worker: int = PARTITIONS_PER_WORKER,
+) -> DataFrame:
     """Time strong and weak scaling over the stored incidents and export cost, speedup and efficiency."""
-    timings = scaling_sweep(read_incidents(spark, tables_dir), new_run_id())
+    incidents = read_incidents(spark, tables_dir)
+    timings = scaling_sweep(incidents, new_run_id(), partitions_per_worker=partitions_per_worker)
     return export_scaling(timings, Outputs.of_job(spark, "scalability", output_dir))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
-from eventmart.plans.batch import RunSettings, business_step, quality_step, run_batch
+from eventmart.plans.batch import ALL_STEPS, STEPS_WITHOUT_SWEEP, RunSettings, business_step, quality_step, run_batch
 from eventmart.plans.run_log import RunLog
+from eventmart.plans.timing import PARTITIONS_PER_WORKER
 from eventmart.schema import BUSINESS_EXPORT, LOG_EXPORT, MODEL_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
 from eventmart.sources.csv_files import read_csv, read_published
 from eventmart.sources.raw import Source
@@ -27,15 +28,17 @@ def full_batch_run(
     max_rows: int = 0,
     snapshot_rows: int = 0,
     sample_fraction: float = 1.0,
+    partitions_per_worker: int = PARTITIONS_PER_WORKER,
+    sweep: bool = True,
 ) -> DataFrame:
     """Run everything from the raw feed to the published files; return each output's rows as read back."""
-    settings = _settings(
-        spark, tables_dir, output_dir, max_rows=max_rows, snapshot_rows=snapshot_rows, sample_fraction=sample_fraction
-    )
-    stored = run_batch(spark, settings)
+    limits = {"max_rows": max_rows, "snapshot_rows": snapshot_rows, "sample_fraction": sample_fraction}
+    settings = _settings(spark, tables_dir, output_dir, partitions_per_worker=partitions_per_worker, **limits)
+    stored = run_batch(spark, settings, ALL_STEPS if sweep else STEPS_WITHOUT_SWEEP)
     written = {"snapshot": read_csv(spark, settings.outputs.snapshot, stored.schema), "store": stored}
     for name in (QUALITY_EXPORT, MODEL_EXPORT, BUSINESS_EXPORT, SCALING_EXPORT, LOG_EXPORT):
-        written[name] = read_published(spark, settings.outputs, name)
+        if sweep or name != SCALING_EXPORT:
+            written[name] = read_published(spark, settings.outputs, name)
     sizes = (
         rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in written.items()
     )

@@ -1,11 +1,9 @@
 """Dividing incidents into training, validation and test data, and judging the result."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.dates import timestamp_literal
+from eventmart.functions.dates import epoch_microseconds, time_at
 from eventmart.functions.draws import DEFAULT_SEED, uniform_draw
 from eventmart.functions.ratios import ratio_or_zero, row_weight, total
 from eventmart.schema import LABEL, SPLITS
@@ -34,9 +32,9 @@ def split_by_time(incidents: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     If time leaves a part nearly empty, the split is made at random instead. Deciding reads only
     ``date_ts``; the cuts then enter the plan as literals, so nothing is joined or shuffled.
     """
-    first, last = incidents.agg(F.min("date_ts"), F.max("date_ts")).first()
+    first, last = incidents.agg(*(epoch_microseconds(bound("date_ts")) for bound in (F.min, F.max))).first()
     if first != last:
-        cuts = (timestamp_literal(_point_between(first, last, share)) for share in CUT_PERCENTS)
+        cuts = (time_at(first + ((last - first) * share + 50) // 100) for share in CUT_PERCENTS)
         through_train, through_val = (F.col("date_ts") <= cut for cut in cuts)
         sizes = incidents.agg(*map(F.count_if, [through_train, through_val & ~through_train, ~through_val])).first()
         if all(size >= MIN_SPLIT_ROWS[name] for name, size in zip(SPLITS, sizes, strict=True)):
@@ -97,12 +95,6 @@ def _split_by(through_train: Column, through_val: Column) -> Column:
     return F.when(through_train, "train").otherwise(F.when(through_val, "val").otherwise("test"))
 
 
-def _point_between(first: datetime, last: datetime, share: int) -> datetime:
-    """``share`` percent of the way, to the nearest microsecond."""
-    span = (last - first) // timedelta(microseconds=1)
-    return first + timedelta(microseconds=(span * share + 50) // 100)
-
-
 def _label_count(where: Column) -> Column:
     """Aggregate: how many of the two labels occur, without the shuffle of a distinct count."""
     return sum((F.count_if(where & (F.col(LABEL) == label)) > 0).cast("long") for label in (0, 1))

@@ -130,6 +130,8 @@ def together(*steps: Step) -> Step:
 
 
 ALL_STEPS = (together(model_step, quality_step, business_step), scaling_step, closing_step)
+# The sweep only measures the cluster, and shuffles every incident several times to do so.
+STEPS_WITHOUT_SWEEP = tuple(step for step in ALL_STEPS if step is not scaling_step)
 
 
 def run_batch(spark: SparkSession, settings: RunSettings, steps: Sequence[Step] = ALL_STEPS) -> DataFrame:

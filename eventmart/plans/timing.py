@@ -1,6 +1,7 @@
 """Timing standard aggregations: the query profile and the scaling sweep."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from math import lcm
 from time import perf_counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import utc_now
 from eventmart.functions.draws import uniform_draw
 from eventmart.schema import LABEL, PROFILE_EXPORT, STRONG_SCALING, TABLE_SCHEMAS, WEAK_SCALING
-from eventmart.session import literal_rows, persisted
+from eventmart.session import literal_rows, persisted, session_settings
 from eventmart.sources.csv_files import write_export
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.store import read_store
@@ -21,6 +22,11 @@ Query = Callable[[DataFrame], DataFrame]
 # A sweep stands in for more workers by more partitions; weak scaling also gives each worker more data.
 WORKERS, PARTITIONS_PER_WORKER, FRACTION_PER_WORKER = (1, 2, 4), 8, 0.25
 
+TIMED_COLUMNS = ("year", "primary_type", LABEL)
+
+# A timed query reduces its input to a few rows per task, so nothing is gained by planning it again halfway.
+_ONE_JOB_PER_QUERY = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 1}
+
 
 def _count_by(*keys: str) -> Query:
     return lambda incidents: incidents.groupBy(*keys).count()
@@ -44,21 +50,18 @@ _SWEEPS = {
 
 
 def time_result(result: DataFrame) -> tuple[int, float]:
-    """Compute every value of a result; return its rows and the seconds that took.
+    """Fetch an aggregate by year or offence type; return the number of its rows and the seconds that took.
 
-    The values go into a checksum: a bare ``count()`` would let Spark prune the aggregates being timed.
+    A bare ``count()`` would let Spark prune the very values being timed.
     """
-    summary = result.agg(F.count("*"), F.bit_xor(F.xxhash64("*")))
     started = perf_counter()
-    rows, _ = summary.collect()[0]
-    return rows, perf_counter() - started
+    return len(result.collect()), perf_counter() - started
 
 
 def profile_queries(incidents: DataFrame, queries: Mapping[str, Query] = STANDARD_QUERIES) -> DataFrame:
-    """The result size and runtime of each query, run one after the other."""
-    # Untimed, so that a new session's start-up isn't charged to the first query.
-    time_result(_count_by("year")(incidents.limit(1)))
-    timed = [(name, *time_result(query(incidents))) for name, query in queries.items()]
+    """The result size and runtime of each query, run one after the other on a cached copy of the incidents."""
+    with _ready_for_timing(incidents) as cached:
+        timed = [(name, *time_result(query(cached))) for name, query in queries.items()]
     return literal_rows(incidents.sparkSession, timed, "query_name string, result_rows bigint, runtime_sec double")
 
 
@@ -67,7 +70,7 @@ def run_profiler(spark: SparkSession, store_path: str, outputs: Outputs) -> Data
 
     Raises ``FileNotFoundError`` if there is no store.
     """
-    profile = profile_queries(read_store(spark, store_path, TABLE_SCHEMAS["incident_store"]))
+    profile = profile_queries(read_store(spark, store_path, TABLE_SCHEMAS["incident_store"]).select(*TIMED_COLUMNS))
     write_export(profile, outputs, PROFILE_EXPORT, ["query_name"])
     publish_exports(spark, outputs.exports, outputs.stable, only=[PROFILE_EXPORT])
     return profile
@@ -89,8 +92,7 @@ def scaling_sweep(
     timings = []
     lots = lcm(*workers) * partitions_per_worker * round(1 / FRACTION_PER_WORKER)
     lot = (uniform_draw("id", "sample") * lots).cast("int").alias("lot")
-    with persisted(incidents.select("year", "primary_type", LABEL, lot)) as narrow:
-        narrow.count()
+    with _ready_for_timing(incidents.select(*TIMED_COLUMNS, lot)) as narrow:
         for test_type, (query, bottleneck) in _SWEEPS.items():
             for count in workers:
                 fraction = 1.0 if test_type == STRONG_SCALING else min(1.0, FRACTION_PER_WORKER * count)
@@ -99,3 +101,12 @@ def scaling_sweep(
                 timings.append((run_id, test_type, count, fraction, seconds, utc_now(), bottleneck))
     schema = f"{TABLE_SCHEMAS['scaling_timings']}, bottleneck_hint string"
     return literal_rows(incidents.sparkSession, timings, schema)
+
+
+@contextmanager
+def _ready_for_timing(incidents: DataFrame) -> Iterator[DataFrame]:
+    """The incidents in a filled cache, so that neither storage nor a new session's start-up is charged to a query."""
+    with persisted(incidents) as cached:
+        cached.count()
+        with session_settings(incidents.sparkSession, _ONE_JOB_PER_QUERY):
+            yield cached

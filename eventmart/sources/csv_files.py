@@ -48,10 +48,16 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return spark.read.options(**_DIALECT, **strict).csv(path, schema=schema)
 
 
-def write_export(mart: DataFrame, outputs: Outputs, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Replace one of the declared exports and return it as read back."""
+def write_export(mart: DataFrame, outputs: Outputs, name: str, order: Sequence[Column | str] | None) -> DataFrame:
+    """Replace one of the declared exports and return it as read back.
+
+    An aggregate becomes one file in the given ``order``. Without one, as for a log, tasks write in parallel.
+    """
     declared = mart.select(*StructType.fromDDL(EXPORT_SCHEMAS[name]).names)
-    write_single_csv(declared, outputs.export(name), order)
+    if order is None:
+        write_csv(declared, outputs.export(name))
+    else:
+        write_single_csv(declared, outputs.export(name), order)
     return read_export(mart.sparkSession, outputs, name)
 
 

@@ -1,15 +1,24 @@
 """The batch run and the profiler: outputs, the run log, failures and restarts."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from eventmart.jobs import evaluation, monitoring, runs
 from eventmart.jobs.ingestion import CLEAN_INCIDENTS_SQL
-from eventmart.plans.batch import RunSettings, business_step, model_step, quality_step, run_batch
+from eventmart.plans.batch import STEPS_WITHOUT_SWEEP, RunSettings, business_step, model_step, quality_step, run_batch
 from eventmart.plans.run_log import logged_run
 from eventmart.plans.timing import run_profiler
-from eventmart.schema import BUSINESS_EXPORT, LOG_EXPORT, MODEL_EXPORT, PROFILE_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
+from eventmart.schema import (
+    BASELINE,
+    BUSINESS_EXPORT,
+    LOG_EXPORT,
+    MODEL_EXPORT,
+    PROFILE_EXPORT,
+    QUALITY_EXPORT,
+    SCALING_EXPORT,
+)
 from eventmart.sources.csv_files import read_csv, read_export, read_published
 from eventmart.sources.raw import Source
 from eventmart.sources.tables import read_feed
@@ -84,6 +93,29 @@ def test_only_a_complete_run_is_published(spark, settings_for, outputs):
     assert values(read_published(spark, outputs, BUSINESS_EXPORT), "year", "crime_count") == [(2025, 2)]
 
 
+def test_a_rerun_that_cannot_train_leaves_no_earlier_model_in_use(spark, settings_for, outputs):
+    days = (record(day, date=f"{date(2025, 1, 1) + timedelta(day)}", arrest=str(day % 2 == 0)) for day in range(60))
+    run_batch(spark, settings_for(feed_of(spark, *days)), [model_step])
+    assert Path(outputs.model(BASELINE)).is_dir()
+    run_batch(spark, settings_for(feed_of(spark, record())), [model_step])
+    assert list(Path(outputs.path("models")).glob("[!_]*")) == []
+
+
+def test_a_far_date_and_a_long_type_dont_end_the_run(spark, settings_for, outputs):
+    feed = feed_of(spark, record(1, date="9999-12-31T23:59:59-05:00"), record(2, primary_type="X" * 300))
+    stored = run_batch(spark, settings_for(feed), STEPS_WITHOUT_SWEEP)
+    expected = [(10000, "THEFT"), (2025, "X" * 300)]
+    assert values(stored, "year", "primary_type") == expected
+    assert values(read_published(spark, outputs, BUSINESS_EXPORT), "year", "primary_type") == expected
+    assert not Path(outputs.export(SCALING_EXPORT)).exists()
+
+
+def test_the_log_of_all_runs_is_exported_in_the_declared_layout(spark, odd_dir, outputs):
+    returned = monitoring.lineage_log(spark, odd_dir, outputs.root)
+    assert_same_rows(values(read_export(spark, outputs, LOG_EXPORT), *returned.columns), returned.collect())
+    assert any(values(read_export(spark, outputs, LOG_EXPORT), "source"))
+
+
 def test_caps_limit_the_ingested_records_and_the_snapshot(spark, settings_for, outputs):
     feed = feed_of(spark, record(1, received_at=LATER, date="2025-03-09"), record(2, received_at=LATER), record(3))
     stored = run_batch(spark, settings_for(feed, max_rows=2, snapshot_rows=1), steps=[])
