@@ -85,7 +85,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
         sized = keep(docs.select(*columns))
         leaves = keep(sized.groupBy("path").agg(F.sum("tokens").alias("supply")).where("supply > 0"))
         budgets = leaves.join(_leaf_budgets(leaves, recipe), "path").withColumn("epochs", F.expr("budget div supply"))
-        return checkpointed(_with_cuts(budgets, sized, recipe, _join_side(leaves)))
+        return checkpointed(_with_cuts(keep(budgets), sized, recipe, _join_side(leaves)))
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame, recipe: Recipe, epoch_column: str | None = "epoch") -> DataFrame:
