@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = keep(ordered.where("high > low"))
     while not _is_stars(edges):
-        edges = keep(_small_star(keep(_large_star(edges))))
+        edges = _small_star(_large_star(edges, keep), keep)
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
@@ -25,17 +25,21 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
     return rows.join(labels, node, "left").withColumn(name, F.coalesce("label", node)).drop("label")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    joined = edges.join(_smallest_neighbours(edges, keep).withColumnRenamed("high", "low"), "low", "left")
+    return keep(joined.select("high", F.coalesce("smallest", "low").alias("low")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("smallest")), "high")
+    joined = edges.join(_smallest_neighbours(edges, keep), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return keep(joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct())
+
+
+def _smallest_neighbours(edges: DataFrame, keep: Keep) -> DataFrame:
+    return keep(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -11,17 +11,27 @@ from eventmart.sources.workspace import as_written_table, new_folder, scratch_fo
 
 type Keep = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, the shuffles behind it are never read again.
-PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, the shuffles behind it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join must split its hot keys over many tasks, even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
-    """A function that writes a frame to the shared folder and reads it back. The tables last for the block."""
+    """A function that writes a frame to the shared folder and reads it back. The tables last for the block.
+
+    Spark splits a hot key only if both sides of a join come straight from a shuffle. So an aggregate that is joined
+    back to its rows is written first.
+    """
     with scratch_folder(spark, purpose) as folder:
 
         def keep(frame: DataFrame) -> DataFrame:
-            with session_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+            with session_settings(spark, _WHILE_WRITING):
                 return as_written_table(frame, new_folder(spark, "table", folder))
 
         yield keep

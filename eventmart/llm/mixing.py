@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
 from eventmart.functions.draws import DEFAULT_SEED
-from eventmart.llm.frames import scratch_tables, unwrapped, wrapped
+from eventmart.llm.frames import Keep, scratch_tables, unwrapped, wrapped
 from eventmart.operators.joins import fits_broadcast
 from eventmart.sources.workspace import checkpointed
 
@@ -85,7 +85,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
         sized = keep(docs.select(*columns))
         leaves = keep(sized.groupBy("path").agg(F.sum("tokens").alias("supply")).where("supply > 0"))
         budgets = leaves.join(_leaf_budgets(leaves, recipe), "path").withColumn("epochs", F.expr("budget div supply"))
-        return checkpointed(_with_cuts(keep(budgets), sized, recipe, _join_side(leaves)))
+        return checkpointed(_with_cuts(keep(budgets), sized, recipe, keep))
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame, recipe: Recipe, epoch_column: str | None = "epoch") -> DataFrame:
@@ -137,20 +137,20 @@ def _divide(children: DataFrame) -> DataFrame:
     return marked.withColumn("handed_out", handed_out).select("path", budget.alias("budget"))
 
 
-def _with_cuts(budgets: DataFrame, sized: DataFrame, recipe: Recipe, join_side: Callable) -> DataFrame:
+def _with_cuts(budgets: DataFrame, sized: DataFrame, recipe: Recipe, keep: Keep) -> DataFrame:
     """Add the draw of the first document that no longer fits into a leaf's last epoch.
 
     Each step sums the tokens by the next digit of the draws, among the documents that agree with the cut so far.
     """
-    leaf = budgets.columns
+    leaf, join_side = budgets.columns, _join_side(budgets)
     state, undecided = budgets.withColumn("room", F.col("budget") % F.col("supply")), F.lit(True)
     for open_bits in _OPEN_BITS:
         digits = F.shiftright(_draw(recipe), open_bits)
         documents = sized.join(join_side(state), "path").where(undecided)
         sums = documents.groupBy(*leaf, "room", digits.alias("cut")).agg(F.sum("tokens").alias("tokens"))
         before = F.sum("tokens").over(Window.partitionBy("path").orderBy("cut")) - F.col("tokens")
-        state = sums.withColumn("room", F.col("room") - before).where("room >= 0 and room < tokens").drop("tokens")
-        undecided = digits == F.col("cut")
+        crossing = sums.withColumn("room", F.col("room") - before).where("room >= 0 and room < tokens")
+        state, undecided = keep(crossing.drop("tokens")), digits == F.col("cut")
     return state.drop("room")
 
 

@@ -69,7 +69,7 @@ def near_duplicate_groups(
         sketched = texts.select("id", sketch(F.col("text"), similarity.words, similarity.banding).alias("sketch"))
         sketches = keep(sketched.select("id", "sketch.*"))
         originals = keep(_one_per_set(sketches))
-        members = keep(_bucket_members(keep(_shared_half_keys(originals, similarity.banding))))
+        members = keep(_bucket_members(keep(_shared_half_keys(originals, similarity.banding, keep))))
         involved = originals.select("id", "size", "parity").join(members.select("id").distinct(), "id")
         candidates = keep(involved.join(texts, "id"))
 
@@ -107,13 +107,13 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
     return sketches.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), *alike)
 
 
-def _shared_half_keys(originals: DataFrame, banding: Banding) -> DataFrame:
+def _shared_half_keys(originals: DataFrame, banding: Banding, keep: Keep) -> DataFrame:
     """Each document's ``firsts`` and ``seconds``: the half keys that another has too, since only those can meet.
 
     ``typicality`` grows with how many others have them, and its low bits break ties alike in every bucket.
     """
     keys = originals.select("id", F.posexplode("half_keys").alias("place", "key"))
-    shared = keys.join(keys.groupBy("key").count().where("count > 1"), "key")
+    shared = keys.join(keep(keys.groupBy("key").count().where("count > 1")), "key")
     in_first = F.col("place") < banding.half_keys
     company = F.sum(F.ceil(8 * F.log2("count")))
     return shared.groupBy("id").agg(
@@ -166,16 +166,18 @@ def _open_pairs(
     placed = with_component(with_component(others, clusters, "id", "cluster"), clusters, "pivot", "home")
     placed = keep(placed.select("bucket", "id", "cluster", (F.col("cluster") != F.col("home")).alias("astray")))
 
-    crowded = _block_counts(placed, similarity.block_rows).where("stray_blocks > 1").select("bucket")
-    in_crowds = keep(placed.join(crowded, "bucket").select("bucket", "id"))
-    if not in_crowds.isEmpty():
+    blocks = keep(_block_counts(placed, similarity.block_rows))
+    crowded = blocks.where("stray_blocks > 1")
+    if not crowded.isEmpty():
+        in_crowds = keep(placed.join(crowded, "bucket").select("bucket", "id"))
         loners = _loners(candidates.join(in_crowds.select("id").distinct(), "id"), similarity)
         placed = keep(placed.join(in_crowds.join(loners, "id"), ["bucket", "id"], "left_anti"))
+        blocks = keep(_block_counts(placed, similarity.block_rows))
 
     def compare(rows: pa.Table) -> pa.Table:
         return _unrefuted_pairs(rows, similarity.ratio)
 
-    tiles = _tiled(placed, similarity.block_rows).join(candidates.select("id", "size", "parity"), "id")
+    tiles = _tiled(placed.join(blocks, "bucket")).join(candidates.select("id", "size", "parity"), "id")
     return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, _LINKS)
 
 
@@ -190,13 +192,12 @@ def _block_counts(placed: DataFrame, block_rows: int) -> DataFrame:
     return counts.where("divided").drop("divided")
 
 
-def _tiled(placed: DataFrame, block_rows: int) -> DataFrame:
+def _tiled(members: DataFrame) -> DataFrame:
     """Send each member to the tiles (``low``, ``high``) that join its block with another, one of them of strays."""
     strays, settled, spread = F.col("stray_blocks"), F.col("settled_blocks"), F.xxhash64("id")
     block = F.when(F.col("astray"), F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, settled))
     partners = F.sequence(F.lit(0), F.when(F.col("astray"), strays + settled).otherwise(strays) - 1)
-    rows = placed.join(_block_counts(placed, block_rows), "bucket")
-    rows = rows.select("bucket", "id", "cluster", block.alias("block"), F.explode(partners).alias("partner"))
+    rows = members.select("bucket", "id", "cluster", block.alias("block"), F.explode(partners).alias("partner"))
     return rows.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
 from eventmart.llm.arrays import whole_groups
-from eventmart.llm.frames import scratch_tables, unwrapped, wrapped
+from eventmart.llm.frames import Keep, scratch_tables, unwrapped, wrapped
 from eventmart.llm.spans import bytes_outside, merged
 from eventmart.llm.suffix_sort import MIN_DEPTH, ROWS, anchored_runs, sort_buckets, split_buckets, with_bytes
 from eventmart.sources.workspace import checkpointed
@@ -65,22 +65,22 @@ def _repeated_stretches(texts: DataFrame, depth: int, bucket_runs: int) -> DataF
     with scratch_tables(texts.sparkSession, "repeats") as keep:
         anchored = texts.mapInArrow(lambda batches: (row for b in batches for row in anchored_runs(b, depth)), ROWS)
         passes = [keep(anchored)]
-        runs = _fetch_bytes(_dealt(passes[-1].drop("bytes"), bucket_runs), texts)
+        runs = _fetch_bytes(_dealt(passes[-1].drop("bytes"), bucket_runs, keep), texts)
         band = _first_band(depth)
         while True:
             passes.append(keep(_radix_pass(runs, depth, band)))
             if passes[-1].where("not repeated").isEmpty():
                 break
-            runs, band = _dealt(passes[-1], bucket_runs), max(band // _BAND_SHRINKAGE, 1)
+            runs, band = _dealt(passes[-1], bucket_runs, keep), max(band // _BAND_SHRINKAGE, 1)
         findings = reduce(DataFrame.union, passes).where("repeated")
         spans = findings.groupBy(_TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         return checkpointed(spans.select(*_TEXT_KEY, merged(F.sort_array("spans")).alias("repeats")))
 
 
-def _dealt(rows: DataFrame, bucket_runs: int) -> DataFrame:
+def _dealt(rows: DataFrame, bucket_runs: int, keep: Keep) -> DataFrame:
     """The runs that share their bucket. A bucket that is ``crowded`` is replaced by as many as it fills."""
     runs = rows.where("not repeated").drop("repeated")
-    sized = runs.join(runs.groupBy("bucket").count().where("count > 1"), "bucket")
+    sized = runs.join(keep(runs.groupBy("bucket").count().where("count > 1")), "bucket")
     salt = F.pmod(F.xxhash64(*_TEXT_KEY, "start"), F.ceil(F.col("count") / bucket_runs))
     salted = sized.withColumns({"bucket": F.xxhash64("bucket", salt), "crowded": F.col("count") > bucket_runs})
     return salted.drop("count")
