@@ -17,15 +17,16 @@ from eventmart.llm.personal_data import redact_personal_data
 from eventmart.sources.tables import table_path
 from eventmart.sources.workspace import as_written_table, new_folder, shuffles_sized_for
 
+MIN_LANGUAGE_SCORE = 0.65
 MIXED_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that no language claims by a majority.
+    """Learn the languages from the labelled documents, and drop those that aren't clearly in one of them.
 
     Texts that are null or have no letter go too. A missing ``lang`` is filled in, and repeated rows are judged alike.
     """
-    return keep_identified(docs, fit_language_model(docs), min_score=0.5)
+    return keep_identified(docs, fit_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
