@@ -5,7 +5,10 @@ text reader and writer, so they can lie in any store, are never held in memory w
 """
 
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, starmap
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
+from eventmart.llm.arrays import SLICE_BYTES
 
 VERSION = "WARC/1.1"
 
@@ -20,6 +24,8 @@ _RECORD_START = b"WARC/1."
 _RECORD_END = b"\r\n\r\n"
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 _LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r?\n", re.IGNORECASE)
+_MAX_REJOINED_BYTES = 256 * 1024 * 1024
+_ROW = pa.struct([("file", pa.string()), ("record", pa.binary())])
 
 
 class Message(NamedTuple):
@@ -67,8 +73,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``record`` and the ``file`` of every record in plain or gzipped WARC files.
 
     Files are cut where one record ends and the next begins. A block that itself holds such a place is put together
-    again by its declared length. A record that the end of its file cuts off is returned as short as it is. So is one
-    whose block holds further records just where Spark splits a large plain file; gzipped files are never split.
+    again by its declared length, unless it has over 256 MiB or Spark splits a plain file just there; then it comes in
+    pieces. A record that is cut off or declares a wrong length is returned as it is, and costs no other record.
     """
     pieces = spark.read.text(path, lineSep=(_RECORD_END + _RECORD_START).decode()).select(
         F.col("_metadata.file_path").alias("file"),
@@ -79,37 +85,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place, waiting, size, length = None, [], 0, 0
-    files: list[str] = []
-    records: list[bytes] = []
-
-    def finish() -> None:
-        if waiting:
-            files.append(place[0])
-            record = _RECORD_END.join(waiting)
-            records.append(record if record[length:].strip(b"\r\n") else record[:length])
-            waiting.clear()
-
-    def finished() -> pa.RecordBatch:
-        batch = pa.record_batch({"file": pa.array(files, pa.string()), "record": pa.array(records, pa.binary())})
-        files.clear()
-        records.clear()
-        return batch
-
-    for batch in batches:
-        for file, split, piece in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True):
-            opens_file = split == 0 and place != (file, split)
-            if place != (file, split) or size >= length:
-                finish()
-            piece = piece if opens_file else _RECORD_START + piece
-            if waiting:
-                size += len(_RECORD_END) + len(piece)
-            else:
-                place, size, length = (file, split), len(piece), _declared_size(piece)
-            waiting.append(piece)
-        yield finished()
-    finish()
-    yield finished()
+    columns = ((column.to_numpy(zero_copy_only=False) for column in batch.columns) for batch in batches)
+    found, size = [], 0
+    for (file, split), rows in groupby(chain.from_iterable(starmap(zip, columns)), itemgetter(0, 1)):
+        # Cutting has taken the start of every record but the first of a file.
+        pieces = (_RECORD_START + row[2] if split or number else row[2] for number, row in enumerate(rows))
+        for record in _rejoined(pieces):
+            found.append((file, record))
+            if (size := size + len(record)) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(found, _ROW))
+                found, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(found, _ROW))
+
+
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Join a piece with the following ones where together they have the size that it declares."""
+    ahead: deque[bytes] = deque()
+    while (first := ahead.popleft() if ahead else next(pieces, None)) is not None:
+        parts, size, declared = [first], len(first), _declared_size(first)
+        while size < declared <= _MAX_REJOINED_BYTES and (part := ahead.popleft() if ahead else next(pieces, None)):
+            parts.append(part)
+            size += len(_RECORD_END) + len(part)
+        record = _RECORD_END.join(parts)
+        if size >= declared and not record[declared:].strip(b"\r\n"):
+            yield record[:declared]
+        else:
+            yield first
+            ahead.extendleft(reversed(parts[1:]))
 
 
 def _declared_size(record: bytes) -> int:

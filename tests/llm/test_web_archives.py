@@ -118,6 +118,14 @@ def test_records_come_back_from_files_byte_for_byte(spark, tmp_path, compression
     assert sorted(row.record for row in read_warc(spark, str(tmp_path / "crawl")).collect()) == sorted(records)
 
 
+def test_a_wrong_length_costs_no_other_record(spark, tmp_path):
+    sound = record(b"sound", Type="resource")
+    wrong = [sound.replace(b"Length: 5", b"Length: %d" % length) for length in (2, 30, 10**6, 10**15)]
+    records = [one for damaged in wrong for one in (damaged, sound, sound)]
+    (tmp_path / "damaged.warc").write_bytes(b"".join(one + b"\r\n\r\n" for one in records))
+    assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == records
+
+
 def test_files_of_other_writers_are_read_whole(spark, tmp_path):
     records = [response(str(number), prose(number, number).encode()) for number in range(200)]
     (tmp_path / "plain.warc").write_bytes(b"".join(one + b"\r\n\r\n" for one in records))
