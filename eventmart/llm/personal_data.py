@@ -71,7 +71,8 @@ def _is_address(address: Column) -> Column:
     return F.forall(F.split(address, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
-# Words that announce a telephone number, and words that announce some other number.
+# Words that announce a card number, a telephone number, and some other number.
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
 _SERIAL_WORDS = ("order", "invoice", "serial", "tracking", "isbn", "sku")
 
@@ -99,7 +100,7 @@ CORE_RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){11,}+",
         score=70,
         confirm=lambda number: (F.length(_digits(number)) <= 19) & passes_luhn(number),
-        cues=("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
+        cues=_CARD_WORDS,
         doubts=_SERIAL_WORDS,
     ),
     Recognizer(
@@ -112,8 +113,23 @@ CORE_RECOGNIZERS = (
     ),
 )
 
-# The last two have no checksum and look like many other numbers, so they count only beside a cue.
 FURTHER_RECOGNIZERS = (
+    # Numbers that stand side by side are one proposal to the patterns above, and too long. These find usual layouts.
+    Recognizer(
+        "listed_card",
+        r"(?<=[0-9][ -])[0-9]{15,16}(?![0-9])|(?<![0-9])[0-9]{15,16}(?=[ -][0-9])",
+        score=50,
+        confirm=passes_luhn,
+        cues=_CARD_WORDS,
+        doubts=_SERIAL_WORDS,
+    ),
+    Recognizer(
+        "listed_phone",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?= (?:[ ().-]*+[0-9]){5})",
+        score=50,
+        cues=_PHONE_WORDS,
+        doubts=_SERIAL_WORDS,
+    ),
     Recognizer(
         "iban",
         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: (?![A-Z]{3})[A-Z0-9]{1,4}){1,6})\b",
@@ -122,6 +138,7 @@ FURTHER_RECOGNIZERS = (
         cues=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
         doubts=_SERIAL_WORDS,
     ),
+    # These two have no checksum and look like many other numbers, so they count only beside a cue.
     Recognizer(
         "ssn",
         r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?[0-9])",

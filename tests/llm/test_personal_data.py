@@ -30,12 +30,14 @@ CORE = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text: 12 <= len(digits(text)) <= 19 and luhn(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
+# The only further kind that the sample corpus holds.
+LISTED_CARD = {"listed_card": (r"(?<=\d )\d{16}\b|\b\d{16}(?= \d)", lambda text: luhn(digits(text)))}
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, kinds: dict = CORE) -> list[tuple]:
     spans = [
         (kind, *match.span())
-        for kind, (pattern, confirm) in CORE.items()
+        for kind, (pattern, confirm) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if confirm(match[0])
     ]
@@ -68,6 +70,7 @@ def test_checksums_and_context_decide(spark):
         "part 123-45-6789": [],
         "TÉLÉPHONE (202) 555-0142": [("local_phone", 55)],
         "call +1 (202) 555-0142": [("phone", 90)],
+        "+1 (202) 555-0142 4111111111111111 4111111111111112": [("listed_phone", 50), ("listed_card", 50)],
     }
     found = column_of(spark, expected, personal_data_spans)
     assert dict(zip(expected, ([(s.kind, s.score) for s in spans] for spans in found), strict=True)) == expected
@@ -99,9 +102,10 @@ def test_the_report_on_the_sample_corpus_needs_no_python(spark, larger_dir):
     expected = []
     for row in jobs.read_documents(spark, larger_dir).collect():
         spans = plain_spans(row.text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        every_kind = plain_spans(row.text, CORE | LISTED_CARD)
+        core, listed = (",".join(":".join(map(str, span)) for span in found) for found in (spans, every_kind))
         counts = [sum(span[0] == kind for span in spans) for kind in CORE]
-        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append((row.doc_id, *counts, hashlib.sha256(core.encode()).hexdigest(), listed))
     report = jobs.personal_data_findings(spark, larger_dir)
     assert sorted(report.collect()) == sorted(expected)
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(report))
