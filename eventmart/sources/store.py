@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from eventmart.functions.columns import exact_column
 from eventmart.schema import INCIDENT_COLUMNS, TABLE_SCHEMAS
-from eventmart.session import even_tasks, session_settings
+from eventmart.session import even_tasks, literal_rows, session_settings
 from eventmart.sources import files
 from eventmart.sources.workspace import retire, scratch_folder, shuffles_sized_for
 
@@ -89,7 +89,9 @@ def read_store(
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` by year and ``folder_type``. No file is opened."""
     schema = f"path string, modificationTime timestamp, length bigint, content binary, {PARTITION_SCHEMA}"
-    by_partition = _load(spark, path, "binaryFile", schema).groupBy("year", F.col("primary_type").alias("folder_type"))
+    has_files = files.first_data_file(spark, path)
+    listed = _load(spark, path, "binaryFile", schema) if has_files else literal_rows(spark, [], schema)
+    by_partition = listed.groupBy("year", F.col("primary_type").alias("folder_type"))
     return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
