@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
-from eventmart.llm.arrays import slices
+from eventmart.llm.arrays import bounds_of, owners_of, ranges, slices, whole_groups
 from eventmart.llm.components import connected_components, with_component
 from eventmart.llm.frames import Keep, scratch_tables, unwrapped, wrapped
-from eventmart.llm.shingles import Banding, are_similar, folded, hashed_shingles, may_be_similar, shingle_set, sketch
+from eventmart.llm.shingles import Banding, are_similar, hashed_shingles, may_be_similar, shingle_set, sketch
 from eventmart.sources.workspace import checkpointed
 
 _LINKS = "a long, b long"
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -174,11 +175,11 @@ def _open_pairs(
         placed = keep(placed.join(in_crowds.join(loners, "id"), ["bucket", "id"], "left_anti"))
         blocks = keep(_block_counts(placed, similarity.block_rows))
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return _unrefuted_pairs(rows, similarity.ratio)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_unrefuted_pairs(tiles, similarity.ratio) for tiles in whole_groups(batches, "tile", _ROWS_AT_ONCE))
 
     tiles = _tiled(placed.join(blocks, "bucket")).join(candidates.select("id", "size", "parity"), "id")
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, _LINKS)
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, _LINKS)
 
 
 def _block_counts(placed: DataFrame, block_rows: int) -> DataFrame:
@@ -193,12 +194,13 @@ def _block_counts(placed: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Send each member to the tiles (``low``, ``high``) that join its block with another, one of them of strays."""
+    """Send each member to every ``tile`` that joins its ``block`` with a ``partner``, one of the two of strays."""
     strays, settled, spread = F.col("stray_blocks"), F.col("settled_blocks"), F.xxhash64("id")
     block = F.when(F.col("astray"), F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, settled))
     partners = F.sequence(F.lit(0), F.when(F.col("astray"), strays + settled).otherwise(strays) - 1)
     rows = members.select("bucket", "id", "cluster", block.alias("block"), F.explode(partners).alias("partner"))
-    return rows.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    return rows.withColumn("tile", tile).drop("bucket")
 
 
 def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -220,23 +222,18 @@ def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return own.join(sizes, "id").where(hopeless).select("id")
 
 
-def _unrefuted_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, clusters, sizes, blocks, partners = (
-        tile[name].to_numpy() for name in ("id", "cluster", "size", "block", "partner")
+def _unrefuted_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """Hold the bitmaps of some whole tiles against each other. A pair that meets in several is returned once."""
+    tiles = tiles.sort_by([("tile", "ascending"), ("block", "ascending")])
+    keys, blocks, partners, ids, clusters, sizes = (
+        tiles[name].to_numpy() for name in ("tile", "block", "partner", "id", "cluster", "size")
     )
-    bitmaps = tile["parity"].to_numpy(zero_copy_only=False)
-    lengths = np.fromiter(map(len, bitmaps), np.int64)
-    is_low = blocks <= partners
-    pairs = [np.empty((0, 2), np.int64)]
-    # Similar sets differ in size by at most a half, so one bitmap is as long as the other or twice as long.
-    for length in np.unique(lengths):
-        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
-        parities = np.array([folded(bitmap, length) for bitmap in bitmaps[near]])
-        for place in np.flatnonzero(is_low[near]):
-            row = near[place]
-            close = near[may_be_similar(sizes[row], parities[place], sizes[near], parities, threshold)]
-            wanted = (blocks[close] == partners[row]) & (clusters[close] != clusters[row])
-            others = ids[close[wanted & (np.minimum(lengths[close], lengths[row]) == length)]]
-            pairs.append(np.column_stack([np.maximum(others, ids[row]), np.minimum(others, ids[row])]))
-    found = np.concatenate(pairs)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+    # A member faces the rest of its tile: from the next row on in a tile of one block, else from the higher block on.
+    starts, ends = np.searchsorted(keys, keys), np.searchsorted(keys, keys, side="right")
+    in_lower = bounds_of(blocks < partners)
+    firsts = np.where(blocks == partners, np.arange(len(keys)) + 1, starts + in_lower[ends] - in_lower[starts])
+    counts = np.where(blocks > partners, 0, ends - firsts)
+    pairs = np.stack([owners_of(counts), ranges(firsts, counts)])
+    pairs = pairs[:, clusters[pairs[0]] != clusters[pairs[1]]]
+    found = np.unique(np.sort(ids[pairs[:, may_be_similar(pairs, sizes, tiles["parity"], threshold)]], axis=0), axis=1)
+    return pa.record_batch({"a": found[0], "b": found[1]})

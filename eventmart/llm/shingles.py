@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventmart.functions.draws import DEFAULT_SEED
-from eventmart.llm.arrays import bounds_of, by_slices, ranges, scrambled, split_words
+from eventmart.llm.arrays import SLICE_BYTES, bounds_of, by_slices, ranges, scrambled, split_words
 
 _WORD_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 _MIN_PARITY_BITS = 512
@@ -83,20 +83,28 @@ def sketch(text: Column, width: int, banding: Banding) -> Column:
     return sketch_shingles(text)
 
 
-def may_be_similar(
-    size: int, parity: np.ndarray, sizes: np.ndarray, parities: np.ndarray, threshold: Fraction
-) -> np.ndarray:
-    """Which of some sets may be similar to another, judging by sizes and equally long bitmaps. It misses none.
+def may_be_similar(pairs: np.ndarray, sizes: np.ndarray, parities: pa.Array, threshold: Fraction) -> np.ndarray:
+    """Which pairs of sets may be similar, judging by their sizes and parity bitmaps. It misses none.
 
-    A bit in which two parity bitmaps differ stands for at least one shingle that only one of the sets has.
+    ``pairs`` has two rows of positions in ``sizes`` and ``parities``. A bit in which two bitmaps differ stands for at
+    least one shingle that only one of the sets has. That still holds when the longer is folded onto the shorter.
     """
-    unshared = np.maximum(np.bitwise_count(parities ^ parity).sum(axis=1, dtype=np.int64), np.abs(sizes - size))
     allowed = (1 - threshold) / (1 + threshold)
-    return unshared * allowed.denominator <= (sizes + size) * allowed.numerator
-
-
-def folded(parity: bytes, length: int) -> np.ndarray:
-    """The bitmap of ``length`` bytes for the set of a longer one, as 64-bit words."""
+    most_unshared = sizes[pairs].sum(axis=0) * allowed.numerator // allowed.denominator
+    possible = np.ptp(sizes[pairs], axis=0) <= most_unshared
+    bitmaps = parities.to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(parities).to_numpy()[pairs].min(axis=0)
+    for length in np.unique(lengths[possible]).tolist():
+        chosen = np.flatnonzero(possible & (lengths == length))
+        sets, places = np.unique(pairs[:, chosen], return_inverse=True)
+        words = np.array([_folded(bitmap, length) for bitmap in bitmaps[sets]])
+        for part in np.array_split(np.arange(len(chosen)), len(chosen) * length // SLICE_BYTES + 1):
+            differing = np.bitwise_count(words[places[0, part]] ^ words[places[1, part]]).sum(axis=1, dtype=np.int64)
+            possible[chosen[part]] = differing <= most_unshared[chosen[part]]
+    return possible
+
+
+def _folded(parity: bytes, length: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, length // 8))
 
 

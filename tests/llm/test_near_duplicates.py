@@ -15,7 +15,7 @@ from eventmart.llm import jobs
 from eventmart.llm.components import connected_components
 from eventmart.llm.frames import scratch_tables
 from eventmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from eventmart.llm.shingles import Banding, folded, hashed_shingles, may_be_similar, shingle_set, sketch
+from eventmart.llm.shingles import Banding, hashed_shingles, may_be_similar, shingle_set, sketch
 from eventmart.session import literal_rows
 from tests.llm.support import column_of, kept_clashing_columns, prose, texts_table, with_clashing_columns, words
 from tests.support import assert_matches_sql
@@ -112,8 +112,7 @@ def test_half_keys_agree_as_often_as_theory_says_and_bitmaps_refute_no_link(spar
     assert (keys[::2] == keys[1::2]).mean() == pytest.approx(0.85**3, abs=0.025)
     assert Banding().miss_chance(0.85) < 1 / 300_000
 
-    parities = np.array([folded(one.parity, 64) for one in sketches])
-    sizes = np.array([one["size"] for one in sketches])
-    for at in range(0, len(texts), 2):
-        possible = may_be_similar(sizes[at], parities[at], sizes, parities, Fraction(85, 100))
-        assert np.flatnonzero(possible).tolist() == [at, at + 1]
+    parities, sizes = pa.array([one.parity for one in sketches]), np.array([one["size"] for one in sketches])
+    pairs = np.array(list(combinations(range(len(texts)), 2)))
+    possible = may_be_similar(pairs.T, sizes, parities, Fraction(85, 100))
+    assert pairs[possible].tolist() == [[at, at + 1] for at in range(0, len(texts), 2)]
