@@ -5,11 +5,11 @@ table, and linked if their full sets are similar. A bucket is never expanded int
 
 1. Each member is compared with the bucket's most typical one, its pivot. That joins a group of near copies of any
    size at the cost of a few comparisons for each.
-2. What remains open are the pairs of members that are still in different components. In a crowded bucket, such as
-   that of a common passage, members with too many shingles of their own to resemble any other are set aside. The
-   rest meet in blocks of bounded size, where bitmaps refute nearly every pair that is no link.
+2. A bucket stays open while its members lie in different clusters. If it is crowded, as that of a common passage is,
+   its members are regrouped by their rarest shingles, which parts those that have little else in common.
+3. Members of an open bucket meet in blocks of bounded size, where bitmaps refute nearly every pair that is no link.
 
-Both shortcuts are exact, so the components are those that verifying every candidate pair would give.
+All three steps are exact, so no link is lost that verifying every candidate pair would find.
 """
 
 from collections.abc import Iterator
@@ -38,7 +38,7 @@ class Similarity:
     """Documents are linked from a Jaccard similarity of ``threshold`` between their sets of ``words``-word shingles.
 
     The default banding misses a pair at 0.8 once in 11,000 times, at 0.85 once in 300,000, and at 0.9 once in
-    40 million. ``block_rows`` is how many members of a bucket form a block; it doesn't affect the result.
+    40 million. ``block_rows`` is how many members of a bucket form a block, and so bounds a task's memory.
     """
 
     threshold: float = 0.8
@@ -163,63 +163,71 @@ def _open_pairs(
     members: DataFrame, clusters: DataFrame, candidates: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
     """The pairs of a bucket that lie in different clusters and that no bound refutes."""
-    others = members.where("population > 2 and id != pivot")
-    placed = with_component(with_component(others, clusters, "id", "cluster"), clusters, "pivot", "home")
-    placed = keep(placed.select("bucket", "id", "cluster", (F.col("cluster") != F.col("home")).alias("astray")))
-
+    others = members.where("population > 2 and id != pivot").select("bucket", "id")
+    placed = keep(with_component(others, clusters, "id", "cluster"))
     blocks = keep(_block_counts(placed, similarity.block_rows))
-    crowded = blocks.where("stray_blocks > 1")
+    crowded = blocks.where("stray_blocks > 1 or home_blocks > 1").select("bucket")
     if not crowded.isEmpty():
-        in_crowds = keep(placed.join(crowded, "bucket").select("bucket", "id"))
-        loners = _loners(candidates.join(in_crowds.select("id").distinct(), "id"), similarity)
-        placed = keep(placed.join(in_crowds.join(loners, "id"), ["bucket", "id"], "left_anti"))
+        crowd = keep(candidates.join(placed.join(crowded, "bucket").select("id", "cluster").distinct(), "id"))
+        placed = keep(placed.join(crowded, "bucket", "left_anti").union(_by_rare_shingles(crowd, similarity, keep)))
         blocks = keep(_block_counts(placed, similarity.block_rows))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_unrefuted_pairs(tiles, similarity.ratio) for tiles in whole_groups(batches, "tile", _ROWS_AT_ONCE))
 
-    tiles = _tiled(placed.join(blocks, "bucket")).join(candidates.select("id", "size", "parity"), "id")
+    tiles = _tiled(placed.join(blocks, "bucket").join(candidates.select("id", "size", "parity"), "id"))
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, _LINKS)
 
 
 def _block_counts(placed: DataFrame, block_rows: int) -> DataFrame:
-    """For each bucket with strays, members outside the pivot's cluster: how many blocks they and the others fill."""
-    strays, settled = F.count_if("astray"), F.count_if(~F.col("astray"))
-    counts = placed.groupBy("bucket").agg(
-        F.ceil(strays / block_rows).alias("stray_blocks"),
-        F.ceil(settled / block_rows).alias("settled_blocks"),
-        (F.min("cluster") < F.max("cluster")).alias("divided"),
+    """For each bucket with several clusters: the largest, its ``home``, and how many blocks it and the strays fill."""
+    buckets = (
+        placed.groupBy("bucket", "cluster")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("cluster", "count").alias("home"), F.max("count").alias("most"), F.sum("count").alias("total"))
+    )
+    return buckets.where("total > most").select(
+        "bucket",
+        "home",
+        F.ceil(F.col("most") / block_rows).alias("home_blocks"),
+        F.ceil((F.col("total") - F.col("most")) / block_rows).alias("stray_blocks"),
     )
-    return counts.where("divided").drop("divided")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
     """Send each member to every ``tile`` that joins its ``block`` with a ``partner``, one of the two of strays."""
-    strays, settled, spread = F.col("stray_blocks"), F.col("settled_blocks"), F.xxhash64("id")
-    block = F.when(F.col("astray"), F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, settled))
-    partners = F.sequence(F.lit(0), F.when(F.col("astray"), strays + settled).otherwise(strays) - 1)
-    rows = members.select("bucket", "id", "cluster", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return rows.withColumn("tile", tile).drop("bucket")
+    strays, at_home, spread = F.col("stray_blocks"), F.col("home_blocks"), F.xxhash64("id")
+    is_stray = F.col("cluster") != F.col("home")
+    block = F.when(is_stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, at_home))
+    partners = F.sequence(F.lit(0), F.when(is_stray, strays + at_home).otherwise(strays) - 1)
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
+    rows = members.withColumn("block", block).withColumn("partner", F.explode(partners))
+    return rows.select(tile, "block", "partner", "id", "cluster", "size", "parity")
 
 
-def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the documents that share too few of their shingles with all the others to resemble any of them."""
+def _by_rare_shingles(crowd: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """New buckets in which any two similar documents of the crowd meet: that of the rarest shingle they share.
+
+    From that shingle on, in the order of rising frequency, each must have enough left to make up their overlap.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 hashes, sizes = hashed_shingles(batch["text"][rows], similarity.words)
-                ids = np.repeat(batch["id"][rows].to_numpy(), sizes)
-                yield pa.record_batch({"shingle": hashes.view(np.int64), "id": ids})
-
-    shingles = candidates.select("id", "text").mapInArrow(list_shingles, "shingle long, id long")
-    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
-    own = holders.where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
-    sizes = candidates.groupBy("id").agg(F.sum("size").alias("size"), F.min("size").alias("least"))
-    needed = similarity.ratio
-    hopeless = (F.col("size") - F.col("own")) * needed.denominator < F.col("least") * needed.numerator
-    return own.join(sizes, "id").where(hopeless).select("id")
+                holders = batch[rows].drop_columns("text").take(owners_of(sizes))
+                yield holders.append_column("bucket", pa.array(hashes.view(np.int64)))
+
+    schema = "id long, cluster long, size long, bucket long"
+    shingles = crowd.select("id", "cluster", "size", "text").mapInArrow(list_shingles, schema)
+    shared = shingles.join(keep(shingles.groupBy("bucket").count().where("count > 1")), "bucket")
+    left = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.desc("count"), "bucket")).cast("long")
+    part, whole = similarity.ratio.as_integer_ratio()
+    rarest = keep(shared.withColumn("left", left).where(F.col("left") * whole >= F.col("size") * part))
+    smallest = keep(rarest.groupBy("bucket").agg(F.min("size").alias("smallest")))
+    is_enough = F.col("left") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
+    return rarest.join(smallest, "bucket").where(is_enough).select("bucket", "id", "cluster")
 
 
 def _unrefuted_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
