@@ -215,13 +215,7 @@ def _scored(span: Column, wide: Column, recognizers: Sequence[Recognizer]) -> Co
     after = characters(wide, end, end + CONTEXT_CHARACTERS)
 
     def score(context: Column) -> Column:
-        by_kind = (
-            F.when(
-                span["recognizer"] == number,
-                kind.score + CUE_BONUS * _mentions(context, kind.cues) - DOUBT_PENALTY * _mentions(context, kind.doubts),
-            )
-            for number, kind in enumerate(recognizers)
-        )
+        by_kind = (F.when(span["recognizer"] == at, _points(kind, context)) for at, kind in enumerate(recognizers))
         return F.least(F.coalesce(*by_kind), F.lit(100))
 
     return F.struct(
@@ -232,6 +226,11 @@ def _scored(span: Column, wide: Column, recognizers: Sequence[Recognizer]) -> Co
     )
 
 
+def _points(recognizer: Recognizer, context: Column) -> Column:
+    cued, doubted = _mentions(context, recognizer.cues), _mentions(context, recognizer.doubts)
+    return recognizer.score + CUE_BONUS * cued - DOUBT_PENALTY * doubted
+
+
 def _mentions(context: Column, words: Sequence[str]) -> Column:
     """1 if the context holds any of the words, in any case, else 0."""
     return context.rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b").cast("int") if words else F.lit(0)

@@ -52,7 +52,8 @@ def edited(original: list[str], edits: int, seed: int) -> str:
 def awkward_corpus() -> list[str | None]:
     """Copies on both sides of the threshold, a common passage, a drifting chain, and odd texts."""
     original, passage, road, long = words(140, 1), prose(100, 2), words(400, 3), words(20_000, 4)
-    texts = [None, None, "", " \n", "Tiny", "tiny ", "É", "é", "a b c d", "a b c d e", "a\xa0b", "a b", "a " * 9, "a " * 99]
+    texts = [None, None, "", " \n", "Tiny", "tiny ", "É", "é"]
+    texts += ["a b c d", "a b c d e", "a\xa0b", "a b", "a " * 9, "a " * 99]
     texts += [edited(original, 1 + seed % 3, 100 + seed) for seed in range(120)]
     texts += [f"{passage} {prose(5 + seed % 30, 300 + seed // 2)}" for seed in range(100)]
     texts += [" ".join(road[start : start + 262 - start // 10]) for start in range(0, 130, 13)]

@@ -47,7 +47,8 @@ def plain_spans(text: str | None, kinds: dict = CORE) -> list[tuple]:
 def test_core_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 60))) for _ in range(6000)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4@5.6.7.8", "1.2.3.999.1.2.3.4", f"{'0' * 30}1.2.3.4", f"1.2.3.{'9' * 30}"]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4@5.6.7.8", "1.2.3.999.1.2.3.4"]
+    texts += [f"{'0' * 30}1.2.3.4", f"1.2.3.{'9' * 30}"]
     found = column_of(spark, texts, personal_data_spans)
     core = [[span[:3] for span in spans if span.kind in CORE] for spans in found]
     assert core == list(map(plain_spans, texts))

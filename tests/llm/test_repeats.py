@@ -67,7 +67,8 @@ def test_every_row_is_a_text_of_its_own(spark):
     rows = [(1, twice), (1, twice), (1, first), (None, second), (None, third), (2, "short"), (2, "short")]
     docs = with_clashing_columns(literal_rows(spark, rows, "doc_id long, text string")).withColumn("kept", F.lit(1))
     found = remove_repeats(docs)
-    assert sorted(row.kept.decode() for row in found.collect()) == sorted(["", "", first, second, third, *["short"] * 2])
+    expected = ["", "", first, second, third, "short", "short"]
+    assert sorted(row.kept.decode() for row in found.collect()) == sorted(expected)
     assert kept_clashing_columns(found)
     assert remove_repeats(docs.limit(0)).isEmpty()
 
