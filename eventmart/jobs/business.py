@@ -10,7 +10,7 @@ from eventmart.operators.cleaning import clean_incidents
 from eventmart.operators.families import with_family
 from eventmart.plans.marts import export_business, publish_business_totals
 from eventmart.plans.running_totals import RunningTotals
-from eventmart.sources.tables import read_feed, read_incidents, read_table
+from eventmart.sources.tables import families_in, read_feed, read_incidents, read_table
 from eventmart.sources.workspace import Outputs
 
 
@@ -37,8 +37,7 @@ def refresh_business_mart(spark: SparkSession, tables_dir: str, output_dir: str
 
     Returns every year and type that has incidents before or after, with both counts.
     """
-    outputs = Outputs.of_job(spark, "refresh", output_dir)
-    families = read_table(spark, tables_dir, "crime_families")
+    outputs, families = Outputs.of_job(spark, "refresh", output_dir), families_in(spark, tables_dir)
     running = RunningTotals(spark, outputs.path("running_totals"), base=read_incidents(spark, tables_dir))
     earlier = running.current()
     publish_business_totals(earlier, families, outputs)

@@ -21,7 +21,7 @@ from eventmart.schema import EXPORT_SCHEMAS, MODEL_EXPORT, SCALING_EXPORT
 from eventmart.session import side_by_side
 from eventmart.sources.csv_files import write_export
 from eventmart.sources.publish import publish_exports
-from eventmart.sources.tables import read_incidents, read_scores, read_table
+from eventmart.sources.tables import families_in, read_incidents, read_scores, read_table
 from eventmart.sources.workspace import Outputs
 
 RECENT_YEARS = (2024, 2026)
@@ -180,15 +180,19 @@ def published_dashboards(
     types: Sequence[str] = worksheets.SELECTED_TYPES,
     quality_years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Publish the four marts over all past runs, then compute every value of every sheet from those files alone."""
+    """Publish the four marts over all past runs, then compute every value of every sheet from those files alone.
+
+    Columns of the marts that the tables say nothing about are left empty.
+    """
     outputs, incidents = Outputs.of_job(spark, "dashboards", output_dir), read_incidents(spark, tables_dir)
     figures = _test_figures(spark, tables_dir).join(_test_areas(spark, tables_dir), list(MODEL_KEYS))
     models = figures.to(StructType.fromDDL(EXPORT_SCHEMAS[MODEL_EXPORT]))
+    scaling = scaling_metrics(spark, tables_dir).to(StructType.fromDDL(EXPORT_SCHEMAS[SCALING_EXPORT]))
     exports = [
         partial(export_quality, incidents, outputs),
-        partial(export_business, incidents, read_table(spark, tables_dir, "crime_families"), outputs),
+        partial(export_business, incidents, families_in(spark, tables_dir), outputs),
         partial(write_export, models, outputs, MODEL_EXPORT, ["model_name", "test_auc"]),
-        partial(write_export, scaling_metrics(spark, tables_dir), outputs, SCALING_EXPORT, ["test_type", "workers"]),
+        partial(write_export, scaling, outputs, SCALING_EXPORT, ["test_type", "workers"]),
     ]
     side_by_side(spark, call, exports)
     publish_exports(spark, outputs.exports, outputs.stable)

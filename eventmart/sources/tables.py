@@ -7,7 +7,7 @@ from eventmart.operators.families import DEFAULT_FAMILIES
 from eventmart.operators.ranking import usable_scores
 from eventmart.schema import TABLE_SCHEMAS
 from eventmart.session import literal_rows
-from eventmart.sources.files import child
+from eventmart.sources.files import child, exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,6 +42,12 @@ def read_families(spark: SparkSession, path: str | None) -> DataFrame:
     return literal_rows(spark, DEFAULT_FAMILIES.items(), TABLE_SCHEMAS["crime_families"])
 
 
+def families_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's table of crime families if it has one, else the built-in one."""
+    path = table_path(tables_dir, "crime_families")
+    return read_families(spark, path if exists(spark, path) else None)
+
+
 def append_to_table(rows: DataFrame, tables_dir: str, name: str) -> None:
     """Add rows to one of the tables in ``TABLE_SCHEMAS``, creating it if need be."""
     rows.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(table_path(tables_dir, name), mode="append")

@@ -1,5 +1,7 @@
 """One Spark session and the folders of tables that all tests share."""
 
+from threading import Event, Thread
+
 import pytest
 
 from eventmart.session import build_session
@@ -7,6 +9,8 @@ from eventmart.sources.workspace import Outputs
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import sample_tables
 
+SECONDS_BETWEEN_LOSSES, MAX_LOSSES = 0.3, 40
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.stage.maxConsecutiveAttempts": "100",
@@ -53,3 +59,24 @@ def tables_dir(request):
 @pytest.fixture
 def outputs(tmp_path):
     return Outputs(str(tmp_path / "out"))
+
+
+@pytest.fixture
+def losing_work(spark):
+    """Shuffle files and cached blocks keep vanishing while the test runs, as they do with an executor."""
+    context = spark.sparkContext._jsc
+    environment, finished = context.sc().env(), Event()
+
+    def lose_everything_repeatedly() -> None:
+        for _ in range(MAX_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    saboteur = Thread(target=lose_everything_repeatedly)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,35 +1,11 @@
 """Results stay the same when shuffle files and cached blocks vanish meanwhile, as they do with an executor."""
 
-from threading import Event, Thread
-
 import pytest
 
 from eventmart.jobs import business, evaluation, storage
 from tests.support import assert_matches_sql
 from tests.test_jobs_against_sql import STATEMENTS
 
-SECONDS_BETWEEN_LOSSES, MAX_LOSSES = 0.3, 40
-
-
-@pytest.fixture
-def losing_work(spark):
-    context = spark.sparkContext._jsc
-    environment, finished = context.sc().env(), Event()
-
-    def lose_everything_repeatedly() -> None:
-        for _ in range(MAX_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(context.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-
-    saboteur = Thread(target=lose_everything_repeatedly)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("job", [evaluation.leaderboard, storage.upsert_store, business.refresh_business_mart])
 def test_lost_work_is_redone(spark, odd_dir, losing_work, job):
