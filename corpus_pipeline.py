@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns of the documents, further ones included. An empty table stays empty in every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from eventmart.llm.mixing import Recipe, apply_mixture, plan_mixture
 from eventmart.llm.near_duplicates import Similarity, drop_near_duplicates
 from eventmart.llm.packing import pack_documents
 from eventmart.llm.personal_data import redact_personal_data
+from eventmart.session import build_session
 from eventmart.sources.tables import table_path
-from eventmart.sources.workspace import as_written_table, new_folder, shuffles_sized_for
+from eventmart.sources.workspace import new_folder, shuffles_sized_for
 
 MIN_LANGUAGE_SCORE = 0.65
 MIXED_SHARE = 0.8
@@ -71,14 +74,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``.
 
-    Each stage is written as Parquet under ``spark.checkpoint.dir`` and read again. Only the last one's table stays.
+    Each stage is written as Parquet under ``spark.checkpoint.dir`` and read again. Only the last one's table stays,
+    in the new folder ``output_dir`` if that is given.
     """
     *cleaning, (last_name, last_stage) = STAGES
-    docs = read_documents(spark, sf_dir)
+    docs, result = read_documents(spark, sf_dir), output_dir or new_folder(spark, last_name)
     with shuffles_sized_for(spark, table_path(sf_dir, "documents")), scratch_tables(spark, "corpus") as keep:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
-        return as_written_table(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
+        last_stage(spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or with ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        print(f"Packed {run(spark, args.tables, args.output).count()} pieces into {args.output}")
+
+
+if __name__ == "__main__":
+    main()
