@@ -86,8 +86,8 @@ def _pages(first: int, number: int, page_rows: int, row_limit: int) -> Pages:
 def _still_wanted(received: Pages, page_rows: int, row_limit: int) -> Pages:
     """The next requests, given what every request so far has brought.
 
-    A short page after nothing but full ones ends the data, and so does an empty answer. Any other short page is
-    completed. Once the last page is full, as many pages again are asked for.
+    A short page between full ones and empty ones ends the data. The rest of any other is asked for, until it is
+    complete or the answer is empty. Once the last page is full, as many pages again are asked for.
     """
     filled = {offset: rows for offset, rows in received.items() if rows}
     if not filled:
@@ -100,7 +100,7 @@ def _still_wanted(received: Pages, page_rows: int, row_limit: int) -> Pages:
         if offset + rows < first + size and offset + rows not in received:
             wanted[offset + rows] = first + size - offset - rows
     end = last + filled[last]
-    if last and wanted.keys() == {end} and not any(offset % page_rows for offset in received):
+    if 0 < last < max(received) and wanted.keys() == {end} and not any(offset % page_rows for offset in received):
         return {}
     if last == max(received) and end not in wanted:
         asked = last // page_rows + 1

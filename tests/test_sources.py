@@ -147,8 +147,8 @@ def test_types_are_inferred_alike_when_files_count_as_large(spark, odd_dir, monk
 
 @pytest.fixture
 def paged_url(tmp_path):
-    """Seven records in pages of three, then a page with only a header and one with nothing."""
-    for offset in (0, 3, 6, 9):
+    """Seven records in pages of three, then answers with only a header and one with nothing."""
+    for offset in (0, 3, 6, 7, 9):
         (tmp_path / f"{offset}.csv").write_text(csv_text(range(offset, min(offset + 3, 7))))
     (tmp_path / "12.csv").touch()
     return tmp_path.as_uri() + "/{offset}.csv"
@@ -176,7 +176,6 @@ def test_short_pages_are_completed(spark, tmp_path, outputs, total, row_limit):
 def test_a_gap_that_cannot_be_filled_fails_the_download(spark, tmp_path, paged_url, outputs):
     (tmp_path / "3.csv").write_text(csv_text([3]))
     (tmp_path / "4.csv").write_text(csv_text([]))
-    (tmp_path / "7.csv").write_text(csv_text([]))
     with pytest.raises(IncompleteDownload, match="record 4"):
         read_endpoint(spark, paged_url, outputs.path("download"), row_limit=15, page_rows=3)
 
