@@ -1,6 +1,7 @@
 """The pipeline, stage by stage. The documents and the address in them are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventmart.llm.frames import scratch_tables
@@ -47,6 +48,31 @@ def test_each_stage_does_its_part(spark):
     assert ids["mixing"] == sorted(set(ids["packing"]))
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [-1, 3, 3, 4]),
+        ("near_dedup", [-1, 1, 2, 3, 4]),
+        ("pii", [-1, 1, 2, 3, 3, 4]),
+        # The long text alone is more than is left of the budget.
+        ("mixing", [-1, 1, 2, 3, 3]),
+        ("packing", [-1, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, kept_ids):
+    twice = (3, prose(20, 3), "en", "src1", 0)
+    rows = [(1, None, None, None, None), (2, "", "en", None, 0), twice, twice, (None, prose(20, 5), None, "src1", 0)]
+    docs = literal_rows(spark, [*rows, (4, prose(100_000, 4), "en", "src4", 0)], DOCUMENTS)
+    results = {column: F.lit(column) for column in ("lang_pred", "score", "kept", "component_id", "epoch", "ids")}
+    docs = with_clashing_columns(docs).withColumns(results)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert sorted(row.doc_id or -1 for row in result.collect()) == kept_ids
+
+
 def test_an_empty_table_stays_empty(spark):
     results = outputs_of_stages(spark, with_clashing_columns(literal_rows(spark, [], DOCUMENTS)))
     assert not any(results.values())
