@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of the documents, further ones included. An empty table stays empty in every stage.
+the columns of the documents, further ones included, whatever their names. Texts of any length are processed whole,
+and an empty table stays empty in every stage.
 """
 
 from argparse import ArgumentParser
@@ -28,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that aren't clearly in one of them.
 
     Texts that are null or have no letter go too. A missing ``lang`` is filled in, and repeated rows are judged alike.
+    A text on which two languages tie is not clearly in one.
     """
     return keep_identified(docs, fit_language_model(docs), min_score=MIN_LANGUAGE_SCORE)
 
