@@ -3,11 +3,12 @@
 Documents with equal sets of shingles are reduced to one. The others are candidates if they meet in a bucket of some
 table, and linked if their full sets are similar. A bucket is never expanded into its pairs, and never cut short:
 
-1. Each member is compared with the bucket's most typical one, its pivot. That joins a group of near copies of any
-   size at the cost of a few comparisons for each.
-2. A bucket stays open while its members lie in different clusters. If it is crowded, as that of a common passage is,
-   its members are regrouped by their rarest shingles, which parts those that have little else in common.
-3. Members of an open bucket meet in blocks of bounded size, where bitmaps refute nearly every pair that is no link.
+1. A large group of near copies or a common passage would overfill a bucket in every table. The documents concerned,
+   the crowd, are instead bucketed once by their rarest shingles, which parts those that have little else in common.
+2. Each member of a bucket is compared with its most typical one, the pivot. That joins a group of near copies of any
+   size into a cluster, at the cost of a few comparisons for each.
+3. Members that are still in different clusters meet in blocks of bounded size, where bitmaps refute nearly every
+   pair that is no link.
 
 All three steps are exact, so no link is lost that verifying every candidate pair would find.
 """
@@ -70,9 +71,12 @@ def near_duplicate_groups(
         sketched = texts.select("id", sketch(F.col("text"), similarity.words, similarity.banding).alias("sketch"))
         sketches = keep(sketched.select("id", "sketch.*"))
         originals = keep(_one_per_set(sketches))
-        members = keep(_bucket_members(keep(_shared_half_keys(originals, similarity.banding, keep))))
-        involved = originals.select("id", "size", "parity").join(members.select("id").distinct(), "id")
+        involved = _shared_half_keys(originals, similarity, keep).join(originals.select("id", "size", "parity"), "id")
         candidates = keep(involved.join(texts, "id"))
+        entries, crowd = _table_entries(candidates), candidates.where("in_crowd")
+        if not crowd.isEmpty():
+            entries = entries.unionByName(_rare_shingle_entries(crowd, similarity, keep))
+        members = keep(_bucket_members(entries))
 
         stars = members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
         clusters = connected_components(_verified(stars, candidates, similarity), keep)
@@ -108,39 +112,74 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
     return sketches.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), *alike)
 
 
-def _shared_half_keys(originals: DataFrame, banding: Banding, keep: Keep) -> DataFrame:
-    """Each document's ``firsts`` and ``seconds``: the half keys that another has too, since only those can meet.
+def _shared_half_keys(originals: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The documents that can meet another: those with ``firsts`` and ``seconds``, half keys that another has too.
 
-    ``typicality`` grows with how many others have them, and its low bits break ties alike in every bucket.
+    One is ``in_crowd`` if in both collections more than a block of documents has one of its keys. ``typicality``
+    grows with how many have its keys, and its low bits break ties alike in every bucket.
     """
     keys = originals.select("id", F.posexplode("half_keys").alias("place", "key"))
     shared = keys.join(keep(keys.groupBy("key").count().where("count > 1")), "key")
-    in_first = F.col("place") < banding.half_keys
-    company = F.sum(F.ceil(8 * F.log2("count")))
-    return shared.groupBy("id").agg(
-        F.collect_set(F.when(in_first, F.col("key"))).alias("firsts"),
-        F.collect_set(F.when(~in_first, F.col("key"))).alias("seconds"),
+    in_first, is_common = F.col("place") < similarity.banding.half_keys, F.col("count") > similarity.block_rows
+    half_key, company = F.struct("key", is_common.alias("is_common")), F.sum(F.ceil(8 * F.log2("count")))
+    documents = shared.groupBy("id").agg(
+        F.collect_set(F.when(in_first, half_key)).alias("firsts"),
+        F.collect_set(F.when(~in_first, half_key)).alias("seconds"),
+        (F.bool_or(in_first & is_common) & F.bool_or(~in_first & is_common)).alias("in_crowd"),
         (F.shiftleft(company, 40) + F.shiftrightunsigned(F.xxhash64("id"), 24)).alias("typicality"),
     )
+    return documents.where("size(firsts) > 0 and size(seconds) > 0")
 
 
-def _bucket_members(half_keys: DataFrame) -> DataFrame:
+def _table_entries(candidates: DataFrame) -> DataFrame:
+    """Each document's bucket in every table. Only documents outside the crowd need them to find their links."""
+    return (
+        candidates.withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where(~(F.col("first.is_common") & F.col("second.is_common")))
+        .withColumns({"bucket": F.xxhash64("first.key", "second.key"), "is_needed": ~F.col("in_crowd")})
+        .select("bucket", "id", "typicality", "is_needed")
+    )
+
+
+def _rare_shingle_entries(crowd: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Buckets in which any two similar documents of the crowd meet: that of the rarest shingle they share.
+
+    From that shingle on, in the order of rising frequency, each must have enough left to make up their overlap.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                hashes, sizes = hashed_shingles(batch["text"][rows], similarity.words)
+                holders = batch[rows].drop_columns("text").take(owners_of(sizes))
+                yield holders.append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    schema = "id long, typicality long, size long, shingle long"
+    shingles = crowd.select("id", "typicality", "size", "text").mapInArrow(list_shingles, schema)
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
+    shared = shingles.join(keep(holders.where("count > 1")), "shingle")
+    left = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.desc("count"), "shingle")).cast("long")
+    part, whole = similarity.ratio.as_integer_ratio()
+    for_any_size = F.col("left") * whole >= F.col("size") * part
+    for_these_sizes = F.col("left") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
+    rarest = shared.withColumn("left", left).where(for_any_size & for_these_sizes)
+    return keep(rarest.select(F.col("shingle").alias("bucket"), "id", "typicality", F.lit(True).alias("is_needed")))
+
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
     """A row per ``id`` in a shared ``bucket``, with its ``pivot`` and ``population``.
 
     Near copies meet in most tables, so of the buckets with the same members only one is kept.
     """
-    entries = (
-        half_keys.withColumn("first", F.explode("firsts"))
-        .withColumn("second", F.explode("seconds"))
-        .select(F.xxhash64("first", "second").alias("bucket"), "id", "typicality")
-    )
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("population"),
+        F.bool_or("is_needed").alias("is_needed"),
         F.max_by("id", "typicality").alias("pivot"),
         F.bit_xor(F.xxhash64("id")).alias("roll"),
     )
-    distinct = buckets.where("population > 1").groupBy("pivot", "population", "roll")
-    return entries.drop("typicality").join(distinct.agg(F.min("bucket").alias("bucket")).drop("roll"), "bucket")
+    distinct = buckets.where("population > 1 and is_needed").groupBy("pivot", "population", "roll")
+    return entries.select("bucket", "id").join(distinct.agg(F.min("bucket").alias("bucket")).drop("roll"), "bucket")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,11 +205,6 @@ def _open_pairs(
     others = members.where("population > 2 and id != pivot").select("bucket", "id")
     placed = keep(with_component(others, clusters, "id", "cluster"))
     blocks = keep(_block_counts(placed, similarity.block_rows))
-    crowded = blocks.where("stray_blocks > 1 or home_blocks > 1").select("bucket")
-    if not crowded.isEmpty():
-        crowd = keep(candidates.join(placed.join(crowded, "bucket").select("id", "cluster").distinct(), "id"))
-        placed = keep(placed.join(crowded, "bucket", "left_anti").union(_by_rare_shingles(crowd, similarity, keep)))
-        blocks = keep(_block_counts(placed, similarity.block_rows))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_unrefuted_pairs(tiles, similarity.ratio) for tiles in whole_groups(batches, "tile", _ROWS_AT_ONCE))
@@ -206,30 +240,6 @@ def _tiled(members: DataFrame) -> DataFrame:
     return rows.select(tile, "block", "partner", "id", "cluster", "size", "parity")
 
 
-def _by_rare_shingles(crowd: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """New buckets in which any two similar documents of the crowd meet: that of the rarest shingle they share.
-
-    From that shingle on, in the order of rising frequency, each must have enough left to make up their overlap.
-    """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                hashes, sizes = hashed_shingles(batch["text"][rows], similarity.words)
-                holders = batch[rows].drop_columns("text").take(owners_of(sizes))
-                yield holders.append_column("bucket", pa.array(hashes.view(np.int64)))
-
-    schema = "id long, cluster long, size long, bucket long"
-    shingles = crowd.select("id", "cluster", "size", "text").mapInArrow(list_shingles, schema)
-    shared = shingles.join(keep(shingles.groupBy("bucket").count().where("count > 1")), "bucket")
-    left = F.row_number().over(Window.partitionBy("id", "size").orderBy(F.desc("count"), "bucket")).cast("long")
-    part, whole = similarity.ratio.as_integer_ratio()
-    rarest = keep(shared.withColumn("left", left).where(F.col("left") * whole >= F.col("size") * part))
-    smallest = keep(rarest.groupBy("bucket").agg(F.min("size").alias("smallest")))
-    is_enough = F.col("left") * (whole + part) >= (F.col("size") + F.col("smallest")) * part
-    return rarest.join(smallest, "bucket").where(is_enough).select("bucket", "id", "cluster")
-
-
 def _unrefuted_pairs(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     """Hold the bitmaps of some whole tiles against each other. A pair that meets in several is returned once."""
     tiles = tiles.sort_by([("tile", "ascending"), ("block", "ascending")])
