@@ -22,7 +22,7 @@ from eventmart.operators.joins import fits_broadcast
 from eventmart.sources.workspace import checkpointed
 
 # A leaf's cut is found digit by digit: these many of the 64 bits of a draw are still open after each step.
-_OPEN_BITS = (52, 40, 0)
+_OPEN_BITS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
