@@ -72,7 +72,8 @@ def near_duplicate_groups(
         sketches = keep(sketched.select("id", "sketch.*"))
         originals = keep(_one_per_set(sketches))
         involved = _shared_half_keys(originals, similarity, keep).join(originals.select("id", "size", "parity"), "id")
-        candidates = keep(involved.join(texts, "id"))
+        # Repeats of a row would else each be verified against each repeat of its partner.
+        candidates = keep(involved.join(texts, "id").distinct())
         entries, crowd = _table_entries(candidates), candidates.where("in_crowd")
         if not crowd.isEmpty():
             entries = entries.unionByName(_rare_shingle_entries(crowd, similarity, keep))
@@ -97,12 +98,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with their columns unchanged.
 
-    Of several rows with a kept id, the one with the greatest text stays. All rows without an id stay.
+    Of several rows with a kept id, the one with the greatest text stays. Among equal texts a hash of the other
+    columns decides, so the order of the rows never does. All rows without an id stay.
     """
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    rows = wrapped(docs, doc_id=exact_column(id_column).cast("long"))
+    others = F.struct(*map(exact_column, docs.drop(text_column).columns)).cast("string")
+    rows = wrapped(docs, doc_id=exact_column(id_column).cast("long"), others=F.xxhash64(others))
     kept = rows.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
-    versions = Window.partitionBy("doc_id").orderBy(F.col("row")[text_column].desc())
+    versions = Window.partitionBy("doc_id").orderBy(F.col("row")[text_column].desc(), "others")
     single = kept.withColumn("version", F.row_number().over(versions)).where("version = 1")
     return unwrapped(single).union(docs.where(exact_column(id_column).isNull()))
 

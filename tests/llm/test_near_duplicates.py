@@ -15,7 +15,7 @@ from eventmart.llm import jobs
 from eventmart.llm.components import connected_components
 from eventmart.llm.frames import scratch_tables
 from eventmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from eventmart.llm.shingles import Banding, hashed_shingles, may_be_similar, shingle_set, sketch
+from eventmart.llm.shingles import Banding, are_similar, hashed_shingles, may_be_similar, shingle_set, sketch
 from eventmart.session import literal_rows
 from tests.llm.support import column_of, kept_clashing_columns, prose, texts_table, with_clashing_columns, words
 from tests.support import assert_matches_sql
@@ -81,6 +81,27 @@ def test_one_document_of_each_group_stays(spark):
     assert kept_clashing_columns(kept)
 
 
+def test_the_order_of_rows_doesnt_decide_which_version_stays(spark):
+    rows = [(1, "same text", source) for source in ("src1", "src2", None)]
+    tables = (literal_rows(spark, order, "doc_id long, text string, source string") for order in (rows, rows[::-1]))
+    forward, backward = (drop_near_duplicates(docs.coalesce(1)).collect() for docs in tables)
+    assert len(forward) == 1
+    assert forward == backward
+
+
+def test_repeats_of_a_row_are_verified_once(spark, monkeypatch):
+    comparisons, text = spark.sparkContext.accumulator(0), prose(50, 1)
+
+    def counting(*arguments) -> bool:
+        comparisons.add(1)
+        return are_similar(*arguments)
+
+    monkeypatch.setattr("eventmart.llm.near_duplicates.are_similar", counting)
+    docs = literal_rows(spark, [(1, text), (2, f"{text} more")] * 200, "doc_id long, text string")
+    assert sorted(near_duplicate_groups(docs).collect()) == [(1, 46, 1, True)] * 200 + [(2, 47, 1, False)] * 200
+    assert comparisons.value == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(texts_table(spark, [])).isEmpty()
 
