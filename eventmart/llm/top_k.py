@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
-from eventmart.llm.frames import scratch_tables
+from eventmart.llm.frames import Keep, scratch_tables
 from eventmart.sources.workspace import checkpointed
 
 _NO_SCORE = -(2**63)
@@ -65,9 +65,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     with scratch_tables(candidates.sparkSession, "top-k") as keep:
-        stock = keep(_with_norm(_usable(candidates, id_column, vector_column)))
-        by_length = stock.repartitionByRange(stock.count() // tuning.shard_rows + 1, F.desc("norm"), "id")
-        vectors = keep(by_length.withColumn("shard", F.spark_partition_id()))
+        vectors = in_shards(_usable(candidates, id_column, vector_column), tuning.shard_rows, keep)
         shards = keep(vectors.groupBy("shard").agg(F.max("norm").alias("longest")))
         last_shard = shards.agg(F.max("shard")).first()[0] or 0
 
@@ -92,6 +90,16 @@ def top_inner_products(
         return checkpointed(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
 
+def in_shards(vectors: DataFrame, shard_rows: int, keep: Keep) -> DataFrame:
+    """Give each ``id`` and ``vector`` its ``norm`` and a ``shard`` of about ``shard_rows``, the longest first.
+
+    The rows are numbered first, so that even the repeats of a single row can be cut into several shards.
+    """
+    stock = keep(_with_norm(vectors).withColumn("serial", F.monotonically_increasing_id()))
+    by_length = stock.repartitionByRange(stock.count() // shard_rows + 1, F.desc("norm"), "id", "serial")
+    return keep(by_length.withColumn("shard", F.spark_partition_id()).drop("serial"))
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     chosen = rows.select(exact_column(id_column).cast("long").alias("id"), exact_column(vector_column).alias("vector"))
     if dict(chosen.dtypes)["vector"] not in ("array<tinyint>", "array<smallint>", "array<int>", "array<bigint>"):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.llm import jobs, top_k
-from eventmart.llm.top_k import Tuning, quantized, top_inner_products
+from eventmart.llm.frames import scratch_tables
+from eventmart.llm.top_k import Tuning, in_shards, quantized, top_inner_products
 from eventmart.session import literal_rows
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_matches_sql
@@ -74,3 +75,11 @@ def test_quantizing_floors_and_sets_aside_what_is_not_finite(spark):
 
 def test_the_job_equals_its_sql(spark, larger_dir):
     assert_matches_sql(jobs.nearest_vectors(spark, larger_dir), larger_dir, jobs.LARGEST_PRODUCTS_SQL)
+
+
+def test_the_repeats_of_one_row_are_cut_into_shards(spark):
+    vectors = literal_rows(spark, [(1, [3, 4])] * 1000, "id long, vector array<long>")
+    with scratch_tables(spark, "test") as keep:
+        sizes = [size for _, size in in_shards(vectors, 100, keep).groupBy("shard").count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 200
