@@ -22,6 +22,8 @@ _BYTES_PER_CALL = 2048
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a vocabulary file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 

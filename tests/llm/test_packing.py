@@ -108,3 +108,9 @@ def test_the_sample_corpus_is_packed_tightly_without_a_shuffle(spark, larger_dir
         assert piece.ids_crc32 == zlib.crc32(np.array(tokens[piece.doc_id], TOKEN)[piece.start :][: piece.length])
     assert pieces.length.sum() > 0.99 * 1024 * pieces.sequence_id.nunique()
     assert "Exchange" not in plan_of(packed)
+
+
+def test_a_missing_vocabulary_is_asked_for(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        pack_documents(texts_table(spark, []))
