@@ -87,8 +87,9 @@ def _dealt(rows: DataFrame, bucket_runs: int, keep: Keep) -> DataFrame:
 
 
 def _fetch_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The runs with their bytes. A repeated row is asked for each run once, not once for each of its repeats."""
     run = F.struct("start", "end", "lead", "bucket", "crowded")
-    wanted = texts.join(runs.groupBy(_TEXT_KEY).agg(F.collect_list(run).alias("runs")), _TEXT_KEY)
+    wanted = texts.join(runs.groupBy(_TEXT_KEY).agg(F.collect_set(run).alias("runs")), _TEXT_KEY)
     return wanted.mapInArrow(lambda batches: chain.from_iterable(map(with_bytes, batches)), _DEALT)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import jobs
 from eventmart.llm.arrays import whole_groups
 from eventmart.llm.repeats import remove_repeats
-from eventmart.llm.suffix_sort import equal_suffixes
+from eventmart.llm.suffix_sort import equal_suffixes, with_bytes
 from eventmart.session import literal_rows
 from tests.llm.support import kept_clashing_columns, prose, texts_table, with_clashing_columns
 
@@ -99,3 +99,17 @@ def test_batches_are_cut_only_between_groups(keys, arriving, wanted):
     parts = [batch["key"].to_pylist() for batch in whole_groups(batches, "key", wanted)]
     assert [key for part in parts for key in part] == keys
     assert sum(len(set(part)) for part in parts) == len(set(keys))
+
+
+def test_the_bytes_sent_grow_only_in_proportion_to_the_repeats_of_a_row(spark, monkeypatch):
+    runs_sent = spark.sparkContext.accumulator(0)
+
+    def counting(texts):
+        for runs in with_bytes(texts):
+            runs_sent.add(len(runs))
+            yield runs
+
+    monkeypatch.setattr("eventmart.llm.repeats.with_bytes", counting)
+    docs = literal_rows(spark, [(1, prose(200, 1)[:400])] * 64, "doc_id long, text string").repartition(8)
+    assert [row.kept for row in remove_repeats(docs).collect()] == [b""] * 64
+    assert runs_sent.value == 64
