@@ -6,9 +6,11 @@ feature combinations instead of the incidents. One aggregation does this; the hu
 training makes afterwards read only the cells.
 """
 
-from dataclasses import astuple, dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass, field
 from math import ceil, sqrt
 from operator import add
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -62,6 +64,15 @@ class Examples:
     frame: DataFrame
     tally: Tally
     rivals: int = 1
+    _derived: dict = field(default_factory=dict, repr=False, compare=False)
+    _deriving: Lock = field(default_factory=Lock, repr=False, compare=False)
+
+    def once[T](self, derive: Callable[["Examples"], T]) -> T:
+        """``derive(self)``, worked out by the first fit that asks and shared with the others."""
+        with self._deriving:
+            if derive not in self._derived:
+                self._derived[derive] = derive(self)
+            return self._derived[derive]
 
     def subset(self, condition: Column, tally: Tally, rivals: int) -> "Examples":
         """Some of the examples, such as a fold, whose tally the caller already knows."""

@@ -6,7 +6,7 @@ from itertools import product
 from math import sqrt
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.columns import exact_column
 from eventmart.functions.draws import DEFAULT_SEED
+from eventmart.models.boosting import boosted_trees
 from eventmart.models.cells import LINEAR_TASK_COST, TREE_TASK_COST, WEIGHT, Examples
 from eventmart.schema import BASELINE, BOOSTED, FOREST, LOGISTIC
 from eventmart.sources.workspace import retire
@@ -69,10 +70,7 @@ def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
 
 def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
     """Gradient-boosted trees."""
-    estimator = GBTClassifier(
-        weightCol=WEIGHT, maxIter=BOOSTED_TREES, maxDepth=depth, stepSize=step_size, seed=DEFAULT_SEED
-    )
-    return estimator.fit(examples.sized_for(TREE_TASK_COST))
+    return boosted_trees(examples, BOOSTED_TREES, depth, step_size)
 
 
 def _as_incidents(examples: Examples) -> DataFrame:
