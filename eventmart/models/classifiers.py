@@ -6,7 +6,7 @@ from itertools import product
 from math import sqrt
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import exact_column
 from eventmart.functions.draws import DEFAULT_SEED
 from eventmart.models.boosting import boosted_trees
-from eventmart.models.cells import LINEAR_TASK_COST, TREE_TASK_COST, WEIGHT, Examples
-from eventmart.schema import BASELINE, BOOSTED, FOREST, LOGISTIC
+from eventmart.models.cells import LINEAR_TASK_COST, TREE_TASK_COST, WEIGHT, Examples, Tally, tallies
+from eventmart.models.forest import MAX_ROW_WEIGHT, random_forest
+from eventmart.schema import BASELINE, BOOSTED, FOREST, LABEL, LOGISTIC
 from eventmart.sources.workspace import retire
 
 # The fixed sizes of the models, and the L2 penalty of the logistic models that aren't tuned.
@@ -61,11 +62,8 @@ def fit_baseline(examples: Examples) -> Model:
 
 
 def fit_forest(examples: Examples, depth: int, min_leaf_rows: int) -> Model:
-    """A random forest. Its trees resample incidents, not cells, so it is given a row for each incident."""
-    estimator = RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED
-    )
-    return _without_summary(estimator.fit(_as_incidents(examples)), examples)
+    """A random forest. Its trees resample incidents, not cells."""
+    return random_forest(_without_heavy_cells(examples), FOREST_TREES, depth, min_leaf_rows, DEFAULT_SEED)
 
 
 def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
@@ -73,6 +71,18 @@ def fit_boosted(examples: Examples, depth: int, step_size: float) -> Model:
     return boosted_trees(examples, BOOSTED_TREES, depth, step_size)
 
 
+def _without_heavy_cells(examples: Examples) -> Examples:
+    """The examples, with a row for each incident in place of any cell too heavy to be drawn as one."""
+    is_heavy, whole = F.col(WEIGHT) > MAX_ROW_WEIGHT, examples.tally
+    heavy = tallies(examples.frame.where(is_heavy).withColumnRenamed("label", LABEL))[()]
+    if not heavy.cells:
+        return examples
+    singles = _as_incidents(examples.subset(is_heavy, heavy, examples.rivals)).select("features", "label", F.lit(1.0))
+    light = examples.frame.where(~is_heavy).select("features", "label", WEIGHT)
+    change = Tally(cells=heavy.rows - heavy.cells, squared_weights=heavy.rows - heavy.squared_weights)
+    return Examples(light.union(singles), whole + change, examples.rivals)
+
+
 def _as_incidents(examples: Examples) -> DataFrame:
     """Each cell as often as it weighs. Resampling is seeded per partition, so the layout follows from the cells."""
     weight, size = F.col(WEIGHT).cast("long"), F.lit(INCIDENTS_PER_PIECE)
