@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import product
 from statistics import fmean
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -39,6 +40,8 @@ class Experiment:
         self._tallies = tallies(cells, "split", "fold")
         self._readiness = readiness(cells, weight=WEIGHT).first()
         self.vocabulary = learn_vocabulary(self.train_cells, WEIGHT)
+        self._encoded: dict[bool, tuple[PipelineModel, Examples]] = {}
+        self._encoding = {False: Lock(), True: Lock()}
 
     def tally(self, split: str, folds: Sequence[int] = range(FOLDS)) -> Tally:
         """The size of a split, or of some folds of the training split."""
@@ -50,9 +53,13 @@ class Experiment:
         return None if status == TRAINABLE else status
 
     def training_examples(self, name: str) -> tuple[PipelineModel, Examples]:
-        """The named model's encoder, and the training split encoded by it."""
-        encoder = build_encoder(self.vocabulary, self.cells, time_features=name != BASELINE)
-        return encoder, encode(self.train_cells, self.tally("train"), encoder, "fold")
+        """The named model's encoder, and the training split encoded by it. The tuned models share theirs."""
+        time_features = name != BASELINE
+        with self._encoding[time_features]:
+            if time_features not in self._encoded:
+                encoder = build_encoder(self.vocabulary, self.cells, time_features)
+                self._encoded[time_features] = encoder, encode(self.train_cells, self.tally("train"), encoder, "fold")
+            return self._encoded[time_features]
 
     def grid_scores(self, names: Sequence[str] = TUNED_MODELS) -> dict[str, GridScores]:
         """Cross-validate every setting of those tuned models that can be trained."""
