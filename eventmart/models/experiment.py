@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from itertools import product
 from statistics import fmean
 from threading import Lock
@@ -86,15 +87,21 @@ class Experiment:
         save_model(model, path)
         return model
 
+    def _folds(self, examples: Examples) -> list[tuple[Examples, Examples]]:
+        """For each fold, the rest and the fold itself. All settings share them, and what trees derive from them."""
+
+        def of(folds: list[int]) -> Examples:
+            return examples.subset(F.col("fold").isin(folds), self.tally("train", folds), examples.rivals)
+
+        return [(of([other for other in range(FOLDS) if other != fold]), of([fold])) for fold in range(FOLDS)]
+
     def _cross_validate(self, name: str, examples: Examples) -> GridScores:
         grid = GRIDS[name]
         trials = list(product(dict.fromkeys(map(grid.fitted_as, grid.settings)), range(FOLDS)))
 
         def held_out_area(trial: tuple[Setting, int]) -> float | None:
             setting, fold = trial
-            others = [other for other in range(FOLDS) if other != fold]
-            fitted_on = examples.subset(F.col("fold") != fold, self.tally("train", others), len(trials))
-            held_out = examples.subset(F.col("fold") == fold, self.tally("train", [fold]), len(trials))
+            fitted_on, held_out = (replace(part, rivals=len(trials)) for part in examples.once(self._folds)[fold])
             if not (fitted_on.tally.has_both_labels and held_out.tally.has_both_labels):
                 return None
             return area_on(grid.fit(fitted_on, *setting), held_out)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from eventmart.models import experiment
-from eventmart.schema import TUNED_MODELS
+from eventmart.models import experiment, histograms
+from eventmart.schema import FOREST, TUNED_MODELS
 from eventmart.session import side_by_side
 from tests.rows import incidents_of, record
 
@@ -18,3 +18,11 @@ def test_the_tuned_models_share_one_encoding(spark, incidents):
     with experiment.experiment(incidents) as trial:
         encoded = side_by_side(spark, trial.training_examples, TUNED_MODELS)
     assert len({id(examples.frame) for _, examples in encoded.values()}) == 1
+
+
+def test_each_fold_is_packed_once_for_all_settings(spark, incidents, monkeypatch):
+    packed, pack = [], histograms._packed
+    monkeypatch.setattr(histograms, "_packed", lambda examples: packed.append(examples.tally.rows) or pack(examples))
+    with experiment.experiment(incidents) as trial:
+        assert len(trial.grid_scores([FOREST])[FOREST]) == 4
+    assert (len(packed), sum(packed)) == (experiment.FOLDS, trial.tally("train").rows)
