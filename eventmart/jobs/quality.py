@@ -8,14 +8,15 @@ from eventmart.operators.cleaning import clean_incidents, conform_columns, typed
 from eventmart.operators.profiling import exact_profile, sketched_ids_by_place, sketched_profile
 from eventmart.operators.quality import flag_values, quality_by_year, repeated_ids
 from eventmart.plans.marts import export_quality
-from eventmart.sources.tables import read_feed, read_incidents
-from eventmart.sources.workspace import Outputs
+from eventmart.sources.tables import read_feed, read_incidents, table_path
+from eventmart.sources.workspace import Outputs, checkpointed, tasks_sized_for_records
 
 
 def quality_mart(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feed and export its volume, duplicates, rates and date range, per year and overall."""
     incidents = clean_incidents(read_feed(spark, tables_dir), pass_through=False)
-    return export_quality(incidents, Outputs.of_job(spark, "quality-mart", output_dir))
+    with tasks_sized_for_records(spark, table_path(tables_dir, "incident_feed")):
+        return export_quality(incidents, Outputs.of_job(spark, "quality-mart", output_dir))
 
 
 QUALITY_MART_SQL = f"""
@@ -29,7 +30,8 @@ FROM ({CLEAN_INCIDENTS_SQL}) c GROUP BY ROLLUP (c.year)
 
 def raw_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality mart's measures before cleaning, where duplicates and bad dates still show."""
-    return quality_by_year(typed_records(read_feed(spark, tables_dir)))
+    with tasks_sized_for_records(spark, table_path(tables_dir, "incident_feed")):
+        return checkpointed(quality_by_year(typed_records(read_feed(spark, tables_dir))))
 
 
 RAW_QUALITY_SQL = f"""

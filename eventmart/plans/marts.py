@@ -13,7 +13,7 @@ from eventmart.schema import BUSINESS_EXPORT, MODEL_EXPORT, QUALITY_EXPORT, SCAL
 from eventmart.sources.csv_files import write_export
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.store import read_store
-from eventmart.sources.workspace import Outputs, shuffles_sized_for
+from eventmart.sources.workspace import Outputs, tasks_sized_for_records
 
 
 def export_quality(incidents: DataFrame, outputs: Outputs) -> DataFrame:
@@ -53,7 +53,7 @@ def export_scaling(timings: DataFrame, outputs: Outputs) -> DataFrame:
 
 def republish_marts(spark: SparkSession, outputs: Outputs, families: DataFrame) -> None:
     """Rebuild and publish the quality and business marts from the store as it is, without any training."""
-    with shuffles_sized_for(spark, outputs.store):
+    with tasks_sized_for_records(spark, outputs.store):
         incidents = read_store(spark, outputs.store)
         export_quality(incidents, outputs)
         export_business(incidents, families, outputs)
