@@ -22,7 +22,7 @@ from eventmart.sources.publish import publish_exports
 from eventmart.sources.raw import Source, open_source
 from eventmart.sources.store import read_store, write_store
 from eventmart.sources.tables import append_to_table, read_families
-from eventmart.sources.workspace import Outputs, shuffles_sized_for
+from eventmart.sources.workspace import Outputs, tasks_sized_for_records
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ def run_batch(spark: SparkSession, settings: RunSettings, steps: Sequence[Step]
     outputs = settings.outputs
     log = RunLog(spark, outputs, settings.project_root)
     try:
-        with log.reporting_failure(), shuffles_sized_for(spark, settings.source.path):
+        with log.reporting_failure(), tasks_sized_for_records(spark, settings.source.path):
             incidents = store(ingest(spark, settings, log), outputs, log, settings.snapshot_rows)
             for step in steps:
                 step(incidents, settings, log)

@@ -5,8 +5,10 @@ from uuid import uuid4
 import pytest
 
 from eventmart.jobs import quality
+from eventmart.plans.batch import RunSettings, run_batch
 from eventmart.session import session_settings
 from eventmart.sources import workspace
+from eventmart.sources.raw import Source
 from eventmart.sources.tables import table_path
 from tests.rows import feed_of, record
 
@@ -45,3 +47,8 @@ def test_finer_settings_of_the_session_stay(spark):
     key = "spark.sql.files.maxPartitionBytes"
     with session_settings(spark, {key: "1m"}), workspace.tasks_sized_for_records(spark, None):
         assert spark.conf.get(key) == "1m"
+
+
+def test_a_batch_run_cleans_its_feed_in_bounded_tasks(spark, tmp_path, outputs, monkeypatch):
+    settings = RunSettings(Source(write_feed(spark, tmp_path), "parquet"), outputs.root)
+    assert tasks_of_stages(spark, monkeypatch, lambda: run_batch(spark, settings, steps=[]))[1] > 12
