@@ -73,14 +73,14 @@ def ingest(spark: SparkSession, settings: RunSettings, log: RunLog) -> DataFrame
 
 
 def store(incidents: DataFrame, outputs: Outputs, log: RunLog, snapshot_rows: int = 0) -> DataFrame:
-    """Replace the store and the CSV snapshot, and return the incidents as stored.
+    """Replace the store and the gzipped CSV snapshot, and return the incidents as stored.
 
     Whatever follows reads the store, so the source is cleaned once and all outputs agree.
     """
     write_store(incidents, outputs.store)
     stored = read_store(incidents.sparkSession, outputs.store, incidents.schema)
     with even_tasks(incidents.sparkSession):
-        write_csv(latest_rows(stored, "date_ts", ["id"], snapshot_rows), outputs.snapshot)
+        write_csv(latest_rows(stored, "date_ts", ["id"], snapshot_rows), outputs.snapshot, compressed=True)
     log.record(STORAGE_STEP, "store")
     return stored
 

@@ -9,7 +9,7 @@ from eventmart.operators.changes import with_rates
 from eventmart.operators.insights import business_insights, totals_by
 from eventmart.operators.quality import quality_by_year
 from eventmart.operators.scaling import with_scaling_figures
-from eventmart.schema import BUSINESS_EXPORT, MODEL_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
+from eventmart.schema import BUSINESS_EXPORT, LABEL, MODEL_EXPORT, QUALITY_EXPORT, SCALING_EXPORT
 from eventmart.sources.csv_files import write_export
 from eventmart.sources.publish import publish_exports
 from eventmart.sources.store import read_store
@@ -17,8 +17,12 @@ from eventmart.sources.workspace import Outputs, tasks_sized_for_records
 
 
 def export_quality(incidents: DataFrame, outputs: Outputs) -> DataFrame:
-    """The data-quality mart, by year with the total last."""
-    return write_export(quality_by_year(incidents), outputs, QUALITY_EXPORT, ["year"])
+    """The data-quality mart, by year with the total last.
+
+    Clean ids don't repeat, so aggregating before the shuffle would send two wide rows in place of one narrow one.
+    """
+    by_id = incidents.select("id", "date_ts", LABEL, "domestic_int").repartition("id")
+    return write_export(quality_by_year(by_id), outputs, QUALITY_EXPORT, ["year"])
 
 
 def export_business(incidents: DataFrame, families: DataFrame, outputs: Outputs) -> DataFrame:

@@ -24,12 +24,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+def write_csv(
+    rows: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE, compressed: bool = False
+) -> None:
     """Write in parallel, replacing the folder's earlier contents. 0 records means no bound on a file."""
     writer = rows.write.options(**_DIALECT, **MARK_SUCCESS, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.option("maxRecordsPerFile", max_records_per_file).csv(path, mode="overwrite")
+    writer.options(maxRecordsPerFile=max_records_per_file, **(_GZIP if compressed else {})).csv(path, mode="overwrite")
 
 
 def write_single_csv(mart: DataFrame, path: str, order: Sequence[Column | str]) -> None:
